@@ -21,7 +21,7 @@ from linelake.operators.stages import PUBLIC
 from linelake.schemas import BIGINT, DOUBLE, INT, SERIES, STRING, TIMESTAMP, table_schema
 from linelake.sources.folder_table import FolderTable
 from linelake.sources.topics import TopicStore
-from linelake.streaming.runner import start_staged_batches
+from linelake.streaming.runner import start_staged_batches, with_read_time
 
 # The order of a series' records. Arrival plays no part in it.
 RECORD_ORDER = ("event_ts", "ingest_ts", "record_offset", "record_partition", "topic")
@@ -64,7 +64,7 @@ def start_scoreboard(writes: DataFrame, root: str, checkpoint: str, every: timed
         return F.max(F.when(condition, F.struct("state_ts", "state_id", *columns)))
 
     has_score = F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
-    games = writes.groupBy("game_id").agg(
+    games = with_read_time(writes).groupBy("game_id").agg(
         last_write(F.lit(True)).alias("any"),
         last_write(F.col("status").isNotNull(), "status").alias("with_status"),
         last_write(has_score, "home_score", "away_score").alias("with_score"),
@@ -78,7 +78,7 @@ def start_scoreboard(writes: DataFrame, root: str, checkpoint: str, every: timed
 
 def latest_state(stream: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Per key, the `order` and `values` columns of its last row, and `first_seen`."""
-    state = stream.groupBy(*keys).agg(F.max(F.struct(*order, *values)).alias("latest"), _first_seen())
+    state = with_read_time(stream).groupBy(*keys).agg(F.max(F.struct(*order, *values)).alias("latest"), _first_seen())
     return state.select(*keys, "latest.*", "first_seen")
 
 
@@ -90,5 +90,4 @@ def start_upserts(
 
 
 def _first_seen() -> Column:
-    """A batch's timestamp is in the checkpoint, so a retried batch chooses the same folder."""
-    return utc_date(F.min(F.current_timestamp())).alias("first_seen")
+    return utc_date(F.min("read_at")).alias("first_seen")

@@ -19,7 +19,7 @@ from linelake.functions.times import interval_text
 from linelake.operators.stages import PUBLIC
 from linelake.schemas import ENVELOPE, POSITION
 from linelake.sources.topics import TopicStore
-from linelake.streaming.runner import start_batches
+from linelake.streaming.runner import start_batches, with_read_time
 
 # As long as any topic of the feed keeps a record, and so as long as it can be read a second time.
 MEMORY = timedelta(days=7)
@@ -29,8 +29,8 @@ def first_copies(stream: DataFrame, keys: Sequence[str] = POSITION, memory: time
     """The first row of each key. With `memory=None`, keys are remembered forever."""
     if memory is None:
         return stream.dropDuplicates(list(keys))
-    stamped = stream.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", interval_text(memory))
-    return stamped.dropDuplicatesWithinWatermark(list(keys)).drop("_read_at")
+    stamped = with_read_time(stream).withWatermark("read_at", interval_text(memory))
+    return stamped.dropDuplicatesWithinWatermark(list(keys)).drop("read_at")
 
 
 def read_once(records: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linelake.functions.times import interval_text
@@ -66,6 +67,11 @@ def start_staged_batches(
     return start_batches(stream, handle_copy, checkpoint, every, mode)
 
 
+def with_read_time(stream: DataFrame) -> DataFrame:
+    """Add `read_at`, the time of the row's micro-batch. It is checkpointed, so a retry gets the same."""
+    return stream.withColumn("read_at", F.current_timestamp())
+
+
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so the session gets its own back afterwards."""
