@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linelake.functions.headers import header_value, headers_named
-from linelake.functions.payloads import json_type, members
+from linelake.functions.payloads import is_integer, json_type, members
 from linelake.operators.cleaning import filter_required
 from linelake.operators.fences import fence
 from linelake.operators.joins import lookup
@@ -85,7 +85,7 @@ def version_fit(vendor: DataFrame, internal: DataFrame, registry: DataFrame) ->
 def surviving_leaks(internal: DataFrame, fields: Sequence[str] = INTERNAL_FIELDS) -> DataFrame:
     """The paths at which internal fields outlive sanitizing, because they are nested or in another case."""
     names = "|".join(map(re.escape, fields))
-    public = F.map_filter(members(F.col("document")), lambda name, _: ~name.isin(*fields))
+    public = F.map_filter(members(F.col("record_value")), lambda name, _: ~name.isin(*fields))
     published = fence(PUBLIC.valid(internal).select(*POSITION, F.to_json(public).alias("text")), "text")
     # Spark spells names without escapes, so a search of its text picks out the few payloads worth walking.
     suspects = published.where(F.col("text").rlike(f'(?i)"(?:{names})":'))
@@ -137,18 +137,13 @@ def _verdicts(stage: Stage, records: DataFrame) -> DataFrame:
 
 
 def _shapes(records: DataFrame, subject: str) -> DataFrame:
-    """Each well-formed record's `shape`: the names and types of its top-level fields, in name order."""
-    spelled = F.from_json(F.col("record_value").cast("string"), "map<string,string>")
+    """Each well-formed record's `shape`: the names and types of its top-level fields."""
 
     def describe(member: Column) -> Column:
-        name, value = member["key"], member["value"]
-        # Beyond 64 bits a variant no longer tells 1e19 written out from the same with ".0", but the text does.
-        is_huge = F.abs(value.try_cast("double")) >= 2.0**63
-        is_integer = (F.schema_of_variant(value) == "BIGINT") | F.when(is_huge, spelled[name].rlike(r"\A-?\d+\z"))
-        is_integer = F.when(json_type(value) == "number", is_integer).eqNullSafe(True)
-        return F.struct(name.alias("field_name"), json_type(value).alias("json_type"), is_integer.alias("is_integer"))
-
-    shape = F.transform(F.map_entries(members(F.col("document"))), describe)
+        name, text = member["key"], member["value"]
+        return F.struct(name.alias("field_name"), json_type(text).alias("json_type"), is_integer(text).alias("is_integer"))
+
+    shape = F.transform(F.map_entries("document"), describe)
     documents = filter_required(parse_documents(records), ["document"])
     return documents.select(F.lit(subject).alias("subject"), *POSITION, "record_ts", shape.alias("shape"))
 
@@ -165,7 +160,7 @@ def _paths_to(text: Column, name_pattern: str) -> Column:
     def children(parent: Column) -> Column:
         path, value = parent["path"], parent["value"]
         of_object = F.transform(
-            F.map_entries(members(value)),
+            F.map_entries(value.try_cast("map<string,variant>")),
             lambda member: node(F.concat_ws(".", path, member["key"]), member["value"], member["key"].rlike(name_pattern)),
         )
         of_array = F.transform(value.try_cast("array<variant>"), lambda element: node(path, element, F.lit(False)))

@@ -55,6 +55,12 @@ def to_timestamp(value: Column, source: T.DataType, epoch_unit: EpochUnit = "aut
     return F.when(micros.between(*CALENDAR_MICROS), F.timestamp_micros(micros))
 
 
+def millis_to_timestamp(millis: Column) -> Column:
+    """Whole epoch milliseconds as an instant in the years 1 to 9999."""
+    first, last = (micros // 1000 for micros in CALENDAR_MICROS)
+    return F.when(millis.between(first, last), F.timestamp_millis(millis))
+
+
 def text_to_double(text: Column) -> Column:
     """An ASCII decimal number, NaN or Infinity. A number too large for a double is null."""
     text = F.trim(text)

@@ -1,20 +1,32 @@
-"""Strict reading and rewriting of JSON payloads, on Spark's VARIANT type.
+"""Strict reading and rewriting of JSON payloads.
 
-`from_json` would turn the number 7 into the text "7" and accept repeated names. A variant keeps
-each value's JSON type, which is what validation is about.
+A payload is parsed once, into a *document*: a map from each top-level name to its value as text.
+That alone would confuse the number 7 with the string "7", and validation is all about such
+differences. So before parsing, every string that begins like another JSON type gets a mark, and
+the first character of a document's text then tells its type.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import Enum, auto
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
-from linelake.functions.casts import to_timestamp
+from linelake.functions.casts import millis_to_timestamp
+
+# How the text of each JSON type begins. The parser spells a number beyond a double as "Infinity", in quotes.
+_OPENERS = {"number": '-0123456789"', "boolean": "tf", "object": "{", "array": "["}
+_OTHER_THAN_STRING = "".join(_OPENERS.values())
+_MARK = "'"
+# In valid JSON none of these characters can follow a closing quote, so only opening quotes match.
+_AMBIGUOUS_STRING = rf':\s*+"(?=[{re.escape(_OTHER_THAN_STRING + _MARK)}\\])'
+# No payload can hold this text, because a string that begins with "t" is marked.
+_SEAL = "the end"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 class FieldType(Enum):
@@ -23,7 +35,7 @@ class FieldType(Enum):
     EPOCH_MILLIS = auto()
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class PayloadSchema:
     """The top-level fields that a stage reads. A payload may carry any others.
 
@@ -39,59 +51,62 @@ class PayloadSchema:
         return [name for name in self.fields if name not in self.unchecked]
 
 
-def parse_object(value: Column) -> Column:
-    """Bytes as a variant, or null unless they are exactly one UTF-8 JSON object with distinct names.
+def parse_sealed(value: Column) -> Column:
+    """Bytes parsed as the first element of a list whose second is a seal; see `unseal`.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as the
-    first element of a list that ends with the text's own hash, and the hash must come out second.
+    Spark's parser stops after the first value and ignores the rest. In a list, the rest breaks the seal.
     """
-    text = F.try_validate_utf8(value.cast("string"))
-    seal = F.xxhash64(value)
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    first, second = F.try_variant_get(listed, "$[0]", "variant"), F.try_variant_get(listed, "$[1]", "bigint")
-    return F.when(first.isNotNull() & (second == seal) & _opens_object(text), first)
+    marked = F.regexp_replace(F.try_validate_utf8(value.cast("string")), _AMBIGUOUS_STRING, f"$0{_MARK}")
+    return F.from_json(F.concat(F.lit("["), marked, F.lit(f',{{"":"{_SEAL}"}}]')), "array<map<string,string>>", _STRICT)
+
+
+def unseal(sealed: Column, value: Column) -> Column:
+    """The document, or null unless `value` is exactly one UTF-8 JSON object whose names are distinct at all depths."""
+    document, text = F.get(sealed, 0), value.cast("string")
+    is_whole = F.try_element_at(F.get(sealed, 1), F.lit("")) == _SEAL
+    # The map shows repeated names at the top only. The slower variant parser rejects them anywhere.
+    has_distinct_names = F.when(F.locate("{", text, 2) > 0, F.try_parse_json(text).isNotNull()).otherwise(
+        F.size(F.array_distinct(F.map_keys(document))) == F.size(document)
+    )
+    return F.when(is_whole & has_distinct_names, document)
 
 
 def field_value(document: Column, name: str, field_type: FieldType) -> Column:
     """A top-level field, or null if it is absent, JSON null or of another type."""
-    path = _path(name)
+    text = _text_of(document, name)
     if field_type is FieldType.STRING:
-        # Of all JSON types, only a string can be cast to binary.
-        return F.try_variant_get(document, path, "binary").cast("string")
-    stored_as = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
-    if field_type is FieldType.NUMBER:
-        return F.when(~stored_as.isin("STRING", "BOOLEAN"), F.try_variant_get(document, path, "double"))
-    millis = F.when(stored_as == "BIGINT", F.try_variant_get(document, path, "bigint"))
-    return to_timestamp(millis, LongType(), "millis")
+        unmarked = F.when(F.startswith(text, F.lit(_MARK)), F.substr(text, F.lit(2)))
+        return unmarked.when(~_opens_with(text, _OTHER_THAN_STRING), text)
+    number = F.when(_opens_with(text, _OPENERS["number"]), F.btrim(text, F.lit('"')))
+    return number.try_cast("double") if field_type is FieldType.NUMBER else millis_to_timestamp(number.try_cast("long"))
 
 
 def has_field(document: Column, name: str) -> Column:
     """Whether a top-level field is there with a value other than JSON null."""
-    member = F.try_variant_get(document, _path(name), "variant")
-    return member.isNotNull() & ~F.is_variant_null(member)
+    return F.isnotnull(_text_of(document, name))
 
 
-def names_field(document: Column, name: str) -> Column:
-    """Whether a top-level field is there at all, be it as JSON null."""
-    return F.try_variant_get(document, _path(name), "variant").isNotNull()
+def field_names(document: Column) -> Column:
+    """A document's names in code point order, joined by commas."""
+    return F.array_join(F.sort_array(F.map_keys(document)), ",")
 
 
-def members(document: Column) -> Column:
-    """An object's members as a map from name to variant; null for any other JSON value."""
-    return document.try_cast("map<string,variant>")
+def json_type(text: Column) -> Column:
+    """'string', 'number', 'boolean', 'object', 'array' or 'null' for one of a document's values."""
+    kind = F.when(text.isNull(), "null")
+    for name, characters in _OPENERS.items():
+        kind = kind.when(_opens_with(text, characters), name)
+    return kind.otherwise("string")
 
 
-def field_names(document: Column) -> Column:
-    """An object's top-level names in code point order, joined by commas."""
-    return F.array_join(F.sort_array(F.map_keys(members(document))), ",")
+def is_integer(text: Column) -> Column:
+    """Whether one of a document's values is a number written without fraction or exponent."""
+    return text.isNotNull() & _opens_with(text, _OPENERS["number"]) & text.rlike(r"\A-?\d+\z")
 
 
-def json_type(value: Column) -> Column:
-    """'string', 'number', 'boolean', 'object', 'array' or 'null' for a variant."""
-    stored_as = F.left(F.schema_of_variant(value), F.lit(4))
-    names = {"STRI": "string", "BOOL": "boolean", "OBJE": "object", "ARRA": "array", "VOID": "null"}
-    named = F.create_map(*[F.lit(text) for pair in names.items() for text in pair])
-    return F.coalesce(F.try_element_at(named, stored_as), F.lit("number"))
+def members(value: Column) -> Column:
+    """A well-formed payload as a map from name to variant, which `to_value` can write back."""
+    return F.from_json(value.cast("string"), "map<string,variant>")
 
 
 def to_value(content: Column) -> Column:
@@ -99,9 +114,9 @@ def to_value(content: Column) -> Column:
     return F.to_json(content).cast("binary")
 
 
-def _opens_object(text: Column) -> Column:
-    return F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+def _text_of(document: Column, name: str) -> Column:
+    return F.try_element_at(document, F.lit(name))
 
 
-def _path(name: str) -> str:
-    return f'$["{name}"]'
+def _opens_with(text: Column, characters: str) -> Column:
+    return F.contains(F.lit(characters), F.left(text, F.lit(1)))

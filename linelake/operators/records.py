@@ -4,22 +4,14 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linelake.functions import headers
 from linelake.functions.casts import empty_to_null
-from linelake.functions.payloads import (
-    PayloadSchema,
-    field_value,
-    has_field,
-    members,
-    names_field,
-    parse_object,
-    to_value,
-)
+from linelake.functions.payloads import PayloadSchema, field_value, has_field, members, parse_sealed, to_value, unseal
 from linelake.operators.fences import fence
 from linelake.schemas import INTERNAL_FIELDS
 
@@ -36,24 +28,20 @@ def filter_tombstones(records: DataFrame) -> DataFrame:
 
 
 def parse_documents(records: DataFrame) -> DataFrame:
-    """Add `document`: the value as a variant, or null if it is malformed."""
-    return fence(records.withColumn("document", parse_object(F.col("record_value"))), "document")
+    """Add `document`: the value's top-level fields as a map, or null if it is malformed."""
+    value = F.col("record_value")
+    sealed = records.withColumn("document", parse_sealed(value))
+    return fence(sealed.withColumn("document", unseal(F.col("document"), value)), "document")
 
 
 def parse_payloads(records: DataFrame, schema: PayloadSchema) -> DataFrame:
     """Add `document`, and `payload`: a struct of the schema's fields, each null unless it has its type."""
-    fields = [field_value(F.col("document"), name, kind).alias(name) for name, kind in schema.fields.items()]
-    return fence(parse_documents(records).withColumn("payload", F.struct(*fields)), "payload")
+    return fence(parse_documents(records).withColumn("payload", _payload(schema)), "payload")
 
 
 def validate_schema(records: DataFrame, schema: PayloadSchema) -> DataFrame:
     """Add `document`, `payload` and `reason`: malformed, mistyped, missing_field, or null if valid."""
-    reason = (
-        F.when(F.col("document").isNull(), MALFORMED)
-        .when(_any(map(is_mistyped, schema.checked)), MISTYPED)
-        .when(_any(map(is_unusable, schema.required)), MISSING_FIELD)
-    )
-    return fence(parse_payloads(records, schema).withColumn("reason", reason), "reason")
+    return fence(parse_payloads(records, schema).withColumn("reason", _reason(schema)), "reason")
 
 
 def is_valid() -> Column:
@@ -82,14 +70,13 @@ def headers_from_value(checked: DataFrame, fields: Sequence[str]) -> DataFrame:
 def strip_internal_fields(parsed: DataFrame, fields: Sequence[str] = INTERNAL_FIELDS) -> DataFrame:
     """Remove top-level fields from the values. A malformed value can't be cleaned and becomes null.
 
-    A value without any of the fields keeps its bytes. The others are written anew, with members in
-    name order and numbers in their shortest spelling.
+    A value without any of the fields keeps its bytes. The others are written anew, with nested
+    members in name order and numbers in their shortest spelling.
     """
-    document = F.col("document")
-    cleaned = to_value(F.map_filter(members(document), lambda name, _: ~name.isin(*fields)))
-    affected = _any(names_field(document, field) for field in fields)
-    value = F.when(affected, cleaned).when(document.isNotNull(), F.col("record_value"))
-    return parsed.withColumn("record_value", value)
+    value = F.col("record_value")
+    cleaned = to_value(F.map_filter(members(value), lambda name, _: ~name.isin(*fields)))
+    is_affected = F.arrays_overlap(F.map_keys("document"), F.lit(list(fields)).cast("array<string>"))
+    return parsed.withColumn("record_value", F.when(is_affected, cleaned).when(F.isnotnull("document"), value))
 
 
 def route_topic_regex(records: DataFrame, pattern: str, replacement: str) -> DataFrame:
@@ -155,5 +142,20 @@ def redact_dead_letters(checked: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _payload(schema: PayloadSchema) -> Column:
+    document = F.col("document")
+    return F.struct(*[field_value(document, name, kind).alias(name) for name, kind in schema.fields.items()])
+
+
+@cache
+def _reason(schema: PayloadSchema) -> Column:
+    return (
+        F.when(F.isnull("document"), MALFORMED)
+        .when(_any(map(is_mistyped, schema.checked)), MISTYPED)
+        .when(_any(map(is_unusable, schema.required)), MISSING_FIELD)
+    )
+
+
 def _any(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))

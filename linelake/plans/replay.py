@@ -52,7 +52,7 @@ def repair_values(records: DataFrame) -> DataFrame:
         _unquoted(document, "prob", r"[0-9]+(\.[0-9]+)?"),
     )
     parsed = parse_documents(records).withColumn("repairs", F.map_filter(offered, lambda _, value: value.isNotNull()))
-    untouched = F.map_filter(members(document), lambda name, _: ~F.map_contains_key("repairs", name))
+    untouched = F.map_filter(members(F.col("record_value")), lambda name, _: ~F.map_contains_key("repairs", name))
     is_repairable = document.isNotNull() & (F.size("repairs") > 0)
     value = F.when(is_repairable, to_value(F.map_concat(untouched, "repairs"))).otherwise(F.col("record_value"))
     return parsed.withColumn("record_value", value).select(records.columns)
