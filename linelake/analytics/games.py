@@ -88,7 +88,9 @@ def stale_stretches(silver: DataFrame, states: DataFrame, limit: timedelta = 5 *
     return long_gaps.withColumn("gap_seconds", elapsed("gap_start", "gap_end", SECOND))
 
 
-def score_reactions(quotes: DataFrame, games: DataFrame, states: DataFrame, within: timedelta = 5 * MINUTE) -> DataFrame:
+def score_reactions(
+    quotes: DataFrame, games: DataFrame, states: DataFrame, within: timedelta = 5 * MINUTE
+) -> DataFrame:
     """For each change of score, the home team's last price before it and its first price soon after."""
     scores = (
         filter_required(states, ["home_score", "away_score"])

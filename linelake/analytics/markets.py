@@ -40,7 +40,8 @@ def two_way_margins(quotes: DataFrame, max_age: timedelta = 5 * MINUTE) -> DataF
     market = F.col("market")
     sides = quotes.where(market.rlike(_TWO_WAY))
     other_side = F.when(F.regexp_extract(market, _TWO_WAY, 2) == "over", "$1_under_$3_5").otherwise("$1_over_$3_5")
-    asking = sides.select(*SERIES, "event_ts", "p").withColumn("market", F.regexp_replace(market, F.lit(_TWO_WAY), other_side))
+    opposite = F.regexp_replace(market, F.lit(_TWO_WAY), other_side)
+    asking = sides.select(*SERIES, "event_ts", "p").withColumn("market", opposite)
     paired = as_of_join(asking, sides, SERIES, "event_ts", QUOTE_ORDER, ["p"], max_age)
     overround = F.col("p") + F.col("match.p")
     return (

@@ -47,7 +47,8 @@ def intervals(quotes: DataFrame) -> DataFrame:
 
 def board(quotes: DataFrame, every: timedelta = HOUR, carried_for: int = 3) -> DataFrame:
     """Each series' current price at every full period. A price stays on the board for `carried_for` of them."""
-    closing = quotes.groupBy(*SERIES, slot_from("event_ts", every).alias("first")).agg(last_quote("odds").alias("quote"))
+    first_board = slot_from("event_ts", every).alias("first")
+    closing = quotes.groupBy(*SERIES, first_board).agg(last_quote("odds").alias("quote"))
     boards = F.explode(F.sequence("first", F.col("first") + carried_for - 1))
     current = closing.withColumn("board", boards).groupBy(*SERIES, "board").agg(F.max("quote").alias("quote"))
     return current.select(

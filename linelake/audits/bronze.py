@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linelake.functions.casts import convert
+from linelake.functions.casts import converted
 from linelake.functions.times import HOUR, folder_start, slot_of
 from linelake.operators.cleaning import filter_required, in_window, normalize
 from linelake.operators.dedupe import dedupe_latest
@@ -27,16 +27,17 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     """The rows that curation can't use, unchanged, with the `reason`."""
 
     def is_unusable(name: str) -> Column:
-        return convert(F.col(name), raw.schema[name].dataType, ODDS_UPDATE[name].dataType).isNull()
+        return converted(name, raw.schema[name].dataType, ODDS_UPDATE[name].dataType).isNull()
 
     reason = F.coalesce(*[F.when(is_unusable(name), reason) for reason, name in REJECTIONS.items()])
-    return filter_required(fence(raw.withColumn("reason", reason), "reason"), ["reason"])
+    return filter_required(fence(raw, reason=reason), ["reason"])
 
 
 def reconcile(scanned: DataFrame, window: TimeWindow, quarantine: str) -> DataFrame:
     """Account for every row that a run scanned, per folder, and write the rejected ones to a new folder."""
     rejected = materialize(rejected_rows(scanned), quarantine)
-    rejections = rejected.groupBy(_FOLDER).agg(*[F.count_if(F.col("reason") == name).alias(name) for name in REJECTIONS])
+    by_reason = [F.count_if(F.col("reason") == name).alias(name) for name in REJECTIONS]
+    rejections = rejected.groupBy(_FOLDER).agg(*by_reason)
     winners = (
         dedupe_latest(clean_updates(scanned, keep=_FOLDER), then=_FOLDER)
         .groupBy(_FOLDER)
@@ -104,10 +105,13 @@ def offset_gaps(bronze: DataFrame) -> DataFrame:
     last_present = F.when(below != 0, F.col("base") + _highest_bit(below)).otherwise(
         F.col("before.base") + _highest_bit(F.col("before.bits"))
     )
-    bounded = fence(runs.select(*_PARTITION, last_present.alias("low"), (F.col("base") + bit).alias("high")), "low")
+    bounded = fence(runs, low=last_present).withColumn("high", F.col("base") + bit)
     low, high = F.col("low"), F.col("high")
     return bounded.where(low + 1 < high).select(
-        *_PARTITION, (low + 1).alias("gap_start"), (high - 1).alias("gap_end"), F.try_subtract(high - 1, low).alias("missing")
+        *_PARTITION,
+        (low + 1).alias("gap_start"),
+        (high - 1).alias("gap_end"),
+        F.try_subtract(high - 1, low).alias("missing"),
     )
 
 

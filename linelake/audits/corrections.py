@@ -20,7 +20,8 @@ CONTENT = (*SERIES, "model_version", "event_ts", "odds")
 
 def version_history(bronze: DataFrame) -> DataFrame:
     """Every version of an update after its first, with the columns that it changed."""
-    versions = materialize(_identified(bronze).groupBy("event_uid", *VERSION).agg(F.min("ingest_ts").alias("first_seen")))
+    copies = _identified(bronze).groupBy("event_uid", *VERSION)
+    versions = materialize(copies.agg(F.min("ingest_ts").alias("first_seen")))
     numbered = OrderedGroups(versions, ["event_uid"], ["event_ts", "first_seen", *VERSION[1:]]).scan(
         before=previous(*VERSION), earlier=sum_before(F.lit(1))
     )
@@ -52,10 +53,10 @@ def supersession_chains(vendor: DataFrame) -> DataFrame:
     """For each event that supersedes another, where its chain ends: resolved, dangling, or in a cycle."""
     named = filter_required(INGEST.valid(vendor), ["event_id"])
     events = materialize(named.groupBy(F.col("event_id").alias("node")).agg(F.min("supersedes").alias("parent")))
-    originals = events.where(F.col("parent").isNull()).select(F.col("node").alias("end"), F.lit("resolved").alias("known"))
+    originals = events.where(F.isnull("parent")).select(F.col("node").alias("end"), F.lit("resolved").alias("known"))
     ends = lookup(chain_ends(filter_required(events, ["parent"])), originals, ["end"])
     outcome = F.when(F.col("end").isNull(), "cycle").otherwise(F.coalesce("known", F.lit("dangling")))
-    return ends.select(F.col("node").alias("event_id"), outcome.alias("outcome"), F.col("end").alias("root_id"), "depth")
+    return ends.select("node", outcome, "end", "depth").toDF("event_id", "outcome", "root_id", "depth")
 
 
 def _identified(bronze: DataFrame) -> DataFrame:

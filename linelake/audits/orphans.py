@@ -22,5 +22,6 @@ def unknown_ids(silver: DataFrame, games: DataFrame, rosters: DataFrame) -> Data
     )
     known = games.unpivot([], ["game_id"], *_ID).union(rosters.unpivot([], ["team_id", "player_id"], *_ID)).distinct()
     orphans = lookup(used, known, _ID, "left_anti").withColumn("trimmed", F.trim("id_value"))
-    near = lookup(orphans, known.toDF("id_column", "trimmed").withColumn("found", F.lit(True)), ["id_column", "trimmed"])
+    candidates = known.toDF("id_column", "trimmed").withColumn("found", F.lit(True))
+    near = lookup(orphans, candidates, ["id_column", "trimmed"])
     return near.select(*used.columns, F.col("found").isNotNull().alias("matches_trimmed"))

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linelake.functions.headers import header_value, headers_named
-from linelake.functions.payloads import is_integer, json_type, members
+from linelake.functions.payloads import integer_fields, json_type, type_code, without_fields
 from linelake.operators.cleaning import filter_required
 from linelake.operators.fences import fence
 from linelake.operators.joins import lookup
-from linelake.operators.records import MISSING_FIELD, MISTYPED, is_mistyped, is_unusable, parse_documents
+from linelake.operators.records import MISSING_FIELD, MISTYPED, is_absent, is_mistyped, parse_documents
 from linelake.operators.stages import INGEST, PUBLIC, UPDATE_HEADERS, Stage
 from linelake.schemas import INTERNAL_FIELDS, POSITION
 
@@ -38,7 +38,8 @@ def dead_letter_causes(vendor: DataFrame, internal: DataFrame) -> DataFrame:
 def field_census(vendor: DataFrame, internal: DataFrame, registry: DataFrame) -> DataFrame:
     """Every top-level field and JSON type that occurs per topic, and whether any schema version has the field."""
     shapes = _shapes(vendor, "vendor").unionByName(_shapes(internal, "internal"))
-    fields = _count_records(shapes, "subject", "topic", "shape").select("*", F.inline("shape"))
+    counted = _count_records(shapes.drop("integers"), "subject", "topic", "names", "types")
+    fields = counted.select("*", F.inline(_described_fields()))
     census = fields.groupBy("subject", "topic", "field_name", "json_type").agg(*_totals())
     registered = registry.groupBy("subject", "field_name").agg(F.lit(True).alias("registered"))
     return lookup(census, registered, ["subject", "field_name"]).fillna({"registered": False})
@@ -52,24 +53,26 @@ def version_fit(vendor: DataFrame, internal: DataFrame, registry: DataFrame) ->
     shapes = _shapes(INGEST.taken(vendor), "vendor").unionByName(_shapes(PUBLIC.taken(internal), "internal"))
     version = ["subject", "schema_version"]
     versions = registry.groupBy(version).agg(
-        F.map_from_entries(F.collect_set(F.struct("field_name", "field_type"))).alias("types"),
+        F.map_from_entries(F.collect_set(F.struct("field_name", "field_type"))).alias("declared"),
         F.collect_set(F.when(F.col("is_required"), F.col("field_name"))).alias("required"),
     )
 
     def conflicts(field: Column) -> Column:
-        declared = F.try_element_at("types", field["field_name"])
+        declared = F.try_element_at("declared", field["field_name"])
         same = declared.isin("string", "number", "boolean", "object") & (declared == field["json_type"])
-        return declared.isNotNull() & ~(same | ((declared == "integer") & field["is_integer"]))
+        whole = (declared == "integer") & F.array_contains("integers", field["field_name"])
+        return declared.isNotNull() & ~(same | whole)
 
     def records_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("records")))
 
-    names = F.col("shape.field_name")
-    mistyped, lacking = F.exists("shape", conflicts), F.size(F.array_except("required", names)) > 0
-    readable, has_unknown = ~mistyped & ~lacking, F.size(F.array_except(names, F.map_keys("types"))) > 0
-    present = F.filter("shape", lambda field: field["json_type"] != "null")
+    present = F.filter(_described_fields(), lambda field: field["json_type"] != "null")
+    counted = _count_records(shapes, "subject", "names", "types", "integers").withColumn("present", present)
+    names = F.col("present.field_name")
+    mistyped, lacking = F.exists("present", conflicts), F.size(F.array_except("required", names)) > 0
+    readable, has_unknown = ~mistyped & ~lacking, F.size(F.array_except(names, F.map_keys("declared"))) > 0
     fits = (
-        lookup(_count_records(shapes.withColumn("shape", present), "subject", "shape"), versions, ["subject"], "inner")
+        lookup(counted, versions, ["subject"], "inner")
         .groupBy(version)
         .agg(
             F.sum("records").alias("records"),
@@ -85,11 +88,11 @@ def version_fit(vendor: DataFrame, internal: DataFrame, registry: DataFrame) ->
 def surviving_leaks(internal: DataFrame, fields: Sequence[str] = INTERNAL_FIELDS) -> DataFrame:
     """The paths at which internal fields outlive sanitizing, because they are nested or in another case."""
     names = "|".join(map(re.escape, fields))
-    public = F.map_filter(members(F.col("record_value")), lambda name, _: ~name.isin(*fields))
-    published = fence(PUBLIC.valid(internal).select(*POSITION, F.to_json(public).alias("text")), "text")
+    published = fence(PUBLIC.valid(internal), text=F.to_json(without_fields(F.col("document"), fields)))
     # Spark spells names without escapes, so a search of its text picks out the few payloads worth walking.
     suspects = published.where(F.col("text").rlike(f'(?i)"(?:{names})":'))
-    leaks = suspects.select(*POSITION, _paths_to(F.col("text"), rf"(?i)\A(?:{names})\z").alias("paths")).distinct()
+    found = _paths_to(without_fields(F.col("document"), fields), F.col("text"), rf"(?i)\A(?:{names})\z")
+    leaks = suspects.select(*POSITION, found.alias("paths")).distinct()
     paths = leaks.select(*POSITION, F.explode("paths").alias("field_path"))
     return paths.groupBy(*POSITION, "field_path").agg(F.count("*").alias("occurrences"))
 
@@ -98,8 +101,9 @@ def envelope_agreement(internal: DataFrame) -> DataFrame:
     """Per topic, how often the key and each routing header agree with the payload of a valid record."""
 
     def check(name: str, carried: Column, field: str, is_repeated: Column) -> Column:
-        verdict = F.when(carried.eqNullSafe(F.col(field).cast("binary")), "agree").when(carried.isNull(), "missing")
-        return F.struct(F.lit(name).alias("check_name"), verdict.otherwise("differ").alias("verdict"), is_repeated.alias("is_repeated"))
+        agrees = carried.eqNullSafe(F.col(field).cast("binary"))
+        verdict = F.when(agrees, "agree").when(carried.isNull(), "missing").otherwise("differ")
+        return F.struct(F.lit(name).alias("check_name"), verdict.alias("verdict"), is_repeated.alias("is_repeated"))
 
     checks = [check("key", F.col("record_key"), "game_id", F.lit(False))]
     checks += [check(name, header_value(name), name, F.size(headers_named(name)) > 1) for name in UPDATE_HEADERS]
@@ -128,8 +132,8 @@ def _totals() -> list[Column]:
 
 
 def _verdicts(stage: Stage, records: DataFrame) -> DataFrame:
-    mistyped = F.array(*[F.when(is_mistyped(name), name) for name in stage.schema.checked])
-    absent = F.array(*[F.when(is_unusable(name), name) for name in stage.schema.required])
+    mistyped = F.array(*[F.when(is_mistyped(name, stage.schema), name) for name in stage.schema.checked])
+    absent = F.array(*[F.when(is_absent(name), name) for name in stage.schema.required])
     fields = F.when(F.col("reason") == MISTYPED, mistyped).when(F.col("reason") == MISSING_FIELD, absent)
     return stage.checked(records).select(
         F.lit(stage.name).alias("stage"), *POSITION, "record_ts", "reason", F.array_compact(fields).alias("fields")
@@ -137,40 +141,52 @@ def _verdicts(stage: Stage, records: DataFrame) -> DataFrame:
 
 
 def _shapes(records: DataFrame, subject: str) -> DataFrame:
-    """Each well-formed record's `shape`: the names and types of its top-level fields."""
+    """Each well-formed record's shape: its top-level `names`, their `types`, and which are `integers`."""
+    return filter_required(parse_documents(records), ["document"]).select(
+        F.lit(subject).alias("subject"),
+        *POSITION,
+        "record_ts",
+        F.map_keys("document").alias("names"),
+        F.transform(F.map_values("document"), type_code).alias("types"),
+        integer_fields(F.col("document"), F.col("record_value")).alias("integers"),
+    )
+
+
+def _described_fields() -> Column:
+    """A shape as a list of (field_name, json_type)."""
 
-    def describe(member: Column) -> Column:
-        name, text = member["key"], member["value"]
-        return F.struct(name.alias("field_name"), json_type(text).alias("json_type"), is_integer(text).alias("is_integer"))
+    def describe(name: Column, code: Column) -> Column:
+        return F.struct(name.alias("field_name"), json_type(code).alias("json_type"))
 
-    shape = F.transform(F.map_entries("document"), describe)
-    documents = filter_required(parse_documents(records), ["document"])
-    return documents.select(F.lit(subject).alias("subject"), *POSITION, "record_ts", shape.alias("shape"))
+    return F.zip_with("names", "types", describe)
 
 
-def _paths_to(text: Column, name_pattern: str) -> Column:
-    """The dotted path of each member of a JSON object, at any depth, whose name matches.
+def _paths_to(document: Column, text: Column, name_pattern: str) -> Column:
+    """The dotted path of each member of a document, at any depth, whose name matches.
 
-    The object is unfolded one level at a time. It can't have more levels than opening brackets.
+    The document is unfolded one level at a time. It can't have more levels than its `text` has opening brackets.
     """
 
     def node(path: Column, value: Column, is_leak: Column) -> Column:
         return F.struct(path.alias("path"), value.alias("value"), is_leak.alias("is_leak"))
 
+    def member_nodes(path: Column, members: Column) -> Column:
+        return F.transform(
+            F.map_entries(members),
+            lambda entry: node(F.concat_ws(".", path, entry["key"]), entry["value"], entry["key"].rlike(name_pattern)),
+        )
+
     def children(parent: Column) -> Column:
         path, value = parent["path"], parent["value"]
-        of_object = F.transform(
-            F.map_entries(value.try_cast("map<string,variant>")),
-            lambda member: node(F.concat_ws(".", path, member["key"]), member["value"], member["key"].rlike(name_pattern)),
-        )
         of_array = F.transform(value.try_cast("array<variant>"), lambda element: node(path, element, F.lit(False)))
-        return F.coalesce(of_object, of_array, F.array())
+        return F.coalesce(member_nodes(path, value.try_cast("map<string,variant>")), of_array, F.array())
 
     def descend(walk: Column, _: Column) -> Column:
         leaks = F.filter(walk["level"], lambda member: member["is_leak"])["path"]
-        return F.struct(F.flatten(F.transform(walk["level"], children)).alias("level"), F.concat(walk["found"], leaks).alias("found"))
+        below = F.flatten(F.transform(walk["level"], children))
+        return F.struct(below.alias("level"), F.concat(walk["found"], leaks).alias("found"))
 
-    root = F.array(node(F.lit(None), F.parse_json(text), F.lit(False))).cast(_NODES)
-    start = F.struct(root.alias("level"), F.array().cast("array<string>").alias("found"))
-    levels = F.sequence(F.lit(0), F.regexp_count(text, F.lit(r"[\[{]")))
+    top = member_nodes(F.lit(None), document).cast(_NODES)
+    start = F.struct(top.alias("level"), F.array().cast("array<string>").alias("found"))
+    levels = F.sequence(F.lit(1), F.regexp_count(text, F.lit(r"[\[{]")))
     return F.aggregate(levels, start, descend)["found"]

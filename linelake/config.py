@@ -8,10 +8,13 @@ from dataclasses import dataclass, field, replace
 from pathlib import Path
 from typing import Any
 
+from pyspark.sql import SparkSession
+
 from linelake.functions.casts import EpochUnit
 from linelake.schemas import LANDED_BRONZE, LEGACY_BRONZE, TEXT_BRONZE
 from linelake.sources.bronze import BronzeLayout
-from linelake.sources.silver import SILVER_FOLDERS
+from linelake.sources.folder_table import FolderTable
+from linelake.sources.silver import SILVER_FOLDERS, silver_table
 
 # The values of `bronze.schema` in a settings file.
 _BRONZE_SCHEMAS = {"detect": None, "landed": LANDED_BRONZE, "text": TEXT_BRONZE, "legacy": LEGACY_BRONZE}
@@ -48,10 +51,11 @@ class CurationConfig:
         schema = bronze.get("schema", "detect")
         if schema not in _BRONZE_SCHEMAS:
             raise ValueError(f"bronze.schema must be one of {', '.join(_BRONZE_SCHEMAS)}, not {schema!r}")
+        bronze_folders = tuple(bronze.get("partitioning", BronzeLayout.folder_columns))
         return cls(
             bronze_root=paths.get("bronze_root"),
             silver_root=paths.get("silver_root"),
-            bronze=BronzeLayout(tuple(bronze.get("partitioning", BronzeLayout.folder_columns)), _BRONZE_SCHEMAS[schema]),
+            bronze=BronzeLayout(bronze_folders, _BRONZE_SCHEMAS[schema]),
             epoch_unit=bronze.get("epoch_unit", cls.epoch_unit),
             trim_ids=silver.get("trim_ids", cls.trim_ids),
             silver_folders=tuple(silver.get("partitioning", cls.silver_folders)),
@@ -65,3 +69,9 @@ class CurationConfig:
         if missing := [name for name, root in roots.items() if not root]:
             raise ValueError(f"give {' and '.join(missing)} as an argument or in the settings")
         return replace(self, **roots)
+
+    def silver_table(self, spark: SparkSession, root: str | None = None) -> FolderTable:
+        """The Silver table with these settings' layout, at `root` or else at their own."""
+        if not (root := root or self.silver_root):
+            raise ValueError("give silver_root as an argument or in the settings")
+        return silver_table(spark, root, self.silver_folders, self.max_files)

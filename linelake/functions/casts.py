@@ -6,6 +6,7 @@ therefore matched against the accepted spellings before it is cast.
 
 from __future__ import annotations
 
+from functools import cache
 from typing import Literal
 
 from pyspark.sql import Column
@@ -18,6 +19,7 @@ EpochUnit = Literal["auto", "seconds", "millis"]
 MILLIS_FROM = 10**11
 # The first and last microsecond of the years 1 to 9999.
 CALENDAR_MICROS = (-62_135_596_800_000_000, 253_402_300_799_999_999)
+CALENDAR_MILLIS = tuple(micros // 1000 for micros in CALENDAR_MICROS)
 
 _DATE = r"\d{4}-\d\d-\d\d"
 _ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
@@ -30,6 +32,12 @@ _DOUBLE = rf"^(?:{_DECIMAL}(?:[eE][+-]?\d+)?|NaN|[+-]?Infinity)\z"
 _EXACT_EPOCH = T.DecimalType(22, 6)
 
 
+@cache
+def converted(name: str, source: T.DataType, target: T.DataType, epoch_unit: EpochUnit = "auto") -> Column:
+    """The column `name` as a `target`. The expression takes a while to build, so repeated runs share it."""
+    return convert(F.col(name), source, target, epoch_unit).alias(name)
+
+
 def convert(value: Column, source: T.DataType, target: T.DataType, epoch_unit: EpochUnit = "auto") -> Column:
     """`value`, whose type is `source`, as a `target`."""
     if isinstance(target, T.TimestampType):
@@ -55,12 +63,6 @@ def to_timestamp(value: Column, source: T.DataType, epoch_unit: EpochUnit = "aut
     return F.when(micros.between(*CALENDAR_MICROS), F.timestamp_micros(micros))
 
 
-def millis_to_timestamp(millis: Column) -> Column:
-    """Whole epoch milliseconds as an instant in the years 1 to 9999."""
-    first, last = (micros // 1000 for micros in CALENDAR_MICROS)
-    return F.when(millis.between(first, last), F.timestamp_millis(millis))
-
-
 def text_to_double(text: Column) -> Column:
     """An ASCII decimal number, NaN or Infinity. A number too large for a double is null."""
     text = F.trim(text)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,16 +18,28 @@ ERROR_REASON = "linelake.error.reason"
 # Marks a repaired dead letter, and holds the reason for which it had been set aside.
 REPAIRED_FROM = "linelake.repaired.from"
 
-CONTEXT_HEADERS = (ORIGIN_TOPIC, ORIGIN_PARTITION, ORIGIN_OFFSET, ERROR_STAGE, ERROR_REASON, REPAIRED_FROM)
+ORIGIN_HEADERS = (ORIGIN_TOPIC, ORIGIN_PARTITION, ORIGIN_OFFSET)
+CONTEXT_HEADERS = (*ORIGIN_HEADERS, ERROR_STAGE, ERROR_REASON, REPAIRED_FROM)
 
 
+def all_headers() -> Column:
+    """The record's headers, as an empty list if they are null."""
+    return F.coalesce("headers", F.array())
+
+
+def has_header(name: str) -> Column:
+    return F.coalesce(F.array_contains("headers.key", name), F.lit(False))
+
+
+@cache
 def headers_named(*names: str) -> Column:
     """The record's headers that have one of these names, in their order."""
-    return F.filter(_headers(), lambda header: header["key"].isin(*names))
+    return F.filter(all_headers(), lambda header: header["key"].isin(*names))
 
 
+@cache
 def headers_without(*names: str) -> Column:
-    return F.filter(_headers(), lambda header: header["key"].isNull() | ~header["key"].isin(*names))
+    return F.filter(all_headers(), lambda header: header["key"].isNull() | ~header["key"].isin(*names))
 
 
 def header_value(name: str) -> Column:
@@ -34,16 +47,19 @@ def header_value(name: str) -> Column:
     return F.try_element_at(headers_named(name), F.lit(-1))["value"]
 
 
+@cache
 def header_text(name: str) -> Column:
     return F.make_valid_utf8(header_value(name).cast("string"))
 
 
+def header_list(values: Mapping[str, Column]) -> Column:
+    """A header per name, with the UTF-8 text of its value."""
+    pairs = [(F.lit(name), value.cast("string").cast("binary")) for name, value in values.items()]
+    return F.array(*[F.struct(key.alias("key"), value.alias("value")) for key, value in pairs])
+
+
 def headers_with(values: Mapping[str, Column]) -> Column:
     """The record's headers, in which each non-null value replaces all headers of its name."""
-    offered = [
-        F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
-        for name, value in values.items()
-    ]
 
     def stays(header: Column) -> Column:
         verdict = F.lit(True)
@@ -51,8 +67,8 @@ def headers_with(values: Mapping[str, Column]) -> Column:
             verdict = F.when(header["key"] == name, value.isNull()).otherwise(verdict)
         return verdict
 
-    added = F.filter(F.array(*offered), lambda header: header["value"].isNotNull())
-    return F.concat(F.filter(_headers(), stays), added)
+    added = F.filter(header_list(values), lambda header: header["value"].isNotNull())
+    return F.concat(F.filter(all_headers(), stays), added)
 
 
 def origin_position() -> list[Column]:
@@ -62,7 +78,3 @@ def origin_position() -> list[Column]:
         header_text(ORIGIN_PARTITION).try_cast("int").alias("record_partition"),
         header_text(ORIGIN_OFFSET).try_cast("bigint").alias("record_offset"),
     ]
-
-
-def _headers() -> Column:
-    return F.coalesce("headers", F.array())

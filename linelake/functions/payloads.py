@@ -1,32 +1,32 @@
 """Strict reading and rewriting of JSON payloads.
 
-A payload is parsed once, into a *document*: a map from each top-level name to its value as text.
-That alone would confuse the number 7 with the string "7", and validation is all about such
-differences. So before parsing, every string that begins like another JSON type gets a mark, and
-the first character of a document's text then tells its type.
+A payload is parsed once, into variants. `from_json` would read the number 7 as the text "7" and
+accept repeated names; a variant keeps each value's JSON type, which is what validation is about.
+A *member* is the variant of one top-level field, and a *document* maps every name to its member.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linelake.functions.casts import millis_to_timestamp
+from linelake.functions.casts import CALENDAR_MILLIS
 
-# How the text of each JSON type begins. The parser spells a number beyond a double as "Infinity", in quotes.
-_OPENERS = {"number": '-0123456789"', "boolean": "tf", "object": "{", "array": "["}
-_OTHER_THAN_STRING = "".join(_OPENERS.values())
-_MARK = "'"
-# In valid JSON none of these characters can follow a closing quote, so only opening quotes match.
-_AMBIGUOUS_STRING = rf':\s*+"(?=[{re.escape(_OTHER_THAN_STRING + _MARK)}\\])'
-# No payload can hold this text, because a string that begins with "t" is marked.
-_SEAL = "the end"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The JSON type of a variant, by the first two letters of the SQL type in which Spark stores it.
+_JSON_TYPES = {
+    "ST": "string",
+    "BI": "number",
+    "DE": "number",
+    "DO": "number",
+    "BO": "boolean",
+    "OB": "object",
+    "AR": "array",
+    "VO": "null",
+}
 
 
 class FieldType(Enum):
@@ -52,38 +52,44 @@ class PayloadSchema:
 
 
 def parse_sealed(value: Column) -> Column:
-    """Bytes parsed as the first element of a list whose second is a seal; see `unseal`.
+    """Bytes parsed as the first element of a list whose second, the seal, is their own hash.
 
     Spark's parser stops after the first value and ignores the rest. In a list, the rest breaks the seal.
     """
-    marked = F.regexp_replace(F.try_validate_utf8(value.cast("string")), _AMBIGUOUS_STRING, f"$0{_MARK}")
-    return F.from_json(F.concat(F.lit("["), marked, F.lit(f',{{"":"{_SEAL}"}}]')), "array<map<string,string>>", _STRICT)
+    text, seal = F.try_validate_utf8(value.cast("string")), F.xxhash64(value).cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
 
 
-def unseal(sealed: Column, value: Column) -> Column:
-    """The document, or null unless `value` is exactly one UTF-8 JSON object whose names are distinct at all depths."""
-    document, text = F.get(sealed, 0), value.cast("string")
-    is_whole = F.try_element_at(F.get(sealed, 1), F.lit("")) == _SEAL
-    # The map shows repeated names at the top only. The slower variant parser rejects them anywhere.
-    has_distinct_names = F.when(F.locate("{", text, 2) > 0, F.try_parse_json(text).isNotNull()).otherwise(
-        F.size(F.array_distinct(F.map_keys(document))) == F.size(document)
-    )
-    return F.when(is_whole & has_distinct_names, document)
+def unseal(sealed: Column, value: Column, names: Iterable[str] | None = None) -> Column:
+    """The document or, given `names`, a struct of those members, which is quicker to pick from.
 
+    It is null unless `value` is exactly one UTF-8 JSON object with distinct names at all depths.
+    """
+    shape = "map<string,variant>" if names is None else f"struct<{','.join(f'`{name}`:variant' for name in names)}>"
+    is_whole = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(value)
+    return F.when(is_whole, F.try_variant_get(sealed, "$[0]", shape))
+
+
+def is_present(member: Column) -> Column:
+    """Whether a field is there with a value other than JSON null."""
+    return member.isNotNull() & ~F.is_variant_null(member)
 
-def field_value(document: Column, name: str, field_type: FieldType) -> Column:
-    """A top-level field, or null if it is absent, JSON null or of another type."""
-    text = _text_of(document, name)
+
+def has_type(member: Column, field_type: FieldType) -> Column:
+    stored_as = F.schema_of_variant(member)
     if field_type is FieldType.STRING:
-        unmarked = F.when(F.startswith(text, F.lit(_MARK)), F.substr(text, F.lit(2)))
-        return unmarked.when(~_opens_with(text, _OTHER_THAN_STRING), text)
-    number = F.when(_opens_with(text, _OPENERS["number"]), F.btrim(text, F.lit('"')))
-    return number.try_cast("double") if field_type is FieldType.NUMBER else millis_to_timestamp(number.try_cast("long"))
+        return stored_as == "STRING"
+    if field_type is FieldType.NUMBER:
+        return type_code(member).isin([code for code, name in _JSON_TYPES.items() if name == "number"])
+    return (stored_as == "BIGINT") & member.try_cast("bigint").between(*CALENDAR_MILLIS)
 
 
-def has_field(document: Column, name: str) -> Column:
-    """Whether a top-level field is there with a value other than JSON null."""
-    return F.isnotnull(_text_of(document, name))
+def typed_value(member: Column, field_type: FieldType) -> Column:
+    """A member as text, a double or a timestamp; null if it is absent, JSON null or of another type."""
+    if field_type is FieldType.EPOCH_MILLIS:
+        return F.when(has_type(member, field_type), F.timestamp_millis(member.try_cast("bigint")))
+    sql_type = "string" if field_type is FieldType.STRING else "double"
+    return F.when(has_type(member, field_type), member.try_cast(sql_type))
 
 
 def field_names(document: Column) -> Column:
@@ -91,32 +97,48 @@ def field_names(document: Column) -> Column:
     return F.array_join(F.sort_array(F.map_keys(document)), ",")
 
 
-def json_type(text: Column) -> Column:
-    """'string', 'number', 'boolean', 'object', 'array' or 'null' for one of a document's values."""
-    kind = F.when(text.isNull(), "null")
-    for name, characters in _OPENERS.items():
-        kind = kind.when(_opens_with(text, characters), name)
-    return kind.otherwise("string")
+def without_fields(document: Column, names: Sequence[str]) -> Column:
+    return F.map_filter(document, lambda name, _: ~name.isin(*names))
+
+
+def type_code(member: Column) -> Column:
+    """Two letters that stand for a variant's type. They are cheaper to group by than its `json_type`."""
+    return F.substring(F.schema_of_variant(member), 1, 2)
 
 
-def is_integer(text: Column) -> Column:
-    """Whether one of a document's values is a number written without fraction or exponent."""
-    return text.isNotNull() & _opens_with(text, _OPENERS["number"]) & text.rlike(r"\A-?\d+\z")
+def json_type(code: Column) -> Column:
+    """'string', 'number', 'boolean', 'object', 'array' or 'null' for a `type_code`."""
+    return F.create_map(*[F.lit(text) for pair in _JSON_TYPES.items() for text in pair])[code]
 
 
-def members(value: Column) -> Column:
-    """A well-formed payload as a map from name to variant, which `to_value` can write back."""
-    return F.from_json(value.cast("string"), "map<string,variant>")
+def integer_fields(document: Column, value: Column) -> Column:
+    """The names of the top-level numbers that are written without fraction or exponent.
+
+    Beyond 64 bits a variant no longer shows how a number was written, so `value` is read again for those.
+    """
+
+    def is_integer(name: Column, member: Column) -> Column:
+        code = type_code(member)
+        is_huge = F.when(code.isin("DE", "DO"), F.abs(member.try_cast("double")) >= 2.0**63)
+        spelling = F.from_json(value.cast("string"), "map<string,string>")[name]
+        return F.when(is_huge, spelling.rlike(r"\A-?\d+\z")).otherwise(code == "BI")
+
+    return F.map_keys(F.map_filter(document, is_integer))
 
 
 def to_value(content: Column) -> Column:
-    """A struct or map as the bytes of a JSON object."""
+    """A struct as the bytes of a JSON object."""
     return F.to_json(content).cast("binary")
 
 
-def _text_of(document: Column, name: str) -> Column:
-    return F.try_element_at(document, F.lit(name))
-
+def rewritten(document: Column, value: Column) -> Column:
+    """The bytes of a document made from `value`, with members in name order and numbers at their shortest.
 
-def _opens_with(text: Column, characters: str) -> Column:
-    return F.contains(F.lit(characters), F.left(text, F.lit(1)))
+    Spark writes a number beyond a double as the text "Infinity". It is made a number again, unless
+    `value` held that word itself.
+    """
+    text, had_word = F.to_json(document), value.cast("string").contains("Infinity")
+    for sign in ("", "-"):
+        spelled = f'"{sign}Infinity"'
+        text = F.replace(text, F.lit(spelled), F.when(had_word, spelled).otherwise(f"{sign}1e999"))
+    return text.cast("binary")

@@ -27,7 +27,8 @@ def train_next_price(quotes: DataFrame, until: datetime | str, folder: str) -> N
     known = _with_history(quotes.where(F.col("event_ts") < instant(as_utc(until))), next=following("p"))
     signals = _signals()
     move = (F.col("next.p") - F.col("p")).alias("label")
-    with staged(known.where(F.col("next").isNotNull()).select(move, F.array(*signals.values()).alias("signals"))) as moves:
+    examples = known.where(F.col("next").isNotNull()).select(move, F.array(*signals.values()).alias("signals"))
+    with staged(examples) as moves:
         count, scatter = moves.agg(F.count("*"), F.stddev_pop("label")).first()
         weights = {}
         if scatter:
@@ -69,7 +70,9 @@ def cluster_series(quotes: DataFrame, clusters: int = 5, seed: int = 1) -> DataF
     behaviour = materialize(series_behaviour(quotes))
     measures = [F.ln("quotes"), F.col("mean_p"), F.col("range_p"), F.col("mean_move")]
     moments = behaviour.agg(*[F.array(F.avg(measure), F.stddev_pop(measure)) for measure in measures]).first()
-    scaled = [(measure - mean) / scatter for measure, (mean, scatter) in zip(measures, moments) if (scatter or 0) > 1e-12]
+    scaled = [
+        (measure - mean) / scatter for measure, (mean, scatter) in zip(measures, moments) if (scatter or 0) > 1e-12
+    ]
     if not scaled:
         return behaviour.withColumn("cluster_no", F.lit(0))
     points = behaviour.withColumn("features", array_to_vector(F.array(*scaled)))

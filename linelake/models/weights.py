@@ -24,7 +24,8 @@ class Weights:
 
     def score(self, terms: Column) -> Column:
         """The weighted sum of a map from term to value."""
-        return F.aggregate(F.map_entries(terms), F.lit(0.0), lambda total, term: total + self.of(term["key"]) * term["value"])
+        entries = F.map_entries(terms)
+        return F.aggregate(entries, F.lit(0.0), lambda total, term: total + self.of(term["key"]) * term["value"])
 
     def save(self, spark: SparkSession, folder: str) -> None:
         storage.write_text(spark, f"{folder}/weights.json", json.dumps(self.by_term, indent=2))

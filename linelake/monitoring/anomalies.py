@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from linelake.functions.times import EPOCH, HOUR, MILLISECOND, MINUTE, elapsed, slot_of, slot_start
 from linelake.monitoring.lag import LAG_THRESHOLD, lag_by_topic
 from linelake.monitoring.latency import TARGET_MS
-from linelake.operators.cleaning import filter_event_window, filter_required
+from linelake.operators.cleaning import filter_required, in_window
 from linelake.operators.records import is_valid
 from linelake.operators.stages import INGEST, PUBLIC
 from linelake.schemas import POSITION
@@ -48,8 +48,8 @@ def feed_alerts(
     score = F.when(F.col("measure") == "volume", F.abs("score")).otherwise(F.col("score"))
     severity = F.coalesce(*[F.when(score >= least, grade) for grade, least in SEVERITIES.items()])
     window_start = slot_start(F.col("slot"), period).alias("window_start")
-    alerts = scored.select("topic", window_start, "measure", "observed", "expected", "score", severity.alias("severity"))
-    return filter_required(alerts, ["severity"])
+    alerts = filter_required(scored.withColumn("severity", severity), ["severity"])
+    return alerts.select("topic", window_start, "measure", "observed", "expected", "score", "severity")
 
 
 def feed_health(
@@ -57,19 +57,16 @@ def feed_health(
 ) -> DataFrame:
     """A row for each league topic and each period of the window, silent ones included."""
     latency = F.when(is_valid(), elapsed("payload.event_ts", "record_ts", MILLISECOND)).alias("latency_ms")
-    checked = [
-        stage.checked(filter_event_window(records, window, "record_ts")).select(*POSITION, "record_ts", "reason", latency)
+    events, prices = (
+        stage.checked(records.where(in_window(window, "record_ts"))).select(*POSITION, "record_ts", "reason", latency)
         for stage, records in ((INGEST, vendor), (PUBLIC, internal))
-    ]
+    )
+    median_latency = F.when(F.count("latency_ms") >= _LATENCY_RECORDS, F.percentile_approx("latency_ms", 0.5))
     traffic = materialize(
-        DataFrame.unionByName(*checked)
+        events.unionByName(prices)
         .distinct()
         .groupBy("topic", slot_of("record_ts", period).alias("slot"))
-        .agg(
-            F.count("*").alias("records"),
-            F.count("reason").alias("errors"),
-            F.when(F.count("latency_ms") >= _LATENCY_RECORDS, F.percentile_approx("latency_ms", 0.5)).alias("latency_ms"),
-        )
+        .agg(F.count("*").alias("records"), F.count("reason").alias("errors"), median_latency.alias("latency_ms"))
     )
     lags = lag_by_topic(vendor.unionByName(internal), commits, window, period)
     worst_lags = lags.groupBy("topic", (slot_of("mark_ts", period) - 1).alias("slot")).agg(F.max("lag").alias("lag"))

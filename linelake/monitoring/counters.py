@@ -45,7 +45,11 @@ def rising_counters(samples: DataFrame, selector: Column, period: timedelta = PE
     return (
         counter_steps(samples.where(selector))
         .groupBy("series_id", floor_time("sample_ts", period).alias("window_start"))
-        .agg(increase.alias("increase"), (increase / period.total_seconds()).alias("rate"), (increase > 0).alias("firing"))
+        .agg(
+            increase.alias("increase"),
+            (increase / period.total_seconds()).alias("rate"),
+            (increase > 0).alias("firing"),
+        )
     )
 
 
@@ -57,7 +61,8 @@ def cpu_utilization(
     period: timedelta = PERIOD,
 ) -> DataFrame:
     """The share of its requested CPU that a service used, per cluster and period."""
-    usage = samples.where((F.col("metric") == "container_cpu_usage_seconds_total") & (F.col("container_name") == container))
+    is_cpu_time = F.col("metric") == "container_cpu_usage_seconds_total"
+    usage = samples.where(is_cpu_time & (F.col("container_name") == container))
     return (
         filter_required(counter_steps(usage, "cluster_name"), ["seconds"])
         .groupBy("cluster_name", floor_time("sample_ts", period).alias("window_start"))

@@ -17,7 +17,7 @@ from linelake.functions.times import (
     slot_from,
     slot_start,
 )
-from linelake.operators.joins import lookup
+from linelake.operators.joins import broadcast_if_small, lookup
 from linelake.operators.ordered import OrderedGroups, min_after
 from linelake.schemas import POSITION
 from linelake.windows import TimeWindow, as_utc
@@ -69,7 +69,9 @@ def lag_by_topic(records: DataFrame, commits: DataFrame, window: TimeWindow, eve
     return lags.groupBy("consumer_group", "topic", mark_ts).agg(F.sum("lag").alias("lag"))
 
 
-def lag_timeline(records: DataFrame, commits: DataFrame, window: TimeWindow, every: timedelta = 5 * MINUTE) -> DataFrame:
+def lag_timeline(
+    records: DataFrame, commits: DataFrame, window: TimeWindow, every: timedelta = 5 * MINUTE
+) -> DataFrame:
     """Each group's total lag over time, with the number of workers that it called for."""
     by_topic = lag_by_topic(records, commits, window, every)
     totals = by_topic.groupBy("consumer_group", "mark_ts").agg(F.sum("lag").alias("total_lag"))
@@ -85,8 +87,9 @@ def waiting_times(
     A record was read by the earliest commit beyond its offset. With a partition's records and a
     group's commits in one order of offsets, that is a running minimum from the far end.
     """
-    groups = commits.select("consumer_group", "topic").distinct()
-    passed = commits.groupBy(*_ASSIGNMENT, F.col("next_offset").alias("record_offset")).agg(F.min("commit_ts").alias("commit_ts"))
+    groups = broadcast_if_small(commits.select("consumer_group", "topic").distinct())
+    by_offset = commits.groupBy(*_ASSIGNMENT, F.col("next_offset").alias("record_offset"))
+    passed = by_offset.agg(F.min("commit_ts").alias("commit_ts"))
 
     def timeline(positions: DataFrame) -> DataFrame:
         return lookup(positions, groups, ["topic"], "inner").unionByName(passed, allowMissingColumns=True)

@@ -51,11 +51,12 @@ def event_to_price(vendor: DataFrame, internal: DataFrame, target_ms: int = TARG
 
     Both sides are aggregated together by event, so retries on either side never multiply.
     """
-    quotes = INGEST.valid(vendor).where(F.col("event_type") == "quote").select("event_id", F.col("record_ts").alias("sent"))
+    events = INGEST.valid(vendor)
+    quotes = events.where(F.col("event_type") == "quote").select("event_id", F.col("record_ts").alias("sent"))
     prices = PUBLIC.valid(internal).select("event_id", F.col("record_ts").alias("priced"))
     both = filter_required(quotes.unionByName(prices, allowMissingColumns=True), ["event_id"])
-    events = both.groupBy("event_id").agg(F.min("sent").alias("sent"), F.min("priced").alias("priced"))
-    timed = filter_required(events, ["sent"]).select(
+    firsts = both.groupBy("event_id").agg(F.min("sent").alias("sent"), F.min("priced").alias("priced"))
+    timed = filter_required(firsts, ["sent"]).select(
         floor_time("sent", HOUR).alias("hour_start"), elapsed("sent", "priced", MILLISECOND).alias("latency_ms")
     )
     latency, occurrences = F.col("latency_ms"), F.col("occurrences")

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linelake.functions.casts import EpochUnit, convert, to_timestamp
+from linelake.functions.casts import EpochUnit, converted
 from linelake.functions.times import instant, utc_date, utc_hour
 from linelake.operators.fences import fence
-from linelake.schemas import ODDS_UPDATE
+from linelake.schemas import ODDS_UPDATE, TIMESTAMP
 from linelake.windows import TimeWindow
 
 REQUIRED = ("event_uid", "event_ts", "odds")
@@ -22,7 +22,7 @@ IDS = ("event_uid", "game_id", "team_id", "player_id")
 
 def normalize(raw: DataFrame, keep: Sequence[str] = (), epoch_unit: EpochUnit = "auto") -> DataFrame:
     """Typed odds updates, plus the `keep` columns, without the rows that lack an id, a time or a price."""
-    return filter_required(fence(to_updates(raw, keep, epoch_unit), "event_ts", "odds"))
+    return filter_required(fence(to_updates(raw, keep, epoch_unit), event_ts=F.col("event_ts"), odds=F.col("odds")))
 
 
 def to_updates(raw: DataFrame, keep: Sequence[str] = (), epoch_unit: EpochUnit = "auto") -> DataFrame:
@@ -41,16 +41,13 @@ def conform_missing_columns(rows: DataFrame, schema: StructType = ODDS_UPDATE) -
 def cast_to_schema(rows: DataFrame, schema: StructType = ODDS_UPDATE, epoch_unit: EpochUnit = "auto") -> DataFrame:
     """Exactly the columns of `schema`, in its order and types. What doesn't convert becomes null."""
     stored = {field.name.lower(): field.dataType for field in rows.schema}
-    return rows.select(
-        [convert(F.col(f.name), stored[f.name.lower()], f.dataType, epoch_unit).alias(f.name) for f in schema]
-    )
+    return rows.select([converted(f.name, stored[f.name.lower()], f.dataType, epoch_unit) for f in schema])
 
 
 def normalize_timestamps(rows: DataFrame, columns: Sequence[str] = TIMES, epoch_unit: EpochUnit = "auto") -> DataFrame:
     """Turn columns of timestamps, ISO text or epoch numbers into timestamps."""
-    return rows.withColumns(
-        {name: to_timestamp(F.col(name), rows.schema[name].dataType, epoch_unit) for name in columns}
-    )
+    stored = rows.schema
+    return rows.withColumns({name: converted(name, stored[name].dataType, TIMESTAMP, epoch_unit) for name in columns})
 
 
 def lowercase_categories(rows: DataFrame, columns: Sequence[str] = CATEGORIES) -> DataFrame:

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fence(rows: DataFrame, *columns: str) -> DataFrame:
-    """The same rows, with `columns` computed once whatever is done with them afterwards.
+def fence(rows: DataFrame, /, **columns: Column) -> DataFrame:
+    """Like `withColumns`, but each column is computed once whatever is done with it afterwards.
 
     Catalyst pushes a filter below a projection by pasting in the projected expression, so a filter
     on ten fields of a parsed payload would parse it ten times. It does not push through a
     generator, and one that yields a single row costs next to nothing. Filters on the other columns
     still reach the scan.
     """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline(F.array(F.struct(*columns)))).select(rows.columns)
+    for name, value in columns.items():
+        rows = rows.withColumn(name, F.explode(F.array(value)))
+    return rows

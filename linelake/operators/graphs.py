@@ -42,12 +42,11 @@ def chain_ends(links: DataFrame) -> DataFrame:
     Both are null where the parents run in a circle. Every pass doubles how far a node has looked.
     A chain that has an end has a node at every depth, so once a pass settles nothing, none is left.
     """
-    pending = materialize(
-        links.select("node", F.col("parent").alias("end"), F.lit(1).cast("bigint").alias("depth"), F.lit(False).alias("done"))
-    )
+    first_step = links.select("node", "parent", F.lit(1).cast("bigint"), F.lit(False))
+    pending = materialize(first_step.toDF("node", "end", "depth", "done"))
     settled = pending.limit(0)
     while True:
-        ahead = settled.unionByName(pending).select(F.col("node").alias("end"), F.struct("end", "depth", "done").alias("next"))
+        ahead = settled.unionByName(pending).select("node", F.struct("end", "depth", "done")).toDF("end", "next")
         jumped = materialize(
             lookup(pending, ahead, ["end"]).select(
                 "node",

@@ -12,6 +12,9 @@ from linelake.functions.times import shifted
 from linelake.operators.cleaning import filter_required
 from linelake.operators.ordered import OrderedGroups, last_before
 
+# The most bytes that `broadcast_if_small` lets a table have.
+BROADCAST_BYTES = 16 * 1024 * 1024
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None
@@ -28,6 +31,19 @@ def lookup(
     return joined.drop(*[f"_table_{key}" for key in keys])
 
 
+def broadcast_if_small(table: DataFrame, measured: DataFrame | None = None) -> DataFrame:
+    """Mark a table for broadcast if it measures small; beyond that it is joined by shuffle like any other.
+
+    Spark overrates what comes out of a join or an aggregation, and would shuffle the large side
+    before it finds out. `measured` is a table of about the same size that is cheaper to compute.
+    """
+    measured = table if measured is None else measured
+    texts = [name for name, kind in measured.dtypes if kind == "string"]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * len(measured.columns)
+    size = measured.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+
+
 def as_of_join(
     rows: DataFrame,
     history: DataFrame,

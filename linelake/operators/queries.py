@@ -109,7 +109,8 @@ def filter_tombstones(spark: SparkSession, tables: str) -> DataFrame:
 
 def validate_schema(spark: SparkSession, tables: str) -> DataFrame:
     """The verdict of the price update schema on every internal record."""
-    return records.validate_schema(read_table(spark, tables, "internal_records"), PRICE_UPDATE).select(*POSITION, "reason")
+    checked = records.validate_schema(read_table(spark, tables, "internal_records"), PRICE_UPDATE)
+    return checked.select(*POSITION, "reason")
 
 
 def strip_internal_fields(spark: SparkSession, tables: str) -> DataFrame:
@@ -133,7 +134,8 @@ def headers_from_value(spark: SparkSession, tables: str) -> DataFrame:
 def attach_lineage(spark: SparkSession, tables: str) -> DataFrame:
     """Each internal record's update id with the position that Bronze and Silver will remember."""
     parsed = records.parse_payloads(read_table(spark, tables, "internal_records"), PRICE_UPDATE)
-    return records.attach_lineage(parsed).select("payload.event_uid", "source_topic", "source_partition", "source_offset")
+    traced = records.attach_lineage(parsed)
+    return traced.select("payload.event_uid", "source_topic", "source_partition", "source_offset")
 
 
 def route_topic_regex(spark: SparkSession, tables: str) -> DataFrame:
@@ -156,7 +158,8 @@ def dead_letter_split(spark: SparkSession, tables: str) -> DataFrame:
 def dead_letter_context(spark: SparkSession, tables: str) -> DataFrame:
     """What each vendor record's context headers say: its origin and, if it failed, the stage and reason."""
     marked = records.dead_letter_context(records.stamp_origin(_checked_vendor_records(spark, tables)), INGEST.name)
-    return marked.select(*origin_position(), header_text(ERROR_STAGE).alias("stage"), header_text(ERROR_REASON).alias("reason"))
+    error = header_text(ERROR_STAGE).alias("stage"), header_text(ERROR_REASON).alias("reason")
+    return marked.select(*origin_position(), *error)
 
 
 def _checked_vendor_records(spark: SparkSession, tables: str) -> DataFrame:
@@ -164,4 +167,5 @@ def _checked_vendor_records(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _route() -> list[Column | str]:
-    return [F.col("source_topic").alias("topic"), "record_partition", "record_offset", F.col("topic").alias("out_topic")]
+    origin, target = F.col("source_topic").alias("topic"), F.col("topic").alias("out_topic")
+    return [origin, "record_partition", "record_offset", target]

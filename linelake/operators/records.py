@@ -9,11 +9,11 @@ from functools import cache, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linelake.functions import headers
+from linelake.functions import headers, payloads
 from linelake.functions.casts import empty_to_null
-from linelake.functions.payloads import PayloadSchema, field_value, has_field, members, parse_sealed, to_value, unseal
+from linelake.functions.payloads import PayloadSchema, has_type, is_present, typed_value
 from linelake.operators.fences import fence
-from linelake.schemas import INTERNAL_FIELDS
+from linelake.schemas import INTERNAL_FIELDS, POSITION
 
 # Why a record is set aside.
 MALFORMED = "malformed"
@@ -30,30 +30,34 @@ def filter_tombstones(records: DataFrame) -> DataFrame:
 def parse_documents(records: DataFrame) -> DataFrame:
     """Add `document`: the value's top-level fields as a map, or null if it is malformed."""
     value = F.col("record_value")
-    sealed = records.withColumn("document", parse_sealed(value))
-    return fence(sealed.withColumn("document", unseal(F.col("document"), value)), "document")
+    sealed = fence(records, document=payloads.parse_sealed(value))
+    return fence(sealed, document=payloads.unseal(F.col("document"), value))
 
 
 def parse_payloads(records: DataFrame, schema: PayloadSchema) -> DataFrame:
-    """Add `document`, and `payload`: a struct of the schema's fields, each null unless it has its type."""
-    return fence(parse_documents(records).withColumn("payload", _payload(schema)), "payload")
+    """Add `document`, and the schema's fields as variants in `members` and as typed values in `payload`.
+
+    A typed value is null unless the field has its type. Only what a job goes on to use is converted.
+    """
+    return _with_values(_with_members(records, schema), schema)
 
 
 def validate_schema(records: DataFrame, schema: PayloadSchema) -> DataFrame:
-    """Add `document`, `payload` and `reason`: malformed, mistyped, missing_field, or null if valid."""
-    return fence(parse_payloads(records, schema).withColumn("reason", _reason(schema)), "reason")
+    """Parse the payloads and add `reason`: malformed, mistyped, missing_field, or null if valid."""
+    return _with_values(fence(_with_members(records, schema), reason=_reason(schema)), schema)
 
 
 def is_valid() -> Column:
-    return F.col("reason").isNull()
+    return F.isnull("reason")
 
 
-def is_unusable(field: str) -> Column:
-    return F.col("payload")[field].isNull()
+def is_absent(field: str) -> Column:
+    return ~is_present(F.col("members")[field])
 
 
-def is_mistyped(field: str) -> Column:
-    return is_unusable(field) & has_field(F.col("document"), field)
+def is_mistyped(field: str, schema: PayloadSchema) -> Column:
+    member = F.col("members")[field]
+    return is_present(member) & ~has_type(member, schema.fields[field])
 
 
 def key_from_value(checked: DataFrame, field: str = "game_id") -> DataFrame:
@@ -63,18 +67,16 @@ def key_from_value(checked: DataFrame, field: str = "game_id") -> DataFrame:
 
 def headers_from_value(checked: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Copy payload fields of valid records over the headers of their names. Absent fields change nothing."""
-    values = {field: F.when(is_valid(), F.col("payload")[field]) for field in fields}
-    return checked.withColumn("headers", headers.headers_with(values))
+    return checked.withColumn("headers", _with_field_headers(tuple(fields)))
 
 
 def strip_internal_fields(parsed: DataFrame, fields: Sequence[str] = INTERNAL_FIELDS) -> DataFrame:
     """Remove top-level fields from the values. A malformed value can't be cleaned and becomes null.
 
-    A value without any of the fields keeps its bytes. The others are written anew, with nested
-    members in name order and numbers in their shortest spelling.
+    A value without any of the fields keeps its bytes. The others are written anew.
     """
     value = F.col("record_value")
-    cleaned = to_value(F.map_filter(members(value), lambda name, _: ~name.isin(*fields)))
+    cleaned = payloads.rewritten(payloads.without_fields(F.col("document"), fields), value)
     is_affected = F.arrays_overlap(F.map_keys("document"), F.lit(list(fields)).cast("array<string>"))
     return parsed.withColumn("record_value", F.when(is_affected, cleaned).when(F.isnotnull("document"), value))
 
@@ -109,20 +111,12 @@ def forget_context(records: DataFrame) -> DataFrame:
 
 def stamp_origin(records: DataFrame) -> DataFrame:
     """Note a record's position in its headers, unless an earlier stage has noted where it came from."""
-    position = {
-        headers.ORIGIN_TOPIC: "topic",
-        headers.ORIGIN_PARTITION: "record_partition",
-        headers.ORIGIN_OFFSET: "record_offset",
-    }
-    values = {name: F.when(F.col("_is_first_stage"), F.col(column)) for name, column in position.items()}
-    marked = records.withColumn("_is_first_stage", headers.header_value(headers.ORIGIN_TOPIC).isNull())
-    return marked.withColumn("headers", headers.headers_with(values)).drop("_is_first_stage")
+    return records.withColumn("headers", _with_origin_headers())
 
 
 def dead_letter_context(checked: DataFrame, stage: str) -> DataFrame:
     """Add the stage and the reason to the headers of failed records."""
-    context = {headers.ERROR_STAGE: F.when(~is_valid(), stage), headers.ERROR_REASON: F.col("reason")}
-    return checked.withColumn("headers", headers.headers_with(context))
+    return checked.withColumn("headers", _with_error_headers(stage))
 
 
 def dead_letter_split(checked: DataFrame, dead_letter_topic: str) -> DataFrame:
@@ -142,20 +136,51 @@ def redact_dead_letters(checked: DataFrame) -> DataFrame:
     )
 
 
+def _with_members(records: DataFrame, schema: PayloadSchema) -> DataFrame:
+    value = F.col("record_value")
+    parsed = fence(records, _sealed=payloads.parse_sealed(value))
+    return fence(parsed, members=payloads.unseal(F.col("_sealed"), value, schema.fields))
+
+
+def _with_values(parsed: DataFrame, schema: PayloadSchema) -> DataFrame:
+    document = payloads.unseal(F.col("_sealed"), F.col("record_value"))
+    return parsed.withColumns({"document": document, "payload": _payload(schema)}).drop("_sealed")
+
+
+# These expressions take a while to build, and every micro-batch needs the same ones.
 @cache
 def _payload(schema: PayloadSchema) -> Column:
-    document = F.col("document")
-    return F.struct(*[field_value(document, name, kind).alias(name) for name, kind in schema.fields.items()])
+    members = F.col("members")
+    return F.struct(*[typed_value(members[name], kind).alias(name) for name, kind in schema.fields.items()])
 
 
 @cache
 def _reason(schema: PayloadSchema) -> Column:
     return (
-        F.when(F.isnull("document"), MALFORMED)
-        .when(_any(map(is_mistyped, schema.checked)), MISTYPED)
-        .when(_any(map(is_unusable, schema.required)), MISSING_FIELD)
+        F.when(F.isnull("members"), MALFORMED)
+        .when(_any(is_mistyped(field, schema) for field in schema.checked), MISTYPED)
+        .when(_any(map(is_absent, schema.required)), MISSING_FIELD)
     )
 
 
+@cache
+def _with_field_headers(fields: tuple[str, ...]) -> Column:
+    copied = headers.headers_with({field: F.col("payload")[field] for field in fields})
+    return F.when(is_valid(), copied).otherwise(F.col("headers"))
+
+
+@cache
+def _with_origin_headers() -> Column:
+    position = headers.header_list(dict(zip(headers.ORIGIN_HEADERS, map(F.col, POSITION))))
+    own = headers.all_headers()
+    return F.when(headers.has_header(headers.ORIGIN_TOPIC), own).otherwise(F.concat(own, position))
+
+
+@cache
+def _with_error_headers(stage: str) -> Column:
+    explained = headers.headers_with({headers.ERROR_STAGE: F.lit(stage), headers.ERROR_REASON: F.col("reason")})
+    return F.when(is_valid(), F.col("headers")).otherwise(explained)
+
+
 def _any(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))

@@ -8,7 +8,7 @@ Every record that a stage puts out carries, in its headers, the position at whic
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from linelake.functions.payloads import PayloadSchema, to_value
 from linelake.operators import records as steps
 from linelake.operators.enrichment import STATE_COLUMNS, enrich_hot_state, enrich_reference
+from linelake.operators.joins import lookup
 from linelake.schemas import ENVELOPE, INTERNAL_FIELDS, PRICE_UPDATE, VENDOR_EVENT
 from linelake.sources.topics import INTERNAL_TOPICS, PUBLIC_TOPICS, RAW_TOPICS, VENDOR_TOPICS, TopicFamily
 
@@ -67,6 +68,11 @@ class PricingContext:
     rosters: DataFrame
     states: DataFrame
 
+    def narrowed_to(self, events: DataFrame) -> PricingContext:
+        """Only the states of these events' games, so that a micro-batch doesn't sort all history."""
+        games = events.select("game_id").distinct()
+        return replace(self, states=lookup(self.states, games, ["game_id"], "left_semi"))
+
 
 def ingested(records: DataFrame) -> DataFrame:
     """Vendor records as raw records: keyed by game, with routing headers and their value unchanged."""

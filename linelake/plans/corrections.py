@@ -6,14 +6,21 @@ another folder. Readers can hide those rows with a view, or an upsert can remove
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linelake.config import CurationConfig
 from linelake.operators.cleaning import normalize
 from linelake.operators.dedupe import dedupe_latest, latest_with
 from linelake.operators.joins import lookup
+from linelake.plans.curation import DEFAULT_CONFIG, clean_updates
+from linelake.sources.bronze import scan_bronze
 from linelake.sources.folder_table import Folder, FolderTable
+from linelake.sources.silver import with_event_folders
 from linelake.sources.storage import staged
+from linelake.windows import DEFAULT_SINCE, TimeWindow
 
 LATEST_VIEW = "odds_silver_latest"
 
@@ -24,6 +31,22 @@ def create_latest_view(silver: DataFrame, name: str = LATEST_VIEW) -> DataFrame:
     return silver.sparkSession.table(name)
 
 
+def upsert_window(
+    spark: SparkSession,
+    bronze_root: str | None = None,
+    silver_root: str | None = None,
+    since: str = DEFAULT_SINCE,
+    now: datetime | str | None = None,
+    config: CurationConfig = DEFAULT_CONFIG,
+) -> FolderTable:
+    """Upsert all that lies in the window's Bronze folders, however late it came, and return the Silver table."""
+    config = config.with_roots(bronze_root, silver_root)
+    silver = config.silver_table(spark)
+    scanned = scan_bronze(spark, config.bronze_root, TimeWindow.since(since, now), config.bronze)
+    upsert_updates(silver, with_event_folders(clean_updates(scanned, config), silver))
+    return silver
+
+
 def upsert_updates(silver: FolderTable, updates: DataFrame) -> None:
     """Leave each event_uid once in the whole table: its newest row, in that row's own folder.
 
@@ -42,8 +65,9 @@ def upsert_updates(silver: FolderTable, updates: DataFrame) -> None:
 
 def latest_across_generations(current: DataFrame, legacy: DataFrame) -> DataFrame:
     """The newest usable row per event_uid in two Bronze generations, where it is from, and if both have it."""
-    tagged = [normalize(rows).withColumn("is_current", F.lit(flag)) for rows, flag in ((current, True), (legacy, False))]
-    latest = latest_with(DataFrame.unionByName(*tagged), in_both=F.min("is_current") != F.max("is_current"))
+    newer = normalize(current).withColumn("is_current", F.lit(True))
+    older = normalize(legacy).withColumn("is_current", F.lit(False))
+    latest = latest_with(newer.unionByName(older), in_both=F.min("is_current") != F.max("is_current"))
     generation = F.when(F.col("is_current"), "current").otherwise("legacy")
     return latest.withColumn("is_current", generation).withColumnRenamed("is_current", "generation")
 

@@ -20,7 +20,7 @@ from linelake.operators.cleaning import filter_event_window, normalize, trim_ids
 from linelake.operators.dedupe import dedupe_latest
 from linelake.sources.bronze import scan_bronze
 from linelake.sources.folder_table import FolderTable
-from linelake.sources.silver import silver_table, with_event_folders, with_stored_league
+from linelake.sources.silver import with_event_folders, with_stored_league
 from linelake.sources.storage import staged
 from linelake.windows import DEFAULT_SINCE, TimeWindow
 
@@ -81,7 +81,7 @@ def newest_per_folder(silver: FolderTable, updates: DataFrame) -> DataFrame:
 
 def merge_updates(silver: FolderTable, updates: DataFrame) -> None:
     """Merge updates, of which each folder gets one per id at most. A stale copy never replaces a newer row."""
-    with staged(updates) if silver.exists() else nullcontext(updates) as fresh:
+    with staged(updates, silver.spark) if silver.exists() else nullcontext(updates) as fresh:
         silver.merge(fresh, lambda old, new: newest_per_folder(silver, old.unionByName(new)))
 
 
@@ -91,7 +91,7 @@ def _run(
     window: TimeWindow,
     choose: Callable[[DataFrame, TimeWindow, CurationConfig, FolderTable], DataFrame],
 ) -> FolderTable:
-    silver = silver_table(spark, config.silver_root, config.silver_folders, config.max_files)
+    silver = config.silver_table(spark)
     scanned = scan_bronze(spark, config.bronze_root, window, config.bronze)
     if scanned.isEmpty():
         silver.recover()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linelake.functions import headers
-from linelake.functions.payloads import FieldType, field_value, has_field, members, to_value
+from linelake.functions.payloads import FieldType, is_present, rewritten, typed_value
 from linelake.functions.prices import american_odds, implied_probability, is_american
 from linelake.operators.joins import lookup
 from linelake.operators.records import forget_context, parse_documents
@@ -27,8 +27,10 @@ def replay_dead_letters(spark: SparkSession, topics: TopicStore) -> DataFrame:
     """
     dead = topics.read(spark, Subscription.to(INGEST.dead_letters))
     outcome = materialize(ingested(repair_values(_as_vendor_records(dead))))
-    published = topics.read(spark, INGEST.target.leagues).where(is_repaired()).select(*POSITION)
-    unsent = lookup(outcome.where(F.col("topic") != INGEST.dead_letters), published, POSITION, "left_anti")
+    origin = F.struct(*headers.origin_position()).alias("origin")
+    published = topics.read(spark, INGEST.target.leagues).where(headers.has_header(headers.REPAIRED_FROM))
+    repaired = outcome.where(F.col("topic") != INGEST.dead_letters).select("*", origin)
+    unsent = lookup(repaired, published.select(origin), ["origin"], "left_anti")
     topics.publish(unsent, f"replay-{uuid.uuid4().hex}")
     return outcome.select(
         *headers.origin_position(),
@@ -37,14 +39,10 @@ def replay_dead_letters(spark: SparkSession, topics: TopicStore) -> DataFrame:
     )
 
 
-def is_repaired() -> Column:
-    return headers.header_value(headers.REPAIRED_FROM).isNotNull()
-
-
 def repair_values(records: DataFrame) -> DataFrame:
     """Unquote a numeric event_ts or prob, and take a missing event_ts from the record's own time."""
     document = F.col("document")
-    record_time = F.when(~has_field(document, "event_ts"), F.unix_millis("record_ts").cast("variant"))
+    record_time = F.when(~is_present(document["event_ts"]), F.unix_millis("record_ts").cast("variant"))
     offered = F.create_map(
         F.lit("event_ts"),
         F.coalesce(record_time, _unquoted(document, "event_ts", r"[0-9]+")),
@@ -52,10 +50,11 @@ def repair_values(records: DataFrame) -> DataFrame:
         _unquoted(document, "prob", r"[0-9]+(\.[0-9]+)?"),
     )
     parsed = parse_documents(records).withColumn("repairs", F.map_filter(offered, lambda _, value: value.isNotNull()))
-    untouched = F.map_filter(members(F.col("record_value")), lambda name, _: ~F.map_contains_key("repairs", name))
+    untouched = F.map_filter(document, lambda name, _: ~F.map_contains_key("repairs", name))
     is_repairable = document.isNotNull() & (F.size("repairs") > 0)
-    value = F.when(is_repairable, to_value(F.map_concat(untouched, "repairs"))).otherwise(F.col("record_value"))
-    return parsed.withColumn("record_value", value).select(records.columns)
+    value = F.col("record_value")
+    repaired = F.when(is_repairable, rewritten(F.map_concat(untouched, "repairs"), value)).otherwise(value)
+    return parsed.withColumn("record_value", repaired).select(records.columns)
 
 
 def reprice(records: DataFrame, context: PricingContext, price: Column, model_version: str) -> DataFrame:
@@ -108,5 +107,5 @@ def _as_vendor_records(dead: DataFrame) -> DataFrame:
 
 def _unquoted(document: Column, field: str, pattern: str) -> Column:
     """A string field that spells a number, as that number. JSON allows no leading zeros."""
-    text = field_value(document, field, FieldType.STRING)
+    text = typed_value(document[field], FieldType.STRING)
     return F.when(text.rlike(rf"\A{pattern}\z"), F.try_parse_json(F.regexp_replace(text, r"\A0+(?=[0-9])", "")))

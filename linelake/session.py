@@ -4,32 +4,42 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+# Fixed once a session runs.
+_STARTUP = {
+    "spark.ui.enabled": "false",
+    # Noting the Python call site of every column expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike INT96, this has statistics, so that time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Noting the Python call site of every column expression triples the time it takes to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str, settings: Mapping[str, object] | None = None) -> SparkSession:
     """A session in which `settings` win over those of spark-submit, and these over the defaults above."""
-    submitted = SparkConf()
-    defaults = {key: value for key, value in DEFAULTS.items() if not submitted.contains(key)}
-    return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**_STARTUP, **(settings or {})}).getOrCreate()
+    set_defaults(spark, _DEFAULTS)
+    return spark
 
 
 def local_session(cores: int | str = "*", settings: Mapping[str, object] | None = None) -> SparkSession:
     """A session on this machine, for trying things out and for tests."""
     local = {
         "spark.master": f"local[{cores}]",
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
     }
     return build_session("linelake", {**local, **(settings or {})})
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the settings for which the session has no value of its own, and return their names."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset

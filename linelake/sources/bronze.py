@@ -48,7 +48,7 @@ def scan_bronze(spark: SparkSession, root: str, window: TimeWindow, layout: Bron
     """
     has_sink_log = storage.exists(spark, f"{root}/_spark_metadata")
     folders = [root] if has_sink_log else _window_folders(spark, root, window, layout)
-    schema = layout.schema or detect_schema(spark, folders[:1], layout.folder_columns, fallback=ODDS_UPDATE)
+    schema = layout.schema or detect_schema(spark, folders, layout.folder_columns, fallback=ODDS_UPDATE)
     return storage.read_folders(spark, root, folders, schema).where(in_window_folders(window, layout.is_hourly))
 
 
@@ -87,18 +87,22 @@ def read_evolved_schema(
 
 
 def _window_folders(spark: SparkSession, root: str, window: TimeWindow, layout: BronzeLayout) -> list[str]:
-    """The day folders that the window covers, and its hour folders on the other days it overlaps."""
+    """The day folders that lie wholly in the window, and its hour folders on the other days it overlaps."""
     levels = [f"{name}=*" for name in layout.folder_columns]
     below_day = levels.index("dt=*") + 1
     folders = []
     for day_folder in storage.matching(spark, root, "/".join(levels[:below_day])):
-        day = as_utc(day_folder.rpartition("=")[2])
+        day = as_utc(_folder_value(day_folder))
         if not window.overlaps(day, DAY):
             continue
         if window.covers(day, DAY) or not layout.is_hourly:
             folders.append(day_folder)
             continue
-        hours = ",".join(f"{hour:02}" for hour in range(24) if window.overlaps(day + hour * HOUR, HOUR))
-        pattern = "/".join(levels[below_day:]).replace("hour=*", f"hour={{{hours}}}")
-        folders += storage.matching(spark, day_folder, pattern)
+        hours = storage.matching(spark, day_folder, "/".join(levels[below_day : levels.index("hour=*") + 1]))
+        wanted = [hour for hour in hours if window.overlaps(day + int(_folder_value(hour)) * HOUR, HOUR)]
+        folders += [day_folder] if wanted == hours else wanted
     return folders
+
+
+def _folder_value(path: str) -> str:
+    return path.rpartition("=")[2]

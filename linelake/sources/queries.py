@@ -40,7 +40,8 @@ def scan_since_windows(spark: SparkSession, tables: str) -> DataFrame:
         scanned = bronze.scan_bronze(spark, root, window, bronze.TEXT_LAYOUT)
         return scanned.select(F.lit(since).alias("since"), "dt", "hour", *bounds)
 
-    rows = reduce(DataFrame.unionByName, map(folders, ["hour-1", "hour-12", "day-1", "day-3", "2025-09-08T14:30:00+02:00"]))
+    scans = map(folders, ["hour-1", "hour-12", "day-1", "day-3", "2025-09-08T14:30:00+02:00"])
+    rows = reduce(DataFrame.unionByName, scans)
     return rows.groupBy(rows.columns).agg(F.count("*").alias("row_count"))
 
 

@@ -35,9 +35,10 @@ _LATEST_PRICES = table_schema(
     model_version=STRING,
     first_seen=STRING,
 )
-_SCOREBOARD = table_schema(
-    game_id=STRING, state_id=BIGINT, state_ts=TIMESTAMP, status=STRING, home_score=INT, away_score=INT, first_seen=STRING
+STATE_WRITES = table_schema(
+    game_id=STRING, state_id=BIGINT, state_ts=TIMESTAMP, status=STRING, home_score=INT, away_score=INT
 )
+_SCOREBOARD = table_schema(STATE_WRITES, first_seen=STRING)
 
 
 def latest_prices_table(spark: SparkSession, root: str) -> FolderTable:

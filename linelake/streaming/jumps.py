@@ -20,7 +20,7 @@ from linelake.operators.cleaning import derive_partition_columns, lowercase_cate
 from linelake.operators.joins import lookup
 from linelake.operators.ordered import OrderedGroups, previous
 from linelake.operators.stages import PUBLIC
-from linelake.schemas import DOUBLE, POSITION, POSITION_SCHEMA, SERIES, STRING, TIMESTAMP, table_schema
+from linelake.schemas import BIGINT, DOUBLE, POSITION, POSITION_SCHEMA, SERIES, STRING, TIMESTAMP, table_schema
 from linelake.sources.folder_table import FolderTable
 from linelake.sources.storage import staged
 from linelake.sources.topics import TopicStore
@@ -28,10 +28,17 @@ from linelake.streaming.hot_state import RECORD_ORDER
 from linelake.streaming.runner import start_staged_batches
 
 _PRICE = table_schema(POSITION_SCHEMA, **dict.fromkeys(SERIES, STRING), event_ts=TIMESTAMP)
-_TICKS = table_schema(_PRICE, ingest_ts=TIMESTAMP, odds=DOUBLE, dt=STRING)
+_TICKS = table_schema(_PRICE, ingest_ts=TIMESTAMP, odds=DOUBLE, slot=BIGINT, dt=STRING)
 _STRETCH = (*SERIES, "slot")
 
 
+def start_price_jumps(
+    spark: SparkSession, source: TopicStore, root: str, checkpoint: str, every: timedelta | None = None
+) -> StreamingQuery:
+    """Keep the alerts on jumps of the usual size under `root`."""
+    return PriceJumps(spark, root).start(source, checkpoint, every)
+
+
 @dataclass(frozen=True)
 class PriceJumps:
     """Finds moves of at least `size` from one price to the next `within` a time, in tables under `root`."""
@@ -56,25 +63,26 @@ class PriceJumps:
 
     def start(self, source: TopicStore, checkpoint: str, every: timedelta | None = None) -> StreamingQuery:
         prices = PUBLIC.valid(source.stream(self.spark, PUBLIC.source.leagues)).where(is_american(F.col("odds")))
-        ticks = derive_partition_columns(lowercase_categories(prices, ["market"])).select(_TICKS.names)
-        return start_staged_batches(ticks, self.add, checkpoint, every)
+        ticks = lowercase_categories(prices, ["market"]).withColumn("slot", slot_of("event_ts", self.within))
+        return start_staged_batches(derive_partition_columns(ticks).select(_TICKS.names), self.add, checkpoint, every)
 
     def add(self, ticks: DataFrame, batch: str) -> None:
         """Take in a batch of prices. Doing so twice changes nothing."""
         self.alerts.recover()
         self.history.overwrite_folders(ticks.withColumn("batch", F.lit(batch)))
-        slot = slot_of("event_ts", self.within)
         stretches = self._stretches(ticks)
         days = self.alerts.folders_of(stretches)
-        history = self.history.read(days).drop("batch").withColumn("slot", slot)
+        # The bounds let Parquet's statistics skip the day's earlier batches.
+        first, last = ticks.agg(F.min("slot") - 1, F.max("slot") + 1).first()
+        history = self.history.read(days).where(F.col("slot").between(first, last)).drop("batch")
         with staged(lookup(history, stretches.drop("dt"), _STRETCH, "inner").distinct()) as nearby:
-            stored = self.alerts.read(days).withColumn("slot", slot)
+            stored = self.alerts.read(days).withColumn("slot", slot_of("event_ts", self.within))
             stale = lookup(stored, stretches.where("is_affected").select(*_STRETCH), _STRETCH, "left_semi")
             self.alerts.replace_rows(stale, self._jumps(nearby).where("is_affected"), POSITION)
 
     def _stretches(self, ticks: DataFrame) -> DataFrame:
         """A new price affects its slot and the next. The slot before is needed to judge them."""
-        slots = ticks.select(*SERIES, slot_of("event_ts", self.within).alias("own"))
+        slots = ticks.select(*SERIES, F.col("slot").alias("own"))
         around = slots.withColumn("step", F.explode(F.lit([-1, 0, 1])))
         stretches = around.groupBy(*SERIES, (F.col("own") + F.col("step")).alias("slot")).agg(
             (F.max("step") >= 0).alias("is_affected")

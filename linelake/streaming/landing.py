@@ -23,7 +23,7 @@ from linelake.sources.folder_table import FolderTable
 from linelake.sources.silver import with_event_folders, with_stored_league
 from linelake.sources.topics import INTERNAL_TOPICS, Subscription, TopicStore
 from linelake.streaming.redelivery import read_once
-from linelake.streaming.runner import start, start_staged_batches
+from linelake.streaming.runner import start, start_batches
 from linelake.windows import DEFAULT_SINCE
 
 LANDED_TOPICS = tuple(INTERNAL_TOPICS.topic(league) for league in ("nba", "nfl", "mlb"))
@@ -91,6 +91,8 @@ def start_continuous_silver(
     """
     valid = attach_lineage(PUBLIC.valid(source.stream(silver.spark, PUBLIC.source.leagues)))
     updates = with_event_folders(with_stored_league(lowercase_categories(valid.select(ODDS_UPDATE.names))), silver)
-    return start_staged_batches(
-        updates, lambda batch, _: merge_updates(silver, newest_per_folder(silver, batch)), checkpoint, every
-    )
+
+    def merge_batch(batch: DataFrame, _: str) -> None:
+        merge_updates(silver, newest_per_folder(silver, batch))
+
+    return start_batches(updates, merge_batch, checkpoint, every)

@@ -58,7 +58,7 @@ def start_pricing(
     events = PRICING.valid(source.stream(spark, PRICING.source.leagues))
 
     def publish_prices(batch: DataFrame, name: str) -> None:
-        target.publish(priced(batch, load_context(), price), name)
+        target.publish(priced(batch, load_context().narrowed_to(batch), price), name)
 
     slim = events.drop("document", "record_key", "record_value")
     return start_staged_batches(read_once(slim), publish_prices, checkpoint, every)

@@ -30,8 +30,7 @@ from linelake.sources.tables import (
     read_tables,
 )
 from linelake.sources.topics import ALL_TOPICS, VENDOR_TOPICS, FolderTopics, Subscription
-from linelake.streaming import health, hot_state, landing, live_path, redelivery, sessions
-from linelake.streaming.jumps import PriceJumps
+from linelake.streaming import health, hot_state, jumps, landing, live_path, redelivery, sessions
 from linelake.streaming.unpriced import UnpricedQuotes
 
 # Jobs that carry state from batch to batch get one delivery more than the others.
@@ -93,10 +92,11 @@ def vendor_to_public(spark: SparkSession, tables: str) -> DataFrame:
     """The fate of every vendor record on its way through ingestion, pricing and the partner feed."""
     core, edge = FolderTopics(new_folder(spark, "core")), FolderTopics(new_folder(spark, "edge"))
     context, price = _context(spark, tables), _fair_price()
-    play_topics(
-        read_table(spark, tables, "vendor_records"),
-        lambda vendor, checkpoint: live_path.run_live_path(spark, vendor, core, edge, lambda: context, price, checkpoint),
-    )
+
+    def run(vendor: FolderTopics, checkpoint: str) -> None:
+        live_path.run_live_path(spark, vendor, core, edge, lambda: context, price, checkpoint)
+
+    play_topics(read_table(spark, tables, "vendor_records"), run)
     return live_path.record_fates(core.read(spark), edge.read(spark))
 
 
@@ -207,9 +207,8 @@ def game_sessions_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 def price_jump_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The prices that jumped by ten points or more within five minutes."""
-    jumps = PriceJumps(spark, new_folder(spark, "jumps"))
-    play_topics(read_table(spark, tables, "internal_records"), jumps.start, _STATEFUL_DELIVERIES)
-    return jumps.alerts.read().drop("dt")
+    root = _keep_table(spark, tables, "internal_records", jumps.start_price_jumps)
+    return jumps.PriceJumps(spark, root).alerts.read().drop("dt")
 
 
 def unpriced_events_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -218,7 +217,8 @@ def unpriced_events_stream(spark: SparkSession, tables: str) -> DataFrame:
     feeds = read_tables(spark, tables, "vendor_records", "internal_records")
     with ScratchFolder(spark, "topics") as root:
         stores = FolderTopics(f"{root}/vendor"), FolderTopics(f"{root}/internal")
-        for number, parts in enumerate(zip(*[in_deliveries(feed, "record_ts", _STATEFUL_DELIVERIES) for feed in feeds])):
+        deliveries = [in_deliveries(feed, "record_ts", _STATEFUL_DELIVERIES) for feed in feeds]
+        for number, parts in enumerate(zip(*deliveries)):
             for store, part in zip(stores, parts):
                 store.publish(part, f"delivery-{number}")
             unpriced.start(*stores, checkpoint).awaitTermination()

@@ -7,7 +7,7 @@ micro-batches. With `every=None` it works off what has arrived and then stops.
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import timedelta
 
@@ -16,26 +16,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linelake.functions.times import interval_text
-from linelake.sources.storage import staged
+from linelake.session import set_defaults
+from linelake.sources.storage import qualified, staged
 
 # Takes a micro-batch and its name, which is unique to the query and the same when the batch is retried.
 BatchHandler = Callable[[DataFrame, str], None]
 
-# What a query starts with unless its session says otherwise: state on disk rather than on the heap,
-# and no batches without data, since no job here emits anything on a watermark alone.
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+# What a query starts with unless its session says otherwise.
 _STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    # State lies on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No job here emits anything on a watermark alone.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # With a class loader of its own, a resumed query would compile all of its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+# On a mounted file system a plain rename is atomic, and Hadoop keeps checksums of its own.
+_MOUNTED_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 _starting = threading.Lock()
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: timedelta | None) -> StreamingQuery:
     writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=interval_text(every))
-    with _starting, _stream_defaults(spark):
+    is_mounted = qualified(spark, checkpoint).startswith("file:")
+    with _starting, _defaults(spark, _STREAM_DEFAULTS | (_MOUNTED_DEFAULTS if is_mounted else {})):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
@@ -73,13 +84,11 @@ def with_read_time(stream: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings when it starts, so the session gets its own back afterwards."""
-    unset = {key: value for key, value in _STREAM_DEFAULTS.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
+    applied = set_defaults(spark, settings)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)

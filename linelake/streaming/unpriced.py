@@ -19,14 +19,14 @@ from linelake.monitoring.latency import TARGET_MS
 from linelake.operators.cleaning import derive_partition_columns, filter_required
 from linelake.operators.joins import lookup
 from linelake.operators.stages import INGEST, PUBLIC
-from linelake.schemas import POSITION, POSITION_SCHEMA, STRING, TIMESTAMP, table_schema
+from linelake.schemas import BIGINT, POSITION, POSITION_SCHEMA, STRING, TIMESTAMP, table_schema
 from linelake.sources.folder_table import FolderTable
 from linelake.sources.storage import no_rows
 from linelake.sources.topics import TopicStore
 from linelake.streaming.runner import start_staged_batches
 
 _QUOTES = table_schema(POSITION_SCHEMA, event_id=STRING, game_id=STRING, sent_ts=TIMESTAMP, dt=STRING)
-_ANSWERS = table_schema(event_id=STRING, sent_ts=TIMESTAMP, dt=STRING, batch=STRING)
+_ANSWERS = table_schema(event_id=STRING, sent_ts=TIMESTAMP, slot=BIGINT, dt=STRING, batch=STRING)
 
 
 @dataclass(frozen=True)
@@ -58,29 +58,34 @@ class UnpricedQuotes:
         patience: timedelta | None = None,
     ) -> StreamingQuery:
         """Match both streams. With `patience`, each batch also settles what lies that far behind its last record."""
-        quotes = INGEST.valid(vendor.stream(self.spark, INGEST.source.leagues)).where(F.col("event_type") == "quote")
+        events = INGEST.valid(vendor.stream(self.spark, INGEST.source.leagues))
         prices = PUBLIC.valid(internal.stream(self.spark, PUBLIC.source.leagues))
-        sides = [
-            rows.select(*POSITION, "event_id", "game_id", F.col("record_ts").alias("sent_ts"), F.lit(asks).alias("asks"))
-            for rows, asks in ((quotes, True), (prices, False))
-        ]
-        records = derive_partition_columns(filter_required(DataFrame.unionByName(*sides), ["event_id"]), "sent_ts")
+
+        def side(rows: DataFrame, asks: bool) -> DataFrame:
+            sent = rows.withColumns({"sent_ts": F.col("record_ts"), "asks": F.lit(asks)})
+            return filter_required(sent, ["event_id"]).select(*POSITION, "event_id", "game_id", "sent_ts", "asks")
+
+        both = side(events.where(F.col("event_type") == "quote"), asks=True).unionByName(side(prices, asks=False))
 
         def handle(batch: DataFrame, name: str) -> None:
             self.add(batch, name)
-            if patience is not None and (latest := batch.agg(F.max(F.unix_micros("sent_ts"))).first()[0]) is not None:
-                self.settle(min(EPOCH + latest * MICROSECOND, datetime.now(UTC)) - patience)
+            if patience is not None:
+                self._settle_behind(batch, patience)
 
-        return start_staged_batches(records, handle, checkpoint, every)
+        return start_staged_batches(derive_partition_columns(both, "sent_ts"), handle, checkpoint, every)
 
     def add(self, records: DataFrame, batch: str) -> None:
         """Take in a batch of quotes and prices. Doing so twice changes nothing."""
         self.waiting.recover()
-        self.answers.overwrite_folders(records.where(~F.col("asks")).withColumn("batch", F.lit(batch)))
+        slot = slot_of("sent_ts", self.within)
+        self.answers.overwrite_folders(records.where(~F.col("asks")).withColumns({"slot": slot, "batch": F.lit(batch)}))
         near = F.array(*[utc_date(shifted("sent_ts", step * self.within)) for step in (-1, 0, 1)])
         if days := self.waiting.folders_of(records.select(F.explode(near).alias("dt"))):
+            # Waiting quotes have met all earlier prices, so only those around the batch can change anything.
+            first, last = records.agg(F.min(slot), F.max(slot) + 1).first()
+            answers = self.answers.read(days).where(F.col("slot").between(first, last))
             quotes = self.waiting.read(days).unionByName(records.where("asks").select(_QUOTES.names))
-            self.waiting.rewrite(self._unanswered(quotes, self.answers.read(days)).distinct(), covering=days)
+            self.waiting.rewrite(self._unanswered(quotes, answers).distinct(), covering=days)
 
     def settle(self, complete_until: datetime | None = None) -> None:
         """Alert, once, on each waiting quote whose time ran out by then. None means that the streams have ended."""
@@ -92,6 +97,12 @@ class UnpricedQuotes:
             self.alerts.append(lookup(due, self.alerts.read(days).select(*POSITION), POSITION, "left_anti"))
             self.waiting.replace_rows(due, no_rows(self.spark, _QUOTES), POSITION)
 
+    def _settle_behind(self, batch: DataFrame, patience: timedelta) -> None:
+        """A producer's clock that runs ahead must not settle the future, hence the wall clock."""
+        latest = batch.agg(F.max(F.unix_micros("sent_ts"))).first()[0]
+        if latest is not None:
+            self.settle(min(EPOCH + latest * MICROSECOND, datetime.now(UTC)) - patience)
+
     def _unanswered(self, quotes: DataFrame, answers: DataFrame) -> DataFrame:
         """A quote is answered by the last price of its own slot, or by the first of the next, or by none.
 
