@@ -22,6 +22,11 @@ def catch_up(spark: SparkSession, args: Namespace) -> None:
     curation.catch_up_hours(spark, args.bronze, args.silver, args.since, args.now, args.config)
 
 
+def rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Curate a window of landed Bronze anew, in place of what Silver holds for it."""
+    curation.rebuild_window(spark, args.bronze, args.silver, args.since, args.now, args.config)
+
+
 def upsert(spark: SparkSession, args: Namespace) -> None:
     """Upsert a window of Bronze, leaving each id once in all of Silver."""
     corrections.upsert_window(spark, args.bronze, args.silver, args.since, args.now, args.config)
@@ -58,6 +63,7 @@ _STORE = (
 COMMANDS = (
     Command("curate", curate, _WINDOW),
     Command("catch-up", catch_up, _WINDOW),
+    Command("rebuild", rebuild, _WINDOW),
     Command("upsert", upsert, _WINDOW),
     Command("compact", compact, (SILVER, _FILE_BYTES)),
     Command("export", export, (SILVER, _TO, _MAX_FILES)),

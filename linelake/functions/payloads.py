@@ -16,16 +16,15 @@ from pyspark.sql import functions as F
 
 from linelake.functions.casts import CALENDAR_MILLIS
 
-# The JSON type of a variant, by the first two letters of the SQL type in which Spark stores it.
+# A variant's type code is the first two letters of the SQL type in which Spark stores it.
+_NUMBER_CODES = BIGINT_CODE, DECIMAL_CODE, DOUBLE_CODE = "BI", "DE", "DO"
 _JSON_TYPES = {
     "ST": "string",
-    "BI": "number",
-    "DE": "number",
-    "DO": "number",
     "BO": "boolean",
     "OB": "object",
     "AR": "array",
     "VO": "null",
+    **dict.fromkeys(_NUMBER_CODES, "number"),
 }
 
 
@@ -80,7 +79,7 @@ def has_type(member: Column, field_type: FieldType) -> Column:
     if field_type is FieldType.STRING:
         return stored_as == "STRING"
     if field_type is FieldType.NUMBER:
-        return type_code(member).isin([code for code, name in _JSON_TYPES.items() if name == "number"])
+        return type_code(member).isin(*_NUMBER_CODES)
     return (stored_as == "BIGINT") & member.try_cast("bigint").between(*CALENDAR_MILLIS)
 
 
@@ -119,9 +118,9 @@ def integer_fields(document: Column, value: Column) -> Column:
 
     def is_integer(name: Column, member: Column) -> Column:
         code = type_code(member)
-        is_huge = F.when(code.isin("DE", "DO"), F.abs(member.try_cast("double")) >= 2.0**63)
+        is_huge = F.when(code.isin(DECIMAL_CODE, DOUBLE_CODE), F.abs(member.try_cast("double")) >= 2.0**63)
         spelling = F.from_json(value.cast("string"), "map<string,string>")[name]
-        return F.when(is_huge, spelling.rlike(r"\A-?\d+\z")).otherwise(code == "BI")
+        return F.when(is_huge, spelling.rlike(r"\A-?\d+\z")).otherwise(code == BIGINT_CODE)
 
     return F.map_keys(F.map_filter(document, is_integer))
 

@@ -52,12 +52,14 @@ def as_of_join(
     order: Sequence[str],
     values: Sequence[str],
     max_age: timedelta | None = None,
+    has_copies: bool = False,
 ) -> DataFrame:
     """Add `match`: the time and `values` of the last `history` row of the key at or before the time `at`.
 
     `order` starts with the time column of `history`; the others break ties. Null keys equal each
     other. Both sides are sorted into one timeline per key, so no pairs of rows are ever formed,
-    and a hot key's timeline is spread over many tasks.
+    and a hot key's timeline is spread over many tasks. Copies of one history row can't be spread,
+    so a history that `has_copies` is rid of them first.
     """
     since, *ties = order
     tie_names = [f"_tie_{name}" for name in ties]
@@ -72,10 +74,13 @@ def as_of_join(
     questions = rows.withColumns({"_asks": F.lit(True), "_spread": row_hash(rows)})
     timeline = questions.unionByName(entries, allowMissingColumns=True)
     groups = OrderedGroups(timeline, keys, [at, "_asks", *tie_names, "_spread"])
+    if has_copies:
+        timeline = questions.unionByName(entries.distinct(), allowMissingColumns=True)
     match = F.col("_match")
     if max_age is not None:
         match = F.when(match[since] >= shifted(at, -max_age), match)
-    return groups.scan(_match=last_before("_entry")).where("_asks").select(*rows.columns, match.alias("match"))
+    answered = groups.scan(timeline, _match=last_before("_entry")).where("_asks")
+    return answered.select(*rows.columns, match.alias("match"))
 
 
 def row_hash(rows: DataFrame) -> Column:

@@ -17,15 +17,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from linelake.sources.storage import cached
-
-# The session setting for the number of rows up to which a group is always left whole.
+# The session setting for the least size of a slice, in rows. Smaller groups are left whole.
 SLICE_ROWS_SETTING = "spark.linelake.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
+DEFAULT_SLICE_ROWS = 25_000
 # Bounds the cut points in the plan and the broadcast summaries. Beyond it, slices grow instead.
 MAX_SLICES = 20_000
 
-_SAMPLED_PER_SLICE = 100
+_SAMPLED_PER_SLICE = 25
 _SLICES_PER_TASK = 4
 _JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -183,21 +181,28 @@ class OrderedGroups:
 
     def _find_cuts(self) -> list[tuple[int, str]]:
         """At most MAX_SLICES positions, evenly spaced within the large groups, as (group hash, JSON)."""
-        spark = self._rows.sparkSession
-        slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        large, slice_rows = self._find_large_groups()
+        if not large:
+            return []
         per_slice = min(_SAMPLED_PER_SLICE, slice_rows)
+        members = self._rows.where(self._group.isin(large)).select(*self._keys, *self._order)
+        sample = members.sample(per_slice / slice_rows, seed=1).select(self._position.alias("position"))
+        group = F.col("position._group")
+        ranked = sample.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy("position")))
+        cuts = ranked.where(F.col("rank") % per_slice == 0).select(group, F.to_json("position", _JSON_OPTIONS))
+        return [tuple(cut) for cut in cuts.limit(MAX_SLICES).collect()]
+
+    def _find_large_groups(self) -> tuple[list[int], int]:
+        """The hashes of the groups that outgrow a slice, and the size of a slice. Only the keys are read."""
+        spark = self._rows.sparkSession
+        least = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-        picked = self._rows.select(*self._keys, *self._order).sample(per_slice / slice_rows, seed=0)
-        with cached(picked.select(self._position.alias("position"))) as sample:
-            size = sample.count()
-            if size <= per_slice:
-                return []
-            wanted = per_slice * min(_SLICES_PER_TASK * tasks, MAX_SLICES)
-            group = F.col("position._group")
-            rank = F.row_number().over(Window.partitionBy(group).orderBy("position"))
-            ranked = sample.sample(min(1.0, wanted / size), seed=1).withColumn("rank", rank)
-            cuts = ranked.where(F.col("rank") % per_slice == 0).select(group, F.to_json("position", _JSON_OPTIONS))
-            return [tuple(cut) for cut in cuts.limit(MAX_SLICES).collect()]
+        slices, share = min(_SLICES_PER_TASK * tasks, MAX_SLICES), min(1.0, _SAMPLED_PER_SLICE / least)
+        sample = self._rows.select(*self._keys).sample(share, seed=0).select(self._group.alias("group"))
+        # The rollup adds the total, as the group None.
+        counts = dict(sample.rollup("group").count().orderBy(F.desc("count")).limit(slices + 1).collect())
+        slice_rows = max(least, round(counts.pop(None, 0) / share / slices))
+        return [group for group, count in counts.items() if count / share > slice_rows], slice_rows
 
     def _slice_number(self, rows: DataFrame) -> Column:
         """How many cuts lie at or before the row, by binary search in a constant array."""

@@ -18,9 +18,9 @@ _EXPORT_ENTRY = re.compile(r"\.?(_SUCCESS|part-.*\.parquet)(\.crc)?|_temporary")
 
 
 def file_report(table: FolderTable) -> DataFrame:
-    """The number and total size of the files with rows in each folder."""
+    """The number and total size of the files in each folder."""
     folders = table.files().groupBy(*table.folder_columns)
-    return folders.agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+    return folders.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
 def compact(table: FolderTable, target_file_bytes: int = TARGET_FILE_BYTES) -> None:

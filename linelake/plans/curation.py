@@ -11,14 +11,15 @@ import logging
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linelake.config import CurationConfig
 from linelake.functions.times import HOUR, floor_time, folder_start
-from linelake.operators.cleaning import filter_event_window, normalize, trim_ids
+from linelake.operators.cleaning import filter_event_window, in_window, normalize, trim_ids
 from linelake.operators.dedupe import dedupe_latest
-from linelake.sources.bronze import scan_bronze
+from linelake.sources.bronze import in_window_folders, scan_bronze
 from linelake.sources.folder_table import FolderTable
 from linelake.sources.silver import with_event_folders, with_stored_league
 from linelake.sources.storage import staged
@@ -55,6 +56,24 @@ def catch_up_hours(
     return _run(spark, config.with_roots(bronze_root, silver_root), TimeWindow.since(since, now), hourly_rows)
 
 
+def rebuild_window(
+    spark: SparkSession,
+    bronze_root: str | None = None,
+    silver_root: str | None = None,
+    since: str = DEFAULT_SINCE,
+    now: datetime | str | None = None,
+    config: CurationConfig = DEFAULT_CONFIG,
+) -> FolderTable:
+    """Curate a window and put the result in place of all that Silver holds for it.
+
+    Unlike `curate`, this takes out a row whose correction has since moved it to another league or
+    day. It suits a Bronze whose folders go by event time, as the landing stream's do: there the
+    window's folders hold every row of the window.
+    """
+    config, window = config.with_roots(bronze_root, silver_root), TimeWindow.since(since, now)
+    return _run(spark, config, window, curated_rows, partial(replace_window, window=window))
+
+
 def clean_updates(raw: DataFrame, config: CurationConfig = DEFAULT_CONFIG, keep: Sequence[str] = ()) -> DataFrame:
     """The usable Bronze rows, with the values that Silver would store."""
     updates = with_stored_league(normalize(raw, keep, config.epoch_unit))
@@ -85,11 +104,25 @@ def merge_updates(silver: FolderTable, updates: DataFrame) -> None:
         silver.merge(fresh, lambda old, new: newest_per_folder(silver, old.unionByName(new)))
 
 
+def replace_window(silver: FolderTable, updates: DataFrame, window: TimeWindow) -> None:
+    """Merge updates into Silver after dropping its rows whose event time lies in the window."""
+    silver.recover()
+    if not silver.exists():
+        silver.publish(updates)
+        return
+    with staged(updates.select(silver.schema.names), silver.spark) as fresh:
+        stale = silver.read().where(in_window_folders(window, hourly=False) & in_window(window))
+        touched = silver.folders_of(stale.unionByName(fresh))
+        kept = silver.read(touched).where(~in_window(window))
+        silver.rewrite(newest_per_folder(silver, kept.unionByName(fresh)), covering=touched)
+
+
 def _run(
     spark: SparkSession,
     config: CurationConfig,
     window: TimeWindow,
     choose: Callable[[DataFrame, TimeWindow, CurationConfig, FolderTable], DataFrame],
+    store: Callable[[FolderTable, DataFrame], None] = merge_updates,
 ) -> FolderTable:
     silver = config.silver_table(spark)
     scanned = scan_bronze(spark, config.bronze_root, window, config.bronze)
@@ -97,6 +130,6 @@ def _run(
         silver.recover()
         log.info("No Bronze rows from %s to %s", window.start, window.end)
     else:
-        merge_updates(silver, choose(scanned, window, config, silver))
+        store(silver, choose(scanned, window, config, silver))
         log.info("Curated %s to %s into %s", window.start, window.end, silver.root)
     return silver

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linelake.config import CurationConfig
 from linelake.functions.headers import origin_position
-from linelake.functions.times import HOUR, slot_of
+from linelake.functions.times import HOUR
 from linelake.operators.bloom import probe_bloom_filter, save_bloom_filter
 from linelake.operators.cleaning import filter_required
 from linelake.operators.joins import lookup
@@ -23,7 +23,7 @@ from linelake.plans.replay import margin_model, replay_dead_letters, reprice
 from linelake.plans.retention import expire_records
 from linelake.schemas import POSITION
 from linelake.sources.bronze import LEGACY_LAYOUT, TEXT_LAYOUT, in_window_folders, scan_bronze
-from linelake.sources.silver import SILVER_FOLDERS, silver_table, with_event_folders, with_stored_league
+from linelake.sources.silver import SILVER_FOLDERS, silver_table, with_event_folders
 from linelake.sources.storage import materialize, new_folder, staged
 from linelake.sources.tables import (
     BRONZE_SINCE,
@@ -32,6 +32,7 @@ from linelake.sources.tables import (
     TOPICS_UNTIL,
     bronze_folders,
     lay_out_silver,
+    lay_out_small_files,
     read_all_records,
     read_table,
     read_tables,
@@ -109,11 +110,7 @@ def overwrite_silver_partitions(spark: SparkSession, tables: str) -> DataFrame:
 
 def compact_silver(spark: SparkSession, tables: str) -> DataFrame:
     """Silver stored with a file per folder and hour, then compacted: each folder's content and file counts."""
-    rows = with_stored_league(read_table(spark, tables, "silver_odds"))
-    silver = silver_table(spark, new_folder(spark, "silver"))
-    hour_of_day = F.pmod(slot_of("event_ts", HOUR), F.lit(24)).cast("int")
-    rows.repartitionById(24, hour_of_day).write.parquet(silver.root, partitionBy=list(SILVER_FOLDERS))
-
+    silver = lay_out_small_files(read_table(spark, tables, "silver_odds"))
     before = materialize(file_report(silver).select(*SILVER_FOLDERS, F.col("files").alias("files_before")))
     compact(silver)
     after = file_report(silver).select(*SILVER_FOLDERS, F.col("files").alias("files_after"))

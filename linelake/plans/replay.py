@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linelake.functions import headers
-from linelake.functions.payloads import FieldType, is_present, rewritten, typed_value
+from linelake.functions.payloads import DECIMAL_CODE, FieldType, is_present, rewritten, type_code, typed_value
 from linelake.functions.prices import american_odds, implied_probability, is_american
 from linelake.operators.joins import lookup
 from linelake.operators.records import forget_context, parse_documents
@@ -51,7 +51,9 @@ def repair_values(records: DataFrame) -> DataFrame:
     )
     parsed = parse_documents(records).withColumn("repairs", F.map_filter(offered, lambda _, value: value.isNotNull()))
     untouched = F.map_filter(document, lambda name, _: ~F.map_contains_key("repairs", name))
-    is_repairable = document.isNotNull() & (F.size("repairs") > 0)
+    # Rewriting would spell a time of 1.0 as 1, which is not among the repairs.
+    has_decimal_time = type_code(document["event_ts"]).eqNullSafe(DECIMAL_CODE)
+    is_repairable = document.isNotNull() & (F.size("repairs") > 0) & ~has_decimal_time
     value = F.col("record_value")
     repaired = F.when(is_repairable, rewritten(F.map_concat(untouched, "repairs"), value)).otherwise(value)
     return parsed.withColumn("record_value", repaired).select(records.columns)

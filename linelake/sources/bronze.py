@@ -48,7 +48,9 @@ def scan_bronze(spark: SparkSession, root: str, window: TimeWindow, layout: Bron
     """
     has_sink_log = storage.exists(spark, f"{root}/_spark_metadata")
     folders = [root] if has_sink_log else _window_folders(spark, root, window, layout)
-    schema = layout.schema or detect_schema(spark, folders, layout.folder_columns, fallback=ODDS_UPDATE)
+    schema = layout.schema or detect_schema(
+        spark, folders, layout.folder_columns, fallback=ODDS_UPDATE, basePath=root, mergeSchema=True
+    )
     return storage.read_folders(spark, root, folders, schema).where(in_window_folders(window, layout.is_hourly))
 
 

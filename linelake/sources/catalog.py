@@ -16,14 +16,14 @@ SILVER_TABLE = "odds_silver_ext"
 
 
 def detect_schema(
-    spark: SparkSession, paths: Sequence[str], folder_columns: Sequence[str], fallback: StructType
+    spark: SparkSession, paths: Sequence[str], folder_columns: Sequence[str], fallback: StructType, **options: object
 ) -> StructType:
     """The schema of the files, or `fallback` if there are none, with the folder columns as text.
 
     Left to inference, dt would come back as a date and hour=05 as the number 5.
     """
     try:
-        stored = spark.read.parquet(*map(storage.literal_glob, paths)).schema
+        stored = spark.read.options(**options).parquet(*map(storage.literal_glob, paths)).schema
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise

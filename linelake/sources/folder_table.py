@@ -32,6 +32,8 @@ MAX_FOLDERS = 1_000_000
 # How Spark names the folder of a null or empty value, and the characters it escapes in names.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]""")
+# The columns of Spark's binaryFile source.
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -50,9 +52,13 @@ class FolderTable:
         return storage.read_folders(self.spark, self.root, paths, self.schema)
 
     def files(self) -> DataFrame:
-        """The data files that hold rows: their folder columns, `file_path` and `file_size`."""
-        rows = self.spark.read.schema(self.schema).parquet(storage.literal_glob(self.root))
-        return rows.select(*self.folder_columns, "_metadata.file_path", "_metadata.file_size").distinct()
+        """The data files, without opening any: their folder columns, `path` and `length` in bytes."""
+        schema = StructType([*StructType.fromDDL(_FILE_LISTING), *(self.schema[name] for name in self.folder_columns)])
+        if storage.matching(self.spark, self.root, "[!_.]*"):
+            listing = self.spark.read.load(storage.literal_glob(self.root), "binaryFile", schema)
+        else:
+            listing = storage.no_rows(self.spark, schema)
+        return listing.select(*self.folder_columns, "path", "length")
 
     def path_of(self, folder: Folder) -> str:
         names = [_ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value or _NULL_FOLDER) for value in folder]
@@ -97,18 +103,19 @@ class FolderTable:
         """Take the `stale` rows out, by their keys, and put the `fresh` ones in, as one change."""
         self.recover()
         stale, fresh = stale.select(self.schema.names), fresh.select(self.schema.names)
-        touched = self._existing(self.folders_of(stale.unionByName(fresh))) if self.exists() else []
-        if touched:
-            kept = lookup(self.read(touched), stale.select(*keys), keys, "left_anti")
-            self.rewrite(kept.unionByName(fresh), covering=touched)
-        else:
-            self.publish(fresh)
+        touched = self.folders_of(stale.unionByName(fresh)) if self.exists() else set()
+        kept = lookup(self.read(touched), stale.select(*keys), keys, "left_anti")
+        self.rewrite(kept.unionByName(fresh), covering=touched)
 
     def rewrite(self, rows: DataFrame, covering: Collection[Folder] = (), arrange: Arrange | None = None) -> None:
         """Replace folders by rows that may be derived from them. Call `recover` before deriving those.
 
         Folders in `covering` that get no rows are emptied.
         """
+        if not self.exists():
+            self.publish(rows, arrange=arrange)
+            return
+        covering = self._existing(covering)
         entry = storage.ScratchFolder(self.spark, "rewrite", parent=self._journal)
         ready = storage.ScratchFolder(self.spark, "ready", parent=entry.path)
         try:

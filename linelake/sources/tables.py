@@ -10,14 +10,16 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linelake.functions.times import HOUR, slot_of
+from linelake.operators.joins import lookup
 from linelake.sources.bronze import TEXT_LAYOUT, BronzeLayout
 from linelake.sources.folder_table import FolderTable
 from linelake.sources.silver import silver_table, with_stored_league
-from linelake.sources.storage import ScratchFolder, new_folder
+from linelake.sources.storage import ScratchFolder, new_folder, staged
 from linelake.sources.topics import FolderTopics
 from linelake.windows import TimeWindow
 
@@ -66,12 +68,28 @@ def lay_out_silver(rows: DataFrame) -> FolderTable:
     return table
 
 
+def lay_out_small_files(rows: DataFrame) -> FolderTable:
+    """Silver as hourly appends would have left it: in each folder, a file per hour of event time."""
+    spark = rows.sparkSession
+    table = silver_table(spark, new_folder(spark, "silver"))
+    folder, hour = table.folder_columns, slot_of("event_ts", HOUR).alias("hour")
+    hourly = with_stored_league(rows).select("*", hour)
+    # Hours of one folder share a file only if they share a task, so each is given a task of its own.
+    rank = F.row_number().over(Window.partitionBy(*folder).orderBy("hour"))
+    with staged(hourly.select(*folder, "hour").distinct().withColumn("rank", rank)) as hours:
+        tasks = max(hours.agg(F.max("rank")).first()[0] or 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        task = F.pmod(F.hash(*folder).cast("bigint") + F.col("rank"), F.lit(tasks)).cast("int")
+        dealt = lookup(hourly, hours, [*folder, "hour"]).repartitionById(tasks, task)
+        dealt.select(rows.columns).write.parquet(table.root, partitionBy=list(folder))
+    return table
+
+
 def in_deliveries(rows: DataFrame, ts: str, count: int) -> list[DataFrame]:
     """All rows, in two or more parts of similar size that follow each other in time."""
-    micros = F.unix_micros(ts)
     shares = [number / count for number in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(micros, shares, 100)).first()[0] or [0] * len(shares)
-    return [rows.where(micros.between(low + 1, high)) for low, high in pairwise([-(2**63), *cuts, 2**63 - 1])]
+    cuts = rows.agg(F.percentile_approx(F.unix_micros(ts), shares, 100)).first()[0] or [0] * len(shares)
+    is_past = [F.lit(True), *(F.col(ts) > F.timestamp_micros(F.lit(cut)) for cut in cuts), F.lit(False)]
+    return [rows.where(past_start & ~past_end) for past_start, past_end in pairwise(is_past)]
 
 
 def play_topics(

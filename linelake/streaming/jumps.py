@@ -22,7 +22,6 @@ from linelake.operators.ordered import OrderedGroups, previous
 from linelake.operators.stages import PUBLIC
 from linelake.schemas import BIGINT, DOUBLE, POSITION, POSITION_SCHEMA, SERIES, STRING, TIMESTAMP, table_schema
 from linelake.sources.folder_table import FolderTable
-from linelake.sources.storage import staged
 from linelake.sources.topics import TopicStore
 from linelake.streaming.hot_state import RECORD_ORDER
 from linelake.streaming.runner import start_staged_batches
@@ -70,28 +69,23 @@ class PriceJumps:
         """Take in a batch of prices. Doing so twice changes nothing."""
         self.alerts.recover()
         self.history.overwrite_folders(ticks.withColumn("batch", F.lit(batch)))
-        stretches = self._stretches(ticks)
-        days = self.alerts.folders_of(stretches)
+        # A new price affects its slot and the next. The slot before is needed to judge them.
+        slot, step = F.col("slot"), F.col("step")
+        around = ticks.withColumn("step", F.explode(F.lit([-1, 0, 1]))).withColumn("slot", slot + step)
+        days = self.alerts.folders_of(around.select(utc_date(slot_start(slot, self.within)).alias("dt")))
+        stretches = around.groupBy(*_STRETCH).agg((F.max(step) >= 0).alias("is_affected"))
         # The bounds let Parquet's statistics skip the day's earlier batches.
-        first, last = ticks.agg(F.min("slot") - 1, F.max("slot") + 1).first()
-        history = self.history.read(days).where(F.col("slot").between(first, last)).drop("batch")
-        with staged(lookup(history, stretches.drop("dt"), _STRETCH, "inner").distinct()) as nearby:
-            stored = self.alerts.read(days).withColumn("slot", slot_of("event_ts", self.within))
-            stale = lookup(stored, stretches.where("is_affected").select(*_STRETCH), _STRETCH, "left_semi")
-            self.alerts.replace_rows(stale, self._jumps(nearby).where("is_affected"), POSITION)
-
-    def _stretches(self, ticks: DataFrame) -> DataFrame:
-        """A new price affects its slot and the next. The slot before is needed to judge them."""
-        slots = ticks.select(*SERIES, F.col("slot").alias("own"))
-        around = slots.withColumn("step", F.explode(F.lit([-1, 0, 1])))
-        stretches = around.groupBy(*SERIES, (F.col("own") + F.col("step")).alias("slot")).agg(
-            (F.max("step") >= 0).alias("is_affected")
-        )
-        return stretches.withColumn("dt", utc_date(slot_start(F.col("slot"), self.within)))
-
-    def _jumps(self, ticks: DataFrame) -> DataFrame:
-        paired = OrderedGroups(ticks, SERIES, RECORD_ORDER).scan(before=previous("event_ts", "odds"))
+        first, last = around.agg(F.min(slot), F.max(slot)).first()
+        history = self.history.read(days).where(slot.between(first, last)).drop("batch")
+
+        stored = self.alerts.read(days).withColumn("slot", slot_of("event_ts", self.within))
+        kept = lookup(stored, stretches.where("is_affected"), _STRETCH, "left_anti").drop("slot")
+        self.alerts.rewrite(kept.unionByName(self._jumps(history, stretches)), covering=days)
+
+    def _jumps(self, history: DataFrame, stretches: DataFrame) -> DataFrame:
+        nearby = lookup(history.distinct(), stretches, _STRETCH, "inner")
+        paired = OrderedGroups(history, SERIES, RECORD_ORDER).scan(nearby, before=previous("event_ts", "odds"))
         move = implied_probability(F.col("odds")) - implied_probability(F.col("before.odds"))
         is_soon = F.col("event_ts") <= shifted("before.event_ts", self.within)
-        jumps = paired.where(is_soon & (F.abs(denoised(move)) >= self.size))
-        return jumps.withColumn("previous_odds", F.col("before.odds"))
+        jumps = paired.where(F.col("is_affected") & is_soon & (F.abs(denoised(move)) >= self.size))
+        return jumps.withColumn("previous_odds", F.col("before.odds")).select(self.alerts.schema.names)

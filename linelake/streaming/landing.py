@@ -15,7 +15,7 @@ from linelake.functions.headers import header_text
 from linelake.operators.cleaning import derive_partition_columns, lowercase_categories
 from linelake.operators.records import attach_lineage, filter_tombstones, parse_payloads
 from linelake.operators.stages import PUBLIC
-from linelake.plans.curation import curate, merge_updates, newest_per_folder
+from linelake.plans.curation import merge_updates, newest_per_folder, rebuild_window
 from linelake.schemas import LANDED_BRONZE, ODDS_UPDATE, PRICE_UPDATE
 from linelake.sources.bronze import LANDED_LAYOUT
 from linelake.sources.catalog import SILVER_TABLE, register_external_table
@@ -76,9 +76,12 @@ def run_analytics_path(
     now: datetime | str | None = None,
     table: str = SILVER_TABLE,
 ) -> None:
-    """Land what has arrived, curate one window of it, and register Silver as an external table."""
+    """Land what has arrived, curate one window of it, and register Silver as an external table.
+
+    The window is rebuilt rather than merged, so it ends up the same however often it ran on part of the records.
+    """
     start_bronze_landing(spark, source, bronze_root, checkpoint, every=None).awaitTermination()
-    curate(spark, bronze_root, silver_root, since, now, CurationConfig(bronze=LANDED_LAYOUT))
+    rebuild_window(spark, bronze_root, silver_root, since, now, CurationConfig(bronze=LANDED_LAYOUT))
     register_external_table(spark, silver_root, table)
 
 

@@ -95,15 +95,17 @@ def run_live_path(
 def record_fates(core: DataFrame, edge: DataFrame) -> DataFrame:
     """How far each vendor record got, told from the origin headers of what the stages published.
 
-    The fate is invalid, not_priced, no_league, public_rejected or published.
+    The fate is invalid, not_priced, no_league, public_rejected or published. It is priced for a
+    record that the partner feed has yet to read.
     """
     failed_at = header_text(ERROR_STAGE)
     fates = {
         "invalid": failed_at == INGEST.name,
         "not_priced": INGEST.target.leagues.matches(),
         "no_league": failed_at == PRICING.name,
-        "public_rejected": ~PUBLIC.target.leagues.matches(),
-        "published": F.lit(True),
+        "priced": F.col("topic").startswith(PRICING.target.prefix),
+        "public_rejected": failed_at == PUBLIC.name,
+        "published": PUBLIC.target.leagues.matches(),
     }
     progress = F.coalesce(*[F.when(applies, step) for step, applies in enumerate(fates.values())])
     sighting = [*origin_position(), progress.alias("progress"), F.col("topic").alias("last_topic")]

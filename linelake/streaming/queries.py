@@ -117,13 +117,17 @@ def sink_file_rolling(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_to_silver(spark: SparkSession, tables: str) -> DataFrame:
-    """The internal topics landed, curated and then read by SQL from the external table."""
+    """The internal topics landed, curated and read by SQL. The first run is stopped once it has landed its part."""
     bronze, silver, name = new_folder(spark, "bronze"), new_folder(spark, "silver"), "odds_streamed_ext"
 
-    def run(core: FolderTopics, checkpoint: str) -> None:
+    def stopped_run(core: FolderTopics, checkpoint: str) -> StreamingQuery:
+        return landing.start_bronze_landing(spark, core, bronze, checkpoint, every=None)
+
+    def whole_run(core: FolderTopics, checkpoint: str) -> None:
         landing.run_analytics_path(spark, core, bronze, silver, checkpoint, BRONZE_UNTIL, TOPICS_UNTIL, name)
 
-    play_topics(read_table(spark, tables, "internal_records"), run)
+    runs = iter([stopped_run, whole_run])
+    play_topics(read_table(spark, tables, "internal_records"), lambda core, checkpoint: next(runs)(core, checkpoint))
     return external_table_sql(
         spark,
         f"""SELECT event_uid, event_ts, ingest_ts, league, game_id, team_id, player_id, market, odds,

@@ -7,9 +7,11 @@ remembered for a fixed time after it was first read.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,12 +29,29 @@ MEMORY = timedelta(days=7)
 
 def first_copies(stream: DataFrame, keys: Sequence[str] = POSITION, memory: timedelta | None = MEMORY) -> DataFrame:
     """The first row of each key. With `memory=None`, keys are remembered forever."""
+    stream = thin_out_copies(stream, keys)
     if memory is None:
         return stream.dropDuplicates(list(keys))
     stamped = with_read_time(stream).withWatermark("read_at", interval_text(memory))
     return stamped.dropDuplicatesWithinWatermark(list(keys)).drop("read_at")
 
 
+def thin_out_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the copies that a task meets within one Arrow batch, before anything is shuffled.
+
+    Streaming deduplication has no such step, so a storm of retries would all be sent to one task.
+    """
+    names = list(keys)
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(names)).append_column("_row", pa.array(np.arange(len(batch))))
+            kept = numbered.group_by(names, use_threads=False).aggregate([("_row", "min")])["_row_min"]
+            yield batch if len(kept) == len(batch) else batch.take(kept.combine_chunks())
+
+    return rows.mapInArrow(firsts, rows.schema)
+
+
 def read_once(records: DataFrame) -> DataFrame:
     """Drop repeated reads of a record.
 

@@ -85,7 +85,7 @@ class UnpricedQuotes:
             first, last = records.agg(F.min(slot), F.max(slot) + 1).first()
             answers = self.answers.read(days).where(F.col("slot").between(first, last))
             quotes = self.waiting.read(days).unionByName(records.where("asks").select(_QUOTES.names))
-            self.waiting.rewrite(self._unanswered(quotes, answers).distinct(), covering=days)
+            self.waiting.rewrite(self._unanswered(quotes.distinct(), answers), covering=days)
 
     def settle(self, complete_until: datetime | None = None) -> None:
         """Alert, once, on each waiting quote whose time ran out by then. None means that the streams have ended."""
