@@ -12,10 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linelake.functions.headers import header_value, headers_named
+from linelake.functions.headers import header_count, header_value
 from linelake.functions.payloads import integer_fields, json_type, type_code, without_fields
 from linelake.operators.cleaning import filter_required
-from linelake.operators.fences import fence
 from linelake.operators.joins import lookup
 from linelake.operators.records import MISSING_FIELD, MISTYPED, is_absent, is_mistyped, parse_documents
 from linelake.operators.stages import INGEST, PUBLIC, UPDATE_HEADERS, Stage
@@ -88,10 +87,12 @@ def version_fit(vendor: DataFrame, internal: DataFrame, registry: DataFrame) ->
 def surviving_leaks(internal: DataFrame, fields: Sequence[str] = INTERNAL_FIELDS) -> DataFrame:
     """The paths at which internal fields outlive sanitizing, because they are nested or in another case."""
     names = "|".join(map(re.escape, fields))
-    published = fence(PUBLIC.valid(internal), text=F.to_json(without_fields(F.col("document"), fields)))
-    # Spark spells names without escapes, so a search of its text picks out the few payloads worth walking.
-    suspects = published.where(F.col("text").rlike(f'(?i)"(?:{names})":'))
-    found = _paths_to(without_fields(F.col("document"), fields), F.col("text"), rf"(?i)\A(?:{names})\z")
+    text = F.col("record_value").cast("string")
+    # A payload is worth walking only if it has more such names than are stripped, or could hide one in escapes.
+    stripped = F.size(F.array_intersect(F.map_keys("document"), F.lit(list(fields))))
+    is_suspect = (F.regexp_count(text, F.lit(f'"(?i:{names})"')) > stripped) | text.contains("\\u")
+    suspects = PUBLIC.valid(internal).where(is_suspect)
+    found = _paths_to(without_fields(F.col("document"), fields), text, rf"(?i)\A(?:{names})\z")
     leaks = suspects.select(*POSITION, found.alias("paths")).distinct()
     paths = leaks.select(*POSITION, F.explode("paths").alias("field_path"))
     return paths.groupBy(*POSITION, "field_path").agg(F.count("*").alias("occurrences"))
@@ -106,7 +107,7 @@ def envelope_agreement(internal: DataFrame) -> DataFrame:
         return F.struct(F.lit(name).alias("check_name"), verdict.alias("verdict"), is_repeated.alias("is_repeated"))
 
     checks = [check("key", F.col("record_key"), "game_id", F.lit(False))]
-    checks += [check(name, header_value(name), name, F.size(headers_named(name)) > 1) for name in UPDATE_HEADERS]
+    checks += [check(name, header_value(name), name, header_count(name) > 1) for name in UPDATE_HEADERS]
     checked = PUBLIC.valid(internal).select(*POSITION, "record_ts", F.array(*checks).alias("checks"))
     results = _count_records(checked, "topic", "checks").select("topic", "records", F.inline("checks"))
     counts = {verdict: F.col("verdict") == verdict for verdict in ("agree", "missing", "differ")}

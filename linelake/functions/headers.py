@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import cache
 
 from pyspark.sql import Column
@@ -27,8 +27,13 @@ def all_headers() -> Column:
     return F.coalesce("headers", F.array())
 
 
-def has_header(name: str) -> Column:
-    return F.coalesce(F.array_contains("headers.key", name), F.lit(False))
+def has_header(*names: str) -> Column:
+    return F.coalesce(F.arrays_overlap("headers.key", F.lit(list(names))), F.lit(False))
+
+
+def header_count(name: str) -> Column:
+    keys = all_headers()["key"]
+    return F.size(keys) - F.size(F.array_remove(keys, name))
 
 
 @cache
@@ -39,12 +44,13 @@ def headers_named(*names: str) -> Column:
 
 @cache
 def headers_without(*names: str) -> Column:
-    return F.filter(all_headers(), lambda header: header["key"].isNull() | ~header["key"].isin(*names))
+    return _filtered(names, lambda header: header["key"].isNull() | ~header["key"].isin(*names))
 
 
 def header_value(name: str) -> Column:
     """The bytes of the last header of this name, which is the one that counts."""
-    return F.try_element_at(headers_named(name), F.lit(-1))["value"]
+    from_end = F.array_position(F.reverse("headers.key"), name).cast("int")
+    return F.get("headers", F.size("headers") - from_end)["value"]
 
 
 @cache
@@ -67,8 +73,8 @@ def headers_with(values: Mapping[str, Column]) -> Column:
             verdict = F.when(header["key"] == name, value.isNull()).otherwise(verdict)
         return verdict
 
-    added = F.filter(header_list(values), lambda header: header["value"].isNotNull())
-    return F.concat(F.filter(all_headers(), stays), added)
+    added = [F.when(value.isNull(), F.array()).otherwise(header_list({name: value})) for name, value in values.items()]
+    return F.concat(_filtered(values, stays), *added)
 
 
 def origin_position() -> list[Column]:
@@ -78,3 +84,8 @@ def origin_position() -> list[Column]:
         header_text(ORIGIN_PARTITION).try_cast("int").alias("record_partition"),
         header_text(ORIGIN_OFFSET).try_cast("bigint").alias("record_offset"),
     ]
+
+
+def _filtered(names: Iterable[str], stays: Callable[[Column], Column]) -> Column:
+    """Spark interprets lambdas, so `stays` is spared the records that have none of these names."""
+    return F.when(has_header(*names), F.filter("headers", stays)).otherwise(all_headers())

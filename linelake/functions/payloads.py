@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from enum import Enum, auto
+from enum import Enum
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,21 +17,24 @@ from pyspark.sql import functions as F
 from linelake.functions.casts import CALENDAR_MILLIS
 
 # A variant's type code is the first two letters of the SQL type in which Spark stores it.
+STRING_CODE, NULL_CODE = "ST", "VO"
 _NUMBER_CODES = BIGINT_CODE, DECIMAL_CODE, DOUBLE_CODE = "BI", "DE", "DO"
 _JSON_TYPES = {
-    "ST": "string",
+    STRING_CODE: "string",
+    NULL_CODE: "null",
     "BO": "boolean",
     "OB": "object",
     "AR": "array",
-    "VO": "null",
     **dict.fromkeys(_NUMBER_CODES, "number"),
 }
 
 
 class FieldType(Enum):
-    STRING = auto()
-    NUMBER = auto()
-    EPOCH_MILLIS = auto()
+    """What a field must hold, with the type codes that can hold it."""
+
+    STRING = (STRING_CODE,)
+    NUMBER = _NUMBER_CODES
+    EPOCH_MILLIS = (BIGINT_CODE,)
 
 
 @dataclass(frozen=True, eq=False)
@@ -71,24 +74,23 @@ def unseal(sealed: Column, value: Column, names: Iterable[str] | None = None) ->
 
 def is_present(member: Column) -> Column:
     """Whether a field is there with a value other than JSON null."""
-    return member.isNotNull() & ~F.is_variant_null(member)
+    return F.coalesce(type_code(member) != NULL_CODE, F.lit(False))
 
 
-def has_type(member: Column, field_type: FieldType) -> Column:
-    stored_as = F.schema_of_variant(member)
-    if field_type is FieldType.STRING:
-        return stored_as == "STRING"
-    if field_type is FieldType.NUMBER:
-        return type_code(member).isin(*_NUMBER_CODES)
-    return (stored_as == "BIGINT") & member.try_cast("bigint").between(*CALENDAR_MILLIS)
+def has_other_type(member: Column, field_type: FieldType) -> Column:
+    """Whether a field holds a value that is not of this type. Null if the field is absent."""
+    if field_type is FieldType.EPOCH_MILLIS:
+        return (type_code(member) != NULL_CODE) & typed_value(member, field_type).isNull()
+    return ~type_code(member).isin(NULL_CODE, *field_type.value)
 
 
 def typed_value(member: Column, field_type: FieldType) -> Column:
     """A member as text, a double or a timestamp; null if it is absent, JSON null or of another type."""
+    has_type = type_code(member).isin(*field_type.value)
     if field_type is FieldType.EPOCH_MILLIS:
-        return F.when(has_type(member, field_type), F.timestamp_millis(member.try_cast("bigint")))
-    sql_type = "string" if field_type is FieldType.STRING else "double"
-    return F.when(has_type(member, field_type), member.try_cast(sql_type))
+        millis = member.try_cast("bigint")
+        return F.when(has_type & millis.between(*CALENDAR_MILLIS), F.timestamp_millis(millis))
+    return F.when(has_type, member.try_cast("string" if field_type is FieldType.STRING else "double"))
 
 
 def field_names(document: Column) -> Column:

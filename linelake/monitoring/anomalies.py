@@ -56,7 +56,7 @@ def feed_health(
     vendor: DataFrame, internal: DataFrame, commits: DataFrame, games: DataFrame, window: TimeWindow, period: timedelta
 ) -> DataFrame:
     """A row for each league topic and each period of the window, silent ones included."""
-    latency = F.when(is_valid(), elapsed("payload.event_ts", "record_ts", MILLISECOND)).alias("latency_ms")
+    latency = F.when(is_valid(), elapsed("event_ts", "record_ts", MILLISECOND)).alias("latency_ms")
     events, prices = (
         stage.checked(records.where(in_window(window, "record_ts"))).select(*POSITION, "record_ts", "reason", latency)
         for stage, records in ((INGEST, vendor), (PUBLIC, internal))

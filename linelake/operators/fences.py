@@ -1,4 +1,4 @@
-"""Keeping costly expressions from being evaluated more than once."""
+"""Keeping costly expressions from being evaluated more than once, or too slowly."""
 
 from __future__ import annotations
 
@@ -17,3 +17,12 @@ def fence(rows: DataFrame, /, **columns: Column) -> DataFrame:
     for name, value in columns.items():
         rows = rows.withColumn(name, F.explode(F.array(value)))
     return rows
+
+
+def split_generated_code(rows: DataFrame, through: str) -> DataFrame:
+    """The same rows, with the steps before and after compiled apart.
+
+    Spark fuses row-by-row steps into one method, and the JVM leaves a method of over 8 KB to its
+    interpreter. Spark doesn't fuse a lambda, so the column `through` is passed through one.
+    """
+    return rows.withColumn(through, F.explode(F.transform(F.array(through), lambda value: value)))

@@ -135,7 +135,7 @@ def attach_lineage(spark: SparkSession, tables: str) -> DataFrame:
     """Each internal record's update id with the position that Bronze and Silver will remember."""
     parsed = records.parse_payloads(read_table(spark, tables, "internal_records"), PRICE_UPDATE)
     traced = records.attach_lineage(parsed)
-    return traced.select("payload.event_uid", "source_topic", "source_partition", "source_offset")
+    return traced.select("event_uid", "source_topic", "source_partition", "source_offset")
 
 
 def route_topic_regex(spark: SparkSession, tables: str) -> DataFrame:

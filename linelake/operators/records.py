@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from linelake.functions import headers, payloads
 from linelake.functions.casts import empty_to_null
-from linelake.functions.payloads import PayloadSchema, has_type, is_present, typed_value
-from linelake.operators.fences import fence
+from linelake.functions.payloads import PayloadSchema, has_other_type, is_present, typed_value
+from linelake.operators.fences import fence, split_generated_code
 from linelake.schemas import INTERNAL_FIELDS, POSITION
 
 # Why a record is set aside.
@@ -35,16 +35,17 @@ def parse_documents(records: DataFrame) -> DataFrame:
 
 
 def parse_payloads(records: DataFrame, schema: PayloadSchema) -> DataFrame:
-    """Add `document`, and the schema's fields as variants in `members` and as typed values in `payload`.
+    """Add `document`, the schema's fields as variants in `members`, and a typed column for each of them.
 
-    A typed value is null unless the field has its type. Only what a job goes on to use is converted.
+    A typed column is null unless the field has its type. Only those that a job uses are computed.
     """
     return _with_values(_with_members(records, schema), schema)
 
 
 def validate_schema(records: DataFrame, schema: PayloadSchema) -> DataFrame:
     """Parse the payloads and add `reason`: malformed, mistyped, missing_field, or null if valid."""
-    return _with_values(fence(_with_members(records, schema), reason=_reason(schema)), schema)
+    judged = _with_members(records, schema).withColumn("reason", _reason(schema))
+    return _with_values(split_generated_code(judged, through="reason"), schema)
 
 
 def is_valid() -> Column:
@@ -56,13 +57,12 @@ def is_absent(field: str) -> Column:
 
 
 def is_mistyped(field: str, schema: PayloadSchema) -> Column:
-    member = F.col("members")[field]
-    return is_present(member) & ~has_type(member, schema.fields[field])
+    return has_other_type(F.col("members")[field], schema.fields[field])
 
 
 def key_from_value(checked: DataFrame, field: str = "game_id") -> DataFrame:
     """Key valid records by a payload field. The others get no key, which spreads them over partitions."""
-    return checked.withColumn("record_key", F.when(is_valid(), F.col("payload")[field].cast("string").cast("binary")))
+    return checked.withColumn("record_key", F.when(is_valid(), F.col(field).cast("string").cast("binary")))
 
 
 def headers_from_value(checked: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -88,7 +88,7 @@ def route_topic_regex(records: DataFrame, pattern: str, replacement: str) -> Dat
 
 def route_topic_by_league(checked: DataFrame, prefix: str) -> DataFrame:
     """Address each record to `<prefix>.<league>`. A valid one without a league gets the reason no_league."""
-    league = empty_to_null(F.lower("payload.league"))
+    league = empty_to_null(F.lower("league"))
     reason = F.coalesce("reason", F.when(league.isNull(), NO_LEAGUE))
     return checked.withColumns({"topic": F.concat(F.lit(f"{prefix}."), league), "reason": reason})
 
@@ -144,14 +144,13 @@ def _with_members(records: DataFrame, schema: PayloadSchema) -> DataFrame:
 
 def _with_values(parsed: DataFrame, schema: PayloadSchema) -> DataFrame:
     document = payloads.unseal(F.col("_sealed"), F.col("record_value"))
-    return parsed.withColumns({"document": document, "payload": _payload(schema)}).drop("_sealed")
+    return parsed.withColumns({"document": document, **_typed_fields(schema)}).drop("_sealed")
 
 
 # These expressions take a while to build, and every micro-batch needs the same ones.
 @cache
-def _payload(schema: PayloadSchema) -> Column:
-    members = F.col("members")
-    return F.struct(*[typed_value(members[name], kind).alias(name) for name, kind in schema.fields.items()])
+def _typed_fields(schema: PayloadSchema) -> dict[str, Column]:
+    return {name: typed_value(F.col("members")[name], kind) for name, kind in schema.fields.items()}
 
 
 @cache
@@ -165,7 +164,7 @@ def _reason(schema: PayloadSchema) -> Column:
 
 @cache
 def _with_field_headers(fields: tuple[str, ...]) -> Column:
-    copied = headers.headers_with({field: F.col("payload")[field] for field in fields})
+    copied = headers.headers_with({field: F.col(field) for field in fields})
     return F.when(is_valid(), copied).otherwise(F.col("headers"))
 
 

@@ -38,12 +38,12 @@ class Stage:
         return records.where(self.source.leagues.matches())
 
     def checked(self, records: DataFrame) -> DataFrame:
-        """The records that the stage takes, with `document`, `payload` and `reason`."""
+        """The records that the stage takes, with their payload's fields as columns and a `reason`."""
         return steps.validate_schema(self.taken(records), self.schema)
 
     def valid(self, records: DataFrame) -> DataFrame:
-        """The records that the stage finds valid, with their payload's fields as columns."""
-        return self.checked(records).where(steps.is_valid()).select(*records.columns, "document", "payload.*")
+        """The records that the stage finds valid, with their `document` and its fields as columns."""
+        return self.checked(records).where(steps.is_valid()).drop("members", "reason")
 
     def mirrored(self, checked: DataFrame) -> DataFrame:
         """Address records to the target topic of the same league as their own."""
@@ -100,10 +100,9 @@ def priced(events: DataFrame, context: PricingContext, price: Column) -> DataFra
         *("venue", "player_name", "home_score", "away_score"),
     )
     quotes = steps.stamp_origin(enriched_quotes(events, context))
-    updates = quotes.withColumns({"payload": update, "reason": F.lit(None).cast("string")})
+    updates = quotes.withColumns({"record_value": to_value(update), "reason": F.lit(None).cast("string")})
     addressed = steps.route_topic_by_league(updates, PRICING.target.prefix)
-    keyed = steps.headers_from_value(steps.key_from_value(addressed), UPDATE_HEADERS)
-    return PRICING.outgoing(keyed.withColumn("record_value", to_value(F.col("payload"))))
+    return PRICING.outgoing(steps.headers_from_value(steps.key_from_value(addressed), UPDATE_HEADERS))
 
 
 def made_public(records: DataFrame, internal_fields: Sequence[str] = INTERNAL_FIELDS) -> DataFrame:

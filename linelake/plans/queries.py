@@ -157,7 +157,7 @@ def dead_letter_replay(spark: SparkSession, tables: str) -> DataFrame:
     topics.publish(outgoing.where(F.col("topic") == INGEST.dead_letters), INGEST.name)
     outcome = replay_dead_letters(spark, topics)
     published = parse_payloads(topics.read(spark, INGEST.target.leagues), INGEST.schema).select(
-        *origin_position(), F.col("topic").alias("out_topic"), "payload.game_id", "payload.event_ts"
+        *origin_position(), F.col("topic").alias("out_topic"), "game_id", "event_ts"
     )
     return lookup(outcome, published, POSITION).fillna({"out_topic": INGEST.dead_letters})
 

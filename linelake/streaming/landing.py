@@ -35,7 +35,7 @@ ROLL_INTERVAL = timedelta(seconds=60)
 
 def bronze_rows(records: DataFrame) -> DataFrame:
     """Records as Bronze rows. Bronze rejects nothing: a field that can't be read lands as null."""
-    parsed = attach_lineage(parse_payloads(filter_tombstones(records), PRICE_UPDATE)).select("*", "payload.*")
+    parsed = attach_lineage(parse_payloads(filter_tombstones(records), PRICE_UPDATE))
     rows = parsed.withColumn("league", empty_to_null(F.lower(F.coalesce(header_text("league"), "league"))))
     placed = derive_partition_columns(rows, F.coalesce("event_ts", "record_ts"), LANDED_LAYOUT.folder_columns)
     return placed.select(LANDED_BRONZE.names)

@@ -109,9 +109,9 @@ def record_fates(core: DataFrame, edge: DataFrame) -> DataFrame:
     }
     progress = F.coalesce(*[F.when(applies, step) for step, applies in enumerate(fates.values())])
     sighting = [*origin_position(), progress.alias("progress"), F.col("topic").alias("last_topic")]
-    prices = ["payload.event_uid", "payload.game_id", "payload.odds"]
+    prices = ["event_uid", "game_id", "odds"]
     public = parse_payloads(edge, PRICE_UPDATE).select(*sighting, *prices)
     sightings = public.unionByName(core.select(sighting), allowMissingColumns=True)
     return first_per_key(sightings, POSITION, [F.desc("progress")]).select(
-        *POSITION, F.get(F.lit(list(fates)), "progress").alias("fate"), "last_topic", "event_uid", "game_id", "odds"
+        *POSITION, F.get(F.lit(list(fates)), "progress").alias("fate"), "last_topic", *prices
     )

@@ -70,9 +70,9 @@ def enrich_and_publish(spark: SparkSession, tables: str) -> DataFrame:
     return parse_payloads(core.read(spark), _ENRICHED_UPDATE).select(
         *origin_position(),
         F.col("topic").alias("out_topic"),
-        *[f"payload.{name}" for name in ("event_uid", "event_ts", "league", "game_id", "team_id", "player_id")],
-        *[f"payload.{name}" for name in ("market", "model_version", "odds", "venue", "player_name")],
-        *[F.col("payload")[name].cast("int").alias(name) for name in ("home_score", "away_score")],
+        *("event_uid", "event_ts", "league", "game_id", "team_id", "player_id", "market", "model_version"),
+        *("odds", "venue", "player_name"),
+        *[F.col(name).cast("int") for name in ("home_score", "away_score")],
     )
 
 
@@ -85,7 +85,7 @@ def public_feed(spark: SparkSession, tables: str) -> DataFrame:
     )
     names = field_names(F.col("document"))
     published = parse_payloads(edge.read(spark), PRICE_UPDATE)
-    return published.select(*_outcome(), "payload.event_uid", "payload.odds", names.alias("field_names"))
+    return published.select(*_outcome(), "event_uid", "odds", names.alias("field_names"))
 
 
 def vendor_to_public(spark: SparkSession, tables: str) -> DataFrame:
@@ -156,13 +156,9 @@ def dedupe_redelivery_stream(spark: SparkSession, tables: str) -> DataFrame:
         lambda core, checkpoint: redelivery.start_redelivery_filter(spark, core, passed, checkpoint),
         _STATEFUL_DELIVERIES,
     )
-    return parse_payloads(passed.read(spark), PRICE_UPDATE).select(
-        "topic",
-        "record_partition",
-        redelivery.value_digest().alias("value_sha256"),
-        "record_offset",
-        *[f"payload.{name}" for name in ("event_uid", "event_ts", "odds")],
-    )
+    digest = redelivery.value_digest().alias("value_sha256")
+    prices = parse_payloads(passed.read(spark), PRICE_UPDATE)
+    return prices.select("topic", "record_partition", digest, "record_offset", "event_uid", "event_ts", "odds")
 
 
 def latest_price_stream(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
@@ -21,37 +23,36 @@ def duckdb_over(tables: str) -> duckdb.DuckDBPyConnection:
 
 def assert_matches_sql(actual: DataFrame, sql: str, tables: str) -> None:
     """The same columns, types and rows, in any order. Doubles may differ by rounding."""
-    got, wanted = _comparable(actual.toArrow()), _comparable(duckdb_over(tables).sql(sql).to_arrow_table())
-    assert list(zip(got.column_names, got.schema.types)) == list(zip(wanted.column_names, wanted.schema.types))
-    assert_same_rows(_rows(got), _rows(wanted))
+    _assert_same_tables(actual.toArrow(), duckdb_over(tables).sql(sql).to_arrow_table())
+
 
+def assert_has_rows(actual: DataFrame, rows: Iterable[tuple]) -> None:
+    """These rows, in any order. Doubles may differ by rounding."""
+    got = actual.toArrow()
+    _assert_same_tables(got, pa.Table.from_pylist([dict(zip(got.column_names, row)) for row in rows], got.schema))
 
-def assert_same_rows(got: list[tuple], wanted: list[tuple]) -> None:
-    got, wanted = sorted(map(tuple, got), key=_sort_key), sorted(map(tuple, wanted), key=_sort_key)
-    for got_row, wanted_row in zip(got, wanted):
-        same = len(got_row) == len(wanted_row) and all(map(_same_value, got_row, wanted_row))
-        assert same, f"got {len(got)} rows for {len(wanted)}; first difference:\n{got_row}\n{wanted_row}"
+
+def _assert_same_tables(got: pa.Table, wanted: pa.Table) -> None:
+    got, wanted = _comparable(got), _comparable(wanted)
+    assert list(zip(got.column_names, got.schema.types)) == list(zip(wanted.column_names, wanted.schema.types))
+    shared = min(len(got), len(wanted))
+    for name in got.column_names:
+        differing = np.flatnonzero(~_same_values(got[name][:shared], wanted[name][:shared]))[:1]
+        assert not differing.size, f"{name}:\n{got.take(differing).to_pylist()}\n{wanted.take(differing).to_pylist()}"
     assert len(got) == len(wanted)
 
 
 def _comparable(table: pa.Table) -> pa.Table:
+    """Times in UTC, and rows sorted by the exact columns first, so that rounding can't change their order."""
     utc = pa.timestamp("us", "UTC")
     columns = [column.cast(utc) if pa.types.is_timestamp(column.type) else column for column in table.columns]
-    return pa.table(columns, names=table.column_names)
-
-
-def _rows(table: pa.Table) -> list[tuple]:
-    columns = [column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns]
-    return list(zip(*(column.to_pylist() for column in columns)))
-
-
-def _sort_key(row: tuple) -> tuple:
-    """Exact values first, so that rounding can't change the order."""
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value:.6g}" for value in row if isinstance(value, float)]
+    order = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return pa.table(columns, names=table.column_names).sort_by([(field.name, "ascending") for field in order])
 
 
-def _same_value(got: object, wanted: object) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-11) or (math.isnan(got) and math.isnan(wanted))
-    return got == wanted
+def _same_values(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_floating(got.type):
+        equal = np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-11, equal_nan=True)
+    else:
+        equal = pc.equal(got, wanted).fill_null(True).to_numpy()
+    return equal & pc.equal(got.is_null(), wanted.is_null()).to_numpy()

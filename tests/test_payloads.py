@@ -86,7 +86,7 @@ def origin(topic: str, offset: int) -> list[tuple[str, bytes]]:
 def test_verdict(spark, reason):
     checked = INGEST.checked(records(spark, [record(VENDOR_NBA, 1, value) for value in VERDICTS[reason]]))
     assert dict(rows_of(checked, "record_value", "reason")) == dict.fromkeys(VERDICTS[reason], reason)
-    assert len(checked.select("payload").collect()) == len(VERDICTS[reason])
+    assert len(checked.select(*INGEST.schema.fields).collect()) == len(VERDICTS[reason])
 
 
 def test_stage_takes_league_topics_only(spark):
@@ -155,9 +155,10 @@ def test_public_dead_letter_carries_nothing_of_the_payload(spark):
 def test_leaks_are_found_at_any_depth_but_not_inside_text(spark):
     deep = {"a": [[{"PII_temp": {"debug_fields": None}}], {"PII_temp": 1}]}
     sent = [price(1, meta=deep, Internal_Notes=1), price(2, note='"pii_temp":1', debug_fields={"pii_temp": 1})]
-    leaks = surviving_leaks(records(spark, sent * 2))
+    escaped = price(3, meta={"pii_temp": 1})["record_value"].replace(b"pii_", b"pii\\u005f")
+    leaks = surviving_leaks(records(spark, [*sent, *sent, record(INTERNAL_NBA, 3, escaped)]))
     expected = [(1, "Internal_Notes", 1), (1, "meta.a.PII_temp", 2), (1, "meta.a.PII_temp.debug_fields", 1)]
-    assert rows_of(leaks, "record_offset", "field_path", "occurrences") == expected
+    assert rows_of(leaks, "record_offset", "field_path", "occurrences") == [*expected, (3, "meta.pii_temp", 1)]
 
 
 def test_integer_means_written_without_fraction_or_exponent(spark):

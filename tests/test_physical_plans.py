@@ -15,8 +15,8 @@ def plan_of(spark, tables, configure, capsys):
     configure("spark.sql.maxMetadataStringLength", 2000)
     configure("spark.sql.debug.maxToStringFields", 200)
 
-    def explained(name: str) -> str:
-        all_queries()[name](spark, tables).explain()
+    def explained(name: str, mode: str = "simple") -> str:
+        all_queries()[name](spark, tables).explain(mode)
         return capsys.readouterr().out
 
     return explained
@@ -59,6 +59,12 @@ def test_payload_is_parsed_once(plan_of, name):
     assert plan_of(name).count("parseJson") == 1
 
 
+@pytest.mark.parametrize("name", ["normalize_bronze", "headers_from_value", "header_payload_audit"])
+def test_generated_methods_are_small_enough_for_the_jit_compiler(plan_of, configure, name):
+    configure("spark.sql.adaptive.enabled", "false")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(name, "codegen")))) <= 8000
+
+
 def test_lag_reads_no_payloads(plan_of):
     assert "record_value" not in plan_of("consumer_lag") + plan_of("consume_delay")
 
