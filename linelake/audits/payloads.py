@@ -21,6 +21,7 @@ from linelake.operators.stages import INGEST, PUBLIC, UPDATE_HEADERS, Stage
 from linelake.schemas import INTERNAL_FIELDS, POSITION
 
 _NODES = "array<struct<path:string,value:variant,is_leak:boolean>>"
+_ESCAPED_ASCII = r"\\u00[2-7]"
 
 
 def dead_letter_causes(vendor: DataFrame, internal: DataFrame) -> DataFrame:
@@ -90,8 +91,7 @@ def surviving_leaks(internal: DataFrame, fields: Sequence[str] = INTERNAL_FIELDS
     text = F.col("record_value").cast("string")
     # A payload is worth walking only if it has more such names than are stripped, or could hide one in escapes.
     stripped = F.size(F.array_intersect(F.map_keys("document"), F.lit(list(fields))))
-    is_suspect = (F.regexp_count(text, F.lit(f'"(?i:{names})"')) > stripped) | text.contains("\\u")
-    suspects = PUBLIC.valid(internal).where(is_suspect)
+    suspects = PUBLIC.valid(internal).where(F.regexp_count(text, F.lit(f'"(?i:{names})"|{_ESCAPED_ASCII}')) > stripped)
     found = _paths_to(without_fields(F.col("document"), fields), text, rf"(?i)\A(?:{names})\z")
     leaks = suspects.select(*POSITION, found.alias("paths")).distinct()
     paths = leaks.select(*POSITION, F.explode("paths").alias("field_path"))
@@ -100,22 +100,31 @@ def surviving_leaks(internal: DataFrame, fields: Sequence[str] = INTERNAL_FIELDS
 
 def envelope_agreement(internal: DataFrame) -> DataFrame:
     """Per topic, how often the key and each routing header agree with the payload of a valid record."""
-
-    def check(name: str, carried: Column, field: str, is_repeated: Column) -> Column:
-        agrees = carried.eqNullSafe(F.col(field).cast("binary"))
-        verdict = F.when(agrees, "agree").when(carried.isNull(), "missing").otherwise("differ")
-        return F.struct(F.lit(name).alias("check_name"), verdict.alias("verdict"), is_repeated.alias("is_repeated"))
-
-    checks = [check("key", F.col("record_key"), "game_id", F.lit(False))]
-    checks += [check(name, header_value(name), name, header_count(name) > 1) for name in UPDATE_HEADERS]
-    checked = PUBLIC.valid(internal).select(*POSITION, "record_ts", F.array(*checks).alias("checks"))
-    results = _count_records(checked, "topic", "checks").select("topic", "records", F.inline("checks"))
-    counts = {verdict: F.col("verdict") == verdict for verdict in ("agree", "missing", "differ")}
-    return results.groupBy("topic", "check_name").agg(
-        *[
-            F.sum(F.when(applies, F.col("records")).otherwise(0)).alias(name)
-            for name, applies in (counts | {"repeated": F.col("is_repeated")}).items()
-        ]
+    carried = {"key": F.col("record_key")} | {name: header_value(name) for name in UPDATE_HEADERS}
+    looked_up = PUBLIC.valid(internal).select(
+        *POSITION,
+        F.array(*carried.values()).alias("carried"),
+        F.array("game_id", *UPDATE_HEADERS).cast("array<binary>").alias("own"),
+        F.array(F.lit(False), *[header_count(name) > 1 for name in UPDATE_HEADERS]).alias("repeated"),
+    )
+    flags = looked_up.select(
+        *POSITION,
+        F.zip_with("carried", "own", lambda value, own: value.eqNullSafe(own)).alias("agrees"),
+        F.transform("carried", F.isnull).alias("is_absent"),
+        "repeated",
+    )
+    kinds = flags.distinct().groupBy("topic", "agrees", "is_absent", "repeated").count()
+    named = kinds.withColumn("check_name", F.lit(list(carried)))
+    checks = named.select("topic", "count", F.inline(F.arrays_zip("check_name", "agrees", "is_absent", "repeated")))
+    agrees, is_absent = F.col("agrees"), F.col("is_absent")
+    verdicts = {
+        "agree": agrees,
+        "missing": ~agrees & is_absent,
+        "differ": ~agrees & ~is_absent,
+        "repeated": F.col("repeated"),
+    }
+    return checks.groupBy("topic", "check_name").agg(
+        *[F.sum(F.when(applies, F.col("count")).otherwise(0)).alias(name) for name, applies in verdicts.items()]
     )
 
 

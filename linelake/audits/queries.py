@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linelake.audits import bronze, corrections, orphans, payloads
 from linelake.sources.bronze import in_window_folders
 from linelake.sources.storage import new_folder
-from linelake.sources.tables import BRONZE_WINDOW, read_table, read_tables
+from linelake.sources.tables import BRONZE_WINDOW, read_feeds, read_for_parsing, read_table, read_tables
 
 
 def curation_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
@@ -43,7 +43,7 @@ def duplicate_clusters(spark: SparkSession, tables: str) -> DataFrame:
 
 def correction_chains(spark: SparkSession, tables: str) -> DataFrame:
     """The original event that each vendor correction finally replaces."""
-    return corrections.supersession_chains(read_table(spark, tables, "vendor_records"))
+    return corrections.supersession_chains(read_for_parsing(spark, tables, "vendor_records"))
 
 
 def reference_orphans(spark: SparkSession, tables: str) -> DataFrame:
@@ -53,24 +53,24 @@ def reference_orphans(spark: SparkSession, tables: str) -> DataFrame:
 
 def dead_letter_triage(spark: SparkSession, tables: str) -> DataFrame:
     """The fields that cause dead letters at each stage and topic, and since when."""
-    return payloads.dead_letter_causes(*read_tables(spark, tables, "vendor_records", "internal_records"))
+    return payloads.dead_letter_causes(*read_feeds(spark, tables))
 
 
 def payload_schema_drift(spark: SparkSession, tables: str) -> DataFrame:
     """The fields and types that payloads really carry, and which of them are not registered."""
-    return payloads.field_census(*read_tables(spark, tables, "vendor_records", "internal_records", "schema_fields"))
+    return payloads.field_census(*read_feeds(spark, tables), read_table(spark, tables, "schema_fields"))
 
 
 def schema_version_fit(spark: SparkSession, tables: str) -> DataFrame:
     """How much of the real traffic each registered schema version can read."""
-    return payloads.version_fit(*read_tables(spark, tables, "vendor_records", "internal_records", "schema_fields"))
+    return payloads.version_fit(*read_feeds(spark, tables), read_table(spark, tables, "schema_fields"))
 
 
 def internal_field_leak_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Where internal fields would reach partners despite sanitizing."""
-    return payloads.surviving_leaks(read_table(spark, tables, "internal_records"))
+    return payloads.surviving_leaks(read_for_parsing(spark, tables, "internal_records"))
 
 
 def header_payload_audit(spark: SparkSession, tables: str) -> DataFrame:
     """How well the keys and headers of the internal topics agree with their payloads."""
-    return payloads.envelope_agreement(read_table(spark, tables, "internal_records"))
+    return payloads.envelope_agreement(read_for_parsing(spark, tables, "internal_records"))

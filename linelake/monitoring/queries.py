@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linelake.monitoring import anomalies, counters, lag, latency, partitions, volume
 from linelake.sources.storage import new_folder
-from linelake.sources.tables import TOPICS_WINDOW, read_all_records, read_table, read_tables
+from linelake.sources.tables import TOPICS_WINDOW, read_all_records, read_feeds, read_for_parsing, read_table
 
 
 def consumer_lag(spark: SparkSession, tables: str) -> DataFrame:
@@ -36,7 +36,7 @@ def latency_quantiles_approx(spark: SparkSession, tables: str) -> DataFrame:
 
 def event_to_price_latency(spark: SparkSession, tables: str) -> DataFrame:
     """The time from vendor quote to internal price, per hour."""
-    return latency.event_to_price(*read_tables(spark, tables, "vendor_records", "internal_records"))
+    return latency.event_to_price(*read_feeds(spark, tables))
 
 
 def counter_rate_alert(spark: SparkSession, tables: str) -> DataFrame:
@@ -56,7 +56,7 @@ def partition_skew(spark: SparkSession, tables: str) -> DataFrame:
 
 def out_of_order_report(spark: SparkSession, tables: str) -> DataFrame:
     """How far event times run backwards within each internal topic partition."""
-    return partitions.disorder(read_table(spark, tables, "internal_records"))
+    return partitions.disorder(read_for_parsing(spark, tables, "internal_records"))
 
 
 def distinct_updates_approx(spark: SparkSession, tables: str) -> DataFrame:
@@ -73,8 +73,8 @@ def hot_games_approx(spark: SparkSession, tables: str) -> DataFrame:
 
 def feed_anomalies(spark: SparkSession, tables: str) -> DataFrame:
     """Graded alerts on the quarter hours in which a topic's volume, errors, latency or lag were unusual."""
-    inputs = read_tables(spark, tables, "vendor_records", "internal_records", "consumer_commits", "games")
-    return anomalies.feed_alerts(*inputs, TOPICS_WINDOW)
+    commits, games = read_table(spark, tables, "consumer_commits"), read_table(spark, tables, "games")
+    return anomalies.feed_alerts(*read_feeds(spark, tables), commits, games, TOPICS_WINDOW)
 
 
 def _records_and_commits(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:

@@ -11,7 +11,7 @@ from linelake.functions.times import folder_start
 from linelake.operators import cleaning, dedupe, enrichment, records
 from linelake.operators.stages import INGEST, PUBLIC, RAW_HEADERS
 from linelake.schemas import ODDS_UPDATE, POSITION, PRICE_UPDATE, VENDOR_EVENT
-from linelake.sources.tables import read_all_records, read_table, read_tables
+from linelake.sources.tables import read_all_records, read_for_parsing, read_table, read_tables
 from linelake.sources.topics import INTERNAL_TOPICS
 from linelake.windows import TimeWindow
 
@@ -109,13 +109,14 @@ def filter_tombstones(spark: SparkSession, tables: str) -> DataFrame:
 
 def validate_schema(spark: SparkSession, tables: str) -> DataFrame:
     """The verdict of the price update schema on every internal record."""
-    checked = records.validate_schema(read_table(spark, tables, "internal_records"), PRICE_UPDATE)
+    checked = records.validate_schema(read_for_parsing(spark, tables, "internal_records"), PRICE_UPDATE)
     return checked.select(*POSITION, "reason")
 
 
 def strip_internal_fields(spark: SparkSession, tables: str) -> DataFrame:
     """The top-level names that each internal record's value has left after sanitizing."""
-    stripped = records.strip_internal_fields(records.parse_documents(read_table(spark, tables, "internal_records")))
+    parsed = records.parse_documents(read_for_parsing(spark, tables, "internal_records"))
+    stripped = records.strip_internal_fields(parsed)
     return records.parse_documents(stripped).select(*POSITION, field_names(F.col("document")).alias("field_names"))
 
 
@@ -133,7 +134,7 @@ def headers_from_value(spark: SparkSession, tables: str) -> DataFrame:
 
 def attach_lineage(spark: SparkSession, tables: str) -> DataFrame:
     """Each internal record's update id with the position that Bronze and Silver will remember."""
-    parsed = records.parse_payloads(read_table(spark, tables, "internal_records"), PRICE_UPDATE)
+    parsed = records.parse_payloads(read_for_parsing(spark, tables, "internal_records"), PRICE_UPDATE)
     traced = records.attach_lineage(parsed)
     return traced.select("event_uid", "source_topic", "source_partition", "source_offset")
 
@@ -163,7 +164,7 @@ def dead_letter_context(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _checked_vendor_records(spark: SparkSession, tables: str) -> DataFrame:
-    return records.validate_schema(read_table(spark, tables, "vendor_records"), VENDOR_EVENT)
+    return records.validate_schema(read_for_parsing(spark, tables, "vendor_records"), VENDOR_EVENT)
 
 
 def _route() -> list[Column | str]:

@@ -8,16 +8,16 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linelake.config import CurationConfig
 from linelake.operators.cleaning import normalize
-from linelake.operators.dedupe import dedupe_latest, latest_with
+from linelake.operators.dedupe import RECENCY, dedupe_latest, latest_with
 from linelake.operators.joins import lookup
 from linelake.plans.curation import DEFAULT_CONFIG, clean_updates
 from linelake.sources.bronze import scan_bronze
-from linelake.sources.folder_table import Folder, FolderTable
+from linelake.sources.folder_table import FolderTable
 from linelake.sources.silver import with_event_folders
 from linelake.sources.storage import staged
 from linelake.windows import DEFAULT_SINCE, TimeWindow
@@ -50,17 +50,17 @@ def upsert_window(
 def upsert_updates(silver: FolderTable, updates: DataFrame) -> None:
     """Leave each event_uid once in the whole table: its newest row, in that row's own folder.
 
-    Only the ids are read of the whole table. Full rows are read of the folders that have a contested
-    id, and a folder is rewritten only if it gains or loses a row.
+    Only the ids are read of the whole table, and only the rows of contested ids are compared. A
+    folder is rewritten only if it gains or loses a row.
     """
     silver.recover()
-    with staged(dedupe_latest(updates).select(silver.schema.names)) as incoming:
-        stored = silver.read(_contested_folders(silver, incoming) | silver.folders_of(incoming))
-        both = stored.withColumn("is_new", F.lit(False)).unionByName(incoming.withColumn("is_new", F.lit(True)))
-        with staged(dedupe_latest(both, then=["is_new"])) as winners:
-            with staged(_changed_folders(silver, stored, winners)) as changed:
-                if folders := silver.folders_of(changed):
-                    silver.rewrite(lookup(winners, changed, silver.folder_columns, "left_semi"), covering=folders)
+    with (
+        staged(dedupe_latest(updates).select(silver.schema.names)) as incoming,
+        staged(_contested_ids(silver.read(), incoming)) as ids,
+        staged(_losers(_contested_rows(silver, ids), lookup(incoming, ids, ["event_uid"], "left_semi"))) as losers,
+    ):
+        fresh = lookup(incoming, losers.where("is_new").select("event_uid"), ["event_uid"], "left_anti")
+        silver.replace_rows(losers.where(~F.col("is_new")), fresh, ["event_uid", *silver.folder_columns])
 
 
 def latest_across_generations(current: DataFrame, legacy: DataFrame) -> DataFrame:
@@ -72,18 +72,20 @@ def latest_across_generations(current: DataFrame, legacy: DataFrame) -> DataFram
     return latest.withColumn("is_current", generation).withColumnRenamed("is_current", "generation")
 
 
-def _contested_folders(silver: FolderTable, incoming: DataFrame) -> set[Folder]:
-    """The folders with an id that is stored twice or comes in again."""
-    stored = silver.read().select("event_uid", *silver.folder_columns)
+def _contested_rows(silver: FolderTable, ids: DataFrame) -> DataFrame:
+    """The stored rows with these ids, read from just the folders that have any."""
+    folders = silver.folders_of(lookup(silver.read(), ids, ["event_uid"], "left_semi"))
+    return lookup(silver.read(folders), ids, ["event_uid"], "left_semi")
+
+
+def _contested_ids(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The ids that are stored twice or come in again."""
     ids = stored.select("event_uid").unionByName(incoming.select("event_uid"))
-    contested = ids.groupBy("event_uid").count().where(F.col("count") > 1)
-    return silver.folders_of(lookup(stored, contested, ["event_uid"], "left_semi"))
+    return ids.groupBy("event_uid").count().where(F.col("count") > 1).drop("count")
 
 
-def _changed_folders(silver: FolderTable, stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """The folders in which a new row won, or in which fewer stored rows won than there are."""
-    is_new = F.col("is_new")
-    before = stored.select(*silver.folder_columns, F.lit(False).alias("gains"), F.lit(1).alias("lost"))
-    after = winners.select(*silver.folder_columns, is_new.alias("gains"), F.when(is_new, 0).otherwise(-1).alias("lost"))
-    balance = before.unionByName(after).groupBy(*silver.folder_columns)
-    return balance.agg((F.bool_or("gains") | (F.sum("lost") > 0)).alias("changed")).where("changed")
+def _losers(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """All but the newest row of each id, which has a row per folder at most. A stored row wins a tie."""
+    rivals = stored.withColumn("is_new", F.lit(False)).unionByName(incoming.withColumn("is_new", F.lit(True)))
+    rank = F.row_number().over(Window.partitionBy("event_uid").orderBy(*map(F.desc, RECENCY), "is_new"))
+    return rivals.withColumn("rank", rank).where(F.col("rank") > 1).drop("rank")

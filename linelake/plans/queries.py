@@ -34,6 +34,7 @@ from linelake.sources.tables import (
     lay_out_silver,
     lay_out_small_files,
     read_all_records,
+    read_for_parsing,
     read_table,
     read_tables,
 )
@@ -153,7 +154,7 @@ def expire_by_retention(spark: SparkSession, tables: str) -> DataFrame:
 def dead_letter_replay(spark: SparkSession, tables: str) -> DataFrame:
     """What becomes of each of ingestion's dead letters when they are written, repaired and replayed."""
     topics = FolderTopics(new_folder(spark, "topics"))
-    outgoing = ingested(forget_context(read_table(spark, tables, "vendor_records")))
+    outgoing = ingested(forget_context(read_for_parsing(spark, tables, "vendor_records")))
     topics.publish(outgoing.where(F.col("topic") == INGEST.dead_letters), INGEST.name)
     outcome = replay_dead_letters(spark, topics)
     published = parse_payloads(topics.read(spark, INGEST.target.leagues), INGEST.schema).select(
@@ -165,7 +166,7 @@ def dead_letter_replay(spark: SparkSession, tables: str) -> DataFrame:
 def reprice_history(spark: SparkSession, tables: str) -> DataFrame:
     """Every stored vendor quote, priced again by the example margin model with the game as it stood then."""
     context = PricingContext(*read_tables(spark, tables, "games", "rosters", "game_states"))
-    return reprice(read_table(spark, tables, "vendor_records"), context, margin_model(), "margin-1")
+    return reprice(read_for_parsing(spark, tables, "vendor_records"), context, margin_model(), "margin-1")
 
 
 def _curated(spark: SparkSession, tables: str, window: TimeWindow) -> DataFrame:

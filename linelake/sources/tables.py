@@ -43,6 +43,17 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
+def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of records. Parsing costs far more than reading, so one with fewer splits than cores is dealt out."""
+    records, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    return records.repartition(cores) if records.rdd.getNumPartitions() < cores else records
+
+
+def read_feeds(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """The vendor records and the internal records, for parsing."""
+    return [read_for_parsing(spark, folder, name) for name in ("vendor_records", "internal_records")]
+
+
 def read_all_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the vendor and of the internal topics."""
     return DataFrame.unionByName(*read_tables(spark, folder, "vendor_records", "internal_records"))

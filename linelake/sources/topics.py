@@ -97,9 +97,11 @@ class FolderTopics:
 
     def publish(self, records: DataFrame, batch: str) -> None:
         writer = records.select(*ENVELOPE.names, F.lit(batch).alias("batch")).write.partitionBy("topic", "batch")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.root)
+        writer.options(partitionOverwriteMode="dynamic", **_PARQUET_OPTIONS).parquet(self.root, mode="overwrite")
 
 
+# Payloads compress well and are costly to parse. Small row groups let several tasks share a busy topic's file.
+_PARQUET_OPTIONS = {"parquet.block.size": 4 * 1024 * 1024, "parquet.enable.dictionary#record_value": False}
 # Folder columns come last, where a stream that started on an empty folder will later find them.
 _STORED_ENVELOPE = table_schema(
     StructType([column for column in ENVELOPE if column.name != "topic"]), topic=STRING, batch=STRING

@@ -26,6 +26,7 @@ from linelake.sources.tables import (
     in_deliveries,
     play_topics,
     read_all_records,
+    read_for_parsing,
     read_table,
     read_tables,
 )
@@ -63,7 +64,7 @@ def enrich_and_publish(spark: SparkSession, tables: str) -> DataFrame:
     """The enriched updates published for the ingested quotes, priced at the vendor's fair probability."""
     core, context, price = FolderTopics(new_folder(spark, "core")), _context(spark, tables), _fair_price()
     play_topics(
-        read_table(spark, tables, "vendor_records"),
+        read_for_parsing(spark, tables, "vendor_records"),
         lambda raw, checkpoint: live_path.start_pricing(spark, raw, core, lambda: context, price, checkpoint),
         upstream=lambda records: ingested(forget_context(records)),
     )

@@ -65,6 +65,11 @@ def test_generated_methods_are_small_enough_for_the_jit_compiler(plan_of, config
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(name, "codegen")))) <= 8000
 
 
+def test_records_with_a_split_per_core_are_not_dealt_out(plan_of, configure):
+    configure("spark.sql.files.maxPartitionBytes", 256)
+    assert "Exchange" not in plan_of("validate_schema")
+
+
 def test_lag_reads_no_payloads(plan_of):
     assert "record_value" not in plan_of("consumer_lag") + plan_of("consume_delay")
 
