@@ -4,10 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linelake.audits import bronze, corrections, orphans, payloads
+from linelake.audits import bronze, corrections, delivery, orphans, payloads
 from linelake.sources.bronze import in_window_folders
 from linelake.sources.storage import new_folder
-from linelake.sources.tables import BRONZE_WINDOW, read_feeds, read_for_parsing, read_table, read_tables
+from linelake.sources.tables import (
+    BRONZE_WINDOW,
+    read_all_records,
+    read_feeds,
+    read_for_parsing,
+    read_table,
+    read_tables,
+)
 
 
 def curation_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
@@ -74,3 +81,18 @@ def internal_field_leak_audit(spark: SparkSession, tables: str) -> DataFrame:
 def header_payload_audit(spark: SparkSession, tables: str) -> DataFrame:
     """How well the keys and headers of the internal topics agree with their payloads."""
     return payloads.envelope_agreement(read_for_parsing(spark, tables, "internal_records"))
+
+
+def redelivery_report(spark: SparkSession, tables: str) -> DataFrame:
+    """How many of each topic's records were read or sent again, and how long after the first copy."""
+    return delivery.redeliveries(read_all_records(spark, tables))
+
+
+def split_key_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """The keys whose records lie in several partitions of an internal topic, and so have no common order."""
+    return delivery.split_keys(read_table(spark, tables, "internal_records"))
+
+
+def consumer_rewinds(spark: SparkSession, tables: str) -> DataFrame:
+    """The commits with which a consumer group went back, and how many records it then read again."""
+    return delivery.rewinds(read_table(spark, tables, "consumer_commits"))

@@ -33,6 +33,7 @@ RUN_UP, RUN_UP_ACTIVITY, RUN_UP_HALF_LIFE = 24 * HOUR, 0.3, 2 * HOUR
 _NORMAL_MAD = 0.6745
 # Fewer records than this in a period say nothing about its latency.
 _LATENCY_RECORDS = 5
+_MEASURED = "struct<measure:string,observed:double,expected:double,noise:double>"
 
 
 def feed_alerts(
@@ -110,10 +111,8 @@ def score_departures(health: DataFrame) -> DataFrame:
         "latency": (F.col("latency_ms"), F.col("usual_latency"), F.lit(TARGET_MS / 10)),
         "lag": (F.col("lag"), F.col("usual_lag"), LAG_THRESHOLD / 4 + 0.1 * F.col("usual_lag")),
     }
-    cells = [cell for name, parts in measures.items() for cell in (F.lit(name), *(part.cast("double") for part in parts))]
-    stacked = learned.select(
-        "topic", "slot", F.stack(F.lit(len(measures)), *cells).alias("measure", "observed", "expected", "noise")
-    )
+    cells = [F.struct(F.lit(name), *[part.cast("double") for part in parts]) for name, parts in measures.items()]
+    stacked = learned.select("topic", "slot", F.inline(F.array(*[cell.cast(_MEASURED) for cell in cells])))
     distance = (F.col("observed") - F.col("expected")) / F.col("noise")
     scatter = F.percentile_approx(F.abs(distance), 0.5).over(Window.partitionBy("topic", "measure")) / _NORMAL_MAD
     return filter_required(stacked, ["observed"]).withColumn("score", distance / F.greatest(scatter, F.lit(1.0)))

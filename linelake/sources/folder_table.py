@@ -112,9 +112,6 @@ class FolderTable:
 
         Folders in `covering` that get no rows are emptied.
         """
-        if not self.exists():
-            self.publish(rows, arrange=arrange)
-            return
         covering = self._existing(covering)
         entry = storage.ScratchFolder(self.spark, "rewrite", parent=self._journal)
         ready = storage.ScratchFolder(self.spark, "ready", parent=entry.path)

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from linelake.functions.times import HOUR, slot_of
 from linelake.operators.joins import lookup
@@ -44,9 +44,9 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 
 def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of records. Parsing costs far more than reading, so one with fewer splits than cores is dealt out."""
+    """A table of records. Parsing costs far more than reading, so one that would idle most cores is dealt out."""
     records, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
-    return records.repartition(cores) if records.rdd.getNumPartitions() < cores else records
+    return records.repartition(cores) if records.rdd.getNumPartitions() <= cores // 4 else records
 
 
 def read_feeds(spark: SparkSession, folder: str) -> list[DataFrame]:
@@ -95,7 +95,7 @@ def lay_out_small_files(rows: DataFrame) -> FolderTable:
     return table
 
 
-def in_deliveries(rows: DataFrame, ts: str, count: int) -> list[DataFrame]:
+def split_by_time(rows: DataFrame, ts: str, count: int) -> list[DataFrame]:
     """All rows, in two or more parts of similar size that follow each other in time."""
     shares = [number / count for number in range(1, count)]
     cuts = rows.agg(F.percentile_approx(F.unix_micros(ts), shares, 100)).first()[0] or [0] * len(shares)
@@ -103,21 +103,26 @@ def in_deliveries(rows: DataFrame, ts: str, count: int) -> list[DataFrame]:
     return [rows.where(past_start & ~past_end) for past_start, past_end in pairwise(is_past)]
 
 
-def play_topics(
-    records: DataFrame,
-    run: Callable[[FolderTopics, str], StreamingQuery | None],
-    deliveries: int = 2,
-    upstream: Callable[[DataFrame], DataFrame] | None = None,
-) -> None:
-    """Put records on their topics in several deliveries, and `run(topics, checkpoint)` a job after each.
+@dataclass(frozen=True)
+class Delivery:
+    """Topics on which more records have just arrived, and the checkpoint of the job that reads them."""
 
-    The job stops when it has caught up, so every delivery but the first resumes it from its checkpoint.
+    topics: FolderTopics
+    checkpoint: str
+    is_last: bool
+
+
+def deliveries(
+    records: DataFrame, count: int = 2, upstream: Callable[[DataFrame], DataFrame] | None = None
+) -> Iterator[Delivery]:
+    """Put all records on their topics, one part after the other. The topics last as long as the loop.
+
+    A job that is run after each delivery is thus stopped and resumed from its checkpoint in between.
     `upstream` is a stage that the records pass before they reach the job's topics.
     """
     checkpoint = new_folder(records.sparkSession, "checkpoint")
     with ScratchFolder(records.sparkSession, "topics") as root:
         topics = FolderTopics(root)
-        for number, delivery in enumerate(in_deliveries(records, "record_ts", deliveries)):
-            topics.publish(upstream(delivery) if upstream else delivery, f"delivery-{number}")
-            if query := run(topics, checkpoint):
-                query.awaitTermination()
+        for number, part in enumerate(split_by_time(records, "record_ts", count), start=1):
+            topics.publish(upstream(part) if upstream else part, f"delivery-{number}")
+            yield Delivery(topics, checkpoint, is_last=number == count)

@@ -20,7 +20,7 @@ from linelake.operators.cleaning import derive_partition_columns, lowercase_cate
 from linelake.operators.joins import lookup
 from linelake.operators.ordered import OrderedGroups, previous
 from linelake.operators.stages import PUBLIC
-from linelake.schemas import BIGINT, DOUBLE, POSITION, POSITION_SCHEMA, SERIES, STRING, TIMESTAMP, table_schema
+from linelake.schemas import BIGINT, DOUBLE, POSITION_SCHEMA, SERIES, STRING, TIMESTAMP, table_schema
 from linelake.sources.folder_table import FolderTable
 from linelake.sources.topics import TopicStore
 from linelake.streaming.hot_state import RECORD_ORDER

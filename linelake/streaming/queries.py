@@ -5,7 +5,7 @@ The input arrives in several deliveries, and the job is stopped and resumed betw
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +23,12 @@ from linelake.sources.storage import ScratchFolder, new_folder, read_folders
 from linelake.sources.tables import (
     BRONZE_UNTIL,
     TOPICS_UNTIL,
-    in_deliveries,
-    play_topics,
+    deliveries,
     read_all_records,
     read_for_parsing,
     read_table,
     read_tables,
+    split_by_time,
 )
 from linelake.sources.topics import ALL_TOPICS, VENDOR_TOPICS, FolderTopics, Subscription
 from linelake.streaming import health, hot_state, jumps, landing, live_path, redelivery, sessions
@@ -51,10 +51,8 @@ _ENRICHED_UPDATE = PayloadSchema(
 def vendor_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Where each vendor record was published, with its key and routing headers, or why it is a dead letter."""
     raw = FolderTopics(new_folder(spark, "raw"))
-    play_topics(
-        read_table(spark, tables, "vendor_records"),
-        lambda vendor, checkpoint: live_path.start_vendor_ingest(spark, vendor, raw, checkpoint),
-    )
+    for vendor in deliveries(read_table(spark, tables, "vendor_records")):
+        live_path.start_vendor_ingest(spark, vendor.topics, raw, vendor.checkpoint).awaitTermination()
     routing = {"out_key": F.col("record_key").cast("string")} | {f"header_{n}": header_text(n) for n in RAW_HEADERS}
     is_valid = header_text(ERROR_REASON).isNull()
     return raw.read(spark).select(*_outcome(), *[F.when(is_valid, text).alias(name) for name, text in routing.items()])
@@ -63,11 +61,9 @@ def vendor_ingest(spark: SparkSession, tables: str) -> DataFrame:
 def enrich_and_publish(spark: SparkSession, tables: str) -> DataFrame:
     """The enriched updates published for the ingested quotes, priced at the vendor's fair probability."""
     core, context, price = FolderTopics(new_folder(spark, "core")), _context(spark, tables), _fair_price()
-    play_topics(
-        read_for_parsing(spark, tables, "vendor_records"),
-        lambda raw, checkpoint: live_path.start_pricing(spark, raw, core, lambda: context, price, checkpoint),
-        upstream=lambda records: ingested(forget_context(records)),
-    )
+    vendor = read_for_parsing(spark, tables, "vendor_records")
+    for raw in deliveries(vendor, upstream=lambda records: ingested(forget_context(records))):
+        live_path.start_pricing(spark, raw.topics, core, lambda: context, price, raw.checkpoint).awaitTermination()
     return parse_payloads(core.read(spark), _ENRICHED_UPDATE).select(
         *origin_position(),
         F.col("topic").alias("out_topic"),
@@ -80,24 +76,18 @@ def enrich_and_publish(spark: SparkSession, tables: str) -> DataFrame:
 def public_feed(spark: SparkSession, tables: str) -> DataFrame:
     """What partners get for each internal record: its topic, price and field names, or a dead letter."""
     edge = FolderTopics(new_folder(spark, "edge"))
-    play_topics(
-        read_table(spark, tables, "internal_records"),
-        lambda core, checkpoint: live_path.start_public_feed(spark, core, edge, checkpoint),
-    )
-    names = field_names(F.col("document"))
+    for core in deliveries(read_table(spark, tables, "internal_records")):
+        live_path.start_public_feed(spark, core.topics, edge, core.checkpoint).awaitTermination()
     published = parse_payloads(edge.read(spark), PRICE_UPDATE)
-    return published.select(*_outcome(), "event_uid", "odds", names.alias("field_names"))
+    return published.select(*_outcome(), "event_uid", "odds", field_names(F.col("document")).alias("field_names"))
 
 
 def vendor_to_public(spark: SparkSession, tables: str) -> DataFrame:
     """The fate of every vendor record on its way through ingestion, pricing and the partner feed."""
     core, edge = FolderTopics(new_folder(spark, "core")), FolderTopics(new_folder(spark, "edge"))
     context, price = _context(spark, tables), _fair_price()
-
-    def run(vendor: FolderTopics, checkpoint: str) -> None:
-        live_path.run_live_path(spark, vendor, core, edge, lambda: context, price, checkpoint)
-
-    play_topics(read_table(spark, tables, "vendor_records"), run)
+    for vendor in deliveries(read_table(spark, tables, "vendor_records")):
+        live_path.run_live_path(spark, vendor.topics, core, edge, lambda: context, price, vendor.checkpoint)
     return live_path.record_fates(core.read(spark), edge.read(spark))
 
 
@@ -120,15 +110,13 @@ def sink_file_rolling(spark: SparkSession, tables: str) -> DataFrame:
 def stream_to_silver(spark: SparkSession, tables: str) -> DataFrame:
     """The internal topics landed, curated and read by SQL. The first run is stopped once it has landed its part."""
     bronze, silver, name = new_folder(spark, "bronze"), new_folder(spark, "silver"), "odds_streamed_ext"
-
-    def stopped_run(core: FolderTopics, checkpoint: str) -> StreamingQuery:
-        return landing.start_bronze_landing(spark, core, bronze, checkpoint, every=None)
-
-    def whole_run(core: FolderTopics, checkpoint: str) -> None:
-        landing.run_analytics_path(spark, core, bronze, silver, checkpoint, BRONZE_UNTIL, TOPICS_UNTIL, name)
-
-    runs = iter([stopped_run, whole_run])
-    play_topics(read_table(spark, tables, "internal_records"), lambda core, checkpoint: next(runs)(core, checkpoint))
+    for core in deliveries(read_table(spark, tables, "internal_records")):
+        if core.is_last:
+            landing.run_analytics_path(
+                spark, core.topics, bronze, silver, core.checkpoint, since=BRONZE_UNTIL, now=TOPICS_UNTIL, table=name
+            )
+        else:
+            landing.start_bronze_landing(spark, core.topics, bronze, core.checkpoint, every=None).awaitTermination()
     return external_table_sql(
         spark,
         f"""SELECT event_uid, event_ts, ingest_ts, league, game_id, team_id, player_id, market, odds,
@@ -141,22 +129,16 @@ def stream_to_silver(spark: SparkSession, tables: str) -> DataFrame:
 def continuous_silver_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Silver as kept current straight from the internal stream."""
     silver = silver_table(spark, new_folder(spark, "silver"))
-    play_topics(
-        read_table(spark, tables, "internal_records"),
-        lambda core, checkpoint: landing.start_continuous_silver(core, silver, checkpoint),
-        _STATEFUL_DELIVERIES,
-    )
+    for core in deliveries(read_table(spark, tables, "internal_records"), _STATEFUL_DELIVERIES):
+        landing.start_continuous_silver(core.topics, silver, core.checkpoint).awaitTermination()
     return silver.read()
 
 
 def dedupe_redelivery_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The internal records that remain when producer retries and repeated reads are suppressed."""
     passed = FolderTopics(new_folder(spark, "passed"))
-    play_topics(
-        read_table(spark, tables, "internal_records"),
-        lambda core, checkpoint: redelivery.start_redelivery_filter(spark, core, passed, checkpoint),
-        _STATEFUL_DELIVERIES,
-    )
+    for core in deliveries(read_table(spark, tables, "internal_records"), _STATEFUL_DELIVERIES):
+        redelivery.start_redelivery_filter(spark, core.topics, passed, core.checkpoint).awaitTermination()
     digest = redelivery.value_digest().alias("value_sha256")
     prices = parse_payloads(passed.read(spark), PRICE_UPDATE)
     return prices.select("topic", "record_partition", digest, "record_offset", "event_uid", "event_ts", "odds")
@@ -170,21 +152,19 @@ def latest_price_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 def hot_state_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The scoreboard of every game, in which an incomplete write blanks nothing."""
-    root = new_folder(spark, "scoreboard")
-    _play_states(spark, tables, lambda writes, checkpoint: hot_state.start_scoreboard(writes, root, checkpoint))
+    root, checkpoint = new_folder(spark, "scoreboard"), new_folder(spark, "checkpoint")
+    for writes in _state_deliveries(spark, tables):
+        hot_state.start_scoreboard(writes, root, checkpoint).awaitTermination()
     return hot_state.scoreboard_table(spark, root).read().drop("first_seen")
 
 
 def latest_state_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The last write of every game, taken whole, as a key-value cache would hold it."""
-    table = hot_state.scoreboard_table(spark, new_folder(spark, "cache"))
-
-    def start(writes: DataFrame, checkpoint: str) -> StreamingQuery:
-        values = ["status", "home_score", "away_score"]
-        latest = hot_state.latest_state(writes, ["game_id"], ["state_ts", "state_id"], values)
-        return hot_state.start_upserts(latest, table, ["game_id"], checkpoint)
-
-    _play_states(spark, tables, start)
+    table, checkpoint = hot_state.scoreboard_table(spark, new_folder(spark, "cache")), new_folder(spark, "checkpoint")
+    key, order, values = ["game_id"], ["state_ts", "state_id"], ["status", "home_score", "away_score"]
+    for writes in _state_deliveries(spark, tables):
+        latest = hot_state.latest_state(writes, key, order, values)
+        hot_state.start_upserts(latest, table, key, checkpoint).awaitTermination()
     return table.read().drop("first_seen")
 
 
@@ -214,15 +194,10 @@ def price_jump_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 def unpriced_events_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The vendor quotes that got no price within five seconds."""
-    unpriced, checkpoint = UnpricedQuotes(spark, new_folder(spark, "unpriced")), new_folder(spark, "checkpoint")
+    unpriced = UnpricedQuotes(spark, new_folder(spark, "unpriced"))
     feeds = read_tables(spark, tables, "vendor_records", "internal_records")
-    with ScratchFolder(spark, "topics") as root:
-        stores = FolderTopics(f"{root}/vendor"), FolderTopics(f"{root}/internal")
-        deliveries = [in_deliveries(feed, "record_ts", _STATEFUL_DELIVERIES) for feed in feeds]
-        for number, parts in enumerate(zip(*deliveries)):
-            for store, part in zip(stores, parts):
-                store.publish(part, f"delivery-{number}")
-            unpriced.start(*stores, checkpoint).awaitTermination()
+    for vendor, core in zip(*[deliveries(feed, _STATEFUL_DELIVERIES) for feed in feeds], strict=True):
+        unpriced.start(vendor.topics, core.topics, vendor.checkpoint).awaitTermination()
     unpriced.settle()
     return unpriced.alerts.read().drop("dt")
 
@@ -261,34 +236,31 @@ def _context(spark: SparkSession, tables: str) -> PricingContext:
 
 def _land(spark: SparkSession, tables: str, max_records: int) -> str:
     root = new_folder(spark, "bronze")
-
-    def start(core: FolderTopics, checkpoint: str) -> StreamingQuery:
-        return landing.start_bronze_landing(spark, core, root, checkpoint, every=None, max_records=max_records)
-
-    play_topics(read_table(spark, tables, "internal_records"), start)
+    for core in deliveries(read_table(spark, tables, "internal_records")):
+        query = landing.start_bronze_landing(spark, core.topics, root, core.checkpoint, None, max_records=max_records)
+        query.awaitTermination()
     return root
 
 
 def _mirrored(spark: SparkSession, tables: str, topics: Subscription) -> DataFrame:
     target = FolderTopics(new_folder(spark, "mirror"))
-    play_topics(
-        read_all_records(spark, tables),
-        lambda source, checkpoint: live_path.start_mirror(spark, source, target, topics, checkpoint),
-    )
+    for source in deliveries(read_all_records(spark, tables)):
+        live_path.start_mirror(spark, source.topics, target, topics, source.checkpoint).awaitTermination()
     return target.read(spark)
 
 
 def _keep_table(spark: SparkSession, tables: str, name: str, start: Callable[..., StreamingQuery]) -> str:
-    """Play a table of records to a job that keeps a table, and return that table's root."""
+    """Deliver a table of records to a job that keeps a table, and return that table's root."""
     root = new_folder(spark, "table")
-    records = read_table(spark, tables, name)
-    play_topics(records, lambda source, checkpoint: start(spark, source, root, checkpoint), _STATEFUL_DELIVERIES)
+    for source in deliveries(read_table(spark, tables, name), _STATEFUL_DELIVERIES):
+        start(spark, source.topics, root, source.checkpoint).awaitTermination()
     return root
 
 
-def _play_states(spark: SparkSession, tables: str, start: Callable[[DataFrame, str], StreamingQuery]) -> None:
-    states, checkpoint = read_table(spark, tables, "game_states"), new_folder(spark, "checkpoint")
+def _state_deliveries(spark: SparkSession, tables: str) -> Iterator[DataFrame]:
+    """The stream of game state writes, each time that more of them have arrived."""
+    states = read_table(spark, tables, "game_states")
     with ScratchFolder(spark, "states") as inbox:
-        for delivery in in_deliveries(states, "state_ts", _STATEFUL_DELIVERIES):
-            delivery.write.parquet(inbox, mode="append")
-            start(spark.readStream.schema(states.schema).parquet(inbox), checkpoint).awaitTermination()
+        for part in split_by_time(states, "state_ts", _STATEFUL_DELIVERIES):
+            part.write.parquet(inbox, mode="append")
+            yield spark.readStream.schema(states.schema).parquet(inbox)

@@ -84,7 +84,8 @@ def record(topic: str, offset: int, value: Mapping | bytes | None, seconds: floa
 def quote(offset: int, seconds: float = 0, **fields: object) -> dict:
     """A valid vendor record, unless `fields` spoil it."""
     usual = {"event_type": "quote", "league": "NBA", "game_id": "G1", "market": "moneyline", "prob": 0.6}
-    return record(VENDOR_NBA, offset, {"event_id": f"v{offset}", "event_ts": millis(seconds), **usual, **fields}, seconds)
+    payload = {"event_id": f"v{offset}", "event_ts": millis(seconds), **usual, **fields}
+    return record(VENDOR_NBA, offset, payload, seconds)
 
 
 def price(offset: int, seconds: float = 0, **fields: object) -> dict:

@@ -106,8 +106,8 @@ def test_business_key_keeps_a_price_per_model(spark):
 def test_winner_equals_brute_force_among_many_ties(spark):
     pick = random.Random(1).choice
     versions = [
-        update(pick("abc"), pick([0, 1]), ingest_ts=pick([None, NOON]), team_id=pick([None, "Z", "é"]), odds=float(odds))
-        for odds in range(200)
+        update(pick("abc"), pick([0, 1]), ingest_ts=pick([None, NOON]), team_id=pick([None, "Z", "é"]), odds=float(n))
+        for n in range(200)
     ]
 
     def recency(row: dict) -> list:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
 
 from linelake.expected import expected_sql, has_expected_sql
@@ -43,21 +47,38 @@ ORDERED_QUERIES = (
 )
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables, small_tables) -> dict[str, Future]:
+    """The outcome for each selected query. Small inputs leave most cores idle, so several run at once."""
+
+    def compare(name: str) -> None:
+        folder = small_tables if QUERIES[name].__module__.startswith(WRITING_PACKAGES) else tables
+        assert_matches_sql(QUERIES[name](spark, folder), expected_sql(name), folder)
+
+    selected = [test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
+
+
+def test_every_query_is_documented():
+    catalog = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", catalog, re.MULTILINE) == list(QUERIES)
+
+
 def test_every_query_has_sql_or_is_known_to_lack_it():
     assert {name for name in QUERIES if not has_expected_sql(name)} == WITHOUT_SQL
 
 
 @pytest.mark.parametrize("name", list(filter(has_expected_sql, QUERIES)))
-def test_query_matches_its_sql(spark, tables, small_tables, name):
-    folder = small_tables if QUERIES[name].__module__.startswith(WRITING_PACKAGES) else tables
-    assert_matches_sql(QUERIES[name](spark, folder), expected_sql(name), folder)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", ORDERED_QUERIES)
-def test_query_matches_its_sql_when_groups_are_sliced(spark, tables, configure, name):
+@pytest.mark.parametrize("sliced", ORDERED_QUERIES)
+def test_query_matches_its_sql_when_groups_are_sliced(spark, tables, configure, sliced):
     configure(SLICE_ROWS_SETTING, 3)
     configure("spark.sql.shuffle.partitions", 200)
-    assert_matches_sql(QUERIES[name](spark, tables), expected_sql(name), tables)
+    assert_matches_sql(QUERIES[sliced](spark, tables), expected_sql(sliced), tables)
 
 
 def test_redelivery_filter_passes_one_of_each_set_of_copies(spark, small_tables):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linelake.audits.bronze import offset_gaps
 from linelake.operators import ordered
 from linelake.operators.graphs import chain_ends, connected_components
-from linelake.operators.joins import as_of_join
+from linelake.operators.joins import as_of_join, lookup
 from linelake.operators.ordered import SLICE_ROWS_SETTING, OrderedGroups
 from linelake.operators.percentiles import exact_percentiles
 from tests.building import at, rows_of, table
@@ -71,6 +71,18 @@ def test_no_task_gets_much_of_a_group_that_holds_a_third_of_the_rows(spark, conf
     assert last_index == 29_999 and busiest < 9_000
 
 
+def test_hot_key_of_a_lookup_is_split_even_between_aggregations(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.shuffle.partitions", 32)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
+    rows = spark.range(0, 300_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 1000))
+    joined = lookup(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.sum(F.col("id") / F.col("count")))
+    assert len(joined.collect()) == 1001
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_as_of_join_equals_brute_force(spark, slice_rows):
     chance = random.Random(2)
     history = [(chance.choice(KEYS), at(chance.randrange(60)), n) for n in range(120)]

@@ -128,10 +128,13 @@ def test_repricing_sees_what_the_live_run_saw_and_adds_a_margin(spark, tables):
 
 def test_planted_incidents_are_the_only_anomalies(spark):
     silent, failing, slow, period = 3, 6, 9, 900
-    incidents = {failing: lambda _: {"odds": "n/a"}, slow: lambda seconds: {"event_ts": millis(seconds - 30)}}
-    times = [seconds for seconds in range(0, 12 * period, 9) if seconds // period != silent]
-    sent = [price(n, seconds, **incidents.get(seconds // period, lambda _: {})(seconds)) for n, seconds in enumerate(times)]
-    commits = table(spark, COMMITS, [("pricing", INTERNAL_NBA, 0, n + 1, at(seconds)) for n, seconds in enumerate(times)])
+    times = list(enumerate(seconds for seconds in range(0, 12 * period, 9) if seconds // period != silent))
+
+    def fault(seconds: int) -> dict:
+        return {failing: {"odds": "n/a"}, slow: {"event_ts": millis(seconds - 30)}}.get(seconds // period, {})
+
+    sent = [price(n, seconds, **fault(seconds)) for n, seconds in times]
+    commits = table(spark, COMMITS, [("pricing", INTERNAL_NBA, 0, n + 1, at(seconds)) for n, seconds in times])
     games = table(spark, GAMES, [{"game_id": "G1", "league": "nba", "start_ts": at()}])
     alerts = feed_alerts(records(spark, []), records(spark, sent), commits, games, TimeWindow(at(), at(12 * period)))
     expected = [(at(silent * period), "volume"), (at(failing * period), "error_share"), (at(slow * period), "latency")]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linelake.operators.stages import INGEST, ingested, made_public
+from linelake.plans.drills import InterruptedTable, WriteInterrupted
 from linelake.plans.replay import replay_dead_letters
 from linelake.plans.retention import expire_records
 from linelake.sources.silver import silver_table
@@ -181,6 +182,15 @@ def test_late_record_joins_two_sessions_across_midnight(spark, feed):
     assert found == [(at(MIDNIGHT - 600), at(MIDNIGHT + 600), 3, 2), (alone, alone, 1, 1)]
 
 
+def test_sessions_survive_a_stop_in_the_very_first_write(spark, feed):
+    stored = sessions.sessions_table(spark, feed.out)
+    events = INGEST.valid(records(spark, [quote(1), quote(2, MONTH)]))
+    with pytest.raises(WriteInterrupted):
+        sessions.add_to_sessions(InterruptedTable.over(stored), events, "first")
+    sessions.add_to_sessions(stored, events, "first")
+    assert rows_of(stored.read(), "first_ts", "records") == [(at(), 1), (at(MONTH), 1)]
+
+
 def test_late_price_voids_one_jump_and_raises_others(spark, feed):
     jumps, start = PriceJumps(spark, feed.out), MIDNIGHT - 100
     steep = [price(1, start, odds=100), price(2, start + 200, odds=-170)]
