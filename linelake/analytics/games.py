@@ -14,6 +14,7 @@ from linelake.analytics.quotes import (
     is_home_moneyline,
     last_quote,
     quotes_of,
+    summarize,
 )
 from linelake.functions.prices import denoised, log_odds, surprise
 from linelake.functions.times import MINUTE, SECOND, elapsed, shifted, slot_of
@@ -29,10 +30,8 @@ def opening_and_closing(quotes: DataFrame, games: DataFrame) -> DataFrame:
     pre_game = with_game(quotes, games, "start_ts", how="inner").where(F.col("event_ts") < F.col("start_ts"))
     ends = {"open": first_quote("odds", "p"), "close": last_quote("odds", "p")}
     fields = {"ts": "event_ts", "odds": "odds", "p": "p"}
-    return pre_game.groupBy(*SERIES).agg(
-        F.count("*").alias("quotes"),
-        *[quote[field].alias(f"{end}_{name}") for end, quote in ends.items() for name, field in fields.items()],
-    )
+    prices = {f"{end}_{name}": quote[field] for end, quote in ends.items() for name, field in fields.items()}
+    return summarize(pre_game, SERIES, quotes=F.count("*"), **prices)
 
 
 def closing_accuracy(quotes: DataFrame, games: DataFrame) -> DataFrame:
@@ -122,7 +121,7 @@ def score_reactions(
 
 def moneyline_correlations(quotes: DataFrame, games: DataFrame, width: timedelta = 15 * MINUTE) -> DataFrame:
     """How each kind of market moves with its game's home moneyline, from one period's close to the next."""
-    closes = quotes.groupBy(*SERIES, slot_of("event_ts", width).alias("slot")).agg(last_quote("p")["p"].alias("p"))
+    closes = summarize(quotes, [*SERIES, slot_of("event_ts", width).alias("slot")], p=last_quote("p")["p"])
     before = F.lag(F.struct("slot", "p")).over(Window.partitionBy(*SERIES).orderBy("slot"))
     change = F.when(before["slot"] == F.col("slot") - 1, F.col("p") - before["p"])
     changed = filter_required(closes.withColumn("change", change), ["change"])

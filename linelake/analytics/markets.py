@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linelake.analytics.quotes import QUOTE_KEY, QUOTE_ORDER, last_quote
+from linelake.analytics.quotes import QUOTE_KEY, QUOTE_ORDER, last_quote, summarize
 from linelake.functions.prices import denoised, market_family
 from linelake.functions.times import MINUTE, slot_of
 from linelake.operators.cleaning import filter_required
@@ -83,7 +83,7 @@ def model_divergence(quotes: DataFrame, width: timedelta = 5 * MINUTE) -> DataFr
     """
     window = (*SERIES, "slot")
     versioned = filter_required(quotes, ["model_version"]).withColumn("slot", slot_of("event_ts", width))
-    closing = versioned.groupBy(*window, "model_version").agg(last_quote("p")["p"])
+    closing = summarize(versioned, [*window, "model_version"], p=last_quote("p")["p"])
     first, second = (closing.toDF(*window, f"version_{side}", f"p_{side}") for side in "ab")
     gap = F.abs(F.col("p_a") - F.col("p_b"))
     return (

@@ -6,6 +6,8 @@ so it tells any two quotes apart and no result depends on the order of the input
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,16 @@ def in_series(quotes: DataFrame) -> OrderedGroups:
     return OrderedGroups(quotes, SERIES, QUOTE_ORDER)
 
 
+def summarize(quotes: DataFrame, keys: Sequence[Column | str], /, **measures: Column) -> DataFrame:
+    """One row per key, with aggregates among which are `first_quote` or `last_quote`.
+
+    For those Spark sorts the rows, and quickly only by the first eight bytes of the first key. Ids
+    tend to share these, so a hash of the whole key goes first.
+    """
+    groups = quotes.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
+    return groups.agg(*[measure.alias(name) for name, measure in measures.items()]).drop("_hash")
+
+
 def first_quote(*columns: str) -> Column:
     """An aggregate: a struct of the order columns and `columns` of the group's first quote."""
     return F.min(F.struct(*QUOTE_ORDER, *columns))

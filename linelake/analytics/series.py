@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linelake.analytics.quotes import QUOTE_KEY, first_quote, in_series, last_quote
+from linelake.analytics.quotes import QUOTE_KEY, first_quote, in_series, last_quote, summarize
 from linelake.functions.prices import denoised
 from linelake.functions.times import HOUR, MINUTE, SECOND, elapsed, floor_time, shifted, slot_from, slot_start
 from linelake.operators.ordered import OrderedGroups, following, group_sum, previous, sum_before
@@ -20,12 +20,14 @@ from linelake.schemas import SERIES
 
 def bars(quotes: DataFrame, width: timedelta = 5 * MINUTE) -> DataFrame:
     """Open, high, low and close of the implied probability, per series and window that has a quote."""
-    return quotes.groupBy(*SERIES, floor_time("event_ts", width).alias("bar_start")).agg(
-        first_quote("p")["p"].alias("open_p"),
-        F.max("p").alias("high_p"),
-        F.min("p").alias("low_p"),
-        last_quote("p")["p"].alias("close_p"),
-        F.count("*").alias("quotes"),
+    return summarize(
+        quotes,
+        [*SERIES, floor_time("event_ts", width).alias("bar_start")],
+        open_p=first_quote("p")["p"],
+        high_p=F.max("p"),
+        low_p=F.min("p"),
+        close_p=last_quote("p")["p"],
+        quotes=F.count("*"),
     )
 
 
@@ -48,9 +50,9 @@ def intervals(quotes: DataFrame) -> DataFrame:
 def board(quotes: DataFrame, every: timedelta = HOUR, carried_for: int = 3) -> DataFrame:
     """Each series' current price at every full period. A price stays on the board for `carried_for` of them."""
     first_board = slot_from("event_ts", every).alias("first")
-    closing = quotes.groupBy(*SERIES, first_board).agg(last_quote("odds").alias("quote"))
+    closing = summarize(quotes, [*SERIES, first_board], quote=last_quote("odds"))
     boards = F.explode(F.sequence("first", F.col("first") + carried_for - 1))
-    current = closing.withColumn("board", boards).groupBy(*SERIES, "board").agg(F.max("quote").alias("quote"))
+    current = summarize(closing.withColumn("board", boards), [*SERIES, "board"], quote=F.max("quote"))
     return current.select(
         *SERIES,
         slot_start(F.col("board"), every).alias("board_ts"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linelake.operators.cleaning import filter_required, normalize
 from linelake.operators.graphs import chain_ends, connected_components
 from linelake.operators.joins import lookup
-from linelake.operators.ordered import OrderedGroups, previous, sum_before
+from linelake.operators.ordered import OrderedGroups, min_before, previous, sum_before
 from linelake.operators.stages import INGEST
 from linelake.schemas import SERIES
 from linelake.sources.storage import materialize
@@ -43,9 +43,8 @@ def resend_clusters(bronze: DataFrame) -> DataFrame:
     with one link per id.
     """
     updates = materialize(filter_required(_identified(bronze), ["game_id", "market"]).select("event_uid", *CONTENT))
-    contents = updates.groupBy(*CONTENT).agg(F.min("event_uid").alias("least"), F.max("event_uid").alias("greatest"))
-    shared = contents.where(F.col("least") < F.col("greatest"))
-    links = lookup(updates, shared, CONTENT, "inner").select(F.col("event_uid").alias("a"), F.col("least").alias("b"))
+    senders = OrderedGroups(updates, CONTENT, ["event_uid"]).scan(updates.distinct(), least=min_before("event_uid"))
+    links = filter_required(senders, ["least"]).select("least", "event_uid").toDF("a", "b")
     return connected_components(links).toDF("event_uid", "cluster_id", "cluster_size")
 
 

@@ -6,10 +6,9 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from linelake.cli.options import BRONZE, NOW, SILVER, Command, option, settings_option
+from linelake.cli.options import BRONZE, NOW, SILVER, SINCE, Command, option, settings_option
 from linelake.plans import compaction, corrections, curation
 from linelake.sources.jdbc import Database, load_reference_snapshots
-from linelake.windows import DEFAULT_SINCE
 
 
 def curate(spark: SparkSession, args: Namespace) -> None:
@@ -48,8 +47,7 @@ def load_reference(spark: SparkSession, args: Namespace) -> None:
     load_reference_snapshots(spark, database, args.to, args.games_table, args.rosters_table)
 
 
-_SINCE = option("--since", "hour-N, day-N or an ISO-8601 instant (default: %(default)s)", default=DEFAULT_SINCE)
-_WINDOW = (BRONZE, SILVER, _SINCE, NOW)
+_WINDOW = (BRONZE, SILVER, SINCE, NOW)
 _TO = option("--to", "the folder to write", required=True, metavar="PATH")
 _FILE_BYTES = option("--file-bytes", "the file size to aim for", type=int, default=compaction.TARGET_FILE_BYTES)
 _MAX_FILES = option("--max-files", "the most files to write (default: no cap)", type=int, default=0)

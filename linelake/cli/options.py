@@ -9,6 +9,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linelake.windows import DEFAULT_SINCE, TimeWindow, as_utc
+
 Option = Callable[[ArgumentParser], object]
 
 
@@ -54,9 +56,18 @@ def _key_and_value(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _since(text: str) -> str:
+    try:
+        TimeWindow.since(text)
+    except ValueError as error:
+        raise ArgumentTypeError(str(error)) from None
+    return text
+
+
 CONFIG = option("--config", "a settings file like conf/curation.yaml", metavar="FILE")
 SPARK_SETTINGS = settings_option("--conf", "a Spark setting, which overrides the settings file")
 BRONZE = option("--bronze", "the root of the Bronze table, which overrides the settings file", metavar="PATH")
 SILVER = option("--silver", "the root of the Silver table, which overrides the settings file", metavar="PATH")
-NOW = option("--now", "the ISO-8601 instant to take as the present (default: the clock)")
+SINCE = option("--since", "hour-N, day-N or an ISO-8601 instant (default: hour-1)", type=_since, default=DEFAULT_SINCE)
+NOW = option("--now", "the ISO-8601 instant to take as the present (default: the clock)", type=as_utc)
 OUT = option("--out", "a new folder for the result as Parquet (default: show its first rows)", metavar="PATH")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 
 from pyspark.sql import SparkSession
 
@@ -25,19 +25,17 @@ def query(spark: SparkSession, args: Namespace) -> None:
     deliver(all_queries()[args.name](spark, args.tables), args)
 
 
-def list_queries(spark: SparkSession, args: Namespace) -> None:
-    """List the named queries and what each returns."""
-    for name, function in all_queries().items():
-        print(f"{name:30}{function.__doc__}")
+def _list_queries(parser: ArgumentParser) -> None:
+    parser.formatter_class = RawDescriptionHelpFormatter
+    parser.epilog = "queries:\n" + "\n".join(f"  {name:29}{run.__doc__}" for name, run in all_queries().items())
 
 
 _QUERY = (
-    option("name", "one of the names that list-queries shows", choices=all_queries(), metavar="NAME"),
+    option("name", "one of the queries below", choices=all_queries(), metavar="NAME"),
     option("--tables", "a folder of tables named like silver_odds.parquet", required=True, metavar="PATH"),
 )
 
 COMMANDS = (
     Command("sql", sql, (option("statement", "the SQL text"), SILVER, OUT)),
-    Command("query", query, (*_QUERY, OUT)),
-    Command("list-queries", list_queries),
+    Command("query", query, (*_QUERY, OUT, _list_queries)),
 )

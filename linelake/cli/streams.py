@@ -34,9 +34,11 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 def price(spark: SparkSession, args: Namespace) -> None:
     """Enrich and price the raw quotes, and publish them on the internal topics."""
+    games, rosters = read_tables(spark, args.snapshots, "games", "rosters")
+    context = PricingContext.of(games, rosters, spark.read.parquet(args.states))
 
     def load_context() -> PricingContext:
-        return PricingContext(*read_tables(spark, args.snapshots, "games", "rosters"), spark.read.parquet(args.states))
+        return context.with_states(spark.read.schema(context.states.schema).parquet(args.states))
 
     formula = F.expr(args.formula)
     query = live_path.start_pricing(spark, *_stores(args), load_context, formula, args.checkpoint, args.every)

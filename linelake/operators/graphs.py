@@ -27,9 +27,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         merged = _merge_targets(edges, salt=len(merges))
         merges.append(merged)
-        for end in ("a", "b"):
-            edges = lookup(edges, merged.toDF(end, "into"), [end], "inner").drop(end).withColumnRenamed("into", end)
-        edges = materialize(_simple(edges))
+        # The greater end goes first, so that a star has folded up before its hub is looked up.
+        folded = _renamed(edges, "b", merged).distinct()
+        edges = materialize(_simple(_renamed(folded, "a", merged)))
 
     labels = materialize(reduce(_followed_by, reversed(merges))) if merges else edges.toDF("node", "into")
     components = labels.groupBy("into").agg(F.min("node").alias("component"), F.count("*").alias("size"))
@@ -66,6 +66,10 @@ def _simple(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _renamed(edges: DataFrame, end: str, merged: DataFrame) -> DataFrame:
+    return lookup(edges, merged.toDF(end, "into"), [end], "inner").drop(end).withColumnRenamed("into", end)
+
+
 def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
     def ranked(end: str) -> Column:
         return F.struct((F.xxhash64(F.lit(salt), end) if salt else F.lit(0)).alias("rank"), F.col(end).alias("id"))

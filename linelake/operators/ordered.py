@@ -105,6 +105,10 @@ def max_before(value: Column | str) -> Step:
     return Step(value, lambda v, frames: F.max(v).over(frames.before), lambda v, _: F.max(v), F.greatest)
 
 
+def min_before(value: Column | str) -> Step:
+    return Step(value, lambda v, frames: F.min(v).over(frames.before), lambda v, _: F.min(v), F.least)
+
+
 def min_after(value: Column | str) -> Step:
     return Step(value, lambda v, frames: F.min(v).over(frames.after), lambda v, _: F.min(v), F.least)
 

@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linelake.functions.payloads import PayloadSchema, to_value
+from linelake.operators import enrichment
 from linelake.operators import records as steps
-from linelake.operators.enrichment import STATE_COLUMNS, enrich_hot_state, enrich_reference
 from linelake.operators.joins import lookup
 from linelake.schemas import ENVELOPE, INTERNAL_FIELDS, PRICE_UPDATE, VENDOR_EVENT
+from linelake.sources.storage import materialize
 from linelake.sources.topics import INTERNAL_TOPICS, PUBLIC_TOPICS, RAW_TOPICS, VENDOR_TOPICS, TopicFamily
 
 RAW_HEADERS = ("league", "game_id", "event_id", "model_version")
@@ -65,13 +66,21 @@ class PricingContext:
     """The tables from which quotes are enriched."""
 
     games: DataFrame
-    rosters: DataFrame
+    roster_timeline: DataFrame
     states: DataFrame
 
+    @classmethod
+    def of(cls, games: DataFrame, rosters: DataFrame, states: DataFrame) -> PricingContext:
+        """Overlapping spells are settled once, here, rather than in every micro-batch."""
+        return cls(games, materialize(enrichment.roster_timeline(rosters)), states)
+
+    def with_states(self, states: DataFrame) -> PricingContext:
+        return replace(self, states=states)
+
     def narrowed_to(self, events: DataFrame) -> PricingContext:
         """Only the states of these events' games, so that a micro-batch doesn't sort all history."""
         games = events.select("game_id").distinct()
-        return replace(self, states=lookup(self.states, games, ["game_id"], "left_semi"))
+        return self.with_states(lookup(self.states, games, ["game_id"], "left_semi"))
 
 
 def ingested(records: DataFrame) -> DataFrame:
@@ -84,8 +93,9 @@ def enriched_quotes(events: DataFrame, context: PricingContext) -> DataFrame:
     """The valid events that can be priced, with game, roster entry and game state as of their event time."""
     prob = F.col("prob")
     quotes = events.where((F.col("event_type") == "quote") & F.col("market").isNotNull() & (prob > 0) & (prob < 1))
-    with_state = enrich_hot_state(quotes, context.states, (*STATE_COLUMNS, "period_no", "share_left"))
-    return enrich_reference(with_state, context.games, context.rosters).withColumn("league", F.lower("league"))
+    quotes = enrichment.enrich_hot_state(quotes, context.states, (*enrichment.STATE_COLUMNS, "period_no", "share_left"))
+    quotes = enrichment.with_game(quotes, context.games, *enrichment.GAME_COLUMNS)
+    return enrichment.with_roster_entry(quotes, context.roster_timeline).withColumn("league", F.lower("league"))
 
 
 def priced(events: DataFrame, context: PricingContext, price: Column) -> DataFrame:

@@ -165,7 +165,7 @@ def dead_letter_replay(spark: SparkSession, tables: str) -> DataFrame:
 
 def reprice_history(spark: SparkSession, tables: str) -> DataFrame:
     """Every stored vendor quote, priced again by the example margin model with the game as it stood then."""
-    context = PricingContext(*read_tables(spark, tables, "games", "rosters", "game_states"))
+    context = PricingContext.of(*read_tables(spark, tables, "games", "rosters", "game_states"))
     return reprice(read_for_parsing(spark, tables, "vendor_records"), context, margin_model(), "margin-1")
 
 

@@ -9,7 +9,6 @@ there. One writer at a time is assumed.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -29,9 +28,8 @@ Arrange = Callable[[DataFrame], DataFrame]
 # No single change may touch more folders. This bounds the lists of names that are collected.
 MAX_FOLDERS = 1_000_000
 
-# How Spark names the folder of a null or empty value, and the characters it escapes in names.
+# How Spark names the folder of a null or empty value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]""")
 # The columns of Spark's binaryFile source.
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -61,7 +59,7 @@ class FolderTable:
         return listing.select(*self.folder_columns, "path", "length")
 
     def path_of(self, folder: Folder) -> str:
-        names = [_ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value or _NULL_FOLDER) for value in folder]
+        names = [storage.folder_name(value or _NULL_FOLDER) for value in folder]
         return "/".join([self.root, *(f"{column}={name}" for column, name in zip(self.folder_columns, names))])
 
     def folders_of(self, rows: DataFrame) -> set[Folder]:

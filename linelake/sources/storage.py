@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]""")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
@@ -44,6 +46,11 @@ def literal_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def folder_name(value: str) -> str:
+    """A value as Spark spells it in the name of a `column=value` folder."""
+    return _ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", value)
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, False)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from os.path import commonprefix
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,17 +18,27 @@ from pyspark.sql.types import StructType
 from linelake.schemas import ENVELOPE, STRING, table_schema
 from linelake.sources import storage
 
+# Payloads compress well and are costly to parse. Small row groups let several tasks share a busy topic's file.
+_PARQUET_OPTIONS = {"parquet.block.size": 4 * 1024 * 1024, "parquet.enable.dictionary#record_value": False}
+# Folder columns come last, where a stream that started on an empty folder will later find them.
+_STORED_ENVELOPE = table_schema(
+    StructType([column for column in ENVELOPE if column.name != "topic"]), topic=STRING, batch=STRING
+)
+# The columns of Spark's Kafka source, in the order of the envelope.
+_KAFKA_COLUMNS = ("topic", "partition", "offset", "timestamp", "key", "value", "headers")
+
 
 @dataclass(frozen=True)
 class Subscription:
-    """The topics in `names`, or else those whose whole name matches `pattern`."""
+    """The topics in `names`, or else those whose whole name matches `pattern`, all of which begin with `prefix`."""
 
     pattern: str = "(?s).*"
+    prefix: str = ""
     names: tuple[str, ...] | None = None
 
     @classmethod
     def to(cls, *names: str) -> Subscription:
-        return cls(names=names)
+        return cls(prefix=commonprefix(names), names=names)
 
     def matches(self) -> Column:
         topic = F.col("topic")
@@ -53,7 +64,7 @@ class TopicFamily:
     @property
     def leagues(self) -> Subscription:
         """Every topic of the family but its dead letters. The pattern's first group is the league."""
-        return Subscription(rf"(?s){re.escape(self.prefix)}\.(?!dlq\z)(.+)")
+        return Subscription(rf"(?s){re.escape(self.prefix)}\.(?!dlq\z)(.+)", self.prefix)
 
 
 VENDOR_TOPICS = TopicFamily("vendor.raw.events")
@@ -85,13 +96,14 @@ class FolderTopics:
 
     def stream(self, spark: SparkSession, topics: Subscription = ALL_TOPICS) -> DataFrame:
         storage.make_folder(spark, self.root)
-        reader = spark.readStream.schema(_STORED_ENVELOPE)
+        reader = spark.readStream.schema(_STORED_ENVELOPE).option("basePath", self.root)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(self.root).where(topics.matches()).select(ENVELOPE.names)
+        records = reader.parquet(f"{storage.literal_glob(self.root)}/{_folder_pattern(topics)}")
+        return records.where(topics.matches()).select(ENVELOPE.names)
 
     def read(self, spark: SparkSession, topics: Subscription = ALL_TOPICS) -> DataFrame:
-        folders = [self.root] if storage.exists(spark, self.root) else []
+        folders = storage.matching(spark, self.root, _folder_pattern(topics))
         records = storage.read_folders(spark, self.root, folders, _STORED_ENVELOPE)
         return records.where(topics.matches()).select(ENVELOPE.names)
 
@@ -100,15 +112,9 @@ class FolderTopics:
         writer.options(partitionOverwriteMode="dynamic", **_PARQUET_OPTIONS).parquet(self.root, mode="overwrite")
 
 
-# Payloads compress well and are costly to parse. Small row groups let several tasks share a busy topic's file.
-_PARQUET_OPTIONS = {"parquet.block.size": 4 * 1024 * 1024, "parquet.enable.dictionary#record_value": False}
-# Folder columns come last, where a stream that started on an empty folder will later find them.
-_STORED_ENVELOPE = table_schema(
-    StructType([column for column in ENVELOPE if column.name != "topic"]), topic=STRING, batch=STRING
-)
-
-# The columns of Spark's Kafka source, in the order of the envelope.
-_KAFKA_COLUMNS = ("topic", "partition", "offset", "timestamp", "key", "value", "headers")
+def _folder_pattern(topics: Subscription) -> str:
+    """Other topics' folders go unlisted, so a stage is not woken by what it has just published itself."""
+    return f"topic={storage.literal_glob(storage.folder_name(topics.prefix))}*"
 
 
 @dataclass(frozen=True)

@@ -231,7 +231,7 @@ def _fair_price() -> Column:
 
 
 def _context(spark: SparkSession, tables: str) -> PricingContext:
-    return PricingContext(*read_tables(spark, tables, "games", "rosters", "game_states"))
+    return PricingContext.of(*read_tables(spark, tables, "games", "rosters", "game_states"))
 
 
 def _land(spark: SparkSession, tables: str, max_records: int) -> str:

@@ -39,7 +39,7 @@ def test_from_vendor_topics_to_partners_and_analysts(spark, tmp_path, run, writt
     run(f"price --source @core --target @core --checkpoint @price {pricing}")
     run("publish --source @core --target @edge --checkpoint @publish")
     run("land --source @core --bronze @bronze --checkpoint @land")
-    for command in ("curate", "catch-up", "upsert"):
+    for command in ("curate", "catch-up", "rebuild", "upsert"):
         run(f"{command} --bronze @bronze --config @settings.json --now 2025-09-08T13:05:00Z")
     run("compact --silver @silver")
     run("export --silver @silver --to @export --max-files 1")
@@ -67,13 +67,16 @@ def test_commands_that_keep_tables(spark, tmp_path, run, written):
 
 
 def test_named_queries_are_listed_and_run(run, written, small_tables, capsys):
-    run("list-queries")
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
+    with pytest.raises(SystemExit):
+        run("query --help")
+    assert set(all_queries()) <= set(capsys.readouterr().out.split())
     run(f"query consumer_lag --tables {small_tables} --out @lag")
     assert written("lag").count() > 0
 
 
-@pytest.mark.parametrize("line", ["", "ingest --source a", "curate --conf no-value", "query unknown --tables a"])
+@pytest.mark.parametrize(
+    "line", ["", "ingest --source a", "curate --conf no-value", "curate --since week-1", "query unknown --tables a"]
+)
 def test_bad_command_lines_are_refused(line):
     with pytest.raises(SystemExit):
         build_parser().parse_args(line.split())

@@ -31,7 +31,8 @@ def test_every_step_equals_brute_force(spark, slice_rows):
     pick = random.Random(1).choice
     rows = [(pick(KEYS), at(n // 3), n, pick([None] * 30 + [-3, 5, 8, 13])) for n in range(400)]
     groups = OrderedGroups(table(spark, "key string, ts timestamp, n int, value bigint", rows), ["key"], ["ts", "n"])
-    steps = [ordered.last_before, ordered.first_after, ordered.max_before, ordered.min_after, ordered.sum_before]
+    extremes = [ordered.max_before, ordered.min_before, ordered.min_after]
+    steps = [ordered.last_before, ordered.first_after, *extremes, ordered.sum_before]
     scanned = groups.scan(
         previous=ordered.previous("n"),
         following=ordered.following("n"),
@@ -51,6 +52,7 @@ def test_every_step_equals_brute_force(spark, slice_rows):
             before[-1] if before else None,
             after[0] if after else None,
             max(before, default=None),
+            min(before, default=None),
             min(after, default=None),
             sum(before),
         )

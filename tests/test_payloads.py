@@ -119,7 +119,7 @@ def test_vendor_dead_letter_keeps_its_value_and_says_where_it_failed(spark):
 
 def test_pricing_publishes_the_game_as_it_stood(spark):
     states = [(1, "G1", at(-5), "live", 1, 0.9, 2, 0), (2, "G1", at(5), "live", 1, 0.8, 4, 0)]
-    context = PricingContext(
+    context = PricingContext.of(
         table(spark, GAMES, [{"game_id": "G1", "venue": "Aréna"}]),
         table(spark, ROSTERS, [(1, "P1", "T1", "Test Player", "starter", at(-9), None)]),
         table(spark, STATES, states),

@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -87,6 +88,14 @@ def test_batch_that_fails_after_publishing_is_not_published_twice(spark, feed):
     assert values_of(FolderTopics(feed.out).read(spark), "record_offset") == [1, 2, 3]
 
 
+def test_stage_is_not_woken_by_its_own_output(spark, feed):
+    feed.deliver(quote(1))
+    for _ in range(2):
+        query = live_path.start_vendor_ingest(spark, feed.topics, feed.topics, feed.checkpoint)
+        query.awaitTermination()
+    assert [path.name for path in Path(feed.checkpoint, "commits").glob("[0-9]")] == ["0"]
+
+
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, feed):
     before = spark.conf.getAll
     live_path.start_public_feed(spark, feed.topics, FolderTopics(feed.out), feed.checkpoint).awaitTermination()
