@@ -59,7 +59,7 @@ def as_of_join(
     `order` starts with the time column of `history`; the others break ties. Null keys equal each
     other. Both sides are sorted into one timeline per key, so no pairs of rows are ever formed,
     and a hot key's timeline is spread over many tasks. Copies of one history row can't be spread,
-    so a history that `has_copies` is rid of them first.
+    so in that case a history that `has_copies` is rid of them first.
     """
     since, *ties = order
     tie_names = [f"_tie_{name}" for name in ties]
@@ -74,7 +74,7 @@ def as_of_join(
     questions = rows.withColumns({"_asks": F.lit(True), "_spread": row_hash(rows)})
     timeline = questions.unionByName(entries, allowMissingColumns=True)
     groups = OrderedGroups(timeline, keys, [at, "_asks", *tie_names, "_spread"])
-    if has_copies:
+    if has_copies and groups.is_sliced:
         timeline = questions.unionByName(entries.distinct(), allowMissingColumns=True)
     match = F.col("_match")
     if max_age is not None:

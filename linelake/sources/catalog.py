@@ -23,7 +23,7 @@ def detect_schema(
     Left to inference, dt would come back as a date and hour=05 as the number 5.
     """
     try:
-        stored = spark.read.options(**options).parquet(*map(storage.literal_glob, paths)).schema
+        stored = spark.read.options(**options).parquet(*map(storage.literal_glob, paths)).schema if paths else fallback
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
