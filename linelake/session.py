@@ -11,6 +11,9 @@ _STARTUP = {
     "spark.ui.enabled": "false",
     # Noting the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Generated code is compiled once and kept, so that later runs and micro-batches find it warm.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -33,6 +36,7 @@ def local_session(cores: int | str = "*", settings: Mapping[str, object] | None
         "spark.master": f"local[{cores}]",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
     }
     return build_session("linelake", {**local, **(settings or {})})
 
