@@ -107,7 +107,7 @@ def _stores(args: Namespace) -> tuple[TopicStore, TopicStore]:
 def _store_options(name: str) -> tuple[Option, Option]:
     return (
         option(f"--{name}", f"the {name} topics: kafka://HOST:PORT or a folder", required=True, metavar="ADDRESS"),
-        settings_option(f"--{name}-option", "an option of Spark's Kafka connector for them"),
+        settings_option(f"--{name}-option", "an option of Spark's Kafka or file source for them"),
     )
 
 

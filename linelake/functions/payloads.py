@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from linelake.functions.casts import CALENDAR_MILLIS
 
+# Spark reads and writes variants by recursion, and one much deeper payload would kill its executor.
+MAX_DEPTH = 256
+
 # A variant's type code is the first two letters of the SQL type in which Spark stores it.
 STRING_CODE, NULL_CODE = "ST", "VO"
 _NUMBER_CODES = BIGINT_CODE, DECIMAL_CODE, DOUBLE_CODE = "BI", "DE", "DO"
@@ -28,6 +31,10 @@ _JSON_TYPES = {
     **dict.fromkeys(_NUMBER_CODES, "number"),
 }
 
+_PAIRED_SURROGATES = r"(?is)\A(?:[^\\]++|\\ud[89ab]..\\ud[c-f]..|\\(?!ud[89a-f]).)*+\z"
+_ALL_BUT_BRACKETS = r'(?s)"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++'
+_NESTED_WITHIN_LIMIT = r"\A" + "(?:<" * MAX_DEPTH + ">)*+" * MAX_DEPTH + r"\z"
+
 
 class FieldType(Enum):
     """What a field must hold, with the type codes that can hold it."""
@@ -58,14 +65,16 @@ def parse_sealed(value: Column) -> Column:
 
     Spark's parser stops after the first value and ignores the rest. In a list, the rest breaks the seal.
     """
-    text, seal = F.try_validate_utf8(value.cast("string")), F.xxhash64(value).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    text, seal = value.cast("string"), F.xxhash64(value).cast("string")
+    listed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    return F.when(_is_unicode(text) & _is_shallow(text), F.try_parse_json(listed))
 
 
 def unseal(sealed: Column, value: Column, names: Iterable[str] | None = None) -> Column:
     """The document or, given `names`, a struct of those members, which is quicker to pick from.
 
-    It is null unless `value` is exactly one UTF-8 JSON object with distinct names at all depths.
+    It is null unless `value` is exactly one UTF-8 JSON object with distinct names at all depths,
+    of which it may have MAX_DEPTH.
     """
     shape = "map<string,variant>" if names is None else f"struct<{','.join(f'`{name}`:variant' for name in names)}>"
     is_whole = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(value)
@@ -143,3 +152,15 @@ def rewritten(document: Column, value: Column) -> Column:
         spelled = f'"{sign}Infinity"'
         text = F.replace(text, F.lit(spelled), F.when(had_word, spelled).otherwise(f"{sign}1e999"))
     return text.cast("binary")
+
+
+def _is_unicode(text: Column) -> Column:
+    """Whether the bytes are UTF-8 and no escape is half a surrogate pair, which Spark would turn into '?'."""
+    return F.is_valid_utf8(text) & (~text.contains("\\u") | text.rlike(_PAIRED_SURROGATES))
+
+
+def _is_shallow(text: Column) -> Column:
+    """Only a text with more opening brackets than MAX_DEPTH needs a closer look."""
+    openers = F.octet_length(text) - F.octet_length(F.replace(F.replace(text, F.lit("{")), F.lit("[")))
+    brackets = F.translate(F.regexp_replace(text, _ALL_BUT_BRACKETS, ""), "[{]}", "<<>>")
+    return (openers <= MAX_DEPTH) | brackets.rlike(_NESTED_WITHIN_LIMIT)

@@ -89,16 +89,15 @@ class FolderTopics:
     """Topics as Parquet in `<root>/topic=<name>/batch=<batch>`. Publishing a batch again replaces it.
 
     No broker hands out positions here, so a record keeps the partition and offset it came with.
+    `options` go to Spark's file stream source, where maxBytesPerTrigger bounds a micro-batch.
     """
 
     root: str
-    max_files_per_batch: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession, topics: Subscription = ALL_TOPICS) -> DataFrame:
         storage.make_folder(spark, self.root)
-        reader = spark.readStream.schema(_STORED_ENVELOPE).option("basePath", self.root)
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        reader = spark.readStream.schema(_STORED_ENVELOPE).options(basePath=self.root, **self.options)
         records = reader.parquet(f"{storage.literal_glob(self.root)}/{_folder_pattern(topics)}")
         return records.where(topics.matches()).select(ENVELOPE.names)
 
@@ -167,8 +166,8 @@ def to_kafka(records: DataFrame) -> DataFrame:
     return records.select("topic", F.col("record_key").alias("key"), F.col("record_value").alias("value"), "headers")
 
 
-def topic_store(address: str, kafka_options: Mapping[str, str] | None = None) -> TopicStore:
+def topic_store(address: str, options: Mapping[str, str] | None = None) -> TopicStore:
     """`kafka://host:port[,host:port]` is a Kafka cluster, and any other address a folder."""
     if address.startswith("kafka://"):
-        return KafkaTopics(address.removeprefix("kafka://"), kafka_options or {})
-    return FolderTopics(address)
+        return KafkaTopics(address.removeprefix("kafka://"), options or {})
+    return FolderTopics(address, options or {})

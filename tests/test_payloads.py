@@ -7,8 +7,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from linelake.audits.payloads import surviving_leaks, version_fit
+from linelake.audits.payloads import field_census, surviving_leaks, version_fit
 from linelake.functions import headers
+from linelake.functions.payloads import MAX_DEPTH
 from linelake.functions.prices import american_odds
 from linelake.operators.records import forget_context, route_topic_regex
 from linelake.operators.stages import INGEST, PRICING, PricingContext, ingested, made_public, priced
@@ -32,12 +33,14 @@ from tests.building import (
     with_headers,
 )
 
+REGISTRY = "subject string, schema_version int, field_name string, field_type string, is_required boolean"
 # These payloads are corrupted on purpose, for the test.
 VERDICTS = {
     None: [
         b'{"game_id":"G","event_ts":1}',
         b' \n{"game_id" : "", "event_ts" : -1, "prob" : 1e400, "league" : null, "extra" : [{}]}\t',
         b'{"game\\u005fid":"7","event_ts":253402300799999,"prob":1}',
+        b'{"game_id":"\\uD83D\\ude00 \\\\ud83d","event_ts":1}',
     ],
     "malformed": [
         None,
@@ -56,6 +59,7 @@ VERDICTS = {
         b'{"game_id":"G","event_ts":1,"prob":NaN}',
         b'{"game_id":"\xff","event_ts":1}',
         b'{"game_id":"a\nb","event_ts":1}',
+        b'{"game_id":"\\ud83d","event_ts":1}',
         b'\xef\xbb\xbf{"game_id":"G","event_ts":1}',
     ],
     "mistyped": [
@@ -89,6 +93,19 @@ def test_verdict(spark, reason):
     assert len(checked.select(*INGEST.schema.fields).collect()) == len(VERDICTS[reason])
 
 
+@pytest.mark.parametrize(("opener", "closer", "kind"), [(b'{"a":', b"}", "object"), (b"[", b"]", "array")])
+def test_payload_nested_beyond_the_limit_is_a_dead_letter(spark, opener, closer, kind):
+    def nested(depth: int) -> dict:
+        start = price(depth, pii_temp="[{" * 999)["record_value"].removesuffix(b"}")
+        return record(INTERNAL_NBA, depth, start + b',"m":' + opener * (depth - 1) + b"1" + closer * (depth - 1) + b"}")
+
+    sent = records(spark, map(nested, (MAX_DEPTH, MAX_DEPTH + 1, 990, 50_000)))
+    published = rows_of(made_public(sent), "record_offset", "record_value")
+    assert [value is not None for _, value in published] == [True, False, False, False]
+    census = field_census(records(spark, []), sent, table(spark, REGISTRY, []))
+    assert rows_of(census.where("field_name = 'm'"), "json_type", "records") == [(kind, 1)]
+
+
 def test_stage_takes_league_topics_only(spark):
     taken = [f"vendor.raw.events.{suffix}" for suffix in ("dlq.old", "dlq2", "nba")]
     others = ["vendor.raw.events.", "vendor.raw.events.dlq", "x.vendor.raw.events.nba", "vendorXraw.events.nba"]
@@ -164,8 +181,7 @@ def test_leaks_are_found_at_any_depth_but_not_inside_text(spark):
 def test_integer_means_written_without_fraction_or_exponent(spark):
     integers, others = ["7", "-0", "9" * 20, "9" * 50], ["7.0", "7e0", "9" * 20 + ".0", '"7"']
     sent = [record(VENDOR_NBA, n, f'{{"n":{text}}}'.encode()) for n, text in enumerate(integers + others)]
-    columns = "subject string, schema_version int, field_name string, field_type string, is_required boolean"
-    registry = table(spark, columns, [("vendor", 1, "n", "integer", True), ("internal", 1, "n", "integer", True)])
+    registry = table(spark, REGISTRY, [("vendor", 1, "n", "integer", True), ("internal", 1, "n", "integer", True)])
     fit = version_fit(records(spark, sent), records(spark, []), registry)
     assert rows_of(fit, "subject", "readable", "mistyped") == [("internal", 0, 0), ("vendor", 4, 4)]
 

@@ -88,6 +88,15 @@ def test_batch_that_fails_after_publishing_is_not_published_twice(spark, feed):
     assert values_of(FolderTopics(feed.out).read(spark), "record_offset") == [1, 2, 3]
 
 
+def test_backlog_is_worked_off_in_bounded_batches(spark, feed):
+    for offset in (1, 2, 1):
+        feed.deliver(price(offset))
+    source, target = FolderTopics(feed.topics.root, {"maxFilesPerTrigger": "1"}), FolderTopics(feed.out)
+    query = live_path.start_public_feed(spark, source, target, feed.checkpoint)
+    query.awaitTermination()
+    assert len(query.recentProgress) == 3 and values_of(target.read(spark), "record_offset") == [1, 2]
+
+
 def test_stage_is_not_woken_by_its_own_output(spark, feed):
     feed.deliver(quote(1))
     for _ in range(2):
