@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -41,6 +42,11 @@ def local_session(cores: int | str = "*", settings: Mapping[str, object] | None
     return build_session("linelake", {**local, **(settings or {})})
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
+
+
 def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     """Apply the settings for which the session has no value of its own, and return their names."""
     unset = [key for key in defaults if spark.conf.get(key, None) is None]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linelake.functions.times import interval_text
-from linelake.session import set_defaults
+from linelake.session import is_local, set_defaults
 from linelake.sources.storage import qualified, staged
 
 # Takes a micro-batch and its name, which is unique to the query and the same when the batch is retried.
@@ -45,8 +45,7 @@ _starting = threading.Lock()
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: timedelta | None) -> StreamingQuery:
     writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=interval_text(every))
-    is_mounted = qualified(spark, checkpoint).startswith("file:")
-    with _starting, _defaults(spark, _STREAM_DEFAULTS | (_MOUNTED_DEFAULTS if is_mounted else {})):
+    with _starting, _defaults(spark, _stream_settings(spark, checkpoint)):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
@@ -83,6 +82,14 @@ def with_read_time(stream: DataFrame) -> DataFrame:
     return stream.withColumn("read_at", F.current_timestamp())
 
 
+def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    """State keeps the partitions it starts with, and Spark's 200 suit neither one machine nor a large cluster."""
+    cores = spark.sparkContext.defaultParallelism
+    partitions = {"spark.sql.shuffle.partitions": str(cores if is_local(spark) else max(cores, 200))}
+    is_mounted = qualified(spark, checkpoint).startswith("file:")
+    return _STREAM_DEFAULTS | partitions | (_MOUNTED_DEFAULTS if is_mounted else {})
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings when it starts, so the session gets its own back afterwards."""
