@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from linelake.session import local_session
+from tests.mangling import mangle_tables
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -68,3 +69,10 @@ def tables(data_dir: Path, pytestconfig: pytest.Config) -> str:
 def small_tables(data_dir: Path, pytestconfig: pytest.Config) -> str:
     """Tables for the jobs that write a folder per hour or run in several batches."""
     return str(data_dir / (pytestconfig.getoption("--tables") or "sf0.001"))
+
+
+@pytest.fixture(scope="session")
+def mangled_tables(data_dir: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("mangled")
+    mangle_tables(data_dir / "sf0.001", folder)
+    return str(folder)

@@ -30,6 +30,7 @@ WITHOUT_SQL = {
     "team_ratings",
     "win_probability_model",
 }
+INPUTS = ("given", "mangled")
 WRITING_PACKAGES = ("linelake.sources", "linelake.plans", "linelake.streaming")
 ORDERED_QUERIES = (
     "consume_delay",
@@ -48,16 +49,23 @@ ORDERED_QUERIES = (
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, tables, small_tables) -> dict[str, Future]:
-    """The outcome for each selected query. Small inputs leave most cores idle, so several run at once."""
+def comparisons(request, spark, tables, small_tables, mangled_tables) -> dict[tuple[str, str], Future]:
+    """The outcome of each selected comparison. Small inputs leave most cores idle, so several run at once."""
 
-    def compare(name: str) -> None:
-        folder = small_tables if QUERIES[name].__module__.startswith(WRITING_PACKAGES) else tables
+    def compare(name: str, folder: str) -> None:
         assert_matches_sql(QUERIES[name](spark, folder), expected_sql(name), folder)
 
-    selected = [test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames]
-    with ThreadPoolExecutor(5) as pool:
-        return {name: pool.submit(compare, name) for name in selected}
+    def given(name: str) -> str:
+        return small_tables if QUERIES[name].__module__.startswith(WRITING_PACKAGES) else tables
+
+    selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    outcomes = {}
+    # One kind of input after the other, since two runs of a query would share its catalog table.
+    for rows in INPUTS:
+        with ThreadPoolExecutor(5) as pool:
+            for name in [params["name"] for params in selected if params["rows"] == rows]:
+                outcomes[name, rows] = pool.submit(compare, name, given(name) if rows == "given" else mangled_tables)
+    return outcomes
 
 
 def test_every_query_is_documented():
@@ -70,8 +78,9 @@ def test_every_query_has_sql_or_is_known_to_lack_it():
 
 
 @pytest.mark.parametrize("name", list(filter(has_expected_sql, QUERIES)))
-def test_query_matches_its_sql(comparisons, name):
-    comparisons[name].result()
+@pytest.mark.parametrize("rows", INPUTS)
+def test_query_matches_its_sql(comparisons, name, rows):
+    comparisons[name, rows].result()
 
 
 @pytest.mark.parametrize("sliced", ORDERED_QUERIES)
