@@ -89,10 +89,15 @@ def ingested(records: DataFrame) -> DataFrame:
     return INGEST.outgoing(INGEST.mirrored(steps.headers_from_value(steps.key_from_value(checked), RAW_HEADERS)))
 
 
+def priceable(events: DataFrame) -> DataFrame:
+    """The quotes among valid events that have a market and a probability between 0 and 1."""
+    prob = F.col("prob")
+    return events.where((F.col("event_type") == "quote") & F.col("market").isNotNull() & (prob > 0) & (prob < 1))
+
+
 def enriched_quotes(events: DataFrame, context: PricingContext) -> DataFrame:
     """The valid events that can be priced, with game, roster entry and game state as of their event time."""
-    prob = F.col("prob")
-    quotes = events.where((F.col("event_type") == "quote") & F.col("market").isNotNull() & (prob > 0) & (prob < 1))
+    quotes = priceable(events)
     quotes = enrichment.enrich_hot_state(quotes, context.states, (*enrichment.STATE_COLUMNS, "period_no", "share_left"))
     quotes = enrichment.with_game(quotes, context.games, *enrichment.GAME_COLUMNS)
     return enrichment.with_roster_entry(quotes, context.roster_timeline).withColumn("league", F.lower("league"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import DataFrame
@@ -26,17 +27,21 @@ def file_report(table: FolderTable) -> DataFrame:
 def compact(table: FolderTable, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite the folders that have more files than their size calls for. The others are left alone.
 
-    Merging shrinks a folder, so one that was given several files is measured again afterwards.
+    Merging shrinks a folder, so one that was given several files is measured again afterwards, for
+    as long as that brings the number of files down.
     """
     table.recover()
+    before = math.inf
     while True:
         report = file_report(table).withColumn("wanted", F.ceil(F.col("bytes") / target_file_bytes))
         with storage.staged(report.where(F.col("files") > F.col("wanted"))) as crowded:
-            files, most = crowded.agg(F.sum("wanted"), F.max("wanted")).first()
-            if files:
-                _rewrite_in_files(table, crowded, files)
-        if not files or most == 1:
+            files, wanted, most = crowded.agg(F.sum("files"), F.sum("wanted"), F.max("wanted")).first()
+            if not wanted or files >= before:
+                return
+            _rewrite_in_files(table, crowded, wanted)
+        if most == 1:
             return
+        before = files
 
 
 def export_files(rows: DataFrame, folder: str, max_files: int = 0) -> None:

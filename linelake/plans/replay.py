@@ -12,7 +12,7 @@ from linelake.functions.payloads import DECIMAL_CODE, FieldType, is_present, rew
 from linelake.functions.prices import american_odds, implied_probability, is_american
 from linelake.operators.joins import lookup
 from linelake.operators.records import forget_context, parse_documents
-from linelake.operators.stages import INGEST, PricingContext, enriched_quotes, ingested
+from linelake.operators.stages import INGEST, PricingContext, enriched_quotes, ingested, priceable
 from linelake.schemas import ENVELOPE, POSITION, SERIES, VENDOR_EVENT
 from linelake.sources.storage import materialize
 from linelake.sources.topics import Subscription, TopicStore
@@ -64,7 +64,7 @@ def reprice(records: DataFrame, context: PricingContext, price: Column, model_ve
 
     One row per quote, with the vendor's fair price, the new one, and how far the probability shifts.
     """
-    events = INGEST.valid(records).select(*POSITION, "record_ts", *VENDOR_EVENT.fields).distinct()
+    events = priceable(INGEST.valid(records)).select(*POSITION, "record_ts", *VENDOR_EVENT.fields).distinct()
     quotes = enriched_quotes(materialize(events), context).withColumn("odds", price.cast("double"))
     odds = F.col("odds")
     return quotes.select(

@@ -72,7 +72,9 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+    """An empty table that the optimizer knows to be empty, so that joins and unions with it drop out of the plan."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(nulls).where(F.lit(False))
 
 
 def read_folders(spark: SparkSession, root: str, folders: list[str], schema: StructType) -> DataFrame:

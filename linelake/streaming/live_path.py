@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linelake.functions.headers import ERROR_STAGE, header_text, origin_position
 from linelake.operators.dedupe import first_per_key
 from linelake.operators.records import forget_context, parse_payloads
-from linelake.operators.stages import INGEST, PRICING, PUBLIC, PricingContext, ingested, made_public, priced
+from linelake.operators.stages import INGEST, PRICING, PUBLIC, PricingContext, ingested, made_public, priceable, priced
 from linelake.schemas import INTERNAL_FIELDS, POSITION, PRICE_UPDATE
 from linelake.sources.topics import Subscription, TopicStore
 from linelake.streaming.redelivery import read_once
@@ -60,7 +60,7 @@ def start_pricing(
     def publish_prices(batch: DataFrame, name: str) -> None:
         target.publish(priced(batch, load_context().narrowed_to(batch), price), name)
 
-    slim = events.drop("document", "record_key", "record_value")
+    slim = priceable(events).drop("document", "record_key", "record_value")
     return start_staged_batches(read_once(slim), publish_prices, checkpoint, every)
 
 

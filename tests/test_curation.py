@@ -154,6 +154,13 @@ def test_large_folder_is_compacted_into_several_files(spark, tmp_path):
     assert rows_of(silver.read()) == rows_of(rows)
 
 
+def test_compaction_ends_when_the_session_forbids_larger_files(spark, configure):
+    configure("spark.sql.files.maxRecordsPerFile", 1)
+    silver = silver_of(spark, *[update(f"u{n}", n) for n in range(6)])
+    compact(silver, target_file_bytes=8_000)
+    assert len(data_files(silver.root)) == silver.read().count() == 6
+
+
 def test_export_caps_its_files_and_replaces_only_an_earlier_export(spark, tmp_path):
     folder = str(tmp_path / "export")
     for cap, files in ((0, 6), (2, 2)):

@@ -8,6 +8,7 @@ import pytest
 
 from linelake.operators import joins
 from linelake.registry import all_queries
+from linelake.sources.storage import no_rows
 
 
 @pytest.fixture
@@ -70,6 +71,12 @@ def test_records_with_a_split_per_core_are_not_dealt_out(plan_of, configure):
     assert "Exchange" not in plan_of("validate_schema")
 
 
+def test_join_with_a_table_that_does_not_exist_yet_drops_out_of_the_plan(spark, capsys):
+    rows = spark.range(9)
+    joins.lookup(rows, no_rows(spark, rows.schema), ["id"], "left_anti").explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_lag_reads_no_payloads(plan_of):
     assert "record_value" not in plan_of("consumer_lag") + plan_of("consume_delay")
 
