@@ -1,3 +1,10 @@
 """Spark jobs for a sports price feed, from vendor topics to the tables that analysts query."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the functions that they call, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,6 +1,7 @@
 """Following links over any number of steps, in a number of passes that grows with their logarithm.
 
 Each pass is written to the shared folder, so plans stay short and a lost executor costs one pass.
+The passes are removed once the result is written.
 """
 
 from __future__ import annotations
@@ -11,11 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linelake.operators.joins import lookup
-from linelake.sources.storage import materialize
+from linelake.sources.storage import Save, materialize, scratch_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges (a, b): each `node` with a neighbour, the least node of its `component`, and that one's `size`.
+    """For edges (a, b): each `node` with a neighbour, the least node of its `component`, and that one's `size`."""
+    with scratch_tables(edges.sparkSession, "components") as save:
+        labels = component_labels(edges, save)
+        sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+        return materialize(lookup(labels, sizes, ["component"], "inner"))
+
+
+def component_labels(edges: DataFrame, save: Save) -> DataFrame:
+    """For edges (a, b): each `node` with a neighbour and the least node of its `component`, as a table of `save`.
 
     In each pass a node merges into the first of itself and its neighbours, and the graph shrinks to
     the merged nodes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
@@ -23,17 +32,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     by a fresh hash, which about halves even a chain that is in order.
     """
     merges: list[DataFrame] = []
-    edges = materialize(_simple(edges))
+    edges = save(_simple(edges))
     while not edges.isEmpty():
-        merged = _merge_targets(edges, salt=len(merges))
+        merged = save(_merge_targets(edges, salt=len(merges)))
         merges.append(merged)
         # The greater end goes first, so that a star has folded up before its hub is looked up.
         folded = _renamed(edges, "b", merged).distinct()
-        edges = materialize(_simple(_renamed(folded, "a", merged)))
+        edges = save(_simple(_renamed(folded, "a", merged)))
 
-    labels = materialize(reduce(_followed_by, reversed(merges))) if merges else edges.toDF("node", "into")
-    components = labels.groupBy("into").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(labels, components, ["into"], "inner").select("node", "component", "size")
+    if len(merges) < 2:
+        return (merges[0] if merges else edges).toDF("node", "component")
+    labels = save(reduce(_followed_by, reversed(merges)))
+    least = labels.groupBy("into").agg(F.min("node").alias("component"))
+    return save(lookup(labels, least, ["into"], "inner").select("node", "component"))
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -42,12 +53,17 @@ def chain_ends(links: DataFrame) -> DataFrame:
     Both are null where the parents run in a circle. Every pass doubles how far a node has looked.
     A chain that has an end has a node at every depth, so once a pass settles nothing, none is left.
     """
+    with scratch_tables(links.sparkSession, "chains") as save:
+        return materialize(_chain_ends(links, save))
+
+
+def _chain_ends(links: DataFrame, save: Save) -> DataFrame:
     first_step = links.select("node", "parent", F.lit(1).cast("bigint"), F.lit(False))
-    pending = materialize(first_step.toDF("node", "end", "depth", "done"))
+    pending = save(first_step.toDF("node", "end", "depth", "done"))
     settled = pending.limit(0)
     while True:
         ahead = settled.unionByName(pending).select("node", F.struct("end", "depth", "done")).toDF("end", "next")
-        jumped = materialize(
+        jumped = save(
             lookup(pending, ahead, ["end"]).select(
                 "node",
                 F.coalesce("next.end", "end").alias("end"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linelake.session import is_local
+from linelake.session import is_local, set_defaults
 
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]""")
 
 
@@ -123,14 +124,32 @@ class ScratchFolder:
         self.remove()
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write rows to the shared folder and read them back. This cuts lineage and outlives lost executors."""
+def materialize(rows: DataFrame, path: str | None = None, **options: str) -> DataFrame:
+    """Write rows to the shared folder and read them back. This cuts lineage and outlives lost executors.
+
+    Nothing needs the shuffle files that led to them any more, so Spark is told to drop these at once.
+    """
     spark = rows.sparkSession
     path = path or new_folder(spark, "rows")
-    rows.write.parquet(path)
+    changed = set_defaults(spark, _DROP_SHUFFLE_FILES)
+    try:
+        rows.write.options(compression="zstd", **options).parquet(path)
+    finally:
+        for key in changed:
+            spark.conf.unset(key)
     return spark.read.schema(rows.schema).parquet(literal_glob(path))
 
 
+Save = Callable[[DataFrame], DataFrame]
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Save]:
+    """A function like `materialize` whose tables last for the block."""
+    with ScratchFolder(spark, label) as folder:
+        yield lambda rows: materialize(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
 @contextmanager
 def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """A written copy of `rows`, read by `spark` or else their own session, that lasts for the block."""
