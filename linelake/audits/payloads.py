@@ -13,14 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linelake.functions.headers import header_count, header_value
-from linelake.functions.payloads import integer_fields, json_type, type_code, without_fields
+from linelake.functions.payloads import integer_fields, json_type, surviving_paths, type_code
 from linelake.operators.cleaning import filter_required
 from linelake.operators.joins import lookup
 from linelake.operators.records import MISSING_FIELD, MISTYPED, is_absent, is_mistyped, parse_documents
 from linelake.operators.stages import INGEST, PUBLIC, UPDATE_HEADERS, Stage
 from linelake.schemas import INTERNAL_FIELDS, POSITION
 
-_NODES = "array<struct<path:string,value:variant,is_leak:boolean>>"
 _ESCAPED_ASCII = r"\\u00[2-7]"
 
 
@@ -92,8 +91,7 @@ def surviving_leaks(internal: DataFrame, fields: Sequence[str] = INTERNAL_FIELDS
     # A payload is worth walking only if it has more such names than are stripped, or could hide one in escapes.
     stripped = F.size(F.array_intersect(F.map_keys("document"), F.lit(list(fields))))
     suspects = PUBLIC.valid(internal).where(F.regexp_count(text, F.lit(f'"(?i:{names})"|{_ESCAPED_ASCII}')) > stripped)
-    found = _paths_to(without_fields(F.col("document"), fields), text, rf"(?i)\A(?:{names})\z")
-    leaks = suspects.select(*POSITION, found.alias("paths")).distinct()
+    leaks = suspects.select(*POSITION, surviving_paths(F.col("record_value"), fields).alias("paths")).distinct()
     paths = leaks.select(*POSITION, F.explode("paths").alias("field_path"))
     return paths.groupBy(*POSITION, "field_path").agg(F.count("*").alias("occurrences"))
 
@@ -169,34 +167,3 @@ def _described_fields() -> Column:
         return F.struct(name.alias("field_name"), json_type(code).alias("json_type"))
 
     return F.zip_with("names", "types", describe)
-
-
-def _paths_to(document: Column, text: Column, name_pattern: str) -> Column:
-    """The dotted path of each member of a document, at any depth, whose name matches.
-
-    The document is unfolded one level at a time. It can't have more levels than its `text` has opening brackets.
-    """
-
-    def node(path: Column, value: Column, is_leak: Column) -> Column:
-        return F.struct(path.alias("path"), value.alias("value"), is_leak.alias("is_leak"))
-
-    def member_nodes(path: Column, members: Column) -> Column:
-        return F.transform(
-            F.map_entries(members),
-            lambda entry: node(F.concat_ws(".", path, entry["key"]), entry["value"], entry["key"].rlike(name_pattern)),
-        )
-
-    def children(parent: Column) -> Column:
-        path, value = parent["path"], parent["value"]
-        of_array = F.transform(value.try_cast("array<variant>"), lambda element: node(path, element, F.lit(False)))
-        return F.coalesce(member_nodes(path, value.try_cast("map<string,variant>")), of_array, F.array())
-
-    def descend(walk: Column, _: Column) -> Column:
-        leaks = F.filter(walk["level"], lambda member: member["is_leak"])["path"]
-        below = F.flatten(F.transform(walk["level"], children))
-        return F.struct(below.alias("level"), F.concat(walk["found"], leaks).alias("found"))
-
-    top = member_nodes(F.lit(None), document).cast(_NODES)
-    start = F.struct(top.alias("level"), F.array().cast("array<string>").alias("found"))
-    levels = F.sequence(F.lit(1), F.regexp_count(text, F.lit(r"[\[{]")))
-    return F.aggregate(levels, start, descend)["found"]

@@ -3,21 +3,33 @@
 A payload is parsed once, into variants. `from_json` would read the number 7 as the text "7" and
 accept repeated names; a variant keeps each value's JSON type, which is what validation is about.
 A *member* is the variant of one top-level field, and a *document* maps every name to its member.
+
+Spark's parser refuses very deep nesting, very long numbers and very long names. Only such payloads
+go to Python, which judges them by the same rules. Values are rewritten in their original text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import json
+import operator
+import sys
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, VariantType
+from pyspark.sql.variant_utils import VariantBuilder
 
+from linelake.functions import json_text
 from linelake.functions.casts import CALENDAR_MILLIS
 
-# Spark reads and writes variants by recursion, and one much deeper payload would kill its executor.
-MAX_DEPTH = 256
+# Spark reads variants by recursion, and a much deeper one would kill its executor. Python takes those.
+_SPARK_DEPTH = 256
 
 # A variant's type code is the first two letters of the SQL type in which Spark stores it.
 STRING_CODE, NULL_CODE = "ST", "VO"
@@ -31,9 +43,10 @@ _JSON_TYPES = {
     **dict.fromkeys(_NUMBER_CODES, "number"),
 }
 
+_TEXTS = ArrayType(StringType())
 _PAIRED_SURROGATES = r"(?is)\A(?:[^\\]++|\\ud[89ab]..\\ud[c-f]..|\\(?!ud[89a-f]).)*+\z"
 _ALL_BUT_BRACKETS = r'(?s)"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++'
-_NESTED_WITHIN_LIMIT = r"\A" + "(?:<" * MAX_DEPTH + ">)*+" * MAX_DEPTH + r"\z"
+_NESTED_WITHIN_LIMIT = r"\A" + "(?:<" * _SPARK_DEPTH + ">)*+" * _SPARK_DEPTH + r"\z"
 
 
 class FieldType(Enum):
@@ -70,11 +83,25 @@ def parse_sealed(value: Column) -> Column:
     return F.when(_is_unicode(text) & _is_shallow(text), F.try_parse_json(listed))
 
 
+def parse_refused(value: Column, sealed: Column) -> Column:
+    """`sealed` or, where that is null although the value is well-formed, the same for the value's outline."""
+
+    def parse(content: bytes, seal: int) -> dict[str, bytes] | None:
+        if not json_text.is_strict_object(text := content.decode()):
+            return None
+        built = VariantBuilder(size_limit=sys.maxsize).build(f"[{json_text.outline(text)},{seal}]")
+        return dict(zip(("value", "metadata"), built))
+
+    # No shorter value reaches any limit of Spark's.
+    is_doubtful = sealed.isNull() & (F.octet_length(value) > 2 * _SPARK_DEPTH) & F.is_valid_utf8(value.cast("string"))
+    doubtful = F.when(is_doubtful, value)
+    return F.coalesce(sealed, _where_not_null(parse, VariantType(), doubtful, F.xxhash64(doubtful)))
+
+
 def unseal(sealed: Column, value: Column, names: Iterable[str] | None = None) -> Column:
     """The document or, given `names`, a struct of those members, which is quicker to pick from.
 
-    It is null unless `value` is exactly one UTF-8 JSON object with distinct names at all depths,
-    of which it may have MAX_DEPTH.
+    It is null unless `value` is exactly one UTF-8 JSON object with distinct names at all depths.
     """
     shape = "map<string,variant>" if names is None else f"struct<{','.join(f'`{name}`:variant' for name in names)}>"
     is_whole = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(value)
@@ -107,10 +134,6 @@ def field_names(document: Column) -> Column:
     return F.array_join(F.sort_array(F.map_keys(document)), ",")
 
 
-def without_fields(document: Column, names: Sequence[str]) -> Column:
-    return F.map_filter(document, lambda name, _: ~name.isin(*names))
-
-
 def type_code(member: Column) -> Column:
     """Two letters that stand for a variant's type. They are cheaper to group by than its `json_type`."""
     return F.substring(F.schema_of_variant(member), 1, 2)
@@ -126,14 +149,15 @@ def integer_fields(document: Column, value: Column) -> Column:
 
     Beyond 64 bits a variant no longer shows how a number was written, so `value` is read again for those.
     """
+    is_huge = F.exists(F.map_values(document), _is_huge_number)
+    read_again = _where_not_null(lambda content: json_text.integer_names(content.decode()), _TEXTS, F.when(is_huge, value))
+    return F.coalesce(read_again, F.map_keys(F.map_filter(document, lambda _, member: type_code(member) == BIGINT_CODE)))
 
-    def is_integer(name: Column, member: Column) -> Column:
-        code = type_code(member)
-        is_huge = F.when(code.isin(DECIMAL_CODE, DOUBLE_CODE), F.abs(member.try_cast("double")) >= 2.0**63)
-        spelling = F.from_json(value.cast("string"), "map<string,string>")[name]
-        return F.when(is_huge, spelling.rlike(r"\A-?\d+\z")).otherwise(code == BIGINT_CODE)
 
-    return F.map_keys(F.map_filter(document, is_integer))
+def surviving_paths(value: Column, names: Sequence[str]) -> Column:
+    """The dotted paths at which a well-formed value has these names, in any ASCII case, after `without_fields`."""
+    removals = dict.fromkeys(names)
+    return _where_not_null(lambda raw: json_text.paths_to(json_text.edited(raw.decode(), removals), names), _TEXTS, value)
 
 
 def to_value(content: Column) -> Column:
@@ -141,17 +165,41 @@ def to_value(content: Column) -> Column:
     return F.to_json(content).cast("binary")
 
 
-def rewritten(document: Column, value: Column) -> Column:
-    """The bytes of a document made from `value`, with members in name order and numbers at their shortest.
+def without_fields(value: Column, names: Sequence[str]) -> Column:
+    """A well-formed value with these top-level fields cut out. Every other field keeps its bytes and its place."""
+    removals = dict.fromkeys(names)
+    text = value.cast("string")
+    hints = [json.dumps(name, ensure_ascii=False) for name in names] + ["\\u", "\\/"]
+    affected = F.when(reduce(operator.or_, map(text.contains, hints)), value)
+    cut = _where_not_null(lambda content: json_text.edited(content.decode(), removals).encode(), BinaryType(), affected)
+    return F.coalesce(cut, value)
 
-    Spark writes a number beyond a double as the text "Infinity". It is made a number again, unless
-    `value` held that word itself.
-    """
-    text, had_word = F.to_json(document), value.cast("string").contains("Infinity")
-    for sign in ("", "-"):
-        spelled = f'"{sign}Infinity"'
-        text = F.replace(text, F.lit(spelled), F.when(had_word, spelled).otherwise(f"{sign}1e999"))
-    return text.cast("binary")
+
+def with_fields(value: Column, fields: Mapping[str, Column]) -> Column:
+    """A well-formed value in which each field with a non-null JSON text is replaced or added. All other bytes stay."""
+    names = list(fields)
+
+    def edit(content: bytes, *texts: str | None) -> bytes:
+        return json_text.edited(content.decode(), {name: text for name, text in zip(names, texts) if text}).encode()
+
+    affected = F.when(F.coalesce(*fields.values()).isNotNull(), value)
+    return F.coalesce(_where_not_null(edit, BinaryType(), affected, *fields.values()), value)
+
+
+def _where_not_null(function: Callable[..., object], result: DataType, value: Column, *others: Column) -> Column:
+    """`function` of the rows that have a `value`, in Arrow batches. Callers pass null for all that the JVM can handle."""
+    arrow_type = to_arrow_type(result)
+
+    def over_batch(*columns: pa.Array) -> pa.Array:
+        has_value = columns[0].is_valid().to_numpy(zero_copy_only=False)
+        results = pa.array(map(function, *(column.filter(has_value).to_pylist() for column in columns)), arrow_type)
+        return results.take(pa.array(has_value.cumsum() - 1, mask=~has_value))
+
+    return F.arrow_udf(over_batch, result)(value, *others)
+
+
+def _is_huge_number(member: Column) -> Column:
+    return F.when(type_code(member).isin(DECIMAL_CODE, DOUBLE_CODE), F.abs(member.try_cast("double")) >= 2.0**63)
 
 
 def _is_unicode(text: Column) -> Column:
@@ -160,7 +208,7 @@ def _is_unicode(text: Column) -> Column:
 
 
 def _is_shallow(text: Column) -> Column:
-    """Only a text with more opening brackets than MAX_DEPTH needs a closer look."""
+    """Only a text with more opening brackets than _SPARK_DEPTH needs a closer look."""
     openers = F.octet_length(text) - F.octet_length(F.replace(F.replace(text, F.lit("{")), F.lit("[")))
     brackets = F.translate(F.regexp_replace(text, _ALL_BUT_BRACKETS, ""), "[{]}", "<<>>")
-    return (openers <= MAX_DEPTH) | brackets.rlike(_NESTED_WITHIN_LIMIT)
+    return (openers <= _SPARK_DEPTH) | brackets.rlike(_NESTED_WITHIN_LIMIT)

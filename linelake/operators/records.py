@@ -29,9 +29,7 @@ def filter_tombstones(records: DataFrame) -> DataFrame:
 
 def parse_documents(records: DataFrame) -> DataFrame:
     """Add `document`: the value's top-level fields as a map, or null if it is malformed."""
-    value = F.col("record_value")
-    sealed = fence(records, document=payloads.parse_sealed(value))
-    return fence(sealed, document=payloads.unseal(F.col("document"), value))
+    return fence(_with_sealed(records), document=payloads.unseal(F.col("_sealed"), F.col("record_value"))).drop("_sealed")
 
 
 def parse_payloads(records: DataFrame, schema: PayloadSchema) -> DataFrame:
@@ -70,15 +68,16 @@ def headers_from_value(checked: DataFrame, fields: Sequence[str]) -> DataFrame:
     return checked.withColumn("headers", _with_field_headers(tuple(fields)))
 
 
-def strip_internal_fields(parsed: DataFrame, fields: Sequence[str] = INTERNAL_FIELDS) -> DataFrame:
-    """Remove top-level fields from the values. A malformed value can't be cleaned and becomes null.
+def strip_internal_fields(
+    parsed: DataFrame, fields: Sequence[str] = INTERNAL_FIELDS, only: Column | None = None
+) -> DataFrame:
+    """Cut top-level fields out of the values and leave all other bytes as they are.
 
-    A value without any of the fields keeps its bytes. The others are written anew.
+    A malformed value can't be cleaned and becomes null. So does any other that a stricter condition `only` rejects.
     """
-    value = F.col("record_value")
-    cleaned = payloads.rewritten(payloads.without_fields(F.col("document"), fields), value)
-    is_affected = F.arrays_overlap(F.map_keys("document"), F.lit(list(fields)).cast("array<string>"))
-    return parsed.withColumn("record_value", F.when(is_affected, cleaned).when(F.isnotnull("document"), value))
+    value = F.when(F.isnotnull("document") if only is None else only, F.col("record_value"))
+    accepted = fence(parsed, record_value=value)
+    return accepted.withColumn("record_value", payloads.without_fields(F.col("record_value"), fields))
 
 
 def route_topic_regex(records: DataFrame, pattern: str, replacement: str) -> DataFrame:
@@ -87,8 +86,11 @@ def route_topic_regex(records: DataFrame, pattern: str, replacement: str) -> Dat
 
 
 def route_topic_by_league(checked: DataFrame, prefix: str) -> DataFrame:
-    """Address each record to `<prefix>.<league>`. A valid one without a league gets the reason no_league."""
-    league = empty_to_null(F.lower("league"))
+    """Address each record to `<prefix>.<league>`. A valid one without a league gets the reason no_league.
+
+    The name of the dead-letter topic is no league, since nobody reads prices there.
+    """
+    league = F.nullif(empty_to_null(F.lower("league")), F.lit("dlq"))
     reason = F.coalesce("reason", F.when(league.isNull(), NO_LEAGUE))
     return checked.withColumns({"topic": F.concat(F.lit(f"{prefix}."), league), "reason": reason})
 
@@ -136,10 +138,14 @@ def redact_dead_letters(checked: DataFrame) -> DataFrame:
     )
 
 
-def _with_members(records: DataFrame, schema: PayloadSchema) -> DataFrame:
+def _with_sealed(records: DataFrame) -> DataFrame:
     value = F.col("record_value")
     parsed = fence(records, _sealed=payloads.parse_sealed(value))
-    return fence(parsed, members=payloads.unseal(F.col("_sealed"), value, schema.fields))
+    return parsed.withColumn("_sealed", payloads.parse_refused(value, F.col("_sealed")))
+
+
+def _with_members(records: DataFrame, schema: PayloadSchema) -> DataFrame:
+    return fence(_with_sealed(records), members=payloads.unseal(F.col("_sealed"), F.col("record_value"), schema.fields))
 
 
 def _with_values(parsed: DataFrame, schema: PayloadSchema) -> DataFrame:

@@ -122,5 +122,6 @@ def priced(events: DataFrame, context: PricingContext, price: Column) -> DataFra
 
 def made_public(records: DataFrame, internal_fields: Sequence[str] = INTERNAL_FIELDS) -> DataFrame:
     """Internal records as partner records. Partners can read the dead letters too, so those carry no payload."""
-    sanitized = steps.strip_internal_fields(steps.stamp_origin(PUBLIC.checked(records)), internal_fields)
+    checked = steps.stamp_origin(PUBLIC.checked(records))
+    sanitized = steps.strip_internal_fields(checked, internal_fields, only=steps.is_valid())
     return PUBLIC.outgoing(PUBLIC.mirrored(steps.redact_dead_letters(sanitized)))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linelake.functions import headers
-from linelake.functions.payloads import DECIMAL_CODE, FieldType, is_present, rewritten, type_code, typed_value
+from linelake.functions.payloads import FieldType, is_present, typed_value, with_fields
 from linelake.functions.prices import american_odds, implied_probability, is_american
 from linelake.operators.joins import lookup
 from linelake.operators.records import forget_context, parse_documents
@@ -40,23 +40,16 @@ def replay_dead_letters(spark: SparkSession, topics: TopicStore) -> DataFrame:
 
 
 def repair_values(records: DataFrame) -> DataFrame:
-    """Unquote a numeric event_ts or prob, and take a missing event_ts from the record's own time."""
+    """Unquote a numeric event_ts or prob, and take a missing event_ts from the record's own time. Nothing else changes."""
     document = F.col("document")
-    record_time = F.when(~is_present(document["event_ts"]), F.unix_millis("record_ts").cast("variant"))
-    offered = F.create_map(
-        F.lit("event_ts"),
-        F.coalesce(record_time, _unquoted(document, "event_ts", r"[0-9]+")),
-        F.lit("prob"),
-        _unquoted(document, "prob", r"[0-9]+(\.[0-9]+)?"),
-    )
-    parsed = parse_documents(records).withColumn("repairs", F.map_filter(offered, lambda _, value: value.isNotNull()))
-    untouched = F.map_filter(document, lambda name, _: ~F.map_contains_key("repairs", name))
-    # Rewriting would spell a time of 1.0 as 1, which is not among the repairs.
-    has_decimal_time = type_code(document["event_ts"]).eqNullSafe(DECIMAL_CODE)
-    is_repairable = document.isNotNull() & (F.size("repairs") > 0) & ~has_decimal_time
-    value = F.col("record_value")
-    repaired = F.when(is_repairable, rewritten(F.map_concat(untouched, "repairs"), value)).otherwise(value)
-    return parsed.withColumn("record_value", repaired).select(records.columns)
+    lacks_time = document.isNotNull() & ~is_present(document["event_ts"])
+    record_time = F.when(lacks_time, F.unix_millis("record_ts").cast("string"))
+    repairs = {
+        "event_ts": F.coalesce(record_time, _unquoted(document, "event_ts", r"[0-9]+")),
+        "prob": _unquoted(document, "prob", r"[0-9]+(\.[0-9]+)?"),
+    }
+    repaired = with_fields(F.col("record_value"), repairs)
+    return parse_documents(records).withColumn("record_value", repaired).select(records.columns)
 
 
 def reprice(records: DataFrame, context: PricingContext, price: Column, model_version: str) -> DataFrame:
@@ -108,6 +101,6 @@ def _as_vendor_records(dead: DataFrame) -> DataFrame:
 
 
 def _unquoted(document: Column, field: str, pattern: str) -> Column:
-    """A string field that spells a number, as that number. JSON allows no leading zeros."""
+    """A string field that spells a number, as the JSON text of that number. JSON allows no leading zeros."""
     text = typed_value(document[field], FieldType.STRING)
-    return F.when(text.rlike(rf"\A{pattern}\z"), F.try_parse_json(F.regexp_replace(text, r"\A0+(?=[0-9])", "")))
+    return F.when(text.rlike(rf"\A{pattern}\z"), F.regexp_replace(text, r"\A0+(?=[0-9])", ""))

@@ -3,7 +3,7 @@ WITH last_writes AS (
     SELECT * FROM utc_states QUALIFY state_id = max(state_id) OVER (PARTITION BY game_id, state_ts)
 )
 SELECT $position,
-       coalesce('odds.updates.internal.' || nullif(lower(e.league), ''), 'raw.events.dlq') AS out_topic,
+       coalesce('odds.updates.internal.' || nullif(nullif(lower(e.league), ''), 'dlq'), 'raw.events.dlq') AS out_topic,
        e.event_id AS event_uid, e.event_ts, lower(e.league) AS league, e.game_id, e.team_id, e.player_id, e.market,
        e.model_version, CASE WHEN prob >= 0.5 THEN -100 * prob / (1 - prob) ELSE 100 * (1 - prob) / prob END AS odds,
        g.venue, r.player_name, w.home_score, w.away_score

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from linelake.audits.payloads import field_census, surviving_leaks, version_fit
 from linelake.functions import headers
-from linelake.functions.payloads import MAX_DEPTH
+from linelake.functions.json_text import is_strict_object
 from linelake.functions.prices import american_odds
-from linelake.operators.records import forget_context, route_topic_regex
+from linelake.operators.cleaning import normalize
+from linelake.operators.records import forget_context, parse_documents, route_topic_regex
 from linelake.operators.stages import INGEST, PRICING, PricingContext, ingested, made_public, priced
+from linelake.plans.replay import repair_values
 from linelake.sources.topics import from_kafka, to_kafka
 from linelake.streaming.landing import bronze_rows
 from tests.building import (
@@ -76,6 +79,16 @@ VERDICTS = {
     ],
     "missing_field": [b"{}", b'{"game_id":null,"event_ts":1}', b'{"Game_Id":"G","event_ts":1}'],
 }
+OVERSIZED = [
+    *(b'"m":' + b'{"a":' * depth + b'{"pii_temp":1}' + b"}" * depth for depth in (300, 5000)),
+    b'"m":' + b"[" * 50_000 + b"]" * 50_000,
+    b'"m":' + b"7" * 5000,
+    b'"%s":true' % (b"m" * 60_000),
+]
+
+
+def with_members(envelope: dict, *members: bytes) -> dict:
+    return {**envelope, "record_value": b",".join([envelope["record_value"].removesuffix(b"}"), *members]) + b"}"}
 
 
 def header_pairs(published) -> list[tuple[str, bytes]]:
@@ -93,17 +106,51 @@ def test_verdict(spark, reason):
     assert len(checked.select(*INGEST.schema.fields).collect()) == len(VERDICTS[reason])
 
 
-@pytest.mark.parametrize(("opener", "closer", "kind"), [(b'{"a":', b"}", "object"), (b"[", b"]", "array")])
-def test_payload_nested_beyond_the_limit_is_a_dead_letter(spark, opener, closer, kind):
-    def nested(depth: int) -> dict:
-        start = price(depth, pii_temp="[{" * 999)["record_value"].removesuffix(b"}")
-        return record(INTERNAL_NBA, depth, start + b',"m":' + opener * (depth - 1) + b"1" + closer * (depth - 1) + b"}")
+@pytest.mark.parametrize("reason", VERDICTS)
+def test_verdict_is_the_same_with_a_member_that_spark_refuses(spark, reason):
+    def deepened(value: bytes | None) -> bytes | None:
+        member = b'"deep":' + b"[" * 300 + b"]" * 300
+        return value and value.replace(b"{", b"{" + member + (b"" if value == b"{}" else b","), 1)
+
+    plain, deep = (
+        INGEST.checked(records(spark, [record(VENDOR_NBA, *numbered) for numbered in enumerate(values)]))
+        for values in (VERDICTS[reason], map(deepened, VERDICTS[reason]))
+    )
+    columns = ("record_offset", "reason", "game_id", "prob", F.unix_millis("event_ts"))
+    assert rows_of(deep, *columns) == rows_of(plain, *columns)
+
+
+def test_scanner_and_spark_agree_on_damaged_payloads(spark):
+    rng, whole = random.Random(0), r'{"a":[1,-0.5e+3,{"b":null,"c":{}},[]],"b":"\ud83d\ude00\n\"]","c":true}'
+    texts = []
+    for _ in range(4000):
+        place = rng.randrange(len(whole))
+        texts.append(whole[:place] + rng.choice(["", " ", *whole]) + whole[place + rng.randrange(3) :])
+    parsed = parse_documents(records(spark, [record(VENDOR_NBA, n, text.encode()) for n, text in enumerate(texts)]))
+    assert rows_of(parsed, "record_offset", F.isnotnull("document")) == list(enumerate(map(is_strict_object, texts)))
+
+
+def test_payloads_beyond_the_limits_of_sparks_parser_are_valid_and_reach_partners_unchanged(spark):
+    clean = [with_members(price(offset), member) for offset, member in enumerate(OVERSIZED)]
+    sent = records(spark, [with_members(row, b'"debug_fields":{%s}' % member) for row, member in zip(clean, OVERSIZED)])
+    assert rows_of(made_public(sent), "record_offset", "record_value") == list(enumerate(r["record_value"] for r in clean))
+    assert values_of(normalize(bronze_rows(sent)), "odds") == [-110] * len(clean)
+    assert rows_of(surviving_leaks(sent), "record_offset", "field_path") == [
+        (offset, "m." + "a." * depth + "pii_temp") for offset, depth in enumerate((300, 5000))
+    ]
+    census = field_census(records(spark, []), sent, table(spark, REGISTRY, [])).where("field_name RLIKE '^m+$'")
+    found = rows_of(census, F.length("field_name"), "json_type", "records")
+    assert found == [(1, "array", 1), (1, "number", 1), (1, "object", 2), (60_000, "boolean", 1)]
+
+
+def test_stripping_and_repairing_leave_every_other_byte(spark):
+    members = [b'"n":{"big":%s,"tiny":1e-400,"two":2.0}' % (b"1234567" * 6), rb'"i" : {"\u0049nfinity":"\u0049nfinity"} ']
+    clean = with_members(price(1), *members)
+    dirty = with_members(price(1), rb' "internal\u005fnotes":"Infinity}"', members[0], b'"pii_temp":[]', members[1])
+    assert made_public(records(spark, [dirty])).first().record_value == clean["record_value"]
 
-    sent = records(spark, map(nested, (MAX_DEPTH, MAX_DEPTH + 1, 990, 50_000)))
-    published = rows_of(made_public(sent), "record_offset", "record_value")
-    assert [value is not None for _, value in published] == [True, False, False, False]
-    census = field_census(records(spark, []), sent, table(spark, REGISTRY, []))
-    assert rows_of(census.where("field_name = 'm'"), "json_type", "records") == [(kind, 1)]
+    broken, mended = (with_members(quote(1, prob=prob), *members, *OVERSIZED[3:]) for prob in ("00.25", 0.25))
+    assert repair_values(records(spark, [broken])).first().record_value == mended["record_value"]
 
 
 def test_stage_takes_league_topics_only(spark):
@@ -179,11 +226,11 @@ def test_leaks_are_found_at_any_depth_but_not_inside_text(spark):
 
 
 def test_integer_means_written_without_fraction_or_exponent(spark):
-    integers, others = ["7", "-0", "9" * 20, "9" * 50], ["7.0", "7e0", "9" * 20 + ".0", '"7"']
+    integers, others = ["7", "-0", "9" * 20, "9" * 50, "9" * 2000], ["7.0", "7e0", "9" * 20 + ".0", '"7"']
     sent = [record(VENDOR_NBA, n, f'{{"n":{text}}}'.encode()) for n, text in enumerate(integers + others)]
     registry = table(spark, REGISTRY, [("vendor", 1, "n", "integer", True), ("internal", 1, "n", "integer", True)])
     fit = version_fit(records(spark, sent), records(spark, []), registry)
-    assert rows_of(fit, "subject", "readable", "mistyped") == [("internal", 0, 0), ("vendor", 4, 4)]
+    assert rows_of(fit, "subject", "readable", "mistyped") == [("internal", 0, 0), ("vendor", 5, 4)]
 
 
 def test_bronze_takes_the_last_league_header_and_lands_malformed_values(spark):

@@ -31,7 +31,6 @@ def shuffles(plan: str) -> int:
     ("name", "expected"),
     [
         ("normalize_bronze", 0),
-        ("validate_schema", 0),
         ("dedupe_latest", 1),
         ("silver_latest_view", 1),
         ("enrich_hot_state", 1),
@@ -46,6 +45,12 @@ def test_number_of_shuffles(plan_of, name, expected):
     assert not re.search("Python|CartesianProduct|NestedLoop", plan)
 
 
+def test_validation_shuffles_nothing_and_hands_python_only_what_spark_refused(plan_of):
+    plan = plan_of("validate_schema")
+    [python] = re.findall(r"\w*Python.*", plan)
+    assert shuffles(plan) == 0 and python.startswith("ArrowEvalPython") and "CASE WHEN ((isnull(_sealed" in python
+
+
 def test_duplicates_are_dropped_before_the_shuffle(plan_of):
     assert re.search(r"Exchange.*WindowGroupLimit.*Partial", plan_of("dedupe_latest"), re.DOTALL)
 
