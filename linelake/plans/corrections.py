@@ -19,7 +19,7 @@ from linelake.plans.curation import DEFAULT_CONFIG, clean_updates
 from linelake.sources.bronze import scan_bronze
 from linelake.sources.folder_table import FolderTable
 from linelake.sources.silver import with_event_folders
-from linelake.sources.storage import staged
+from linelake.sources.storage import staged, without_stand_ins
 from linelake.windows import DEFAULT_SINCE, TimeWindow
 
 LATEST_VIEW = "odds_silver_latest"
@@ -27,7 +27,7 @@ LATEST_VIEW = "odds_silver_latest"
 
 def create_latest_view(silver: DataFrame, name: str = LATEST_VIEW) -> DataFrame:
     """Offer the newest row of each event_uid, with its number of stored versions, as a view of the session."""
-    latest_with(silver, stored_versions=F.count("*")).createOrReplaceTempView(name)
+    latest_with(without_stand_ins(silver), stored_versions=F.count("*")).createOrReplaceTempView(name)
     return silver.sparkSession.table(name)
 
 

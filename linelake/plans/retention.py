@@ -11,6 +11,7 @@ from linelake.functions.times import instant
 from linelake.operators.dedupe import first_per_key
 from linelake.operators.joins import lookup
 from linelake.schemas import POSITION
+from linelake.sources.storage import with_stand_ins
 from linelake.windows import as_utc
 
 
@@ -29,7 +30,8 @@ def expire_records(records: DataFrame, policies: DataFrame, now: datetime | str,
     never reads a value.
     """
     kept = with_retention(records, policies, now).where("is_kept").drop("is_kept")
-    first_per_key(kept, POSITION, ["record_ts"]).write.parquet(kept_root, partitionBy="topic", compression="zstd")
+    filed = with_stand_ins(first_per_key(kept, POSITION, ["record_ts"]), ["topic"])
+    filed.write.parquet(kept_root, partitionBy="topic", compression="zstd")
 
     positions = records.groupBy(*POSITION).agg(F.min("record_ts").alias("record_ts"))
     is_kept = F.col("is_kept")

@@ -51,7 +51,8 @@ def scan_bronze(spark: SparkSession, root: str, window: TimeWindow, layout: Bron
     schema = layout.schema or detect_schema(
         spark, folders, layout.folder_columns, fallback=ODDS_UPDATE, basePath=root, mergeSchema=True
     )
-    return storage.read_folders(spark, root, folders, schema).where(in_window_folders(window, layout.is_hourly))
+    rows = storage.read_folders(spark, root, folders, schema, layout.folder_columns)
+    return rows.where(in_window_folders(window, layout.is_hourly))
 
 
 def in_window_folders(window: TimeWindow, hourly: bool = True) -> Column:

@@ -28,19 +28,23 @@ def detect_schema(
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         stored = fallback
-    return table_schema(stored, **dict.fromkeys(folder_columns, STRING))
+    own = StructType([field for field in stored if not field.name.endswith("_in_full")])
+    return table_schema(own, **dict.fromkeys(folder_columns, STRING))
 
 
 def register_external_table(
     spark: SparkSession, root: str, name: str = SILVER_TABLE, folder_columns: Sequence[str] = SILVER_FOLDERS
 ) -> None:
-    """Create or renew an external table over `root`. Neither this nor dropping the table touches a file."""
+    """Create or renew an external table over `root`. Neither this nor dropping the table touches a file.
+
+    A league that can't be a folder's name shows as its stand-in, and whole in `league_in_full`.
+    """
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table; replacing it could destroy data")
         spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
     storage.make_folder(spark, root)
-    columns = detect_schema(spark, [root], folder_columns, fallback=SILVER).toDDL()
+    columns = storage.stored_schema(detect_schema(spark, [root], folder_columns, SILVER), folder_columns).toDDL()
     partitioning = f"PARTITIONED BY ({', '.join(folder_columns)})" if folder_columns else ""
     spark.sql(
         f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet {partitioning} LOCATION :root",

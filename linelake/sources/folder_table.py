@@ -25,11 +25,6 @@ Folder = tuple[str | None, ...]
 # Deals rows to the tasks of a write, and so decides which rows share a file.
 Arrange = Callable[[DataFrame], DataFrame]
 
-# No single change may touch more folders. This bounds the lists of names that are collected.
-MAX_FOLDERS = 1_000_000
-
-# How Spark names the folder of a null or empty value.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # The columns of Spark's binaryFile source.
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -47,7 +42,13 @@ class FolderTable:
     def read(self, folders: Iterable[Folder] = ((),)) -> DataFrame:
         """The whole table, or only some folders. Folders that don't exist hold no rows."""
         paths = [self.path_of(folder) for folder in self._existing(folders)]
-        return storage.read_folders(self.spark, self.root, paths, self.schema)
+        return storage.read_folders(self.spark, self.root, paths, self.schema, self.folder_columns)
+
+    def read_where(self, column: str, is_wanted: Callable[[str], bool]) -> DataFrame:
+        """The folders whose name has a wanted value of this folder column. The files of the others aren't listed."""
+        levels = "/".join(f"{name}=*" for name in self.folder_columns[: self.folder_columns.index(column) + 1])
+        paths = [path for path in storage.matching(self.spark, self.root, levels) if is_wanted(path.rpartition("=")[2])]
+        return storage.read_folders(self.spark, self.root, paths, self.schema, self.folder_columns)
 
     def files(self) -> DataFrame:
         """The data files, without opening any: their folder columns, `path` and `length` in bytes."""
@@ -59,16 +60,13 @@ class FolderTable:
         return listing.select(*self.folder_columns, "path", "length")
 
     def path_of(self, folder: Folder) -> str:
-        names = [storage.folder_name(value or _NULL_FOLDER) for value in folder]
+        names = [storage.folder_name(value or storage.NULL_FOLDER) for value in folder]
         return "/".join([self.root, *(f"{column}={name}" for column, name in zip(self.folder_columns, names))])
 
     def folders_of(self, rows: DataFrame) -> set[Folder]:
-        """The folders in which these rows belong."""
-        values = rows.select([empty_to_null(F.col(name).cast("string")) for name in self.folder_columns])
-        folders = {tuple(row) for row in values.distinct().limit(MAX_FOLDERS + 1).collect()}
-        if len(folders) > MAX_FOLDERS:
-            raise ValueError(f"{self.folder_columns} make more than {MAX_FOLDERS} folders; choose coarser columns")
-        return folders
+        """The folders in which these rows belong: one name each, as Spark itself gathers to commit a write."""
+        values = rows.select([empty_to_null(storage.folder_value(name)) for name in self.folder_columns])
+        return {tuple(row) for row in values.distinct().collect()}
 
     def append(self, rows: DataFrame) -> None:
         self.recover()
@@ -160,4 +158,5 @@ class FolderTable:
         return rows.coalesce(self.max_files) if self.max_files else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.select(self.schema.names).write.partitionBy(*self.folder_columns).option("compression", "zstd")
+        filed = storage.with_stand_ins(rows.select(self.schema.names), self.folder_columns)
+        return filed.write.partitionBy(*self.folder_columns).option("compression", "zstd")

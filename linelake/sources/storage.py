@@ -8,18 +8,26 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from linelake.session import is_local, set_defaults
 
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]""")
+# Escaping can triple a value, and most file systems take names of 255 bytes.
+_FOLDER_VALUE_BYTES = 80
+# What a stand-in keeps of its value, before the mark and a digest.
+STAND_IN_PREFIX, _STAND_IN_MARK = r"\A[A-Za-z0-9._-]{0,40}", "~"
+# How Spark names the folder of a null or empty value.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Folder columns whose values the library makes itself.
+_OWN_FOLDERS = ("dt", "hour", "days", "batch")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -78,12 +86,52 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(nulls).where(F.lit(False))
 
 
-def read_folders(spark: SparkSession, root: str, folders: list[str], schema: StructType) -> DataFrame:
-    """Some folders of a partitioned Parquet table, without listing the others."""
+def folder_value(column: Column | str) -> Column:
+    """The value under which a row is filed: its own or, if that can't be a folder's name, a short stand-in."""
+    value = (F.col(column) if isinstance(column, str) else column).cast("string")
+    is_unfit = (F.octet_length(value) > _FOLDER_VALUE_BYTES) | value.contains("\0") | (value == NULL_FOLDER)
+    stand_in = F.concat(F.regexp_extract(value, STAND_IN_PREFIX, 0), F.lit(_STAND_IN_MARK), F.md5(value))
+    return F.when(is_unfit, stand_in).otherwise(value)
+
+
+def may_stand_in(column: str) -> Column:
+    return F.col(column).contains(_STAND_IN_MARK)
+
+
+def with_stand_ins(rows: DataFrame, folder_columns: Sequence[str]) -> DataFrame:
+    """Rows that can be written in folders whatever they hold. A value with a stand-in moves to `<column>_in_full`."""
+    for name in _free_text(rows.schema, folder_columns):
+        filed = folder_value(name)
+        rows = rows.withColumns({f"{name}_in_full": F.when(filed != F.col(name), F.col(name)), name: filed})
+    return rows
+
+
+def stored_schema(schema: StructType, folder_columns: Sequence[str]) -> StructType:
+    """The schema with the columns that `with_stand_ins` adds."""
+    added = [StructField(f"{name}_in_full", StringType()) for name in _free_text(schema, folder_columns)]
+    return StructType([*(field for field in added if field.name not in schema.names), *schema])
+
+
+def without_stand_ins(stored: DataFrame) -> DataFrame:
+    """The inverse of `with_stand_ins`."""
+    moved = {name: f"{name}_in_full" for name in stored.columns if f"{name}_in_full" in stored.columns}
+    return stored.withColumns({name: F.coalesce(full, name) for name, full in moved.items()}).drop(*moved.values())
+
+
+def read_folders(
+    spark: SparkSession, root: str, folders: list[str], schema: StructType, folder_columns: Sequence[str] = ()
+) -> DataFrame:
+    """Some folders of a partitioned Parquet table, without listing the files of the others.
+
+    Stand-ins are undone only where the table has any, since a filter on such a column no longer prunes folders.
+    """
     if not folders:
         return no_rows(spark, schema)
-    reader = spark.read.schema(schema).option("basePath", root)
-    return reader.parquet(*map(literal_glob, folders)).select(schema.names)
+    patterns = {name: "*=*/" * level + f"{name}=*{_STAND_IN_MARK}*" for level, name in enumerate(folder_columns)}
+    standing_in = [name for name in _free_text(schema, folder_columns) if matching(spark, root, patterns[name])]
+    reader = spark.read.schema(stored_schema(schema, standing_in)).option("basePath", root)
+    stored = reader.parquet(*map(literal_glob, folders))
+    return (without_stand_ins(stored) if standing_in else stored).select(schema.names)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -159,6 +207,10 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
         yield spark.read.schema(rows.schema).parquet(literal_glob(path))
 
 
+def _free_text(schema: StructType, folder_columns: Sequence[str]) -> list[str]:
+    return [name for name in folder_columns if name not in _OWN_FOLDERS and schema[name].dataType == StringType()]
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

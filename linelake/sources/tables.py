@@ -19,7 +19,7 @@ from linelake.operators.joins import lookup
 from linelake.sources.bronze import TEXT_LAYOUT, BronzeLayout
 from linelake.sources.folder_table import FolderTable
 from linelake.sources.silver import silver_table, with_stored_league
-from linelake.sources.storage import ScratchFolder, new_folder, staged
+from linelake.sources.storage import ScratchFolder, new_folder, staged, with_stand_ins
 from linelake.sources.topics import FolderTopics
 from linelake.windows import TimeWindow
 
@@ -62,7 +62,8 @@ def read_all_records(spark: SparkSession, folder: str) -> DataFrame:
 def lay_out_bronze(rows: DataFrame, layout: BronzeLayout = TEXT_LAYOUT, root: str | None = None) -> str:
     """Write rows in the folders of a Bronze layout and return the root."""
     root = root or new_folder(rows.sparkSession, "bronze")
-    rows.hint("rebalance", *layout.folder_columns).write.parquet(root, partitionBy=list(layout.folder_columns))
+    filed = with_stand_ins(rows, layout.folder_columns)
+    filed.hint("rebalance", *layout.folder_columns).write.parquet(root, partitionBy=list(layout.folder_columns))
     return root
 
 
@@ -91,7 +92,7 @@ def lay_out_small_files(rows: DataFrame) -> FolderTable:
         tasks = max(hours.agg(F.max("rank")).first()[0] or 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
         task = F.pmod(F.hash(*folder).cast("bigint") + F.col("rank"), F.lit(tasks)).cast("int")
         dealt = lookup(hourly, hours, [*folder, "hour"]).repartitionById(tasks, task)
-        dealt.select(rows.columns).write.parquet(table.root, partitionBy=list(folder))
+        with_stand_ins(dealt.select(rows.columns), folder).write.parquet(table.root, partitionBy=list(folder))
     return table
 
 

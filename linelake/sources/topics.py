@@ -22,8 +22,10 @@ from linelake.sources import storage
 _PARQUET_OPTIONS = {"parquet.block.size": 4 * 1024 * 1024, "parquet.enable.dictionary#record_value": False}
 # Folder columns come last, where a stream that started on an empty folder will later find them.
 _STORED_ENVELOPE = table_schema(
-    StructType([column for column in ENVELOPE if column.name != "topic"]), topic=STRING, batch=STRING
+    StructType([column for column in ENVELOPE if column.name != "topic"]), topic_in_full=STRING, topic=STRING, batch=STRING
 )
+# A backlog is worked off in micro-batches of this size, unless the source's options name another.
+_BATCH_BYTES, _BATCH_RECORDS = 4 << 30, 20_000_000
 # The columns of Spark's Kafka source, in the order of the envelope.
 _KAFKA_COLUMNS = ("topic", "partition", "offset", "timestamp", "key", "value", "headers")
 
@@ -97,23 +99,29 @@ class FolderTopics:
 
     def stream(self, spark: SparkSession, topics: Subscription = ALL_TOPICS) -> DataFrame:
         storage.make_folder(spark, self.root)
-        reader = spark.readStream.schema(_STORED_ENVELOPE).options(basePath=self.root, **self.options)
-        records = reader.parquet(f"{storage.literal_glob(self.root)}/{_folder_pattern(topics)}")
-        return records.where(topics.matches()).select(ENVELOPE.names)
+        bound = {} if "maxfilespertrigger" in map(str.lower, self.options) else {"maxBytesPerTrigger": _BATCH_BYTES}
+        reader = spark.readStream.schema(_STORED_ENVELOPE).options(basePath=self.root, **bound).options(**self.options)
+        return _subscribed(reader.parquet(f"{storage.literal_glob(self.root)}/{_folder_pattern(topics)}"), topics)
 
     def read(self, spark: SparkSession, topics: Subscription = ALL_TOPICS) -> DataFrame:
         folders = storage.matching(spark, self.root, _folder_pattern(topics))
-        records = storage.read_folders(spark, self.root, folders, _STORED_ENVELOPE)
-        return records.where(topics.matches()).select(ENVELOPE.names)
+        return _subscribed(storage.read_folders(spark, self.root, folders, _STORED_ENVELOPE), topics)
 
     def publish(self, records: DataFrame, batch: str) -> None:
-        writer = records.select(*ENVELOPE.names, F.lit(batch).alias("batch")).write.partitionBy("topic", "batch")
+        filed = storage.with_stand_ins(records.select(*ENVELOPE.names, F.lit(batch).alias("batch")), ["topic"])
+        writer = filed.write.partitionBy("topic", "batch")
         writer.options(partitionOverwriteMode="dynamic", **_PARQUET_OPTIONS).parquet(self.root, mode="overwrite")
 
 
+def _subscribed(stored: DataFrame, topics: Subscription) -> DataFrame:
+    """The first filter prunes folders. A folder with a stand-in for its name passes it, and its rows are asked."""
+    possible = stored.where(topics.matches() | storage.may_stand_in("topic"))
+    return storage.without_stand_ins(possible).where(topics.matches()).select(ENVELOPE.names)
+
+
 def _folder_pattern(topics: Subscription) -> str:
     """Other topics' folders go unlisted, so a stage is not woken by what it has just published itself."""
-    return f"topic={storage.literal_glob(storage.folder_name(topics.prefix))}*"
+    return f"topic={re.match(storage.STAND_IN_PREFIX, topics.prefix)[0]}*"
 
 
 @dataclass(frozen=True)
@@ -141,6 +149,7 @@ class KafkaTopics:
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "includeHeaders": "true",
             "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": str(_BATCH_RECORDS),
             **chosen,
             **self.options,
         }

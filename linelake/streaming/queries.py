@@ -17,6 +17,7 @@ from linelake.functions.prices import american_odds
 from linelake.operators.records import forget_context, parse_payloads
 from linelake.operators.stages import RAW_HEADERS, PricingContext, ingested
 from linelake.schemas import LANDED_BRONZE, POSITION, PRICE_UPDATE
+from linelake.sources.bronze import LANDED_LAYOUT
 from linelake.sources.catalog import external_table_sql
 from linelake.sources.silver import silver_table
 from linelake.sources.storage import ScratchFolder, new_folder, read_folders
@@ -94,7 +95,7 @@ def vendor_to_public(spark: SparkSession, tables: str) -> DataFrame:
 def bronze_landing(spark: SparkSession, tables: str) -> DataFrame:
     """The internal topics as landed in Bronze."""
     root = _land(spark, tables, landing.ROLL_RECORDS)
-    return read_folders(spark, root, [root], LANDED_BRONZE)
+    return read_folders(spark, root, [root], LANDED_BRONZE, LANDED_LAYOUT.folder_columns)
 
 
 def sink_file_rolling(spark: SparkSession, tables: str) -> DataFrame:
@@ -119,8 +120,8 @@ def stream_to_silver(spark: SparkSession, tables: str) -> DataFrame:
             landing.start_bronze_landing(spark, core.topics, bronze, core.checkpoint, every=None).awaitTermination()
     return external_table_sql(
         spark,
-        f"""SELECT event_uid, event_ts, ingest_ts, league, game_id, team_id, player_id, market, odds,
-                   model_version, source_topic, source_partition, source_offset, dt
+        f"""SELECT event_uid, event_ts, ingest_ts, coalesce(league_in_full, league) AS league, game_id, team_id,
+                   player_id, market, odds, model_version, source_topic, source_partition, source_offset, dt
             FROM {name}""",
         name,
     )
