@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import starmap
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from linelake.functions.times import DAY, HOUR, MICROSECOND
 from linelake.operators.cleaning import cast_to_schema, conform_missing_columns
@@ -76,17 +79,48 @@ def read_evolved_schema(
 ) -> DataFrame:
     """Tables written under different schema versions, as one table of the reader's `schema`.
 
-    Each root is read with its own stored types, since one scan can't take a column that is text in
-    some files and a number in others. A column that a root lacks gets its default, or else null;
-    columns that the reader doesn't know are ignored. So new readers take old data and the reverse.
+    Versions may be mixed within a root. A column that a file lacks gets its default, or else null,
+    while a stored null stays null; columns that the reader doesn't know are ignored. So new readers
+    take old data and the reverse.
     """
+    defaults = defaults or {}
 
-    def generation(root: str) -> DataFrame:
-        stored = spark.read.parquet(root)
-        absent = {name: F.lit(value) for name, value in (defaults or {}).items() if name not in stored.columns}
-        return cast_to_schema(conform_missing_columns(stored.withColumns(absent), schema), schema)
+    def generation(reader: DataFrameReader, paths: list[str], stored: StructType) -> DataFrame:
+        filled = StructType([_with_default(spark, field, defaults.get(field.name)) for field in stored])
+        absent = {name: F.lit(value) for name, value in defaults.items() if name not in stored.names}
+        rows = reader.schema(filled).parquet(*paths).withColumns(absent)
+        return cast_to_schema(conform_missing_columns(rows, schema), schema)
 
-    return reduce(DataFrame.unionByName, map(generation, roots))
+    generations = [found for root in roots for found in _generations(spark, root, [storage.literal_glob(root)])]
+    return reduce(DataFrame.unionByName, starmap(generation, generations))
+
+
+def _generations(spark: SparkSession, root: str, paths: list[str]) -> list[tuple[DataFrameReader, list[str], StructType]]:
+    """Groups of files that one scan can read, with their merged schema, which Spark's tasks find from the footers.
+
+    One scan can't take a column that is text in some files and a number in others. Such files are
+    halved in name order, which follows time, until each part agrees.
+    """
+    reader = spark.read if paths == [storage.literal_glob(root)] else spark.read.option("basePath", root)
+    try:
+        return [(reader, paths, reader.parquet(*paths, mergeSchema=True).schema)]
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    listed = spark.read.schema("any int").option("basePath", root).parquet(*paths).inputFiles()
+    files = sorted(storage.literal_glob(unquote(file)) for file in listed)
+    return _generations(spark, root, files[: len(files) // 2]) + _generations(spark, root, files[len(files) // 2 :])
+
+
+def _with_default(spark: SparkSession, field: StructField, default: object) -> StructField:
+    """Spark's Parquet reader gives a field's existence default to the rows of just those files that lack the field."""
+    if default is None:
+        return field
+    text = spark.range(1).select(F.hex(F.lit(default).try_cast(field.dataType).cast("string"))).first()[0]
+    if text is None:
+        raise ValueError(f"the default {default!r} doesn't fit {field.simpleString()}")
+    sql = f"CAST(CAST(X'{text}' AS STRING) AS {field.dataType.simpleString()})"
+    return StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": sql})
 
 
 def _window_folders(spark: SparkSession, root: str, window: TimeWindow, layout: BronzeLayout) -> list[str]:

@@ -8,11 +8,13 @@ from pathlib import Path
 import pytest
 
 from linelake.operators.enrichment import enrich_reference, squad_sizes
-from linelake.schemas import SILVER
+from linelake.schemas import LEGACY_BRONZE, SILVER
 from linelake.sources import storage
+from linelake.sources.bronze import LEGACY_LAYOUT, read_evolved_schema, scan_bronze
 from linelake.sources.catalog import external_table_sql, register_external_table
 from linelake.sources.jdbc import embedded_database, load_reference_snapshots
-from linelake.sources.tables import lay_out_silver
+from linelake.sources.tables import lay_out_bronze, lay_out_silver
+from linelake.windows import TimeWindow
 from tests.building import DAY_SECONDS, GAMES, ROSTERS, at, data_files, rows_of, table, update, values_of
 
 
@@ -73,6 +75,29 @@ def test_external_table_sees_new_folders_and_never_owns_the_files(spark):
     assert data_files(silver.root) == files
 
 
+def test_mixed_versions_in_one_root_keep_stored_values_and_nulls(spark, tmp_path):
+    root = f"{tmp_path}/my bronze"
+    newer = [("b", "1", "v7", 42), ("c", "2", None, None)]
+    table(spark, "event_uid string, odds string", [("a", "+105")]).write.parquet(f"{root}/league=nba/dt=1")
+    columns = "event_uid string, odds string, model_version string, source_offset bigint"
+    table(spark, columns, newer).write.parquet(f"{root}/league=nba/dt=2")
+    table(spark, "event_uid string, odds double", [("d", 3.5)]).write.parquet(f"{root}/league=nfl/dt=3")
+    found = read_evolved_schema(spark, [root], defaults={"model_version": "v'0", "source_offset": -1})
+    assert rows_of(found, "event_uid", "league", "odds", "model_version", "source_offset") == [
+        ("a", "nba", 105, "v'0", -1),
+        ("b", "nba", 1, "v7", 42),
+        ("c", "nba", 2, None, None),
+        ("d", "nfl", 3.5, "v'0", -1),
+    ]
+
+
+def test_daily_scan_opens_only_the_days_of_its_window(spark):
+    rows = [{"event_uid": str(day), "league": "nba", "dt": f"2025-09-0{day}"} for day in (6, 7, 8, 9)]
+    root = lay_out_bronze(table(spark, LEGACY_BRONZE, rows), LEGACY_LAYOUT)
+    scanned = scan_bronze(spark, root, TimeWindow.between("2025-09-07T23:00:00Z", "2025-09-09"), LEGACY_LAYOUT)
+    assert values_of(scanned, "event_uid") == ["7", "8"] and len(scanned.inputFiles()) == 2
+
+
 def test_managed_table_is_never_replaced(spark, tmp_path):
     spark.range(1).write.saveAsTable("precious")
     with pytest.raises(ValueError, match="not an external table"):
