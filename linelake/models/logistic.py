@@ -1,80 +1,140 @@
-"""Logistic regression over named terms, solved exactly by Newton's method.
+"""Logistic regression, solved exactly by Newton's method.
 
-Every step is one Spark aggregation of the gradient and the curvature over all examples. Only those
-sums are collected, and their number depends on the terms alone. MLlib's solver stops on a flat
-objective, which leaves weakly determined weights, such as the level of all ratings, short of exact.
+Every step is one Spark aggregation of the gradient and the curvature over all examples. MLlib's
+solver stops on a flat objective, which leaves weakly determined weights, such as the level of all
+ratings, short of exact. A step that makes the loss worse is halved, so the fits converge from anywhere.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linelake.functions.prices import sigmoid, surprise
 from linelake.models.weights import Weights
-from linelake.sources.storage import staged
+from linelake.operators.joins import lookup
+from linelake.sources.storage import materialize, scratch_tables, staged
 
-# The curvature is a square matrix of this size at most: 32 MB.
-MAX_TERMS = 2048
+# A curvature with no more non-zero cells than this is collected. A larger one is multiplied by Spark.
+_COLLECTED_CELLS = 1_000_000
 
 _MAX_STEPS = 100
 # The error after a Newton step is about the square of the step.
 _LAST_STEP = 1e-6
 
+_Product = Callable[[np.ndarray], np.ndarray]
+
 
 def fit_logistic(examples: DataFrame, penalty: float = 1.0) -> Weights:
     """The weights that maximize the log-likelihood minus `penalty` times half their summed squares.
 
     Each example has `terms`, a map from a few term names to values, and `wins` out of `trials`.
+    No matrix of all terms is formed, so a model may have any number of them.
     """
     with staged(examples.select(F.map_entries("terms").alias("terms"), "trials", "wins")) as saved:
-        distinct = saved.select(F.explode("terms.key")).distinct()
-        names = sorted(name for (name,) in distinct.limit(MAX_TERMS + 1).collect())
-        if len(names) > MAX_TERMS:
-            raise ValueError(f"a model may have {MAX_TERMS} terms at most")
+        names = sorted(name for (name,) in saved.select(F.explode("terms.key")).distinct().collect())
         if not names:
             return Weights({})
         numbered = F.transform(
             "terms", lambda term: term.withField("key", (F.array_position(F.lit(names), term["key"]) - 1).cast("int"))
         )
-        weights = _newton(saved.withColumn("terms", numbered), len(names), penalty)
+        with staged(saved.withColumn("terms", numbered)) as prepared:
+            weights = _newton(prepared, len(names), penalty)
     return Weights(dict(zip(names, weights.tolist())))
 
 
+def fit_lines(examples: DataFrame, key: str, penalty: float = 1.0) -> DataFrame:
+    """Like `fit_logistic`, for one model `shift + slope * x` per `key`. All are fitted at once and stay in a table."""
+    x, zero = F.col("x"), F.lit(0.0)
+    shift, slope = F.col("shift") + F.col("shift_step"), F.col("slope") + F.col("slope_step")
+    state = ["shift", "slope", "shift_step", "slope_step", "best"]
+    loss, residual, variance = _terms_of_fit(shift + slope * x)
+    total = F.sum(loss) + penalty * (shift * shift + slope * slope) / 2
+    by_shift, by_slope = F.sum(residual) - penalty * shift, F.sum(residual * x) - penalty * slope
+    flat, mixed, steep = F.sum(variance) + penalty, F.sum(variance * x), F.sum(variance * x * x) + penalty
+    determinant = flat * steep - mixed * mixed
+    step = (steep * by_shift - mixed * by_slope) / determinant, (flat * by_slope - mixed * by_shift) / determinant
+    halved = F.col("shift"), F.col("slope"), F.col("shift_step") / 2, F.col("slope_step") / 2, F.col("best")
+    is_worse = total > F.col("best") * (1 + 1e-9)
+    updated = [F.when(is_worse, old).otherwise(new) for old, new in zip(halved, (shift, slope, *step, total))]
+
+    with scratch_tables(examples.sparkSession, "lines") as save:
+        fits = examples.select(key, zero, zero, zero, zero, F.lit(float("inf"))).toDF(key, *state).distinct()
+        for _ in range(_MAX_STEPS):
+            fits = save(lookup(examples, fits, [key], "inner").groupBy(key, *state).agg(*updated).drop(*state).toDF(key, *state))
+            if fits.where(F.greatest(F.abs("shift_step"), F.abs("slope_step")) >= _LAST_STEP).isEmpty():
+                return materialize(fits.select(key, shift.alias("shift"), slope.alias("slope")))
+    raise ArithmeticError(f"the fits did not settle in {_MAX_STEPS} steps")
+
+
+def _terms_of_fit(logit: Column) -> tuple[Column, Column, Column]:
+    """An example's negative log-likelihood, the rate at which that falls with the logit, and its curvature."""
+    trials, wins = F.col("trials"), F.col("wins")
+    loss = wins * surprise(logit) + (trials - wins) * surprise(-logit)
+    return loss, wins - trials * sigmoid(logit), trials * sigmoid(logit) * sigmoid(-logit)
+
+
 def _newton(examples: DataFrame, size: int, penalty: float) -> np.ndarray:
-    """A step that makes the loss worse is halved, which lets the method converge from anywhere."""
     weights, step, best = np.zeros(size), np.zeros(size), np.inf
+    is_collected = size**2 <= _COLLECTED_CELLS or _cells(examples).select("row", "column").distinct().count() <= _COLLECTED_CELLS
     for _ in range(_MAX_STEPS):
         trial = weights + step
-        loss, gradient, curvature = _derivatives(examples, trial)
+        parts = _terms_of_fit(F.col("logit"))
+        scored = examples.withColumn("logit", _dot(trial)).select("terms", *parts).toDF("terms", "loss", "residual", "variance")
+        loss, gradient, curvature = (_collected_derivatives if is_collected else _distributed_derivatives)(scored, size)
         loss += penalty * trial @ trial / 2
         if loss > best * (1 + 1e-9):
             step /= 2
             continue
         weights, best = trial, loss
-        step = np.linalg.solve(curvature + penalty * np.eye(size), gradient - penalty * weights)
+        step = _solve(curvature, penalty, gradient - penalty * weights)
         if np.abs(step).max() < _LAST_STEP:
             return weights + step
     raise ArithmeticError(f"the fit did not settle in {_MAX_STEPS} steps")
 
 
-def _derivatives(examples: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The negative log-likelihood at these weights, the direction in which it falls, and its curvature."""
-    current, logit, trials, wins = F.lit(weights), F.col("logit"), F.col("trials"), F.col("wins")
-    scored = examples.withColumn(
-        "logit", F.aggregate("terms", F.lit(0.0), lambda total, term: total + current[term["key"]] * term["value"])
-    ).select(
-        "terms",
-        ((wins * surprise(logit) + (trials - wins) * surprise(-logit)) / F.size("terms")).alias("loss"),
-        (wins - trials * sigmoid(logit)).alias("residual"),
-        (trials * sigmoid(logit) * sigmoid(-logit)).alias("variance"),
+def _collected_derivatives(scored: DataFrame, size: int) -> tuple[float, np.ndarray, _Product]:
+    """The loss, the direction in which it falls, and the product of its curvature with a vector."""
+    x = F.col("x")
+    sums = _cells(scored).groupBy("row", "column").agg(
+        F.sum(F.col("loss") / F.size("terms")), F.sum(F.col("residual") * x), F.sum(F.col("variance") * x * F.col("y"))
     )
-    cells = scored.select("*", F.inline("terms").alias("row", "x")).select("*", F.inline("terms").alias("column", "y"))
-    sums = cells.groupBy("row", "column").agg(
-        F.sum("loss"), F.sum(F.col("residual") * F.col("x")), F.sum(F.col("variance") * F.col("x") * F.col("y"))
-    )
-    table = np.zeros((len(weights), len(weights), 3))
-    for row, column, *values in sums.collect():
-        table[row, column] = values
-    return table[..., 0].trace(), table[..., 1].diagonal(), table[..., 2]
+    row, column, loss, gradient, cell = (values.to_numpy() for values in sums.toArrow().columns)
+    own = row == column
+    return loss[own].sum(), np.bincount(row, gradient * own, size), lambda vector: np.bincount(row, cell * vector[column], size)
+
+
+def _distributed_derivatives(scored: DataFrame, size: int) -> tuple[float, np.ndarray, _Product]:
+    """The same with a pass over the examples for each product, which collects one number per term."""
+
+    def by_term(factor: Column) -> np.ndarray:
+        terms = scored.select(factor.alias("factor"), F.inline("terms"))
+        key, total = terms.groupBy("key").agg(F.sum(F.col("factor") * F.col("value"))).toArrow().columns
+        return np.bincount(key.to_numpy(), total.to_numpy(), size)
+
+    loss = scored.agg(F.sum("loss")).first()[0]
+    return loss, by_term(F.col("residual")), lambda vector: by_term(F.col("variance") * _dot(vector))
+
+
+def _solve(curvature: _Product, penalty: float, gradient: np.ndarray) -> np.ndarray:
+    """The Newton step, by conjugate gradients."""
+    step, left, direction = np.zeros_like(gradient), gradient, gradient
+    while (error := left @ left) > 1e-20 * (gradient @ gradient):
+        bent = curvature(direction) + penalty * direction
+        length = error / (direction @ bent)
+        step, left = step + length * direction, left - length * bent
+        direction = left + (left @ left) / error * direction
+    return step
+
+
+def _dot(vector: np.ndarray) -> Column:
+    values = F.from_json(F.lit(json.dumps(vector.tolist())), "array<double>")
+    return F.aggregate("terms", F.lit(0.0), lambda total, term: total + values[term["key"]] * term["value"])
+
+
+def _cells(examples: DataFrame) -> DataFrame:
+    return examples.select("*", F.inline("terms").alias("row", "x")).select("*", F.inline("terms").alias("column", "y"))

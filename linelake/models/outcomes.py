@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from linelake.analytics.quotes import home_quotes
 from linelake.functions.prices import log_odds, sigmoid, surprise
 from linelake.functions.times import instant
-from linelake.models.logistic import fit_logistic
+from linelake.models.logistic import fit_lines, fit_logistic
 from linelake.models.weights import Weights
 from linelake.operators.cleaning import filter_required
 from linelake.operators.enrichment import with_game
+from linelake.operators.joins import lookup
 from linelake.sources.storage import materialize
 from linelake.windows import as_utc
 
@@ -42,20 +43,19 @@ def calibrate_prices(quotes: DataFrame, games: DataFrame) -> DataFrame:
     """Per pricing model, the slope and factor that turn its odds on the home team into calibrated ones."""
     home = home_quotes(filter_required(quotes, ["model_version"]), filter_required(games, ["home_won"]), "home_won")
     prices = materialize(home.groupBy("model_version", "odds").agg(*_outcomes()))
-    shift, slope, quoted = _term("shift", "model_version"), _term("slope", "model_version"), log_odds(F.col("odds"))
-    terms = F.create_map(shift, F.lit(1.0), slope, quoted)
-    model = fit_logistic(prices.withColumn("terms", terms))
+    quoted = log_odds(F.col("odds"))
+    fitted = lookup(prices, fit_lines(prices.withColumn("x", quoted), "model_version"), ["model_version"], "inner")
 
     def log_loss(logit: Column) -> Column:
         losses = F.col("trials") - F.col("wins")
         return F.sum(F.col("wins") * surprise(logit) + losses * surprise(-logit)) / F.sum("trials")
 
-    return prices.groupBy("model_version").agg(
+    return fitted.groupBy("model_version").agg(
         F.sum("trials").alias("quotes"),
-        model.of(slope).alias("slope"),
-        F.exp(model.of(shift)).alias("odds_factor"),
+        F.max("slope").alias("slope"),
+        F.exp(F.max("shift")).alias("odds_factor"),
         log_loss(quoted).alias("log_loss_before"),
-        log_loss(model.score(terms)).alias("log_loss_after"),
+        log_loss(F.col("shift") + F.col("slope") * quoted).alias("log_loss_after"),
     )
 
 
