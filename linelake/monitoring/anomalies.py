@@ -1,8 +1,9 @@
 """Graded alerts on topics whose volume, error share, latency or lag departs from the usual.
 
 What is usual is learned per topic from the data itself. Volume and lag follow the schedule, so they
-are taken per unit of expected activity: the league's games that are live or about to start. Medians
-stand in for means throughout, so that an incident doesn't raise its own bar.
+are taken per unit of expected activity: the games that are live or about to start, in the topic's
+league or else in all. A topic that doesn't follow the games, as heartbeats don't, is taken to be steady.
+Medians stand in for means throughout, so that an incident doesn't raise its own bar.
 """
 
 from __future__ import annotations
@@ -12,14 +13,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linelake.functions.times import EPOCH, HOUR, MILLISECOND, MINUTE, elapsed, slot_of, slot_start
+from linelake.functions.times import DAY, EPOCH, HOUR, MILLISECOND, MINUTE, elapsed, slot_of, slot_start
 from linelake.monitoring.lag import LAG_THRESHOLD, lag_by_topic
 from linelake.monitoring.latency import TARGET_MS
-from linelake.operators.cleaning import filter_required, in_window
-from linelake.operators.records import is_valid
-from linelake.operators.stages import INGEST, PUBLIC
-from linelake.schemas import POSITION
-from linelake.sources.storage import materialize
+from linelake.operators.cleaning import filter_required
+from linelake.operators.records import is_valid, validate_schema
+from linelake.schemas import POSITION, PRICE_UPDATE, VENDOR_EVENT
+from linelake.sources.storage import materialize, staged
 from linelake.windows import TimeWindow
 
 # The score, in standard deviations, from which each grade applies.
@@ -29,23 +29,24 @@ SEVERITIES = {"page": 12.0, "critical": 7.0, "warning": 4.0}
 GAME_LENGTH = 3 * HOUR
 RUN_UP, RUN_UP_ACTIVITY, RUN_UP_HALF_LIFE = 24 * HOUR, 0.3, 2 * HOUR
 
+# A topic follows the games if its volume correlates with their activity at least this much.
+_FOLLOWS_GAMES = 0.2
+# No topic's name ends in this.
+_ALL_LEAGUES = "."
+# A longer silence of all topics is no incident but a break, or the gap to a record with a wild clock.
+_OUT_OF_SERVICE = 7 * DAY
 # The median absolute deviation of a normal distribution, in standard deviations.
 _NORMAL_MAD = 0.6745
-# Fewer records than this in a period say nothing about its latency.
-_LATENCY_RECORDS = 5
+# The chance at which the median of a period's few latencies may be high by luck, and the counts that differ in this.
+_LUCK, _FEW_RECORDS = 0.001, 32
 _MEASURED = "struct<measure:string,observed:double,expected:double,noise:double>"
 
 
 def feed_alerts(
-    vendor: DataFrame,
-    internal: DataFrame,
-    commits: DataFrame,
-    games: DataFrame,
-    window: TimeWindow,
-    period: timedelta = 15 * MINUTE,
+    vendor: DataFrame, internal: DataFrame, commits: DataFrame, games: DataFrame, period: timedelta = 15 * MINUTE
 ) -> DataFrame:
     """One row per topic, period and measure that is graded. Volume may depart either way, the others upward."""
-    scored = score_departures(feed_health(vendor, internal, commits, games, window, period))
+    scored = score_departures(feed_health(vendor, internal, commits, games, period))
     score = F.when(F.col("measure") == "volume", F.abs("score")).otherwise(F.col("score"))
     severity = F.coalesce(*[F.when(score >= least, grade) for grade, least in SEVERITIES.items()])
     window_start = slot_start(F.col("slot"), period).alias("window_start")
@@ -54,35 +55,56 @@ def feed_alerts(
 
 
 def feed_health(
-    vendor: DataFrame, internal: DataFrame, commits: DataFrame, games: DataFrame, window: TimeWindow, period: timedelta
+    vendor: DataFrame, internal: DataFrame, commits: DataFrame, games: DataFrame, period: timedelta
 ) -> DataFrame:
-    """A row for each league topic and each period of the window, silent ones included."""
+    """A row for every topic and every period from the first record to the last, silent ones included."""
     latency = F.when(is_valid(), elapsed("event_ts", "record_ts", MILLISECOND)).alias("latency_ms")
     events, prices = (
-        stage.checked(records.where(in_window(window, "record_ts"))).select(*POSITION, "record_ts", "reason", latency)
-        for stage, records in ((INGEST, vendor), (PUBLIC, internal))
+        validate_schema(records, schema).select(*POSITION, slot_of("record_ts", period).alias("slot"), "reason", latency)
+        for records, schema in ((vendor, VENDOR_EVENT), (internal, PRICE_UPDATE))
     )
-    median_latency = F.when(F.count("latency_ms") >= _LATENCY_RECORDS, F.percentile_approx("latency_ms", 0.5))
-    traffic = materialize(
-        events.unionByName(prices)
-        .distinct()
-        .groupBy("topic", slot_of("record_ts", period).alias("slot"))
-        .agg(F.count("*").alias("records"), F.count("reason").alias("errors"), median_latency.alias("latency_ms"))
-    )
-    lags = lag_by_topic(vendor.unionByName(internal), commits, window, period)
+    # A median is as high as a quantile if half of the records are, which for few records is no rare thing.
+    lucky = [1 - _LUCK ** (1 / (count // 2 + 1)) / 2 for count in range(_FEW_RECORDS + 1)]
+    with staged(events.unionByName(prices).distinct()) as judged:
+        tails = judged.groupBy("topic").agg(F.percentile_approx("latency_ms", lucky).alias("tails"))
+        periods = judged.groupBy("topic", "slot").agg(
+            F.count("*").alias("records"),
+            F.count("reason").alias("errors"),
+            F.percentile_approx("latency_ms", 0.5).alias("latency_ms"),
+        )
+        timed = F.least(F.col("records") - F.col("errors"), F.lit(_FEW_RECORDS)).cast("int")
+        traffic = materialize(periods.join(tails, "topic").withColumn("lucky_ms", F.get("tails", timed)).drop("tails"))
+
+    spans = _spans(traffic, period)
+    windows = [TimeWindow(EPOCH + first * period, EPOCH + (last + 1) * period) for first, last in spans]
+    lags = lag_by_topic(vendor.unionByName(internal), commits, windows, period)
     worst_lags = lags.groupBy("topic", (slot_of("mark_ts", period) - 1).alias("slot")).agg(F.max("lag").alias("lag"))
-    slots = F.sequence(F.lit((window.start - EPOCH) // period), F.lit((window.end - EPOCH) // period - 1))
+    slots = F.concat(F.array().cast("array<bigint>"), *[F.sequence(*map(F.lit, span)) for span in spans])
+    activity = materialize(_activity(games, period))
+    named = traffic.select("topic", F.substring_index("topic", ".", -1).alias("suffix")).distinct()
     return (
-        traffic.select("topic")
-        .distinct()
-        .select("topic", F.substring_index("topic", ".", -1).alias("league"), F.explode(slots).alias("slot"))
+        named.join(activity.select("league").distinct(), F.col("suffix") == F.col("league"), "left")
+        .select("topic", F.coalesce("league", F.lit(_ALL_LEAGUES)).alias("league"), F.explode(slots).alias("slot"))
         .join(traffic, ["topic", "slot"], "left")
         .join(worst_lags, ["topic", "slot"], "left")
-        .join(_activity(games, period), ["league", "slot"], "left")
+        .join(activity, ["league", "slot"], "left")
         .fillna(0, ["records", "errors", "activity"])
     )
 
 
+def _spans(traffic: DataFrame, period: timedelta) -> list[list[int]]:
+    """The first and last period of each stretch in which the feed was in service, from a row per week."""
+    longest = _OUT_OF_SERVICE // period
+    weeks = traffic.groupBy(F.floor(F.col("slot") / longest)).agg(F.min("slot"), F.max("slot"))
+    spans: list[list[int]] = []
+    for _, first, last in sorted(weeks.collect()):
+        if spans and first - spans[-1][1] <= longest:
+            spans[-1][1] = last
+        else:
+            spans.append([first, last])
+    return spans
+
+
 def score_departures(health: DataFrame) -> DataFrame:
     """Each period's `observed` and `expected` value per `measure`, and their distance as a `score`.
 
@@ -96,7 +118,9 @@ def score_departures(health: DataFrame) -> DataFrame:
         return F.coalesce(F.percentile_approx(value, 0.5).over(topic), F.lit(0.0))
 
     error_share = F.try_divide("errors", records)
-    learned = health.withColumns(
+    spread = F.stddev_pop(records).over(topic) * F.stddev_pop(activity).over(topic)
+    follows_games = F.covar_pop(records, activity).over(topic) > _FOLLOWS_GAMES * spread
+    learned = health.withColumn("activity", F.when(follows_games, activity).otherwise(1.0)).withColumns(
         {
             "usual_volume": usual(F.try_divide(records, activity)) * activity,
             "usual_errors": usual(error_share),
@@ -105,10 +129,11 @@ def score_departures(health: DataFrame) -> DataFrame:
         }
     )
     volume, errors = F.col("usual_volume"), F.col("usual_errors")
+    luck = F.greatest(F.col("lucky_ms") - F.col("usual_latency"), F.lit(0)) / SEVERITIES["warning"]
     measures = {
         "volume": (records, volume, F.sqrt(volume + 4) + 0.1 * volume),
         "error_share": (error_share, errors, F.try_divide(F.sqrt(errors * records + 1), records) + 0.002),
-        "latency": (F.col("latency_ms"), F.col("usual_latency"), F.lit(TARGET_MS / 10)),
+        "latency": (F.col("latency_ms"), F.col("usual_latency"), TARGET_MS / 10 + luck),
         "lag": (F.col("lag"), F.col("usual_lag"), LAG_THRESHOLD / 4 + 0.1 * F.col("usual_lag")),
     }
     cells = [F.struct(F.lit(name), *[part.cast("double") for part in parts]) for name, parts in measures.items()]
@@ -122,6 +147,7 @@ def _activity(games: DataFrame, period: timedelta) -> DataFrame:
     steps = F.explode(F.sequence(F.lit(-(RUN_UP // period)), F.lit(GAME_LENGTH // period - 1)))
     step = F.col("step")
     weight = F.when(step >= 0, 1.0).otherwise(RUN_UP_ACTIVITY * F.pow(F.lit(2.0), step * (period / RUN_UP_HALF_LIFE)))
-    starts = games.groupBy(F.lower("league").alias("league"), slot_of("start_ts", period).alias("start")).count()
+    counted_twice = games.withColumn("league", F.explode(F.array(F.lower("league"), F.lit(_ALL_LEAGUES))))
+    starts = counted_twice.groupBy("league", slot_of("start_ts", period).alias("start")).count()
     spread = starts.withColumn("step", steps).groupBy("league", (F.col("start") + step).alias("slot"))
     return spread.agg(F.sum(weight * F.col("count")).alias("activity"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,18 +45,21 @@ def current_lag(records: DataFrame, commits: DataFrame, threshold: int = LAG_THR
     )
 
 
-def lag_by_topic(records: DataFrame, commits: DataFrame, window: TimeWindow, every: timedelta) -> DataFrame:
-    """Each group's `lag` on each topic at `mark_ts`: every full period after the window's start, through its end.
+def lag_by_topic(records: DataFrame, commits: DataFrame, windows: Sequence[TimeWindow], every: timedelta) -> DataFrame:
+    """Each group's `lag` on each topic at `mark_ts`: every full period after a window's start, through its end.
 
-    Records and commits shrink to a row per partition and mark before anything is joined or sorted.
+    The windows are in order and don't overlap. Records and commits shrink to a row per partition
+    and mark before anything is joined or sorted.
     """
-    first, last = (window.start - EPOCH) // every + 1, (window.end - EPOCH) // every
+    bounds = [((window.start - EPOCH) // every + 1, (window.end - EPOCH) // every) for window in windows]
+    spans = [(F.lit(first), F.lit(last)) for first, last in bounds if first <= last]
 
     def by_mark(rows: DataFrame, ts: str, keys: list[str], measure: Column) -> DataFrame:
-        marked = rows.withColumn("mark", F.greatest(slot_from(ts, every), F.lit(first)))
-        return marked.where(F.col("mark") <= last).groupBy(*keys, "mark").agg(measure)
+        slot = F.col("mark")
+        next_mark = F.coalesce(*[F.when(slot <= last, F.greatest(slot, first)) for first, last in spans], slot)
+        return rows.withColumn("mark", slot_from(ts, every)).groupBy(*keys, next_mark.alias("mark")).agg(measure)
 
-    marks = F.explode(F.when(F.lit(first <= last), F.sequence(F.lit(first), F.lit(last))))
+    marks = F.explode(F.concat(F.array().cast("array<bigint>"), *[F.sequence(first, last) for first, last in spans]))
     grid = (
         commits.select(_ASSIGNMENT)
         .distinct()
@@ -73,7 +77,7 @@ def lag_timeline(
     records: DataFrame, commits: DataFrame, window: TimeWindow, every: timedelta = 5 * MINUTE
 ) -> DataFrame:
     """Each group's total lag over time, with the number of workers that it called for."""
-    by_topic = lag_by_topic(records, commits, window, every)
+    by_topic = lag_by_topic(records, commits, [window], every)
     totals = by_topic.groupBy("consumer_group", "mark_ts").agg(F.sum("lag").alias("total_lag"))
     wanted = F.ceil(F.col("total_lag") / LAG_THRESHOLD)
     return totals.withColumn("workers", F.least(F.greatest(wanted, F.lit(MIN_WORKERS)), F.lit(MAX_WORKERS)).cast("int"))

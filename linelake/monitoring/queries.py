@@ -74,7 +74,7 @@ def hot_games_approx(spark: SparkSession, tables: str) -> DataFrame:
 def feed_anomalies(spark: SparkSession, tables: str) -> DataFrame:
     """Graded alerts on the quarter hours in which a topic's volume, errors, latency or lag were unusual."""
     commits, games = read_table(spark, tables, "consumer_commits"), read_table(spark, tables, "games")
-    return anomalies.feed_alerts(*read_feeds(spark, tables), commits, games, TOPICS_WINDOW)
+    return anomalies.feed_alerts(*read_feeds(spark, tables), commits, games)
 
 
 def _records_and_commits(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:

@@ -11,13 +11,25 @@ from pyspark.sql import functions as F
 
 from linelake.analytics.quotes import quotes_of
 from linelake.expected import expected_sql
-from linelake.models import movement, outcomes, queries
+from linelake.models import logistic, movement, outcomes, queries
 from linelake.monitoring.anomalies import SEVERITIES, feed_alerts
 from linelake.monitoring.queries import feed_anomalies
 from linelake.plans.queries import reprice_history
 from linelake.schemas import POSITION, SERIES, SILVER
-from linelake.windows import TimeWindow
-from tests.building import COMMITS, GAMES, INTERNAL_NBA, STATES, at, millis, price, records, rows_of, table, update
+from tests.building import (
+    COMMITS,
+    GAMES,
+    INTERNAL_NBA,
+    STATES,
+    at,
+    millis,
+    price,
+    record,
+    records,
+    rows_of,
+    table,
+    update,
+)
 from tests.comparing import assert_matches_sql, duckdb_over
 
 
@@ -58,6 +70,23 @@ def test_calibration_maximizes_the_penalized_likelihood(spark, tables):
     assert {model: rest for model, *rest in rows_of(queries.price_calibration_model(spark, tables))} == expected
 
 
+def test_thousands_of_versions_are_calibrated_at_once(spark):
+    version, x = F.floor(F.col("id") / 2), F.col("id") % 2 * 3.0 - 1
+    examples = spark.range(6000).select(version, x, F.lit(4), F.when(x > 0, version % 5).otherwise(1))
+    fits = rows_of(logistic.fit_lines(examples.toDF("version", "x", "trials", "wins"), "version"))
+    inputs = np.repeat([[1, -1.0], [1, 2.0]], 4, axis=0)
+    solved = [ridge_logistic(inputs, np.concatenate([np.arange(4) < 1, np.arange(4) < wins])) for wins in range(5)]
+    np.testing.assert_allclose([fit[1:] for fit in fits], solved * 600, atol=1e-9)
+
+
+def test_a_curvature_too_large_to_collect_gives_the_same_weights(spark, monkeypatch):
+    rows = [([("a", 1.0), ("b", -1.0)], 5, 4), ([("b", 2.0)], 3, 1)]
+    examples = table(spark, "terms map<string,double>, trials int, wins int", rows).coalesce(1)
+    collected = logistic.fit_logistic(examples).by_term
+    monkeypatch.setattr(logistic, "_COLLECTED_CELLS", 1)
+    assert logistic.fit_logistic(examples).by_term == pytest.approx(collected)
+
+
 def test_win_model_beats_chance_on_later_games(spark, data_dir):
     tables = str(data_dir / "sf0.1")
     predictions = queries.win_probability_model(spark, tables).toPandas()
@@ -127,18 +156,29 @@ def test_repricing_sees_what_the_live_run_saw_and_adds_a_margin(spark, tables):
 
 
 def test_planted_incidents_are_the_only_anomalies(spark):
-    silent, failing, slow, period = 3, 6, 9, 900
+    silent, failing, slow, flooded, period = 3, 6, 9, 10, 900
     times = list(enumerate(seconds for seconds in range(0, 12 * period, 9) if seconds // period != silent))
 
     def fault(seconds: int) -> dict:
         return {failing: {"odds": "n/a"}, slow: {"event_ts": millis(seconds - 30)}}.get(seconds // period, {})
 
     sent = [price(n, seconds, **fault(seconds)) for n, seconds in times]
+    sent += [record("raw.events.dlq", n, b"{", (n if n < 12 else flooded) * period) for n in range(60)]
     commits = table(spark, COMMITS, [("pricing", INTERNAL_NBA, 0, n + 1, at(seconds)) for n, seconds in times])
     games = table(spark, GAMES, [{"game_id": "G1", "league": "nba", "start_ts": at()}])
-    alerts = feed_alerts(records(spark, []), records(spark, sent), commits, games, TimeWindow(at(), at(12 * period)))
+    alerts = feed_alerts(records(spark, []), records(spark, sent), commits, games)
     expected = [(at(silent * period), "volume"), (at(failing * period), "error_share"), (at(slow * period), "latency")]
-    assert rows_of(alerts, "window_start", "measure") == expected
+    assert rows_of(alerts, "window_start", "measure") == [*expected, (at(flooded * period), "volume")]
+
+
+def test_a_quiet_topic_is_watched_over_its_whole_span_and_one_slow_record_is_no_incident(spark):
+    def delay(number: int) -> int:
+        return 60 if number // 3 == 400 or number == 30 else 1
+
+    sent = [price(n, 300 * n, event_ts=millis(300 * n - delay(n))) for n in range(1500) if n not in (31, 32)]
+    sent.append(price(-1, -1e9, event_ts=millis(-1e9 - 1)))
+    alerts = feed_alerts(records(spark, []), records(spark, sent), table(spark, COMMITS, []), table(spark, GAMES, []))
+    assert rows_of(alerts, "window_start", "measure") == [(at(400 * 900), "latency")]
 
 
 def test_real_traffic_raises_few_alerts(spark, tables):
