@@ -19,11 +19,15 @@ from linelake.analytics.quotes import (
 from linelake.functions.prices import denoised, log_odds, surprise
 from linelake.functions.times import MINUTE, SECOND, elapsed, shifted, slot_of
 from linelake.operators.cleaning import filter_required
+from linelake.operators.dedupe import first_per_key
 from linelake.operators.enrichment import with_game
 from linelake.operators.joins import lookup
 from linelake.operators.ordered import OrderedGroups, first_after, last_before
 from linelake.schemas import SERIES
 
+# Markets with a line, as in spread_minus_3_5: the kind of bet, and the line without its half.
+_WITH_LINE = r"\A(spread_minus|spread_plus|total_over|total_under)_([0-9]+)_5\z"
+
 
 def opening_and_closing(quotes: DataFrame, games: DataFrame) -> DataFrame:
     """Each series' first and last quote before its game started."""
@@ -54,6 +58,35 @@ def closing_accuracy(quotes: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
+def settlements(quotes: DataFrame, games: DataFrame, states: DataFrame) -> DataFrame:
+    """Whether a bet at each quote won, lost or pushed by its game's last final score, and what a unit stake paid.
+
+    Bets on players or other markets, on a team that didn't play, or on a game without a result stay unsettled.
+    """
+    finals = filter_required(states.where(F.col("status") == "final"), ["home_score", "away_score"])
+    results = first_per_key(finals, ["game_id"], [F.desc("state_ts"), F.desc("state_id")])
+    decided = with_game(results.select("game_id", "home_score", "away_score"), games, "home_team_id", "away_team_id")
+
+    home, away, team, odds = F.col("home_score").cast("bigint"), F.col("away_score"), F.col("team_id"), F.col("odds")
+    margin = F.when(team == F.col("home_team_id"), home - away).when(team == F.col("away_team_id"), away - home)
+    kind, line = F.col("kind"), F.col("line")
+    edge = (
+        F.when(F.col("market") == "moneyline", margin)
+        .when(kind == "spread_minus", margin - line)
+        .when(kind == "spread_plus", margin + line)
+        .when(kind == "total_over", home + away - line)
+        .when(kind == "total_under", line - home - away)
+    )
+    parts = [F.regexp_extract("market", _WITH_LINE, group) for group in (1, 2)]
+    bets = lookup(quotes, decided, ["game_id"]).withColumns({"kind": parts[0], "line": parts[1].try_cast("double") + 0.5})
+    sign = F.col("sign")
+    return bets.withColumn("sign", F.when(F.isnull("player_id"), F.signum(edge))).select(
+        *("event_uid", "league", "dt", "game_id", "team_id", "market", "model_version", "odds"),
+        F.when(sign > 0, "won").when(sign < 0, "lost").when(sign == 0, "push").otherwise("unsettled").alias("outcome"),
+        F.when(sign > 0, 1 + F.when(odds > 0, odds / 100).otherwise(-100 / odds)).otherwise(1 + sign).alias("payout"),
+    )
+
+
 def stale_stretches(silver: DataFrame, states: DataFrame, limit: timedelta = 5 * MINUTE) -> DataFrame:
     """The stretches longer than `limit` in which a live game got no quote. Games that outlast Silver are left out.
 

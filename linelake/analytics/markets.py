@@ -32,7 +32,11 @@ def activity_rollup(silver: DataFrame) -> DataFrame:
         F.count_distinct("game_id").alias("games"),
         F.count_distinct("player_id").alias("players"),
     )
-    return totals.select("detail", *levels, "updates", "games", "players")
+    # A rollup of no rows has no total.
+    whole = silver.sparkSession.range(1).select(F.lit(0).alias("detail"))
+    measures = ["updates", "games", "players"]
+    padded = totals.unionByName(whole, allowMissingColumns=True).fillna(0, measures)
+    return padded.groupBy("detail", *levels).agg(*[F.max(name).alias(name) for name in measures])
 
 
 def two_way_margins(quotes: DataFrame, max_age: timedelta = 5 * MINUTE) -> DataFrame:

@@ -69,6 +69,11 @@ def closing_line_accuracy(spark: SparkSession, tables: str) -> DataFrame:
     return games.closing_accuracy(_quotes(spark, tables), read_table(spark, tables, "games"))
 
 
+def settle_quotes(spark: SparkSession, tables: str) -> DataFrame:
+    """What a unit stake at each moneyline, spread and total price paid."""
+    return games.settlements(_quotes(spark, tables), *read_tables(spark, tables, "games", "game_states"))
+
+
 def stale_live_prices(spark: SparkSession, tables: str) -> DataFrame:
     """The stretches of more than five minutes in which a live game got no price."""
     return games.stale_stretches(*read_tables(spark, tables, "silver_odds", "game_states"))

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from linelake.cli.options import NOW, OUT, SILVER, Command, Option, deliver, option, settings_option
-from linelake.operators.stages import PricingContext
+from linelake.operators.schema_versions import Compatibility, SchemaVersion, version_in_force
 from linelake.plans.replay import replay_dead_letters
+from linelake.plans.republish import republish_updates
 from linelake.plans.retention import expire_records
-from linelake.sources.tables import read_tables
-from linelake.sources.topics import TopicStore, topic_store
+from linelake.sources.reference import ReferenceData
+from linelake.sources.topics import FolderTopics, TopicStore, topic_store
 from linelake.streaming import health, hot_state, jumps, landing, live_path, redelivery, sessions
+from linelake.streaming.game_states import GAME_STATES, GameStates
 from linelake.streaming.unpriced import UnpricedQuotes
 
 # The jobs that keep one table current from one set of topics.
@@ -29,25 +33,29 @@ _KEEPERS = {
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Mirror the vendor topics into keyed, validated raw topics."""
-    live_path.start_vendor_ingest(spark, *_stores(args), args.checkpoint, args.every).awaitTermination()
+    version = _version(spark, args, "vendor")
+    live_path.start_vendor_ingest(spark, *_stores(args), args.checkpoint, args.every, version).awaitTermination()
 
 
 def price(spark: SparkSession, args: Namespace) -> None:
     """Enrich and price the raw quotes, and publish them on the internal topics."""
-    games, rosters = read_tables(spark, args.snapshots, "games", "rosters")
-    context = PricingContext.of(games, rosters, spark.read.parquet(args.states))
+    _price(spark, args, live_path.start_pricing)
 
-    def load_context() -> PricingContext:
-        return context.with_states(spark.read.schema(context.states.schema).parquet(args.states))
 
-    formula = F.expr(args.formula)
-    query = live_path.start_pricing(spark, *_stores(args), load_context, formula, args.checkpoint, args.every)
-    query.awaitTermination()
+def price_live(spark: SparkSession, args: Namespace) -> None:
+    """Price the quotes straight from the vendor topics, by each game's scoreboard."""
+    _price(spark, args, live_path.start_live_pricing)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Mirror the internal topics into the sanitized partner feed."""
-    live_path.start_public_feed(spark, *_stores(args), args.checkpoint, args.every).awaitTermination()
+    version = _version(spark, args, "internal")
+    live_path.start_public_feed(spark, *_stores(args), args.checkpoint, args.every, version=version).awaitTermination()
+
+
+def republish(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the internal topics from Silver, in order per game."""
+    republish_updates(args.config.silver_table(spark, args.silver).read(), FolderTopics(args.root))
 
 
 def drop_copies(spark: SparkSession, args: Namespace) -> None:
@@ -96,6 +104,18 @@ def expire(spark: SparkSession, args: Namespace) -> None:
     deliver(expire_records(records, policies, args.now or datetime.now(UTC), args.root), args)
 
 
+def _price(spark: SparkSession, args: Namespace, start: Callable[..., StreamingQuery]) -> None:
+    context = ReferenceData(spark, args.snapshots), GameStates(spark, f"{args.checkpoint}/game-states")
+    writes = spark.readStream.schema(GAME_STATES).parquet(args.states)
+    start(*_stores(args), *context, F.expr(args.formula), args.checkpoint, args.every, writes).awaitTermination()
+
+
+def _version(spark: SparkSession, args: Namespace, subject: str) -> SchemaVersion | None:
+    if args.registry is None:
+        return None
+    return version_in_force(spark.read.parquet(args.registry), subject, args.compatibility, args.schema_version)
+
+
 def _store(args: Namespace, name: str) -> TopicStore:
     return topic_store(getattr(args, name), dict(getattr(args, f"{name}_option")))
 
@@ -124,7 +144,7 @@ _HOP = (*_SOURCE, *_TARGET, *_STREAM)
 _ROOT = option("--root", "the folder to write", required=True, metavar="PATH")
 _STATES = option("--states", "the Parquet folder of game state writes", required=True, metavar="PATH")
 _PRICING = (
-    option("--snapshots", "a folder written by load-reference", required=True, metavar="PATH"),
+    option("--snapshots", "a folder from load-reference, or one of such folders", required=True, metavar="PATH"),
     _STATES,
     option("--formula", "a SQL expression for the odds, over prob and the enriched columns", required=True),
 )
@@ -135,14 +155,21 @@ _LANDING = (
 _MATCHING = (
     *_store_options("vendor"),
     *_store_options("internal"),
-    option("--patience", "seconds to wait for prices that are read late", type=_seconds, default="60"),
+    option("--patience", "seconds before an alert, which a later price withdraws", type=_seconds, default="60"),
+)
+_REGISTRY = (
+    option("--registry", "a Parquet table of schema fields to enforce, in place of the stage's own", metavar="PATH"),
+    option("--compatibility", "what a new version must keep", type=Compatibility, choices=Compatibility, default="BACKWARD"),
+    option("--schema-version", "the version to enforce (default: the newest compatible one)", type=int),
 )
 _POLICIES = option("--policies", "a Parquet table of topic and retention_ms", required=True, metavar="PATH")
 
 COMMANDS = (
-    Command("ingest", ingest, _HOP),
+    Command("ingest", ingest, (*_HOP, *_REGISTRY)),
     Command("price", price, (*_HOP, *_PRICING)),
-    Command("publish", publish, _HOP),
+    Command("price-live", price_live, (*_HOP, *_PRICING)),
+    Command("publish", publish, (*_HOP, *_REGISTRY)),
+    Command("republish", republish, (SILVER, _ROOT)),
     Command("drop-copies", drop_copies, _HOP),
     Command("land", land, (*_SOURCE, *_LANDING, *_STREAM)),
     Command("keep-silver", keep_silver, (*_SOURCE, SILVER, *_STREAM)),

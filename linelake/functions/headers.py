@@ -15,11 +15,14 @@ ORIGIN_OFFSET = "linelake.origin.offset"
 # Which stage set a dead letter aside, and why.
 ERROR_STAGE = "linelake.error.stage"
 ERROR_REASON = "linelake.error.reason"
+# The registered schema version that a record was last judged by, and the fields with which it broke it.
+SCHEMA_VERSION = "linelake.schema.version"
+ERROR_FIELDS = "linelake.error.fields"
 # Marks a repaired dead letter, and holds the reason for which it had been set aside.
 REPAIRED_FROM = "linelake.repaired.from"
 
 ORIGIN_HEADERS = (ORIGIN_TOPIC, ORIGIN_PARTITION, ORIGIN_OFFSET)
-CONTEXT_HEADERS = (*ORIGIN_HEADERS, ERROR_STAGE, ERROR_REASON, REPAIRED_FROM)
+CONTEXT_HEADERS = (*ORIGIN_HEADERS, ERROR_STAGE, ERROR_REASON, SCHEMA_VERSION, ERROR_FIELDS, REPAIRED_FROM)
 
 
 def all_headers() -> Column:

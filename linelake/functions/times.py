@@ -71,6 +71,11 @@ def utc_hour(ts: Column | str) -> Column:
     return F.lpad(F.pmod(slot_of(ts, HOUR), F.lit(24)).cast("string"), 2, "0")
 
 
+def utc_date_hour(ts: Column | str) -> Column:
+    """The UTC date and hour as yyyy-MM-dd-HH text."""
+    return F.concat(utc_date(ts), F.lit("-"), utc_hour(ts))
+
+
 def folder_start(dt: Column | str = "dt", hour: Column | str = "hour") -> Column:
     """The instant at which a dt/hour folder begins."""
     return F.concat(dt, F.lit("T"), hour, F.lit(":00:00Z")).try_cast(TimestampType())

@@ -8,7 +8,7 @@ Every record that a stage puts out carries, in its headers, the position at whic
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from linelake.functions.payloads import PayloadSchema, to_value
 from linelake.operators import enrichment
 from linelake.operators import records as steps
-from linelake.operators.joins import lookup
-from linelake.schemas import ENVELOPE, INTERNAL_FIELDS, PRICE_UPDATE, VENDOR_EVENT
+from linelake.operators.schema_versions import SchemaVersion, enforce
+from linelake.schemas import ENVELOPE, INTERNAL_FIELDS, POSITION, PRICE_UPDATE, VENDOR_EVENT
 from linelake.sources.storage import materialize
 from linelake.sources.topics import INTERNAL_TOPICS, PUBLIC_TOPICS, RAW_TOPICS, VENDOR_TOPICS, TopicFamily
 
@@ -38,9 +38,14 @@ class Stage:
     def taken(self, records: DataFrame) -> DataFrame:
         return records.where(self.source.leagues.matches())
 
-    def checked(self, records: DataFrame) -> DataFrame:
-        """The records that the stage takes, with their payload's fields as columns and a `reason`."""
-        return steps.validate_schema(self.taken(records), self.schema)
+    def checked(self, records: DataFrame, version: SchemaVersion | None = None) -> DataFrame:
+        """The records that the stage takes, with their payload's fields as columns and a `reason`.
+
+        They are judged by a registered `version` if one is given, and else by the stage's own schema.
+        """
+        if version is None:
+            return steps.validate_schema(self.taken(records), self.schema)
+        return enforce(steps.parse_payloads(self.taken(records), self.schema), version)
 
     def valid(self, records: DataFrame) -> DataFrame:
         """The records that the stage finds valid, with their `document` and its fields as columns."""
@@ -74,19 +79,15 @@ class PricingContext:
         """Overlapping spells are settled once, here, rather than in every micro-batch."""
         return cls(games, materialize(enrichment.roster_timeline(rosters)), states)
 
-    def with_states(self, states: DataFrame) -> PricingContext:
-        return replace(self, states=states)
 
-    def narrowed_to(self, events: DataFrame) -> PricingContext:
-        """Only the states of these events' games, so that a micro-batch doesn't sort all history."""
-        games = events.select("game_id").distinct()
-        return self.with_states(lookup(self.states, games, ["game_id"], "left_semi"))
+def accepted(checked: DataFrame) -> DataFrame:
+    """Checked vendor records on their raw topics, the valid ones keyed by game and with routing headers."""
+    return INGEST.mirrored(steps.headers_from_value(steps.key_from_value(steps.stamp_origin(checked)), RAW_HEADERS))
 
 
-def ingested(records: DataFrame) -> DataFrame:
-    """Vendor records as raw records: keyed by game, with routing headers and their value unchanged."""
-    checked = steps.stamp_origin(INGEST.checked(records))
-    return INGEST.outgoing(INGEST.mirrored(steps.headers_from_value(steps.key_from_value(checked), RAW_HEADERS)))
+def ingested(records: DataFrame, version: SchemaVersion | None = None) -> DataFrame:
+    """Vendor records as raw records or dead letters, with their value unchanged."""
+    return INGEST.outgoing(accepted(INGEST.checked(records, version)))
 
 
 def priceable(events: DataFrame) -> DataFrame:
@@ -112,16 +113,21 @@ def priced(events: DataFrame, context: PricingContext, price: Column) -> DataFra
         F.unix_millis("record_ts").alias("ingest_ts"),
         *("league", "game_id", "team_id", "player_id", "market", "model_version"),
         price.cast("double").alias("odds"),
-        *("venue", "player_name", "home_score", "away_score"),
+        *("venue", "player_name", "state_id", "status", "home_score", "away_score"),
     )
     quotes = steps.stamp_origin(enriched_quotes(events, context))
     updates = quotes.withColumns({"record_value": to_value(update), "reason": F.lit(None).cast("string")})
-    addressed = steps.route_topic_by_league(updates, PRICING.target.prefix)
+    # Folder topics keep a record's position, which one that changes league would share with a record there.
+    stays = F.col("topic") == F.concat(F.lit(PRICING.source.topic("")), "league")
+    partition = F.when(stays, F.col("record_partition")).otherwise(F.shiftrightunsigned(F.hash(*POSITION[:2]), 1))
+    addressed = steps.route_topic_by_league(updates.withColumn("record_partition", partition), PRICING.target.prefix)
     return PRICING.outgoing(steps.headers_from_value(steps.key_from_value(addressed), UPDATE_HEADERS))
 
 
-def made_public(records: DataFrame, internal_fields: Sequence[str] = INTERNAL_FIELDS) -> DataFrame:
+def made_public(
+    records: DataFrame, internal_fields: Sequence[str] = INTERNAL_FIELDS, version: SchemaVersion | None = None
+) -> DataFrame:
     """Internal records as partner records. Partners can read the dead letters too, so those carry no payload."""
-    checked = steps.stamp_origin(PUBLIC.checked(records))
+    checked = steps.stamp_origin(PUBLIC.checked(records, version))
     sanitized = steps.strip_internal_fields(checked, internal_fields, only=steps.is_valid())
     return PUBLIC.outgoing(PUBLIC.mirrored(steps.redact_dead_letters(sanitized)))

@@ -13,17 +13,19 @@ from contextlib import nullcontext
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from linelake.config import CurationConfig
-from linelake.functions.times import HOUR, floor_time, folder_start
+from linelake.functions.times import DAY, HOUR, floor_time, folder_start
 from linelake.operators.cleaning import filter_event_window, in_window, normalize, trim_ids
 from linelake.operators.dedupe import dedupe_latest
-from linelake.sources.bronze import in_window_folders, scan_bronze
+from linelake.operators.joins import lookup
+from linelake.sources.bronze import scan_bronze
 from linelake.sources.folder_table import FolderTable
 from linelake.sources.silver import with_event_folders, with_stored_league
 from linelake.sources.storage import staged
-from linelake.windows import DEFAULT_SINCE, TimeWindow
+from linelake.windows import DEFAULT_SINCE, TimeWindow, as_utc
 
 log = logging.getLogger(__name__)
 
@@ -104,6 +106,29 @@ def merge_updates(silver: FolderTable, updates: DataFrame) -> None:
         silver.merge(fresh, lambda old, new: newest_per_folder(silver, old.unionByName(new)))
 
 
+def append_updates(silver: FolderTable, updates: DataFrame) -> None:
+    """Like `merge_updates`, for frequent small batches: only a folder in which a stored row loses is rewritten.
+
+    The others get one more file, which `compact` merges later. Copies and stale versions cost no write.
+    """
+    silver.recover()
+    if not silver.exists():
+        silver.publish(updates)
+        return
+    keys = ("event_uid", *silver.folder_columns)
+    with staged(updates.select(silver.schema.names), silver.spark) as fresh:
+        stored = lookup(silver.read(silver.folders_of(fresh)), fresh.select(*keys), keys, "left_semi")
+        rivals = stored.withColumn("is_new", F.lit(False)).unionByName(fresh.withColumn("is_new", F.lit(True)))
+        counted = rivals.withColumn("supersedes", F.count("*").over(Window.partitionBy(*keys)) > 1)
+        with staged(dedupe_latest(counted, keys, then=["is_new"]).where("is_new")) as winners:
+            if contested := silver.folders_of(winners.where("supersedes")):
+                folders = winners.where("supersedes").select(*silver.folder_columns, "is_new").distinct()
+                merged = lookup(winners, folders, folders.columns, "left_semi").select(silver.schema.names)
+                silver.rewrite(newest_per_folder(silver, silver.read(contested).unionByName(merged)))
+                winners = lookup(winners, folders, folders.columns, "left_anti")
+            silver.append(winners)
+
+
 def replace_window(silver: FolderTable, updates: DataFrame, window: TimeWindow) -> None:
     """Merge updates into Silver after dropping its rows whose event time lies in the window."""
     silver.recover()
@@ -111,7 +136,9 @@ def replace_window(silver: FolderTable, updates: DataFrame, window: TimeWindow)
         silver.publish(updates)
         return
     with staged(updates.select(silver.schema.names), silver.spark) as fresh:
-        stale = silver.read().where(in_window_folders(window, hourly=False) & in_window(window))
+        has_days = "dt" in silver.folder_columns
+        stored = silver.read_where("dt", lambda day: window.overlaps(as_utc(day), DAY)) if has_days else silver.read()
+        stale = stored.where(in_window(window))
         touched = silver.folders_of(stale.unionByName(fresh))
         kept = silver.read(touched).where(~in_window(window))
         silver.rewrite(newest_per_folder(silver, kept.unionByName(fresh)), covering=touched)

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from linelake.config import CurationConfig
 from linelake.functions.headers import origin_position
+from linelake.functions.payloads import field_names
 from linelake.functions.times import HOUR
 from linelake.operators.bloom import probe_bloom_filter, save_bloom_filter
 from linelake.operators.cleaning import filter_required
 from linelake.operators.joins import lookup
+from linelake.operators.ordered import OrderedGroups, sum_before
 from linelake.operators.records import forget_context, parse_payloads
 from linelake.operators.stages import INGEST, PricingContext, ingested
 from linelake.plans.compaction import compact, export_files, file_report
@@ -20,8 +22,9 @@ from linelake.plans.corrections import create_latest_view, latest_across_generat
 from linelake.plans.curation import catch_up_hours, clean_updates, curate, curated_rows, merge_updates
 from linelake.plans.drills import InterruptedTable, WriteInterrupted
 from linelake.plans.replay import margin_model, replay_dead_letters, reprice
+from linelake.plans.republish import PRICE_TOPICS, republish_updates
 from linelake.plans.retention import expire_records
-from linelake.schemas import POSITION
+from linelake.schemas import POSITION, PRICE_UPDATE
 from linelake.sources.bronze import LEGACY_LAYOUT, TEXT_LAYOUT, in_window_folders, scan_bronze
 from linelake.sources.silver import SILVER_FOLDERS, silver_table, with_event_folders
 from linelake.sources.storage import materialize, new_folder, staged
@@ -169,6 +172,26 @@ def reprice_history(spark: SparkSession, tables: str) -> DataFrame:
     return reprice(read_for_parsing(spark, tables, "vendor_records"), context, margin_model(), "margin-1")
 
 
+def republish_silver(spark: SparkSession, tables: str) -> DataFrame:
+    """Each update's record on the rebuilt price topics, or nulls if it was held back. The job is run twice."""
+    silver, topics = read_table(spark, tables, "silver_odds"), FolderTopics(new_folder(spark, "topics"))
+    for _ in range(2):
+        republish_updates(silver, topics)
+    published = topics.read(spark, PRICE_TOPICS)
+    parsed = parse_payloads(published, PRICE_UPDATE).withColumn("field_names", field_names(F.col("document")))
+    slim = parsed.select(*POSITION, "record_key", "event_uid", "event_ts", "odds", "field_names")
+    numbered = OrderedGroups(published, ["topic", "record_key"], ["record_offset"]).scan(slim, place=sum_before(F.lit(1)))
+    records = numbered.select(
+        "event_uid",
+        F.col("topic").alias("out_topic"),
+        F.col("record_key").cast("string").alias("out_key"),
+        *("record_partition", "record_offset"),
+        (F.col("place") + 1).alias("game_seq"),
+        *("event_ts", "odds", "field_names"),
+    )
+    return lookup(silver.select("event_uid").distinct(), records, ["event_uid"])
+
+
 def _curated(spark: SparkSession, tables: str, window: TimeWindow) -> DataFrame:
     return curated_rows(read_table(spark, tables, "bronze_odds").where(in_window_folders(window)), window)
 

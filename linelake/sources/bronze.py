@@ -46,8 +46,8 @@ def scan_bronze(spark: SparkSession, root: str, window: TimeWindow, layout: Bron
     """All rows of the folders that overlap the window, in all leagues. Missing folders are no error.
 
     Files are listed in those folders only, so a run costs the same however much history the table
-    holds. A table written by a streaming file sink is read through the sink's log instead, which
-    leaves out the files of failed tasks.
+    holds. A table that another program wrote with a streaming file sink is read through the sink's
+    log instead, which leaves out the files of failed tasks.
     """
     has_sink_log = storage.exists(spark, f"{root}/_spark_metadata")
     folders = [root] if has_sink_log else _window_folders(spark, root, window, layout)

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -134,6 +134,26 @@ def read_folders(
     return (without_stand_ins(stored) if standing_in else stored).select(schema.names)
 
 
+def append_once(spark: SparkSession, writer: DataFrameWriter, root: str, batch: str) -> bool:
+    """Add a batch's Parquet files to a table once, however often it is tried. Returns whether this try wrote them.
+
+    The files are written where readers don't look, and moved in only after a note says that they
+    are complete. A later try finds the note and moves in whatever is left. No log lists the table's
+    files, so a reader lists just the folders it needs.
+    """
+    query, _, number = batch.rpartition("-")
+    notes = f"{root}/_landing/{query}/{int(number) // 1000}"
+    if earlier := matching(spark, notes, f"{number}-*.complete"):
+        _move_files(spark, earlier[0].removesuffix(".complete"), root)
+        return False
+    written = ScratchFolder(spark, number, parent=notes)
+    writer.parquet(written.path)
+    write_text(spark, f"{written.path}.complete")
+    _move_files(spark, written.path, root)
+    written.remove()
+    return True
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
     context = spark.sparkContext
@@ -207,6 +227,17 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
         yield spark.read.schema(rows.schema).parquet(literal_glob(path))
 
 
+def _move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files of one tree into the same places of another. A folder that is new there moves whole."""
+    file_system, _ = _locate(spark, source)
+    for path in matching(spark, source, "[!_.]*"):
+        place = f"{target}/{path.rpartition('/')[2]}"
+        if exists(spark, place):
+            _move_files(spark, path, place)
+        elif not file_system.rename(_locate(spark, path)[1], _locate(spark, place)[1]):
+            raise OSError(f"{path} could not be moved to {place}")
+
+
 def _free_text(schema: StructType, folder_columns: Sequence[str]) -> list[str]:
     return [name for name in folder_columns if name not in _OWN_FOLDERS and schema[name].dataType == StringType()]
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,8 +44,12 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 
 def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of records. Parsing costs far more than reading, so one that would idle most cores is dealt out."""
-    records, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    return spread_for_parsing(read_table(spark, folder, name))
+
+
+def spread_for_parsing(records: DataFrame) -> DataFrame:
+    """Parsing costs far more than reading, so records that would idle most cores are dealt out."""
+    cores = records.sparkSession.sparkContext.defaultParallelism
     return records.repartition(cores) if records.rdd.getNumPartitions() <= cores // 4 else records
 
 
@@ -96,12 +100,18 @@ def lay_out_small_files(rows: DataFrame) -> FolderTable:
     return table
 
 
-def split_by_time(rows: DataFrame, ts: str, count: int) -> list[DataFrame]:
-    """All rows, in two or more parts of similar size that follow each other in time."""
+def arrival_parts(rows: DataFrame, ts: str, count: int) -> list[DataFrame]:
+    """All rows of a table as read from its files, in parts of similar size, in which they might have arrived.
+
+    The parts mostly follow each other in time. The rows of every eighth hour are scattered over all
+    of them by their place in the file, so some come early or late, and copies of a row come apart.
+    """
     shares = [number / count for number in range(1, count)]
     cuts = rows.agg(F.percentile_approx(F.unix_micros(ts), shares, 100)).first()[0] or [0] * len(shares)
-    is_past = [F.lit(True), *(F.col(ts) > F.timestamp_micros(F.lit(cut)) for cut in cuts), F.lit(False)]
-    return [rows.where(past_start & ~past_end) for past_start, past_end in pairwise(is_past)]
+    in_time = sum((F.unix_micros(ts) > cut).cast("int") for cut in cuts)
+    scattered = F.pmod(F.hash("_metadata.row_index"), F.lit(count))
+    part = F.when(slot_of(ts, HOUR) % 8 == 1, scattered).otherwise(in_time)
+    return [rows.where(part == number) for number in range(count)]
 
 
 @dataclass(frozen=True)
@@ -114,16 +124,18 @@ class Delivery:
 
 
 def deliveries(
-    records: DataFrame, count: int = 2, upstream: Callable[[DataFrame], DataFrame] | None = None
+    *tables: DataFrame, count: int = 2, upstream: Callable[[DataFrame], DataFrame] | None = None
 ) -> Iterator[Delivery]:
     """Put all records on their topics, one part after the other. The topics last as long as the loop.
 
     A job that is run after each delivery is thus stopped and resumed from its checkpoint in between.
     `upstream` is a stage that the records pass before they reach the job's topics.
     """
-    checkpoint = new_folder(records.sparkSession, "checkpoint")
-    with ScratchFolder(records.sparkSession, "topics") as root:
+    spark = tables[0].sparkSession
+    checkpoint = new_folder(spark, "checkpoint")
+    with ScratchFolder(spark, "topics") as root:
         topics = FolderTopics(root)
-        for number, part in enumerate(split_by_time(records, "record_ts", count), start=1):
+        for number, parts in enumerate(zip(*[arrival_parts(rows, "record_ts", count) for rows in tables]), start=1):
+            part = reduce(DataFrame.unionByName, parts)
             topics.publish(upstream(part) if upstream else part, f"delivery-{number}")
             yield Delivery(topics, checkpoint, is_last=number == count)

@@ -1,7 +1,7 @@
 """Watching latency and the share of dead letters live, in windows of the record time.
 
 Windows are never closed, so a late record still corrects its window. That costs one state row per
-topic and window, whatever the traffic. Results are upserted into day folders.
+topic and window, whatever the traffic. Only the windows that changed are written.
 """
 
 from __future__ import annotations
@@ -14,14 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linelake.functions.times import MINUTE, floor_time, shifted
 from linelake.monitoring.latency import TARGET_MS
-from linelake.operators.cleaning import derive_partition_columns
-from linelake.operators.records import MALFORMED, MISSING_FIELD, MISTYPED
+from linelake.operators.records import MALFORMED, MISSING_FIELD, MISTYPED, forget_context
 from linelake.operators.stages import INGEST, PUBLIC
-from linelake.schemas import BIGINT, BOOLEAN, DOUBLE, POSITION, STRING, TIMESTAMP, table_schema
-from linelake.sources.folder_table import FolderTable
+from linelake.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, table_schema
+from linelake.sources.batch_table import BatchTable
 from linelake.sources.topics import TopicStore
 from linelake.streaming.hot_state import start_upserts
-from linelake.streaming.redelivery import first_copies
+from linelake.streaming.redelivery import read_once
 
 LATENCY_WINDOW, LATENCY_SLIDE = 5 * MINUTE, MINUTE
 DEAD_LETTER_WINDOW = 15 * MINUTE
@@ -31,14 +30,14 @@ _KEY = ("topic", "window_start")
 _WINDOW = table_schema(topic=STRING, window_start=TIMESTAMP, records=BIGINT)
 
 
-def latency_windows_table(spark: SparkSession, root: str) -> FolderTable:
-    schema = table_schema(_WINDOW, slow=BIGINT, max_latency_ms=BIGINT, breached=BOOLEAN, dt=STRING)
-    return FolderTable(spark, root, schema, ("dt",))
+def latency_windows_table(spark: SparkSession, root: str) -> BatchTable:
+    schema = table_schema(_WINDOW, slow=BIGINT, max_latency_ms=BIGINT, breached=BOOLEAN)
+    return BatchTable(spark, root, schema, _KEY)
 
 
-def dead_letter_windows_table(spark: SparkSession, root: str) -> FolderTable:
-    schema = table_schema(_WINDOW, **dict.fromkeys(_REASONS, BIGINT), dead_share=DOUBLE, dt=STRING)
-    return FolderTable(spark, root, schema, ("dt",))
+def dead_letter_windows_table(spark: SparkSession, root: str) -> BatchTable:
+    schema = table_schema(_WINDOW, **dict.fromkeys(_REASONS, BIGINT), dead_share=DOUBLE)
+    return BatchTable(spark, root, schema, _KEY)
 
 
 def start_latency_watch(
@@ -53,7 +52,7 @@ def start_latency_watch(
     prices = PUBLIC.valid(source.stream(spark, PUBLIC.source.leagues))
     latency = F.unix_millis("record_ts") - F.unix_millis("event_ts")
     windows = (
-        first_copies(prices.select(*POSITION, "record_ts", latency.alias("latency_ms")))
+        read_once(prices, ["topic", "record_ts", latency.alias("latency_ms")])
         .withColumn("window_start", F.explode(_sliding_starts("record_ts", LATENCY_WINDOW, LATENCY_SLIDE)))
         .groupBy(*_KEY)
         .agg(
@@ -63,17 +62,16 @@ def start_latency_watch(
         )
         .withColumn("breached", 100 * F.col("slow") > F.col("records"))
     )
-    dated = derive_partition_columns(windows, "window_start")
-    return start_upserts(dated, latency_windows_table(spark, root), _KEY, checkpoint, every)
+    return start_upserts(windows, latency_windows_table(spark, root), checkpoint, every)
 
 
 def start_dead_letter_watch(
     spark: SparkSession, source: TopicStore, root: str, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Count the vendor records that fail validation, per topic, quarter hour and reason."""
-    checked = INGEST.checked(source.stream(spark, INGEST.source.leagues))
+    checked = INGEST.checked(forget_context(source.stream(spark, INGEST.source.leagues)))
     windows = (
-        first_copies(checked.select(*POSITION, "record_ts", "reason"))
+        read_once(checked, ["topic", "record_ts", "reason"])
         .groupBy("topic", floor_time("record_ts", DEAD_LETTER_WINDOW).alias("window_start"))
         .agg(
             F.count("*").alias("records"),
@@ -81,8 +79,7 @@ def start_dead_letter_watch(
             (F.count("reason") / F.count("*")).alias("dead_share"),
         )
     )
-    dated = derive_partition_columns(windows, "window_start")
-    return start_upserts(dated, dead_letter_windows_table(spark, root), _KEY, checkpoint, every)
+    return start_upserts(windows, dead_letter_windows_table(spark, root), checkpoint, every)
 
 
 def _sliding_starts(ts: str, length: timedelta, slide: timedelta) -> Column:

@@ -2,8 +2,7 @@
 
 Both are streaming aggregations that keep the greatest row by event order, so late and repeated
 records can't set them back. Tasks aggregate before the shuffle, which makes a hot game cheap.
-Changed keys are upserted into the folder of the day on which the job first saw the key. Games are
-short, so a batch rewrites the last day or two and never the history.
+A batch writes only the keys that it changed.
 """
 
 from __future__ import annotations
@@ -15,13 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linelake.functions.times import utc_date
 from linelake.operators.cleaning import lowercase_categories
 from linelake.operators.stages import PUBLIC
 from linelake.schemas import BIGINT, DOUBLE, INT, SERIES, STRING, TIMESTAMP, table_schema
-from linelake.sources.folder_table import FolderTable
+from linelake.sources.batch_table import BatchTable
 from linelake.sources.topics import TopicStore
-from linelake.streaming.runner import start_staged_batches, with_read_time
+from linelake.streaming.runner import batch_number, start_batches
 
 # The order of a series' records. Arrival plays no part in it.
 RECORD_ORDER = ("event_ts", "ingest_ts", "record_offset", "record_partition", "topic")
@@ -33,20 +31,18 @@ _LATEST_PRICES = table_schema(
     ingest_ts=TIMESTAMP,
     odds=DOUBLE,
     model_version=STRING,
-    first_seen=STRING,
 )
 STATE_WRITES = table_schema(
     game_id=STRING, state_id=BIGINT, state_ts=TIMESTAMP, status=STRING, home_score=INT, away_score=INT
 )
-_SCOREBOARD = table_schema(STATE_WRITES, first_seen=STRING)
 
 
-def latest_prices_table(spark: SparkSession, root: str) -> FolderTable:
-    return FolderTable(spark, root, _LATEST_PRICES, ("first_seen",))
+def latest_prices_table(spark: SparkSession, root: str) -> BatchTable:
+    return BatchTable(spark, root, _LATEST_PRICES, SERIES)
 
 
-def scoreboard_table(spark: SparkSession, root: str) -> FolderTable:
-    return FolderTable(spark, root, _SCOREBOARD, ("first_seen",))
+def scoreboard_table(spark: SparkSession, root: str) -> BatchTable:
+    return BatchTable(spark, root, STATE_WRITES, ("game_id",))
 
 
 def start_latest_prices(
@@ -55,7 +51,7 @@ def start_latest_prices(
     """Keep the latest valid price of every series in the table at `root`."""
     prices = lowercase_categories(PUBLIC.valid(source.stream(spark, PUBLIC.source.leagues)), ["market"])
     latest = latest_state(prices, SERIES, RECORD_ORDER, ["event_uid", "odds", "model_version"])
-    return start_upserts(latest, latest_prices_table(spark, root), SERIES, checkpoint, every)
+    return start_upserts(latest, latest_prices_table(spark, root), checkpoint, every)
 
 
 def start_scoreboard(writes: DataFrame, root: str, checkpoint: str, every: timedelta | None = None) -> StreamingQuery:
@@ -65,30 +61,26 @@ def start_scoreboard(writes: DataFrame, root: str, checkpoint: str, every: timed
         return F.max(F.when(condition, F.struct("state_ts", "state_id", *columns)))
 
     has_score = F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
-    games = with_read_time(writes).groupBy("game_id").agg(
+    games = writes.groupBy("game_id").agg(
         last_write(F.lit(True)).alias("any"),
         last_write(F.col("status").isNotNull(), "status").alias("with_status"),
         last_write(has_score, "home_score", "away_score").alias("with_score"),
-        _first_seen(),
     )
-    board = games.select(
-        "game_id", "any.*", "with_status.status", "with_score.home_score", "with_score.away_score", "first_seen"
-    )
-    return start_upserts(board, scoreboard_table(writes.sparkSession, root), ["game_id"], checkpoint, every)
+    board = games.select("game_id", "any.*", "with_status.status", "with_score.home_score", "with_score.away_score")
+    return start_upserts(board, scoreboard_table(writes.sparkSession, root), checkpoint, every)
 
 
 def latest_state(stream: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Per key, the `order` and `values` columns of its last row, and `first_seen`."""
-    state = with_read_time(stream).groupBy(*keys).agg(F.max(F.struct(*order, *values)).alias("latest"), _first_seen())
-    return state.select(*keys, "latest.*", "first_seen")
+    """Per key, the `order` and `values` columns of its last row."""
+    return stream.groupBy(*keys).agg(F.max(F.struct(*order, *values)).alias("latest")).select(*keys, "latest.*")
 
 
 def start_upserts(
-    aggregated: DataFrame, table: FolderTable, keys: Sequence[str], checkpoint: str, every: timedelta | None = None
+    aggregated: DataFrame, table: BatchTable, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """After each micro-batch, upsert the groups of a streaming aggregation that changed."""
-    return start_staged_batches(aggregated, lambda changed, _: table.upsert(changed, keys), checkpoint, every, "update")
 
+    def upsert(changed: DataFrame, name: str) -> None:
+        table.put(changed, batch_number(name))
 
-def _first_seen() -> Column:
-    return utc_date(F.min("read_at")).alias("first_seen")
+    return start_batches(aggregated, upsert, checkpoint, every, "update")

@@ -1,7 +1,7 @@
 """Alerts on sudden jumps in a market's implied probability.
 
 A late price lands between two others, which can raise two alerts and void one. So prices are kept
-in a history table by event day, and each batch judges again the stretches of the series that it
+in a history table by event hour, and each batch judges again the stretches of the series that it
 touches. The alerts are the same however the prices were batched.
 """
 
@@ -15,19 +15,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linelake.functions.prices import denoised, implied_probability, is_american
-from linelake.functions.times import MINUTE, shifted, slot_of, slot_start, utc_date
-from linelake.operators.cleaning import derive_partition_columns, lowercase_categories
+from linelake.functions.times import MINUTE, shifted, slot_of, slot_start, utc_date, utc_date_hour
+from linelake.operators.cleaning import lowercase_categories
 from linelake.operators.joins import lookup
 from linelake.operators.ordered import OrderedGroups, previous
 from linelake.operators.stages import PUBLIC
 from linelake.schemas import BIGINT, DOUBLE, POSITION_SCHEMA, SERIES, STRING, TIMESTAMP, table_schema
+from linelake.sources.batch_table import BatchTable
 from linelake.sources.folder_table import FolderTable
+from linelake.sources.storage import staged
 from linelake.sources.topics import TopicStore
 from linelake.streaming.hot_state import RECORD_ORDER
-from linelake.streaming.runner import start_staged_batches
+from linelake.streaming.runner import batch_number, start_staged_batches
 
 _PRICE = table_schema(POSITION_SCHEMA, **dict.fromkeys(SERIES, STRING), event_ts=TIMESTAMP)
-_TICKS = table_schema(_PRICE, ingest_ts=TIMESTAMP, odds=DOUBLE, slot=BIGINT, dt=STRING)
+_TICKS = table_schema(_PRICE, ingest_ts=TIMESTAMP, odds=DOUBLE, slot=BIGINT, hour=STRING)
 _STRETCH = (*SERIES, "slot")
 
 
@@ -57,35 +59,35 @@ class PriceJumps:
         return FolderTable(self.spark, f"{self.root}/alerts", schema, ("dt",))
 
     @property
-    def history(self) -> FolderTable:
-        return FolderTable(self.spark, f"{self.root}/history", table_schema(_TICKS, batch=STRING), ("dt", "batch"))
+    def history(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.root}/history", _TICKS, (*SERIES, *RECORD_ORDER), "hour")
 
     def start(self, source: TopicStore, checkpoint: str, every: timedelta | None = None) -> StreamingQuery:
         prices = PUBLIC.valid(source.stream(self.spark, PUBLIC.source.leagues)).where(is_american(F.col("odds")))
-        ticks = lowercase_categories(prices, ["market"]).withColumn("slot", slot_of("event_ts", self.within))
-        return start_staged_batches(derive_partition_columns(ticks).select(_TICKS.names), self.add, checkpoint, every)
+        placed = prices.withColumns({"slot": slot_of("event_ts", self.within), "hour": utc_date_hour("event_ts")})
+        ticks = lowercase_categories(placed, ["market"]).select(_TICKS.names)
+        return start_staged_batches(ticks, self.add, checkpoint, every)
 
     def add(self, ticks: DataFrame, batch: str) -> None:
         """Take in a batch of prices. Doing so twice changes nothing."""
         self.alerts.recover()
-        self.history.overwrite_folders(ticks.withColumn("batch", F.lit(batch)))
+        self.history.put(ticks, batch_number(batch))
         # A new price affects its slot and the next. The slot before is needed to judge them.
         slot, step = F.col("slot"), F.col("step")
         around = ticks.withColumn("step", F.explode(F.lit([-1, 0, 1]))).withColumn("slot", slot + step)
-        days = self.alerts.folders_of(around.select(utc_date(slot_start(slot, self.within)).alias("dt")))
-        stretches = around.groupBy(*_STRETCH).agg((F.max(step) >= 0).alias("is_affected"))
-        # The bounds let Parquet's statistics skip the day's earlier batches.
-        first, last = around.agg(F.min(slot), F.max(slot)).first()
-        history = self.history.read(days).where(slot.between(first, last)).drop("batch")
+        hours = self.history.periods_of(around.withColumn("hour", utc_date_hour(slot_start(slot, self.within))))
+        days = {(hour.rpartition("-")[0],) for hour in hours}
+        affected = around.where(step >= 0).select(*_STRETCH).distinct()
 
         stored = self.alerts.read(days).withColumn("slot", slot_of("event_ts", self.within))
-        kept = lookup(stored, stretches.where("is_affected"), _STRETCH, "left_anti").drop("slot")
-        self.alerts.rewrite(kept.unionByName(self._jumps(history, stretches)), covering=days)
+        kept = lookup(stored, affected, _STRETCH, "left_anti").drop("slot")
+        with staged(self.history.read(hours, among=around.select(*_STRETCH).distinct())) as nearby:
+            jumps = lookup(self._jumps(nearby), affected, _STRETCH, "left_semi")
+            self.alerts.rewrite(kept.unionByName(jumps.select(kept.columns)), covering=days)
 
-    def _jumps(self, history: DataFrame, stretches: DataFrame) -> DataFrame:
-        nearby = lookup(history.distinct(), stretches, _STRETCH, "inner")
-        paired = OrderedGroups(history, SERIES, RECORD_ORDER).scan(nearby, before=previous("event_ts", "odds"))
+    def _jumps(self, ticks: DataFrame) -> DataFrame:
+        paired = OrderedGroups(ticks, SERIES, RECORD_ORDER).scan(before=previous("event_ts", "odds"))
         move = implied_probability(F.col("odds")) - implied_probability(F.col("before.odds"))
         is_soon = F.col("event_ts") <= shifted("before.event_ts", self.within)
-        jumps = paired.where(F.col("is_affected") & is_soon & (F.abs(denoised(move)) >= self.size))
-        return jumps.withColumn("previous_odds", F.col("before.odds")).select(self.alerts.schema.names)
+        jumps = paired.where(is_soon & (F.abs(denoised(move)) >= self.size))
+        return jumps.withColumns({"previous_odds": F.col("before.odds"), "dt": utc_date("event_ts")})

@@ -15,15 +15,16 @@ from linelake.functions.headers import header_text
 from linelake.operators.cleaning import derive_partition_columns, lowercase_categories
 from linelake.operators.records import attach_lineage, filter_tombstones, parse_payloads
 from linelake.operators.stages import PUBLIC
-from linelake.plans.curation import merge_updates, newest_per_folder, rebuild_window
+from linelake.plans.curation import append_updates, newest_per_folder, rebuild_window
 from linelake.schemas import LANDED_BRONZE, ODDS_UPDATE, PRICE_UPDATE
+from linelake.sources import storage
 from linelake.sources.bronze import LANDED_LAYOUT
 from linelake.sources.catalog import SILVER_TABLE, register_external_table
 from linelake.sources.folder_table import FolderTable
 from linelake.sources.silver import with_event_folders, with_stored_league
 from linelake.sources.topics import INTERNAL_TOPICS, Subscription, TopicStore
 from linelake.streaming.redelivery import read_once
-from linelake.streaming.runner import start, start_batches
+from linelake.streaming.runner import start_batches
 from linelake.windows import DEFAULT_SINCE
 
 LANDED_TOPICS = tuple(INTERNAL_TOPICS.topic(league) for league in ("nba", "nfl", "mlb"))
@@ -56,14 +57,18 @@ def start_bronze_landing(
     busy one is written by more tasks the more records it has.
     """
     rows = bronze_rows(read_once(source.stream(spark, Subscription.to(*topics))))
+    if storage.exists(spark, f"{bronze_root}/_spark_metadata"):
+        raise ValueError(f"{bronze_root} belongs to a file sink, whose log would hide the new files; land in a new root")
     folders = LANDED_LAYOUT.folder_columns
-    writer = (
-        rows.repartition(*folders, F.floor(F.col("source_offset") / max_records))
-        .writeStream.format("parquet")
-        .partitionBy(*folders)
-        .options(path=bronze_root, maxRecordsPerFile=max_records)
-    )
-    return start(spark, writer, checkpoint, every)
+    dealt = storage.with_stand_ins(rows, folders).repartition(*folders, F.floor(F.col("source_offset") / max_records))
+
+    def land(batch: DataFrame, name: str) -> None:
+        writer = batch.write.partitionBy(*folders).option("maxRecordsPerFile", max_records)
+        if not storage.append_once(spark, writer, bronze_root, name):
+            # The stream's state moves on only if the batch is computed.
+            batch.write.format("noop").save(mode="append")
+
+    return start_batches(dealt, land, checkpoint, every)
 
 
 def run_analytics_path(
@@ -96,6 +101,6 @@ def start_continuous_silver(
     updates = with_event_folders(with_stored_league(lowercase_categories(valid.select(ODDS_UPDATE.names))), silver)
 
     def merge_batch(batch: DataFrame, _: str) -> None:
-        merge_updates(silver, newest_per_folder(silver, batch))
+        append_updates(silver, newest_per_folder(silver, batch))
 
     return start_batches(updates, merge_batch, checkpoint, every)

@@ -14,12 +14,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linelake.functions.headers import ERROR_STAGE, header_text, origin_position
 from linelake.operators.dedupe import first_per_key
-from linelake.operators.records import forget_context, parse_payloads
-from linelake.operators.stages import INGEST, PRICING, PUBLIC, PricingContext, ingested, made_public, priceable, priced
+from linelake.operators.records import forget_context, is_valid, parse_payloads
+from linelake.operators.schema_versions import SchemaVersion
+from linelake.operators.stages import (
+    INGEST,
+    PRICING,
+    PUBLIC,
+    PricingContext,
+    accepted,
+    ingested,
+    made_public,
+    priceable,
+    priced,
+)
 from linelake.schemas import INTERNAL_FIELDS, POSITION, PRICE_UPDATE
+from linelake.sources.reference import ReferenceData
 from linelake.sources.topics import Subscription, TopicStore
+from linelake.streaming.game_states import GameStates, scoreboards
 from linelake.streaming.redelivery import read_once
-from linelake.streaming.runner import start_batches, start_staged_batches
+from linelake.streaming.runner import batch_number, start_batches, start_staged_batches
 
 
 def start_mirror(
@@ -35,33 +48,58 @@ def start_mirror(
 
 
 def start_vendor_ingest(
-    spark: SparkSession, source: TopicStore, target: TopicStore, checkpoint: str, every: timedelta | None = None
+    spark: SparkSession,
+    source: TopicStore,
+    target: TopicStore,
+    checkpoint: str,
+    every: timedelta | None = None,
+    version: SchemaVersion | None = None,
 ) -> StreamingQuery:
-    """Mirror the vendor topics into keyed, validated raw topics."""
+    """Mirror the vendor topics into keyed raw topics, validated by the stage's rules or by a registered `version`."""
     records = read_once(forget_context(source.stream(spark, INGEST.source.leagues)))
-    return start_batches(ingested(records), target.publish, checkpoint, every)
+    return start_batches(ingested(records, version), target.publish, checkpoint, every)
 
 
 def start_pricing(
-    spark: SparkSession,
     source: TopicStore,
     target: TopicStore,
-    load_context: Callable[[], PricingContext],
+    reference: ReferenceData,
+    states: GameStates,
     price: Column,
     checkpoint: str,
     every: timedelta | None = None,
+    writes: DataFrame | None = None,
 ) -> StreamingQuery:
     """Enrich the quotes on the raw topics, price them with `price`, and publish them by league.
 
-    `load_context` is called for each micro-batch, so that a running stream sees new game states.
+    A quote gets its game's last state write at its time, taken whole. Each micro-batch first adds
+    what has come on the stream `writes` to `states`, and then uses the newest reference data.
     """
-    events = PRICING.valid(source.stream(spark, PRICING.source.leagues))
+    events = PRICING.valid(source.stream(states.spark, PRICING.source.leagues))
+    return _start_pricing(events, writes, target, reference, states, states.writes_for, price, checkpoint, every)
 
-    def publish_prices(batch: DataFrame, name: str) -> None:
-        target.publish(priced(batch, load_context().narrowed_to(batch), price), name)
 
-    slim = priceable(events).drop("document", "record_key", "record_value")
-    return start_staged_batches(read_once(slim), publish_prices, checkpoint, every)
+def start_live_pricing(
+    source: TopicStore,
+    target: TopicStore,
+    reference: ReferenceData,
+    states: GameStates,
+    price: Column,
+    checkpoint: str,
+    every: timedelta | None = None,
+    writes: DataFrame | None = None,
+) -> StreamingQuery:
+    """Like `start_pricing`, but straight from the vendor topics, which saves a hop, and from the game's scoreboard.
+
+    On a scoreboard, a write without a status or without both scores leaves the known ones standing.
+    """
+    checked = INGEST.checked(forget_context(source.stream(states.spark, INGEST.source.leagues)))
+
+    def boards_for(quotes: DataFrame) -> DataFrame:
+        return scoreboards(states.writes_for(quotes))
+
+    events = accepted(checked.where(is_valid()))
+    return _start_pricing(events, writes, target, reference, states, boards_for, price, checkpoint, every)
 
 
 def start_public_feed(
@@ -71,10 +109,11 @@ def start_public_feed(
     checkpoint: str,
     every: timedelta | None = None,
     internal_fields: Sequence[str] = INTERNAL_FIELDS,
+    version: SchemaVersion | None = None,
 ) -> StreamingQuery:
     """Mirror the internal price topics into the partner feed, without the internal fields."""
     records = read_once(source.stream(spark, PUBLIC.source.leagues))
-    return start_batches(made_public(records, internal_fields), target.publish, checkpoint, every)
+    return start_batches(made_public(records, internal_fields, version), target.publish, checkpoint, every)
 
 
 def run_live_path(
@@ -82,13 +121,14 @@ def run_live_path(
     vendor: TopicStore,
     core: TopicStore,
     edge: TopicStore,
-    load_context: Callable[[], PricingContext],
+    reference: ReferenceData,
+    states: GameStates,
     price: Column,
     checkpoint: str,
 ) -> None:
     """Take what has arrived on the vendor topics through all three stages, each with a checkpoint of its own."""
     start_vendor_ingest(spark, vendor, core, f"{checkpoint}/{INGEST.name}").awaitTermination()
-    start_pricing(spark, core, core, load_context, price, f"{checkpoint}/{PRICING.name}").awaitTermination()
+    start_pricing(core, core, reference, states, price, f"{checkpoint}/{PRICING.name}").awaitTermination()
     start_public_feed(spark, core, edge, f"{checkpoint}/{PUBLIC.name}").awaitTermination()
 
 
@@ -115,3 +155,27 @@ def record_fates(core: DataFrame, edge: DataFrame) -> DataFrame:
     return first_per_key(sightings, POSITION, [F.desc("progress")]).select(
         *POSITION, F.get(F.lit(list(fates)), "progress").alias("fate"), "last_topic", *prices
     )
+
+
+def _start_pricing(
+    events: DataFrame,
+    writes: DataFrame | None,
+    target: TopicStore,
+    reference: ReferenceData,
+    states: GameStates,
+    states_for: Callable[[DataFrame], DataFrame],
+    price: Column,
+    checkpoint: str,
+    every: timedelta | None,
+) -> StreamingQuery:
+    stream = read_once(priceable(events), [*POSITION, "record_ts", "headers", *PRICING.schema.fields])
+    if writes is not None:
+        stream = stream.unionByName(writes.select(F.struct("*").alias("write")), allowMissingColumns=True)
+
+    def publish_prices(batch: DataFrame, name: str) -> None:
+        if writes is not None:
+            states.add(batch.select("write.*"), batch_number(name))
+            batch = batch.where(F.isnull("write")).drop("write")
+        target.publish(priced(batch, PricingContext(*reference.current(), states_for(batch)), price), name)
+
+    return start_staged_batches(stream, publish_prices, checkpoint, every)

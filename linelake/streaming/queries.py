@@ -11,38 +11,47 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linelake.functions.headers import ERROR_REASON, header_text, origin_position
+from linelake.functions.headers import ERROR_FIELDS, ERROR_REASON, SCHEMA_VERSION, header_text, origin_position
 from linelake.functions.payloads import FieldType, PayloadSchema, field_names
 from linelake.functions.prices import american_odds
+from linelake.functions.times import MILLISECOND, instant
 from linelake.operators.records import forget_context, parse_payloads
-from linelake.operators.stages import RAW_HEADERS, PricingContext, ingested
+from linelake.operators.schema_versions import version_in_force
+from linelake.operators.stages import RAW_HEADERS, ingested
+from linelake.plans.replay import margin_model
 from linelake.schemas import LANDED_BRONZE, POSITION, PRICE_UPDATE
 from linelake.sources.bronze import LANDED_LAYOUT
 from linelake.sources.catalog import external_table_sql
+from linelake.sources.reference import ReferenceData
 from linelake.sources.silver import silver_table
 from linelake.sources.storage import ScratchFolder, new_folder, read_folders
 from linelake.sources.tables import (
     BRONZE_UNTIL,
     TOPICS_UNTIL,
+    arrival_parts,
     deliveries,
-    read_all_records,
-    read_for_parsing,
     read_table,
     read_tables,
-    split_by_time,
+    spread_for_parsing,
 )
 from linelake.sources.topics import ALL_TOPICS, VENDOR_TOPICS, FolderTopics, Subscription
 from linelake.streaming import health, hot_state, jumps, landing, live_path, redelivery, sessions
+from linelake.streaming.game_states import GameStates
+from linelake.streaming.runner import catch_up, running
 from linelake.streaming.unpriced import UnpricedQuotes
+from linelake.windows import as_utc
 
 # Jobs that carry state from batch to batch get one delivery more than the others.
 _STATEFUL_DELIVERIES = 3
+_SECOND_PHASE, _LIVE_INTERVAL = as_utc("2025-09-12T12:00:00Z"), 100 * MILLISECOND
 
 _ENRICHED_UPDATE = PayloadSchema(
     {
         **PRICE_UPDATE.fields,
         "venue": FieldType.STRING,
         "player_name": FieldType.STRING,
+        "state_id": FieldType.NUMBER,
+        "status": FieldType.STRING,
         "home_score": FieldType.NUMBER,
         "away_score": FieldType.NUMBER,
     }
@@ -62,9 +71,9 @@ def vendor_ingest(spark: SparkSession, tables: str) -> DataFrame:
 def enrich_and_publish(spark: SparkSession, tables: str) -> DataFrame:
     """The enriched updates published for the ingested quotes, priced at the vendor's fair probability."""
     core, context, price = FolderTopics(new_folder(spark, "core")), _context(spark, tables), _fair_price()
-    vendor = read_for_parsing(spark, tables, "vendor_records")
-    for raw in deliveries(vendor, upstream=lambda records: ingested(forget_context(records))):
-        live_path.start_pricing(spark, raw.topics, core, lambda: context, price, raw.checkpoint).awaitTermination()
+    vendor = read_table(spark, tables, "vendor_records")
+    for raw in deliveries(vendor, upstream=lambda records: ingested(forget_context(spread_for_parsing(records)))):
+        live_path.start_pricing(raw.topics, core, *context, price, raw.checkpoint).awaitTermination()
     return parse_payloads(core.read(spark), _ENRICHED_UPDATE).select(
         *origin_position(),
         F.col("topic").alias("out_topic"),
@@ -88,10 +97,79 @@ def vendor_to_public(spark: SparkSession, tables: str) -> DataFrame:
     core, edge = FolderTopics(new_folder(spark, "core")), FolderTopics(new_folder(spark, "edge"))
     context, price = _context(spark, tables), _fair_price()
     for vendor in deliveries(read_table(spark, tables, "vendor_records")):
-        live_path.run_live_path(spark, vendor.topics, core, edge, lambda: context, price, vendor.checkpoint)
+        live_path.run_live_path(spark, vendor.topics, core, edge, *context, price, vendor.checkpoint)
     return live_path.record_fates(core.read(spark), edge.read(spark))
 
 
+def live_pricing_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The quotes as one running job priced them from its hot state, with the example margin model.
+
+    Games, rosters, state writes and records arrive in two phases, and the second reaches the job
+    while it runs. Within the first, the job is stopped and resumed.
+    """
+    records, writes, games, rosters = read_tables(spark, tables, "vendor_records", "game_states", "games", "rosters")
+    core = FolderTopics(new_folder(spark, "core"))
+
+    def phase_of(ts: str) -> Column:
+        return F.when(F.col(ts) < instant(_SECOND_PHASE), 1).otherwise(2)
+
+    with ScratchFolder(spark, "live") as root:
+        vendor, states = FolderTopics(f"{root}/vendor"), GameStates(spark, f"{root}/states")
+        reference = ReferenceData(spark, f"{root}/reference")
+
+        def open_phase(phase: int) -> None:
+            games.where(phase_of("start_ts") <= phase).write.parquet(f"{root}/reference/{phase}/games.parquet")
+            rosters.where(phase_of("valid_from") <= phase).write.parquet(f"{root}/reference/{phase}/rosters.parquet")
+            writes.where(phase_of("state_ts") == phase).write.parquet(f"{root}/writes", mode="append")
+
+        def start() -> StreamingQuery:
+            arriving = spark.readStream.schema(writes.schema).parquet(f"{root}/writes")
+            job = vendor, core, reference, states, margin_model(), f"{root}/checkpoint"
+            return live_path.start_live_pricing(*job, every=_LIVE_INTERVAL, writes=arriving)
+
+        early, late = arrival_parts(records.where(phase_of("record_ts") == 1), "record_ts", 2)
+        open_phase(1)
+        vendor.publish(early, "early")
+        with running(start()) as query:
+            catch_up(query)
+        vendor.publish(late, "late")
+        with running(start()) as query:
+            catch_up(query)
+            open_phase(2)
+            catch_up(query)
+            vendor.publish(records.where(phase_of("record_ts") == 2), "second")
+            catch_up(query)
+    return parse_payloads(core.read(spark), _ENRICHED_UPDATE).select(
+        *origin_position(),
+        F.col("topic").alias("out_topic"),
+        *("event_uid", "event_ts", "game_id", "venue", "player_name"),
+        F.col("members.state_id").cast("bigint").alias("state_id"),
+        "status",
+        *[F.col(name).cast("int") for name in ("home_score", "away_score")],
+        "odds",
+    )
+
+
+def registry_enforcement_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """What both mirror hops make of each record under the newest backward compatible version of its schema."""
+    registry = read_table(spark, tables, "schema_fields")
+
+    def enforced(subject: str, start: Callable[..., StreamingQuery]) -> DataFrame:
+        target, version = FolderTopics(new_folder(spark, subject)), version_in_force(registry, subject)
+        for source in deliveries(read_table(spark, tables, f"{subject}_records")):
+            start(spark, source.topics, target, source.checkpoint, version=version).awaitTermination()
+        return target.read(spark).select(
+            F.lit(subject).alias("subject"),
+            *origin_position(),
+            header_text(SCHEMA_VERSION).cast("int").alias("schema_version"),
+            header_text(ERROR_REASON).alias("reason"),
+            header_text(ERROR_FIELDS).alias("bad_fields"),
+            F.col("topic").alias("out_topic"),
+        )
+
+    return enforced("vendor", live_path.start_vendor_ingest).union(enforced("internal", live_path.start_public_feed))
+
+
 def bronze_landing(spark: SparkSession, tables: str) -> DataFrame:
     """The internal topics as landed in Bronze."""
     root = _land(spark, tables, landing.ROLL_RECORDS)
@@ -130,7 +208,7 @@ def stream_to_silver(spark: SparkSession, tables: str) -> DataFrame:
 def continuous_silver_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Silver as kept current straight from the internal stream."""
     silver = silver_table(spark, new_folder(spark, "silver"))
-    for core in deliveries(read_table(spark, tables, "internal_records"), _STATEFUL_DELIVERIES):
+    for core in deliveries(read_table(spark, tables, "internal_records"), count=_STATEFUL_DELIVERIES):
         landing.start_continuous_silver(core.topics, silver, core.checkpoint).awaitTermination()
     return silver.read()
 
@@ -138,7 +216,7 @@ def continuous_silver_stream(spark: SparkSession, tables: str) -> DataFrame:
 def dedupe_redelivery_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The internal records that remain when producer retries and repeated reads are suppressed."""
     passed = FolderTopics(new_folder(spark, "passed"))
-    for core in deliveries(read_table(spark, tables, "internal_records"), _STATEFUL_DELIVERIES):
+    for core in deliveries(read_table(spark, tables, "internal_records"), count=_STATEFUL_DELIVERIES):
         redelivery.start_redelivery_filter(spark, core.topics, passed, core.checkpoint).awaitTermination()
     digest = redelivery.value_digest().alias("value_sha256")
     prices = parse_payloads(passed.read(spark), PRICE_UPDATE)
@@ -148,7 +226,7 @@ def dedupe_redelivery_stream(spark: SparkSession, tables: str) -> DataFrame:
 def latest_price_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The latest price of every market."""
     root = _keep_table(spark, tables, "internal_records", hot_state.start_latest_prices)
-    return hot_state.latest_prices_table(spark, root).read().drop("first_seen")
+    return hot_state.latest_prices_table(spark, root).read()
 
 
 def hot_state_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -156,7 +234,7 @@ def hot_state_stream(spark: SparkSession, tables: str) -> DataFrame:
     root, checkpoint = new_folder(spark, "scoreboard"), new_folder(spark, "checkpoint")
     for writes in _state_deliveries(spark, tables):
         hot_state.start_scoreboard(writes, root, checkpoint).awaitTermination()
-    return hot_state.scoreboard_table(spark, root).read().drop("first_seen")
+    return hot_state.scoreboard_table(spark, root).read()
 
 
 def latest_state_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -165,26 +243,26 @@ def latest_state_stream(spark: SparkSession, tables: str) -> DataFrame:
     key, order, values = ["game_id"], ["state_ts", "state_id"], ["status", "home_score", "away_score"]
     for writes in _state_deliveries(spark, tables):
         latest = hot_state.latest_state(writes, key, order, values)
-        hot_state.start_upserts(latest, table, key, checkpoint).awaitTermination()
-    return table.read().drop("first_seen")
+        hot_state.start_upserts(latest, table, checkpoint).awaitTermination()
+    return table.read()
 
 
 def latency_target_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Slow records per internal topic and sliding five-minute window."""
     root = _keep_table(spark, tables, "internal_records", health.start_latency_watch)
-    return health.latency_windows_table(spark, root).read().drop("dt")
+    return health.latency_windows_table(spark, root).read()
 
 
 def dead_letter_rate_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Failed records per vendor topic and quarter hour."""
     root = _keep_table(spark, tables, "vendor_records", health.start_dead_letter_watch)
-    return health.dead_letter_windows_table(spark, root).read().drop("dt")
+    return health.dead_letter_windows_table(spark, root).read()
 
 
 def game_sessions_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Each game's sessions of vendor activity."""
     root = _keep_table(spark, tables, "vendor_records", sessions.start_game_sessions)
-    return sessions.sessions_table(spark, root).read().drop("batch", "dt")
+    return sessions.sessions_table(spark, root).read().drop("batch", "days")
 
 
 def price_jump_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -197,7 +275,7 @@ def unpriced_events_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The vendor quotes that got no price within five seconds."""
     unpriced = UnpricedQuotes(spark, new_folder(spark, "unpriced"))
     feeds = read_tables(spark, tables, "vendor_records", "internal_records")
-    for vendor, core in zip(*[deliveries(feed, _STATEFUL_DELIVERIES) for feed in feeds], strict=True):
+    for vendor, core in zip(*[deliveries(feed, count=_STATEFUL_DELIVERIES) for feed in feeds], strict=True):
         unpriced.start(vendor.topics, core.topics, vendor.checkpoint).awaitTermination()
     unpriced.settle()
     return unpriced.alerts.read().drop("dt")
@@ -231,8 +309,10 @@ def _fair_price() -> Column:
     return american_odds(F.col("prob"))
 
 
-def _context(spark: SparkSession, tables: str) -> PricingContext:
-    return PricingContext.of(*read_tables(spark, tables, "games", "rosters", "game_states"))
+def _context(spark: SparkSession, tables: str) -> tuple[ReferenceData, GameStates]:
+    states = GameStates(spark, new_folder(spark, "states"))
+    states.add(read_table(spark, tables, "game_states"), batch=0)
+    return ReferenceData(spark, tables), states
 
 
 def _land(spark: SparkSession, tables: str, max_records: int) -> str:
@@ -245,7 +325,7 @@ def _land(spark: SparkSession, tables: str, max_records: int) -> str:
 
 def _mirrored(spark: SparkSession, tables: str, topics: Subscription) -> DataFrame:
     target = FolderTopics(new_folder(spark, "mirror"))
-    for source in deliveries(read_all_records(spark, tables)):
+    for source in deliveries(*read_tables(spark, tables, "vendor_records", "internal_records")):
         live_path.start_mirror(spark, source.topics, target, topics, source.checkpoint).awaitTermination()
     return target.read(spark)
 
@@ -253,7 +333,7 @@ def _mirrored(spark: SparkSession, tables: str, topics: Subscription) -> DataFra
 def _keep_table(spark: SparkSession, tables: str, name: str, start: Callable[..., StreamingQuery]) -> str:
     """Deliver a table of records to a job that keeps a table, and return that table's root."""
     root = new_folder(spark, "table")
-    for source in deliveries(read_table(spark, tables, name), _STATEFUL_DELIVERIES):
+    for source in deliveries(read_table(spark, tables, name), count=_STATEFUL_DELIVERIES):
         start(spark, source.topics, root, source.checkpoint).awaitTermination()
     return root
 
@@ -262,6 +342,6 @@ def _state_deliveries(spark: SparkSession, tables: str) -> Iterator[DataFrame]:
     """The stream of game state writes, each time that more of them have arrived."""
     states = read_table(spark, tables, "game_states")
     with ScratchFolder(spark, "states") as inbox:
-        for part in split_by_time(states, "state_ts", _STATEFUL_DELIVERIES):
+        for part in arrival_parts(states, "state_ts", _STATEFUL_DELIVERIES):
             part.write.parquet(inbox, mode="append")
             yield spark.readStream.schema(states.schema).parquet(inbox)

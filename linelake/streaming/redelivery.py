@@ -1,8 +1,8 @@
-"""Suppressing copies in a stream, with bounded state and without dropping anything for being late.
+"""Suppressing copies in a stream, however late they come, and without dropping anything for being late.
 
-A watermark on event time would bound the state too, but it discards records that fall behind it.
-Here it runs on the time at which the job reads a record, so no record can be late, and a key is
-remembered for a fixed time after it was first read.
+Keys are remembered for good, on disk. Where the source's retention bounds how late a copy can be
+read, `MEMORY_SETTING` bounds the state. It runs on the time at which the job reads a record, since a
+watermark on event time would discard the records that fall behind it.
 """
 
 from __future__ import annotations
@@ -16,23 +16,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linelake.functions.headers import ORIGIN_TOPIC, header_text
-from linelake.functions.times import interval_text
+from linelake.functions.headers import origin_position
 from linelake.operators.stages import PUBLIC
 from linelake.schemas import ENVELOPE, POSITION
 from linelake.sources.topics import TopicStore
 from linelake.streaming.runner import start_batches, with_read_time
 
-# As long as any topic of the feed keeps a record, and so as long as it can be read a second time.
-MEMORY = timedelta(days=7)
+# The session setting for how long a key is remembered after it was first read, such as "7 days".
+MEMORY_SETTING = "spark.linelake.copyMemory"
 
 
-def first_copies(stream: DataFrame, keys: Sequence[str] = POSITION, memory: timedelta | None = MEMORY) -> DataFrame:
-    """The first row of each key. With `memory=None`, keys are remembered forever."""
-    stream = thin_out_copies(stream, keys)
+def first_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key."""
+    stream, memory = thin_out_copies(stream, keys), stream.sparkSession.conf.get(MEMORY_SETTING, None)
     if memory is None:
         return stream.dropDuplicates(list(keys))
-    stamped = with_read_time(stream).withWatermark("read_at", interval_text(memory))
+    stamped = with_read_time(stream).withWatermark("read_at", memory)
     return stamped.dropDuplicatesWithinWatermark(list(keys)).drop("read_at")
 
 
@@ -52,13 +51,16 @@ def thin_out_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.mapInArrow(firsts, rows.schema)
 
 
-def read_once(records: DataFrame) -> DataFrame:
-    """Drop repeated reads of a record.
+def read_once(records: DataFrame, columns: Sequence[Column | str] = ("*",)) -> DataFrame:
+    """These columns of each record, once, whether it was read twice or a retry published it again at a new offset.
 
-    In a folder topic that several topics feed, a position is unique only with the origin topic.
+    Within a topic, a record is known by where it entered the feed, or else by its own position.
     """
-    marked = records.withColumn("_origin", header_text(ORIGIN_TOPIC))
-    return first_copies(marked, [*POSITION, "_origin"]).drop("_origin")
+    origin_topic, *origin = origin_position()
+    place = [F.coalesce(stamped, own) for stamped, own in zip(origin, POSITION[1:])]
+    identity = dict(zip(("_topic", "_origin", "_partition", "_offset"), (F.col("topic"), origin_topic, *place)))
+    marked = records.select(*columns, *[part.alias(name) for name, part in identity.items()])
+    return first_copies(marked, list(identity)).drop(*identity)
 
 
 def value_digest() -> Column:
@@ -71,7 +73,6 @@ def start_redelivery_filter(
     target: TopicStore,
     checkpoint: str,
     every: timedelta | None = None,
-    memory: timedelta | None = MEMORY,
 ) -> StreamingQuery:
     """Pass on, unchanged, one of each set of valid price records with the same partition and bytes.
 
@@ -79,5 +80,5 @@ def start_redelivery_filter(
     """
     valid = PUBLIC.valid(source.stream(spark, PUBLIC.source.leagues))
     digested = valid.select(*ENVELOPE.names, F.unhex(value_digest()).alias("digest"))
-    passed = first_copies(digested, ["topic", "record_partition", "digest"], memory).drop("digest")
+    passed = first_copies(digested, ["topic", "record_partition", "digest"]).drop("digest")
     return start_batches(passed, target.publish, checkpoint, every)

@@ -77,6 +77,29 @@ def start_staged_batches(
     return start_batches(stream, handle_copy, checkpoint, every, mode)
 
 
+@contextmanager
+def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    """A query that is stopped at the end of the block."""
+    try:
+        yield query
+    finally:
+        query.stop()
+
+
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has processed all that has arrived.
+
+    Spark's first answer may come from a look at the sources that began before the last arrival.
+    """
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
+def batch_number(name: str) -> int:
+    """The place of a micro-batch in its query, from 0 on."""
+    return int(name.rpartition("-")[2])
+
+
 def with_read_time(stream: DataFrame) -> DataFrame:
     """Add `read_at`, the time of the row's micro-batch. It is checkpointed, so a retry gets the same."""
     return stream.withColumn("read_at", F.current_timestamp())

@@ -13,27 +13,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linelake.functions.times import MINUTE, shifted, slot_of, utc_date
-from linelake.operators.cleaning import derive_partition_columns
+from linelake.functions.times import DAY, MINUTE, shifted, slot_of
 from linelake.operators.joins import lookup
+from linelake.operators.records import forget_context
 from linelake.operators.stages import INGEST
-from linelake.schemas import BIGINT, POSITION, STRING, TIMESTAMP, table_schema
+from linelake.schemas import BIGINT, STRING, TIMESTAMP, table_schema
 from linelake.sources.folder_table import FolderTable
 from linelake.sources.storage import staged
 from linelake.sources.topics import TopicStore
-from linelake.streaming.redelivery import first_copies
+from linelake.streaming.redelivery import read_once
 from linelake.streaming.runner import start_staged_batches
 
 SESSION_GAP = 10 * MINUTE
 
-# `batch` last changed the session, and `dt` is the day of its last record.
+# `batch` last changed the session, and `days` has the days since 1970 of its first and its last record.
 _SESSIONS = table_schema(
-    game_id=STRING, first_ts=TIMESTAMP, last_ts=TIMESTAMP, records=BIGINT, quotes=BIGINT, batch=STRING, dt=STRING
+    game_id=STRING, first_ts=TIMESTAMP, last_ts=TIMESTAMP, records=BIGINT, quotes=BIGINT, batch=STRING, days=STRING
 )
 
 
 def sessions_table(spark: SparkSession, root: str) -> FolderTable:
-    return FolderTable(spark, root, _SESSIONS, ("dt",))
+    return FolderTable(spark, root, _SESSIONS, ("days",))
 
 
 def start_game_sessions(
@@ -45,8 +45,8 @@ def start_game_sessions(
     gap: timedelta = SESSION_GAP,
 ) -> StreamingQuery:
     """Keep the table of sessions at `root`. A silence of more than `gap` in event time ends a session."""
-    events = INGEST.valid(source.stream(spark, INGEST.source.leagues))
-    slim = first_copies(events.select(*POSITION, "game_id", "event_ts", "event_type")).drop(*POSITION)
+    events = INGEST.valid(forget_context(source.stream(spark, INGEST.source.leagues)))
+    slim = read_once(events, ["game_id", "event_ts", "event_type"])
     table = sessions_table(spark, root)
     return start_staged_batches(slim, lambda batch, name: add_to_sessions(table, batch, name, gap), checkpoint, every)
 
@@ -54,11 +54,15 @@ def start_game_sessions(
 def add_to_sessions(table: FolderTable, events: DataFrame, batch: str, gap: timedelta = SESSION_GAP) -> None:
     """Count a batch of events into the sessions. A batch that the table already holds is skipped."""
     table.recover()
-    first_day = events.agg(utc_date(shifted(F.min("event_ts"), -gap))).first()[0]
-    if first_day is None:
-        return
-    recent = table.read().where(F.col("dt") >= first_day)
-    if not recent.where(F.col("batch") == batch).isEmpty():
+    near = F.sequence(slot_of(shifted("event_ts", -gap), DAY), slot_of(shifted("event_ts", gap), DAY))
+    days = [day for (day,) in events.select(F.explode(near)).distinct().collect()]
+
+    def is_within_reach(span: str) -> bool:
+        first, last = map(int, span.split("_"))
+        return any(first <= day <= last for day in days)
+
+    recent = table.read_where("days", is_within_reach)
+    if not days or not recent.where(F.col("batch") == batch).isEmpty():
         return
 
     # No session can end inside a slot as long as the gap, so a busy game shrinks to a row per slot.
@@ -72,7 +76,8 @@ def add_to_sessions(table: FolderTable, events: DataFrame, batch: str, gap: time
     reached = lookup(recent, reach, ["game_id"], "left_semi", where=F.col("last_ts") >= F.col("reach"))
     columns = ["game_id", "first_ts", "last_ts", "records", "quotes"]
     joined = _join_pieces(pieces.select(columns).unionByName(reached.select(columns)), gap)
-    with staged(derive_partition_columns(joined.withColumn("batch", F.lit(batch)), "last_ts")) as sessions:
+    span = F.concat_ws("_", slot_of("first_ts", DAY), slot_of("last_ts", DAY))
+    with staged(joined.withColumns({"batch": F.lit(batch), "days": span})) as sessions:
         table.replace_rows(reached, sessions, ["game_id", "first_ts"])
 
 

@@ -2,7 +2,8 @@
 
 An outer join of the two streams would drop late records and hold back the last quotes for good.
 Here unanswered quotes wait in a table, where a price that is read late still finds them. They turn
-into alerts when `settle` is told that both streams are complete up to some time.
+into alerts when `settle` is told that both streams are complete up to some time. If a price is read
+even later, it withdraws the alert, so the alerts end up the same whenever records arrive.
 """
 
 from __future__ import annotations
@@ -14,19 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linelake.functions.times import EPOCH, MICROSECOND, MILLISECOND, instant, shifted, slot_of, utc_date
+from linelake.functions.times import EPOCH, MICROSECOND, MILLISECOND, instant, shifted, slot_of, utc_date, utc_date_hour
 from linelake.monitoring.latency import TARGET_MS
 from linelake.operators.cleaning import derive_partition_columns, filter_required
 from linelake.operators.joins import lookup
 from linelake.operators.stages import INGEST, PUBLIC
-from linelake.schemas import BIGINT, POSITION, POSITION_SCHEMA, STRING, TIMESTAMP, table_schema
+from linelake.schemas import POSITION, POSITION_SCHEMA, STRING, TIMESTAMP, table_schema
+from linelake.sources.batch_table import BatchTable
 from linelake.sources.folder_table import FolderTable
 from linelake.sources.storage import no_rows
 from linelake.sources.topics import TopicStore
-from linelake.streaming.runner import start_staged_batches
+from linelake.streaming.runner import batch_number, start_staged_batches
 
 _QUOTES = table_schema(POSITION_SCHEMA, event_id=STRING, game_id=STRING, sent_ts=TIMESTAMP, dt=STRING)
-_ANSWERS = table_schema(event_id=STRING, sent_ts=TIMESTAMP, slot=BIGINT, dt=STRING, batch=STRING)
+_ANSWERS = table_schema(event_id=STRING, sent_ts=TIMESTAMP, hour=STRING)
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,10 @@ class UnpricedQuotes:
     root: str
     within: timedelta = TARGET_MS * MILLISECOND
 
+    def __post_init__(self) -> None:
+        if self.within > timedelta(hours=1):
+            raise ValueError("`within` may be an hour at most")
+
     @property
     def alerts(self) -> FolderTable:
         return FolderTable(self.spark, f"{self.root}/alerts", _QUOTES, ("dt",))
@@ -46,8 +52,8 @@ class UnpricedQuotes:
         return FolderTable(self.spark, f"{self.root}/waiting", _QUOTES, ("dt",))
 
     @property
-    def answers(self) -> FolderTable:
-        return FolderTable(self.spark, f"{self.root}/answers", _ANSWERS, ("dt", "batch"))
+    def answers(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.root}/answers", _ANSWERS, ("event_id", "sent_ts"), "hour")
 
     def start(
         self,
@@ -77,15 +83,20 @@ class UnpricedQuotes:
     def add(self, records: DataFrame, batch: str) -> None:
         """Take in a batch of quotes and prices. Doing so twice changes nothing."""
         self.waiting.recover()
-        slot = slot_of("sent_ts", self.within)
-        self.answers.overwrite_folders(records.where(~F.col("asks")).withColumns({"slot": slot, "batch": F.lit(batch)}))
-        near = F.array(*[utc_date(shifted("sent_ts", step * self.within)) for step in (-1, 0, 1)])
-        if days := self.waiting.folders_of(records.select(F.explode(near).alias("dt"))):
-            # Waiting quotes have met all earlier prices, so only those around the batch can change anything.
-            first, last = records.agg(F.min(slot), F.max(slot) + 1).first()
-            answers = self.answers.read(days).where(F.col("slot").between(first, last))
-            quotes = self.waiting.read(days).unionByName(records.where("asks").select(_QUOTES.names))
-            self.waiting.rewrite(self._unanswered(quotes.distinct(), answers), covering=days)
+        self.alerts.recover()
+        quotes, prices = records.where("asks").select(_QUOTES.names), records.where(~F.col("asks"))
+        self.answers.put(prices.withColumn("hour", utc_date_hour("sent_ts")), batch_number(batch))
+        near = F.array(utc_date("sent_ts"), utc_date(shifted("sent_ts", -self.within)))
+        days = self.waiting.folders_of(records.select(F.explode(near).alias("dt")))
+        if not days:
+            return
+        # New quotes meet the stored prices of their hours. Older ones have met all but the new prices.
+        due = F.array(utc_date_hour("sent_ts"), utc_date_hour(shifted("sent_ts", self.within)))
+        hours = self.answers.periods_of(quotes.select(F.explode(due).alias("hour")))
+        answers = self.answers.read(hours, among=quotes.select("event_id")).unionByName(prices, allowMissingColumns=True)
+        self.waiting.rewrite(self._unanswered(self.waiting.read(days).union(quotes).distinct(), answers), covering=days)
+        if self.alerts.exists():
+            self.alerts.rewrite(self._unanswered(self.alerts.read(days), prices), covering=days)
 
     def settle(self, complete_until: datetime | None = None) -> None:
         """Alert, once, on each waiting quote whose time ran out by then. None means that the streams have ended."""

@@ -8,6 +8,7 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,6 +33,7 @@ STATES = (
     "home_score int, away_score int"
 )
 COMMITS = "consumer_group string, topic string, record_partition int, next_offset bigint, commit_ts timestamp"
+REGISTRY = "subject string, schema_version int, field_name string, field_type string, is_required boolean"
 
 
 def at(seconds: float = 0) -> datetime:
@@ -44,9 +46,22 @@ def millis(seconds: float = 0) -> int:
 
 def table(spark: SparkSession, schema: StructType | str, rows: Iterable[Mapping | tuple]) -> DataFrame:
     """Rows given as tuples, or as dicts in which absent columns are null."""
+    return spark.createDataFrame(_arrow_table(schema, rows), schema)
+
+
+def write_tables(folder: Path, tables: Mapping[str, tuple[StructType | str, Iterable[Mapping | tuple]]]) -> None:
+    """A folder of tables, each given by its schema and its rows."""
+    for name, (schema, rows) in tables.items():
+        path = folder / f"{name}.parquet"
+        path.mkdir(parents=True, exist_ok=True)
+        pq.write_table(_arrow_table(schema, rows), path / "rows.parquet")
+        (path / "_SUCCESS").touch()
+
+
+def _arrow_table(schema: StructType | str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+    return pa.Table.from_pylist(named, to_arrow_schema(schema))
 
 
 def rows_of(frame: DataFrame, *columns: object) -> list[tuple]:

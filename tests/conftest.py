@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from linelake.session import local_session
+from tests.feeding import Feed
 from tests.mangling import mangle_tables
 
 
@@ -53,6 +54,11 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def feed(spark: SparkSession, tmp_path: Path) -> Feed:
+    return Feed(spark, tmp_path)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -26,6 +26,7 @@ WITHOUT_SQL = {
     "next_price_model",
     "price_calibration_model",
     "reprice_history",
+    "republish_silver",
     "series_clusters",
     "team_ratings",
     "win_probability_model",
@@ -95,6 +96,14 @@ def test_redelivery_filter_passes_one_of_each_set_of_copies(spark, small_tables)
     assert_matches_sql(passed, expected_sql("passed_price_copies"), small_tables)
 
 
+def test_republished_records_have_their_own_positions_and_one_partition_per_game(spark, tables):
+    found, position = QUERIES["republish_silver"](spark, tables), ["record_partition", "record_offset"]
+    assert_matches_sql(found.drop(*position), expected_sql("republished_updates"), tables)
+    published = found.toPandas().dropna(subset="out_topic")
+    assert not published.duplicated(["out_topic", *position]).any() and published.record_partition.between(0, 11).all()
+    assert (published.groupby(["out_topic", "out_key"]).record_partition.nunique() == 1).all()
+
+
 def test_export_holds_every_row_unchanged(spark, tables):
     exported = QUERIES["compact_to_file_count"](spark, tables)
     assert exported.select("file_name").distinct().count() <= 16

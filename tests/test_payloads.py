@@ -21,6 +21,7 @@ from linelake.streaming.landing import bronze_rows
 from tests.building import (
     GAMES,
     INTERNAL_NBA,
+    REGISTRY,
     ROSTERS,
     STATES,
     VENDOR_NBA,
@@ -36,7 +37,6 @@ from tests.building import (
     with_headers,
 )
 
-REGISTRY = "subject string, schema_version int, field_name string, field_type string, is_required boolean"
 # These payloads are corrupted on purpose, for the test.
 VERDICTS = {
     None: [

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -18,12 +19,18 @@ from pyspark.sql import functions as F
 from linelake.operators.stages import INGEST, ingested, made_public
 from linelake.plans.drills import InterruptedTable, WriteInterrupted
 from linelake.plans.replay import replay_dead_letters
+from linelake.plans.republish import republish_updates
 from linelake.plans.retention import expire_records
+from linelake.schemas import BIGINT, SILVER, table_schema
+from linelake.sources import storage
+from linelake.sources.batch_table import BatchTable
+from linelake.sources.bronze import LANDED_LAYOUT, scan_bronze
 from linelake.sources.silver import silver_table
 from linelake.sources.topics import FolderTopics
 from linelake.streaming import health, hot_state, landing, live_path, redelivery, sessions
 from linelake.streaming.jumps import PriceJumps
 from linelake.streaming.unpriced import UnpricedQuotes
+from linelake.windows import TimeWindow
 from tests.building import (
     DAY_SECONDS,
     INTERNAL_NBA,
@@ -37,6 +44,7 @@ from tests.building import (
     records,
     rows_of,
     table,
+    update,
     values_of,
 )
 
@@ -44,29 +52,6 @@ MONTH = 30 * DAY_SECONDS
 MIDNIGHT = DAY_SECONDS // 2
 
 
-class Feed:
-    """A job's source topics, checkpoint and output folder."""
-
-    def __init__(self, spark, folder) -> None:
-        self._spark, self._commits, self._deliveries = spark, folder / "checkpoint" / "commits", 0
-        self.topics = FolderTopics(str(folder / "source"))
-        self.checkpoint, self.out = str(folder / "checkpoint"), str(folder / "out")
-
-    def deliver(self, *rows: dict) -> None:
-        self._deliveries += 1
-        self.topics.publish(records(self._spark, rows), str(self._deliveries))
-
-    def play(self, start, *deliveries: list[dict]) -> None:
-        """Run the job after each delivery. Then it loses its last commit, and so repeats that batch."""
-        for rows in deliveries:
-            self.deliver(*rows)
-            start().awaitTermination()
-        last = max(int(path.name) for path in self._commits.iterdir() if path.name.isdigit())
-        for path in self._commits.glob(f"*{last}*"):
-            path.unlink()
-        start().awaitTermination()
-
-
 @dataclass(frozen=True)
 class FailingTopics(FolderTopics):
     def publish(self, records: DataFrame, batch: str) -> None:
@@ -74,11 +59,6 @@ class FailingTopics(FolderTopics):
         raise ConnectionError("lost before the acknowledgement")
 
 
-@pytest.fixture
-def feed(spark, tmp_path) -> Feed:
-    return Feed(spark, tmp_path)
-
-
 def test_batch_that_fails_after_publishing_is_not_published_twice(spark, feed):
     feed.deliver(quote(1), quote(1), quote(2))
     with pytest.raises(StreamingQueryException):
@@ -123,6 +103,100 @@ def test_running_stream_lands_records_in_bounded_files(spark, feed):
     assert len(data_files(feed.out)) == 3
 
 
+def test_landed_bronze_is_listed_by_the_hour_and_takes_a_repeated_batch_once(spark, feed):
+    feed.play(
+        lambda: landing.start_bronze_landing(spark, feed.topics, feed.out, feed.checkpoint, every=None),
+        [price(hour, 3600 * hour) for hour in range(4)],
+        [price(9, 3600), price(1, 3600)],
+    )
+    scanned = scan_bronze(spark, feed.out, TimeWindow(at(3600), at(7200)), LANDED_LAYOUT)
+    assert values_of(scanned, "source_offset") == [1, 9]
+    assert [file.split("/")[-2] for file in scanned.inputFiles()] == ["hour=13"] * 2
+
+
+def test_a_failed_append_stays_invisible_and_an_interrupted_one_is_finished(spark, feed, monkeypatch):
+    def append(check) -> bool:
+        rows = spark.range(4, numPartitions=4).select("id", (F.col("id") % 2).alias("half"), check.cast("int").alias("check"))
+        return storage.append_once(spark, rows.write.partitionBy("half"), feed.out, "query-0")
+
+    with pytest.raises(Exception, match="lost"):
+        append(F.assert_true(F.col("id") < 3, "lost"))
+    with monkeypatch.context() as patched, pytest.raises(TypeError):
+        patched.setattr(storage, "_move_files", None)
+        append(F.lit(0))
+    assert not data_files(feed.out)
+    assert [append(F.lit(1)), append(F.lit(2))] == [False, False]
+    assert rows_of(spark.read.parquet(feed.out), "id", "check") == [(number, 0) for number in range(4)]
+
+
+@pytest.mark.parametrize("stored", [30, 300])
+@pytest.mark.parametrize("job", ["latest prices", "silver", "jumps"])
+def test_one_new_record_costs_one_written_row_however_large_the_table(spark, feed, job, stored):
+    start = {
+        "latest prices": lambda: hot_state.start_latest_prices(spark, feed.topics, feed.out, feed.checkpoint),
+        "silver": lambda: landing.start_continuous_silver(feed.topics, silver_table(spark, feed.out), feed.checkpoint),
+        "jumps": lambda: PriceJumps(spark, feed.out).start(feed.topics, feed.checkpoint),
+    }[job]
+    for offsets in (range(stored), [stored]):
+        before = data_files(feed.out)
+        feed.deliver(*[price(offset, game_id=f"G{offset}") for offset in offsets])
+        start().awaitTermination()
+    assert sum(pq.read_metadata(f"{feed.out}/{name}").num_rows for name in data_files(feed.out) - before) == 1
+
+
+def test_folded_batches_keep_the_latest_row_of_every_key_in_few_folders(spark, feed):
+    kept, latest = BatchTable(spark, feed.out, table_schema(key=BIGINT, value=BIGINT), ("key",), fold=2), {}
+    for batch in [0, 1, 2, 3, 3, *range(4, 19)]:
+        changes = {batch % 3: batch, 100 + batch: batch}
+        kept.put(table(spark, kept.schema, changes.items()).coalesce(1), batch)
+        latest |= changes
+    assert rows_of(kept.read()) == sorted(latest.items())
+    assert len(list(Path(feed.out).iterdir())) == 5
+
+
+def test_copies_are_remembered_without_expiry_unless_the_session_asks(spark, feed, configure):
+    def operator(name: str) -> str:
+        query = redelivery.start_redelivery_filter(spark, feed.topics, FolderTopics(feed.out), f"{feed.checkpoint}/{name}")
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0].operatorName
+
+    feed.deliver(price(1))
+    assert operator("for good") == "dedupe"
+    configure(redelivery.MEMORY_SETTING, "7 days")
+    assert operator("for a week") == "dedupeWithinWatermark"
+
+
+def test_scoreboard_takes_late_and_repeated_writes(spark, tmp_path, feed):
+    def start():
+        writes = spark.readStream.schema(hot_state.STATE_WRITES).parquet(f"{tmp_path}/writes")
+        return hot_state.start_scoreboard(writes, feed.out, feed.checkpoint)
+
+    newest = ("G1", 1, at(30), None, 9, None)
+    for rows in ([newest, ("G1", 2, at(10), "live", 1, 0)], [newest, ("G1", 3, at(20), None, 2, 0), ("G1", 4, at(), "x", 0, 0)]):
+        table(spark, hot_state.STATE_WRITES, rows).write.parquet(f"{tmp_path}/writes", mode="append")
+        start().awaitTermination()
+    feed.play(start)
+    assert rows_of(hot_state.scoreboard_table(spark, feed.out).read()) == [("G1", 1, at(30), "live", 2, 0)]
+
+
+def test_latency_watch_counts_a_repeated_batch_once(spark, feed):
+    feed.play(
+        lambda: health.start_latency_watch(spark, feed.topics, feed.out, feed.checkpoint),
+        [price(1, event_ts=millis(-4.999))],
+        [price(1, event_ts=millis(-4.999)), price(2, event_ts=millis(-5))],
+    )
+    assert rows_of(health.latency_windows_table(spark, feed.out).read(), "records", "slow") == [(2, 1)] * 5
+
+
+def test_republishing_adds_only_what_is_new_after_what_is_there(spark, feed):
+    rows = [update("b", 0.0001), update("a", 0.0009), update("held", odds=float("nan"))]
+    for silver in (rows, [*rows, update("earlier", -5)]):
+        republish_updates(table(spark, SILVER, silver), feed.topics)
+    published = feed.topics.read(spark).orderBy("record_offset").collect()
+    assert [(row.record_offset, json.loads(row.record_value)["event_uid"]) for row in published] == [*enumerate(["a", "b", "earlier"])]
+    assert dict(published[0].headers) == {"league": b"nba", "game_id": b"G1"}
+
+
 def test_retries_are_suppressed_across_a_restart_but_corrections_pass(spark, feed):
     target, retry = FolderTopics(feed.out), {**price(1), "record_offset": 2}
     feed.play(
@@ -232,6 +306,8 @@ def test_quotes_wait_for_prices_that_are_read_late_and_alert_once(spark, feed):
     unpriced.settle()
     unpriced.settle()
     assert values_of(unpriced.alerts.read(), "event_id") == ["v2", "v3", "v4"]
+    feed.play(lambda: unpriced.start(feed.topics, feed.topics, feed.checkpoint), [price(5, 1, event_id="v3")])
+    assert values_of(unpriced.alerts.read(), "event_id") == ["v2", "v4"]
 
 
 def test_second_replay_publishes_nothing_twice(spark, feed):
