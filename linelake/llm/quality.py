@@ -26,8 +26,8 @@ from linelake.llm.text_features import FEATURES, text_features
 from linelake.operators.joins import lookup
 from linelake.sources.storage import materialize, scratch_tables
 
-_STEPS, _STEP_SIZE, _MOMENTUM = 400, 0.3, 0.9
-_WEIGHT_DECAY = 1e-3
+_STEPS, _STEP_SIZE, _MOMENTUM = 200, 0.3, 0.9
+_WEIGHT_DECAY = 1e-4
 # No share is taken to vary less than this among good documents.
 _LEAST_SPREAD = 0.01
 _SCORE_BINS = 1000
@@ -98,16 +98,18 @@ def fit_quality(trusted: DataFrame, unlabelled: DataFrame, sample_size: int = 50
     positives, mixture = model.inputs(positives), model.inputs(mixture)
 
     def contrast(weights: np.ndarray) -> np.ndarray:
-        return _loss_gradient(positives, weights, 1) + _loss_gradient(mixture, weights, 0)
+        """The gradient of the logistic loss in telling the trusted from the unlabelled."""
+        return _sigmoid(mixture @ weights) @ mixture / len(mixture) - _sigmoid(-positives @ weights) @ positives / len(positives)
 
-    prior = _class_prior(replace(model, weights=_descend(contrast, model.weights)), trusted, unlabelled)
+    ranking = replace(model, weights=_descend(contrast, model.weights))
+    prior = _class_prior(ranking, trusted, unlabelled)
 
     def non_negative_risk(weights: np.ndarray) -> np.ndarray:
-        bad_risk = np.logaddexp(0, mixture @ weights).mean() - prior * np.logaddexp(0, positives @ weights).mean()
-        on_bad = _loss_gradient(mixture, weights, 0) - prior * _loss_gradient(positives, weights, 0)
-        return -on_bad if bad_risk < 0 else on_bad + prior * _loss_gradient(positives, weights, 1)
+        """The gradient of prior * (1 - score of the trusted) + max(0, score of the unlabelled - prior * that)."""
+        (good, good_slope), (mixed, mixed_slope) = _mean_score(positives, weights), _mean_score(mixture, weights)
+        return -prior * good_slope + (mixed > prior * good) * (mixed_slope - prior * good_slope)
 
-    return replace(model, weights=_descend(non_negative_risk, model.weights), prior=prior)
+    return replace(model, weights=_descend(non_negative_risk, ranking.weights), prior=prior)
 
 
 def _sample(described: DataFrame, size: int) -> np.ndarray:
@@ -130,9 +132,14 @@ def _class_prior(ranking: QualityModel, trusted: DataFrame, unlabelled: DataFram
     return float(np.clip(mixed_share[best] / good_share[best], *_PRIOR_RANGE))
 
 
-def _loss_gradient(inputs: np.ndarray, weights: np.ndarray, label: int) -> np.ndarray:
-    """Of the mean logistic loss, if all these rows have this label."""
-    return ((1 + np.tanh(inputs @ weights / 2)) / 2 - label) @ inputs / len(inputs)
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(logits / 2)) / 2
+
+
+def _mean_score(inputs: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The sigmoid loss if all these rows are bad, and its gradient. Being bounded, it forgives an error in the prior."""
+    scores = _sigmoid(inputs @ weights)
+    return scores.mean(), scores * (1 - scores) @ inputs / len(inputs)
 
 
 def _descend(gradient: Callable[[np.ndarray], np.ndarray], weights: np.ndarray) -> np.ndarray:
