@@ -60,7 +60,7 @@ def slices_of_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """One value for each `width` consecutive ones, in log(width) steps that `combine` two windows, which may overlap."""
+    """A value for each `width` consecutive ones, in log(width) steps that `combine` two windows, which may overlap."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)

@@ -41,7 +41,7 @@ class Template:
     def __post_init__(self) -> None:
         firsts, rests = {control[:1] for control in self.controls}, "".join(control[1:] for control in self.controls)
         if min(map(len, self.controls)) < 2 or "\\" in firsts or (firsts | {"\\"}) & set(rests):
-            raise ValueError("control strings need two characters or more, no backslash, and no first character further on")
+            raise ValueError("control strings need two characters, no backslash, and no first character further on")
 
     @property
     def controls(self) -> tuple[str, ...]:
@@ -125,7 +125,7 @@ def render(
         turns.withColumn("span", F.when(F.col("role") == loss_role, span))
         .groupBy("conv_id", "part")
         .agg(
-            F.array_join(F.sort_array(F.collect_list(F.struct("turn", "formatted")))["formatted"], "").alias("formatted"),
+            F.concat_ws("", F.sort_array(F.collect_list(F.struct("turn", "formatted"))).formatted).alias("formatted"),
             F.sort_array(F.collect_list("span")).alias("loss_spans"),
         )
     )

@@ -48,7 +48,7 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
 
 
 def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose `doc_id` is not in `dropped`. They are shuffled only if the ids measure too large to broadcast."""
+    """The documents whose `doc_id` is not in `dropped`. They are shuffled only if those ids measure large."""
     ids = broadcast_if_small(dropped.select("doc_id"))
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 

@@ -10,7 +10,9 @@ from linelake.llm.inverted_index import document_lengths, find_matches, write_in
 from linelake.sources.storage import ScratchFolder, materialize
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5, slop: int = 0) -> DataFrame:
+def contamination(
+    docs: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5, slop: int = 0
+) -> DataFrame:
     """`contamination_in_index` for a corpus that is indexed for this one search.
 
     A null or empty text has no words and is clean. Long texts are searched whole. Null and repeated
@@ -36,7 +38,8 @@ def contamination_in_index(
     listed = document_lengths(index).join(hits, "doc_id", "left")
     ordered = listed.withColumns({name: F.coalesce(F.sort_array(name), F.array()) for name in ("item_ids", "spans")})
     counted = ordered.select("doc_id", "n_words", _covered(F.col("spans")).alias("n_hit"), "item_ids", "spans")
-    return counted.withColumn("contaminated", (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words")))
+    n_hit = F.col("n_hit")
+    return counted.withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= percent * F.col("n_words")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5) -> DataFrame:

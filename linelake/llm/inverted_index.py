@@ -19,8 +19,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linelake.llm.arrays import bounds_of, changes, owners_of, ranges, slices_of_weight
-from linelake.llm.batches import Batches, Columns, binary_array, bytes_of, map_batches, map_chunks, numbers, positions_in
+from linelake.llm.arrays import bounds_of, owners_of, ranges, slices_of_weight
+from linelake.llm.batches import (
+    Batches,
+    Columns,
+    binary_array,
+    bytes_of,
+    map_batches,
+    map_chunks,
+    numbers,
+    positions_in,
+)
 from linelake.llm.corpus import texts_by_id
 from linelake.llm.words import LETTERS_AND_DIGITS, SPACE, split_words
 from linelake.sources.storage import materialize
@@ -28,7 +37,11 @@ from linelake.sources.storage import materialize
 _SEGMENTS = "doc_ids array<bigint>, doc_words array<int>, terms binary, frequencies binary, gaps binary"
 _MATCHES = "doc_id bigint, item_id string, start int, end int"
 # Segments are large rows. Small row groups keep few of them in memory while they are written and read.
-_STORAGE = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1", "parquet.enable.dictionary": "false"}
+_STORAGE = {
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
+}
 # The most windows, and the most candidate positions, that a task works on at a time.
 _WINDOWS_AT_ONCE, _CANDIDATES_AT_ONCE = 1 << 16, 1 << 20
 
@@ -48,7 +61,9 @@ def document_lengths(index: DataFrame) -> DataFrame:
     return lengths.select(F.col("doc_ids").alias("doc_id"), F.col("doc_words").cast("bigint").alias("n_words"))
 
 
-def find_matches(index: DataFrame, items: DataFrame, window: int, slop: int = 0, block_bytes: int = 8 << 20) -> DataFrame:
+def find_matches(
+    index: DataFrame, items: DataFrame, window: int, slop: int = 0, block_bytes: int = 8 << 20
+) -> DataFrame:
     """Where the items' phrases occur: `doc_id`, `item_id` as text, and the words from `start` up to `end`.
 
     The phrases of an item (`item_id`, `text`) are its runs of `window` terms; a shorter item is one
@@ -63,7 +78,8 @@ def find_matches(index: DataFrame, items: DataFrame, window: int, slop: int = 0,
     items, found = materialize(items) if blocks > 1 else items, []
     for block in range(blocks):
         shared = spark.sparkContext.broadcast(items.where(F.pmod(F.xxhash64(*items), blocks) == block).toArrow())
-        found.append(materialize(map_batches(index, partial(_search, items=shared, window=window, slop=slop), _MATCHES)))
+        search = partial(_search, items=shared, window=window, slop=slop)
+        found.append(materialize(map_batches(index, search, _MATCHES)))
         shared.destroy()
     return reduce(DataFrame.union, found)
 
@@ -114,7 +130,7 @@ class _Segment:
         return np.searchsorted(self.doc_bounds, positions, "right") - 1
 
     def matches(self, terms: np.ndarray, phrases: _Phrases, slop: int) -> Iterator[np.ndarray]:
-        """Arrays of item, start and end. `terms` are the items' terms as this segment numbers them, -1 if it lacks one."""
+        """Arrays of item, start and end. `terms` are the items' terms by this segment's numbers, -1 if it lacks one."""
         lacking = bounds_of(terms < 0)
         possible = phrases.take(lacking[phrases.starts + phrases.lengths] == lacking[phrases.starts])
         for first in range(0, len(possible.items), _WINDOWS_AT_ONCE):
@@ -129,7 +145,7 @@ class _Segment:
                 yield np.stack([items[part][phrase], start, end])[:, fits]
 
     def _intersect(self, terms: np.ndarray, offsets: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray]:
-        """The starts that the rarest term's list proposes, less its offset, and that the other lists confirm in turn."""
+        """The starts that the rarest term's list proposes, less its offset, and the other lists confirm in turn."""
         by_rarity = np.argsort(self._frequencies[terms], axis=1)
         terms, offsets = (np.take_along_axis(matrix, by_rarity, axis=1).T for matrix in (terms, offsets))
         counts = self._frequencies[terms[0]]
@@ -141,7 +157,9 @@ class _Segment:
             phrase, start = phrase[is_confirmed], start[is_confirmed]
         return phrase, start
 
-    def _ends(self, terms: np.ndarray, phrase: np.ndarray, start: np.ndarray, lengths: np.ndarray, slop: int) -> np.ndarray:
+    def _ends(
+        self, terms: np.ndarray, phrase: np.ndarray, start: np.ndarray, lengths: np.ndarray, slop: int
+    ) -> np.ndarray:
         """Where each match ends if it takes every term at its first occurrence after the one before."""
         if not slop:
             return start + lengths
@@ -151,7 +169,7 @@ class _Segment:
         return end
 
     def _distance_to(self, terms: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """How far it is from each position to the term's next occurrence; more than any segment's length if there is none."""
+        """How far each position is from the term's next occurrence; further than any segment if there is none."""
         keys = (terms << 32) + positions
         return self._keys[np.searchsorted(self._keys, keys)] - keys
 

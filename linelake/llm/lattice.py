@@ -52,7 +52,8 @@ class Lattice:
         start, size = start[order], size[order]
         self._steps = [slice(*ends) for ends in pairwise([*np.flatnonzero(changes(step[order])), len(order)])]
         self._word, self._piece, self._pieces = word[start], piece[order], len(log_weights)
-        self._source, self._target, self._weight = start + self._word, start + self._word + size, log_weights[self._piece]
+        self._source, self._target = start + self._word, start + self._word + size
+        self._weight = log_weights[self._piece]
         self._node_bounds = bounds_of(lengths + 1)
 
     def log_marginals(self) -> np.ndarray:

@@ -127,7 +127,7 @@ def score_documents(
 
 
 def _summary(counts: DataFrame, broadcast_words: int) -> tuple[int, int, Column]:
-    """The number of training words, of distinct ones, and a condition that at most `broadcast_words` frequent ones meet."""
+    """The number of training words, of distinct ones, and a condition that picks at most `broadcast_words` of them."""
     magnitude = F.floor(16 * F.log2("count"))
     classes = counts.where(F.col("count") > 0).groupBy(magnitude).agg(F.max("count"), F.count("*"), F.sum("count"))
     words, distinct, too_rare = 0, 0, 0

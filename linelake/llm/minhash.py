@@ -47,7 +47,7 @@ class MinHash:
         return similarity - _DEVIATIONS * math.sqrt(agreement * (1 - agreement) / self.hashes) / (1 - chance)
 
     def shingle_sets(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The texts' sets and their bounds. Within one call, two shingles have the same number only if they are equal."""
+        """The texts' sets and their bounds. Within one call, only equal shingles have the same number."""
         codes, starts, counts = self._padded(words, words.encoded()[0] + 1)
         shingles = sliding(codes, self.shingle_words, lambda left, right: pd.factorize(left * len(codes) + right)[0])
         members = np.sort(owners_of(counts) << 32 | shingles[starts])
@@ -83,7 +83,7 @@ class MinHash:
         return (agreement - 0.5**self.bits) / (1 - 0.5**self.bits)
 
     def _padded(self, words: Words, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The words' values with short texts filled up by zeros, where shingles start in them, and how many per text."""
+        """The words' values with short texts filled up by zeros, where shingles start, and how many each text has."""
         missing = np.where(words.counts > 0, np.maximum(self.shingle_words - words.counts, 0), 0)
         counts = np.maximum(words.counts + missing - self.shingle_words + 1, 0)
         padded = np.insert(values, np.repeat(words.bounds[1:], missing), 0)

@@ -75,7 +75,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
 
         listed = placed.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
         taken = F.aggregate("spans", F.lit(0).cast("bigint"), lambda words, span: words + span["end"] - span["start"])
-        return materialize(listed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "spans"))
+        mix = listed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "spans")
+        return materialize(mix)
 
 
 def mixed_documents(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
@@ -85,20 +86,22 @@ def mixed_documents(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe
     """
     docs = one_row_per_id(docs)
     mix = mix_sources(docs, weights, recipe).where(F.col("taken") > 0)
-    copies = broadcast_if_small(mix.select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")))
+    times = F.round(F.col("taken") / F.col("size")).cast("int")
+    copies = broadcast_if_small(mix.select("doc_id", times.alias("copies")))
     counted = docs.select("doc_id", F.struct("*").alias("row")).join(copies, "doc_id")
     return counted.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """The sources in code point order, null last, with the weights of `cycle` in turn."""
-    sources = materialize(docs.where(F.col("doc_id").isNotNull()).select("source", F.isnull("source").alias("is_null")).distinct())
+    named = docs.where(F.col("doc_id").isNotNull()).select("source", F.isnull("source").alias("is_null"))
+    sources = materialize(named.distinct())
     ranked = scan_in_order(sources, [], ["is_null", "source"], rank=sum_before(F.lit(1)))
     return ranked.select("source", F.get(F.lit(list(cycle)), (F.col("rank") % len(cycle)).cast("int")).alias("weight"))
 
 
 def sainte_lague(parties: DataFrame, keys: Sequence[str], party: str, save: Save = materialize) -> DataFrame:
-    """The `keys`, the `party` and its `quota`, when the parties of each key share its `seats` by their positive `votes`.
+    """The `keys`, the `party` and its `quota`, when each key's parties share its `seats` by their positive `votes`.
 
     Seats go to the highest quotients votes / 1, votes / 3, votes / 5 and so on. A quota is the
     party's votes divided by a common divisor and rounded, and with n parties that divisor lies
@@ -170,16 +173,21 @@ def _drawn_spans(offered: DataFrame, block: int, recipe: Recipe) -> DataFrame:
 
     size, first, run = F.col("size"), F.col("first"), F.col("run")
     laid_out = offered.withColumns(
-        {"offset": words_before(size, F.xxhash64("doc_id", F.lit(recipe.seed)), "doc_id"), "words": F.sum(size).over(shard)}
+        {
+            "offset": words_before(size, F.xxhash64("doc_id", F.lit(recipe.seed)), "doc_id"),
+            "words": F.sum(size).over(shard),
+        }
     )
     copies = laid_out.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(recipe.max_passes - 1))))
     copies = copies.withColumn("first", F.col("copy") * F.col("words") + F.col("offset"))
-    pieces = copies.withColumn("run", F.explode(F.sequence(whole(first, run_words), whole(first + size - 1, run_words))))
+    runs = F.sequence(whole(first, run_words), whole(first + size - 1, run_words))
+    pieces = copies.withColumn("run", F.explode(runs))
     start, end = F.greatest(run * run_words - first, F.lit(0)), F.least((run + 1) * run_words - first, size)
 
     # A run that reaches into the next pass is the last of its own. So is the shard's final one, which may be short.
     passes = whole(run * run_words, F.col("words")), whole((run + 1) * run_words - 1, F.col("words"))
-    drawn_before = words_before(end - start, *passes, F.xxhash64(F.lit(recipe.seed), "source", "shard", run), run, first)
+    lot = F.xxhash64(F.lit(recipe.seed), "source", "shard", run)
+    drawn_before = words_before(end - start, *passes, lot, run, first)
     drawn = pieces.withColumn("room", F.col("quota") * block - drawn_before).where(F.col("room") > 0)
     span = F.struct("copy", start.alias("start"), F.least(end, start + F.col("room")).alias("end"))
     listed = drawn.groupBy("source", "shard", "doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))

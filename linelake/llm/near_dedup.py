@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linelake.llm.arrays import bounds_of, changes, list_sums, ranges
+from linelake.llm.arrays import bounds_of, list_sums, ranges
 from linelake.llm.batches import (
     Batches,
     Columns,
@@ -61,7 +61,8 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_bytes: i
     with scratch_tables(docs.sparkSession, "minhash") as save:
         signed = save(map_chunks(texts, partial(_sign, minhash=minhash), _SIGNATURES))
         with_words = signed.where(F.col("n_shingles") > 0)
-        distinct = save(with_words.groupBy("digest", "weight", "signature", "bands").agg(F.min("doc_id").alias("doc_id")))
+        same_words = with_words.groupBy("digest", "weight", "signature", "bands")
+        distinct = save(same_words.agg(F.min("doc_id").alias("doc_id")))
         members = save(_group_members(distinct, tile_bytes))
         signatures = distinct.select("doc_id", "signature").join(members, "doc_id", "left_semi")
         candidates = save(texts.join(signatures, "doc_id"))
@@ -75,7 +76,10 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_bytes: i
         component_id = F.coalesce("label", "doc_id")
         return materialize(
             lookup(signed, components, ["digest"]).select(
-                "doc_id", "n_shingles", component_id.alias("component_id"), (component_id == F.col("doc_id")).alias("kept")
+                "doc_id",
+                "n_shingles",
+                component_id.alias("component_id"),
+                (component_id == F.col("doc_id")).alias("kept"),
             )
         )
 
@@ -103,7 +107,7 @@ def _first_tiles(members: DataFrame) -> DataFrame:
 
 
 def _second_tiles(members: DataFrame, labels: DataFrame, block_bytes: int, save: Save) -> DataFrame | None:
-    """Tiles that pair each block outside a cut group's main component with every other block; None if there are none."""
+    """Tiles that pair each block outside a cut group's main component with every other; None if no group was cut."""
     cut = members.where(F.col("blocks") > 1).withColumn("label", F.col("doc_id"))
     if cut.isEmpty():
         return None
@@ -116,7 +120,8 @@ def _second_tiles(members: DataFrame, labels: DataFrame, block_bytes: int, save:
     )
     block, outside = F.col("block"), F.col("outside")
     placed = lookup(cut, groups.where(outside > 0), ["leader"], "inner").withColumn(
-        "block", F.when(F.col("label") == F.col("main"), outside + _block_among("inside")).otherwise(_block_among("outside"))
+        "block",
+        F.when(F.col("label") == F.col("main"), outside + _block_among("inside")).otherwise(_block_among("outside")),
     )
     partners = _below(F.when(block < outside, outside + F.col("inside")).otherwise(outside))
     paired = placed.withColumn("partner", F.explode(partners)).where(F.col("partner") != block)
@@ -140,7 +145,8 @@ def _relabelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
 def _links(tiles: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
     """Pairs of labels that near copies join: in each tile, fewer than it has documents."""
     dealt = lookup(tiles, candidates, ["doc_id"], "inner").repartition("tile").sortWithinPartitions("tile", "doc_id")
-    return map_batches(dealt, lambda batches: (_link(rows, minhash) for rows in _whole_tiles(batches)), "a bigint, b bigint")
+    link = partial(_link, minhash=minhash)
+    return map_batches(dealt, lambda batches: map(link, _whole_tiles(batches)), "a bigint, b bigint")
 
 
 def _sign(docs: pa.RecordBatch, minhash: MinHash) -> Columns:

@@ -99,7 +99,8 @@ def fit_quality(trusted: DataFrame, unlabelled: DataFrame, sample_size: int = 50
 
     def contrast(weights: np.ndarray) -> np.ndarray:
         """The gradient of the logistic loss in telling the trusted from the unlabelled."""
-        return _sigmoid(mixture @ weights) @ mixture / len(mixture) - _sigmoid(-positives @ weights) @ positives / len(positives)
+        on_trusted = _sigmoid(-positives @ weights) @ positives / len(positives)
+        return _sigmoid(mixture @ weights) @ mixture / len(mixture) - on_trusted
 
     ranking = replace(model, weights=_descend(contrast, model.weights))
     prior = _class_prior(ranking, trusted, unlabelled)
@@ -137,7 +138,7 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def _mean_score(inputs: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-    """The sigmoid loss if all these rows are bad, and its gradient. Being bounded, it forgives an error in the prior."""
+    """The sigmoid loss if all these rows are bad, and its gradient. Being bounded, it forgives a wrong prior."""
     scores = _sigmoid(inputs @ weights)
     return scores.mean(), scores * (1 - scores) @ inputs / len(inputs)
 

@@ -96,7 +96,7 @@ def _spans(texts: DataFrame, min_words: int) -> DataFrame:
 
 
 def _shards(pieces: DataFrame, anchors: DataFrame, min_words: int) -> DataFrame:
-    """The text around each anchor that two documents share, dealt out and sorted so that homes precede their visitors."""
+    """The text around each anchor that two documents share, dealt out so that homes precede their visitors."""
     tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     holders = anchors.groupBy("anchor").agg(
         F.min("doc_id").alias("home"),

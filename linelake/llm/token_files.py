@@ -68,7 +68,9 @@ class TokenFile:
         return np.frombuffer(self._source.read_at((end - start) * self._width, start * self._width), f"<u{self._width}")
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, file_tokens: int = 1 << 24) -> DataFrame:
+def write_token_files(
+    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, file_tokens: int = 1 << 24
+) -> DataFrame:
     """Encode every text, append `end_id`, and write the ids into a new `folder` by ascending `doc_id`.
 
     Returns the manifest: for each `file` its documents, its `n_tokens`, which is about
@@ -93,7 +95,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per document: `doc_id`, its `start` among all ids, `n_tokens`, and `ids` as little-endian 32-bit numbers."""
+    """One row per document: `doc_id`, its `start` among all ids, `n_tokens`, and `ids`, little-endian in 32 bits."""
     manifest = spark.read.parquet(literal_glob(f"{folder}/manifest")).select("file", "start")
     dealt = manifest.repartition(max(manifest.count(), 1))
     read = partial(_read_files, folder=qualified(spark, folder))
@@ -104,10 +106,12 @@ def _in_order(docs: DataFrame) -> DataFrame:
     """The texts in ranges of ascending ids, each with the number of its `task`."""
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), text_or_empty())
     size = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-    tasks = max(size // _TASK_BYTES + 1, min(size // _CHUNK_BYTES + 1, docs.sparkSession.sparkContext.defaultParallelism))
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(size // _TASK_BYTES + 1, min(size // _CHUNK_BYTES + 1, cores))
     # Where a row was read tells equal rows apart, so that a flood of them can be spread too.
     order = ["doc_id", F.xxhash64("text"), "origin"]
-    ordered = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(tasks, *order).sortWithinPartitions(order)
+    dealt = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(tasks, *order)
+    ordered = dealt.sortWithinPartitions(order)
     return ordered.select(F.spark_partition_id().alias("task"), "doc_id", F.make_valid_utf8("text").alias("text"))
 
 
@@ -138,7 +142,8 @@ def _write_files(parts: Iterator[_Encoded], folder: str, file_tokens: int) -> It
             coded = encode(bounds_of(np.concatenate(lengths))), encode(np.concatenate(doc_ids))
             footer = struct.pack(_FOOTER, written * ids.itemsize, *map(len, coded), ids.itemsize, _MAGIC)
             file.write(b"".join([*coded, footer]))
-        yield [[value] for value in (task, number, name, doc_ids[0][0], doc_ids[-1][-1], sum(map(len, doc_ids)), written)]
+        entry = task, number, name, doc_ids[0][0], doc_ids[-1][-1], sum(map(len, doc_ids)), written
+        yield [[value] for value in entry]
         number += 1
 
 

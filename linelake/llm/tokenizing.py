@@ -57,7 +57,8 @@ class Encoder:
         return ids[ranges(starts[codes], lengths)], bounds_of(lengths)[words.bounds]
 
     def _forget(self) -> None:
-        self._words, self._ids, self._bounds = pa.array([], pa.large_binary()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self._words = pa.array([], pa.large_binary())
+        self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _entries(self, distinct: pa.Array) -> np.ndarray:
         """Where each word is remembered, after the new ones have been encoded."""

@@ -14,7 +14,8 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 
 def log(spark, rows):
-    events = spark.createDataFrame(rows, "conv_id bigint, turn bigint, seq bigint, kind string, role string, text string")
+    schema = "conv_id bigint, turn bigint, seq bigint, kind string, role string, text string"
+    events = spark.createDataFrame(rows, schema)
     return events.withColumns({name: F.lit("extra") for name in ("part", "age", "body", "formatted")})
 
 
@@ -71,9 +72,9 @@ def test_a_long_conversation_of_hostile_texts_round_trips_in_parts(spark, config
 
 
 def test_ties_nulls_and_repeats_in_a_transcript(spark):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
+    rows = [(1, None, "user", "z"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
     [found] = format_conversations(events_of_turns(spark.createDataFrame(rows, TURNS))).collect()
-    assert Template().parse(found.formatted) == [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")]
+    assert Template().parse(found.formatted) == [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "z")]
     assert found.loss_spans == []
 
 

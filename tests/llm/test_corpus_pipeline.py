@@ -33,7 +33,8 @@ def test_planted_documents_leave_at_their_stage(spark, tmp_path):
     planted = {20: None, 21: "12 34", 22: "жук жук жук", 23: clean[0][1] + " tie", 24: f"{sentence(rng, 80)} {item}"}
     rows = [*clean, clean[1], (None, sentence(rng, 50)), *planted.items()]
 
-    identified, distinct, decontaminated, mixed, written = ids_after_each_stage(spark, documents(spark, rows), str(tmp_path))
+    docs = documents(spark, rows)
+    identified, distinct, decontaminated, mixed, written = ids_after_each_stage(spark, docs, str(tmp_path))
     assert identified == Counter([*range(20), 1, None, 23, 24])
     assert distinct == Counter([*range(20), 24])
     assert decontaminated == Counter(range(20))

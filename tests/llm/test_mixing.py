@@ -41,7 +41,7 @@ def test_quotas_are_those_of_the_highest_quotients(spark, configure):
     rng = random.Random(0)
     elections = [([53, 24, 23], 7), ([5, 5, 5], 4), ([1], 0), ([1000] + [1] * 90, 500), ([3, 1], 2)]
     elections += [([rng.randint(1, 99) for _ in range(rng.randint(1, 9))], rng.randrange(200)) for _ in range(30)]
-    rows = [(key, party, count, seats) for key, (votes, seats) in enumerate(elections) for party, count in enumerate(votes)]
+    rows = [(key, *party, seats) for key, (votes, seats) in enumerate(elections) for party in enumerate(votes)]
     found = sainte_lague(spark.createDataFrame(rows, "key int, party int, votes int, seats int"), ["key"], "party")
     assert [row.quota for row in sorted(found.collect())] == [n for vote in elections for n in seat_by_seat(*vote)]
 
@@ -50,7 +50,8 @@ def test_a_hot_source_in_many_shards_with_odd_rows(spark):
     rng = random.Random(1)
     sources = ["hot"] * 600 + ["warm"] * 200 + [None] * 5 + ["unweighted", "zero"]
     rows = [(doc_id, "w " * rng.randint(1, 60), None, source) for doc_id, source in enumerate(sources)]
-    rows += [rows[0], (None, "w", None, "hot"), (-1, None, None, "hot"), (-2, "", None, "mute"), (-3, "w " * 9000, None, "hot")]
+    rows += [rows[0], (None, "w", None, "hot"), (-1, None, None, "hot"), (-2, "", None, "mute")]
+    rows.append((-3, "w " * 9000, None, "hot"))
     weights = weights_of(spark, [("hot", 1.0), ("hot", 1.0), ("warm", 1.0), (None, 1.0), ("zero", 0.0), ("mute", 1.0)])
     recipe = Recipe(share=0.8, max_passes=2, block_words=16, run_blocks=4, shard_blocks=64)
     docs = documents(spark, rows)

@@ -20,7 +20,8 @@ def components_of_all_pairs(texts: Texts, width: int) -> dict[int, tuple]:
     sets = {}
     for doc_id, text in texts.items():
         words = words_of(lowered(text))
-        sets[doc_id] = {" ".join(words[start : start + width]) for start in range(max(len(words) - width, 0) + 1)} - {""}
+        starts = range(max(len(words) - width, 0) + 1)
+        sets[doc_id] = {" ".join(words[start : start + width]) for start in starts} - {""}
     labels = {doc_id: doc_id for doc_id in sets}
     for (a, small), (b, large) in combinations(sorted(sets.items(), key=lambda item: len(item[1])), 2):
         if small and 5 * len(small) >= 4 * len(large) and 9 * len(small & large) >= 4 * (len(small) + len(large)):

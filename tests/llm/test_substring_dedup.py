@@ -49,7 +49,9 @@ def test_wavelet_tree_counts_in_about_the_entropy():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text("123", min_size=1, max_size=30), min_size=1, max_size=4), st.lists(st.text("0112233"), min_size=1))
+@given(
+    st.lists(st.text("123", min_size=1, max_size=30), min_size=1, max_size=4), st.lists(st.text("0112233"), min_size=1)
+)
 def test_matching_statistics_are_the_longest_matches(indexed, streamed):
     indexed = [*indexed, "3"]
     index = FMIndex(*symbols_of(indexed), np.arange(len(indexed)), min_length=3)
@@ -79,7 +81,8 @@ def test_copies_common_passages_and_odd_texts(spark):
 
 
 def test_kept_text_keeps_its_spacing_and_own_repeats(spark):
-    rows = [(1, "a b c a b c"), (2, " x\n\na  b\tc y z\n"), (3, "A b c"), (3, "A b c"), (None, "A b c"), (4, "q a b c ")]
+    rows = [(1, "a b c a b c"), (2, " x\n\na  b\tc y z\n"), (4, "q a b c ")]
+    rows += [(3, "A b c"), (3, "A b c"), (None, "A b c")]
     assert by_id(remove_repeats(documents(spark, rows), 3)) == {
         1: (6, 0, "a b c a b c"),
         2: (5, 3, " x\n\ny z\n"),

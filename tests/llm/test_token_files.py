@@ -65,7 +65,8 @@ def test_odd_rows_round_trip_through_many_files(spark, tmp_path, monkeypatch, en
     rows = [(-(2**62), None), (-1, ""), (0, "twice"), (0, "twice"), (2**62, " ".join(prose(rng, 50_000)))]
     rows[4:4] = [(doc_id * 7, " ".join(prose(rng, 10))) for doc_id in range(1, 200)]
     docs = documents(spark, [*rows, (None, "nameless")])
-    manifest = write_token_files(docs, folder, tokenizer_path(TOKENIZER), end_id, file_tokens=800).orderBy("start").collect()
+    written = write_token_files(docs, folder, tokenizer_path(TOKENIZER), end_id, file_tokens=800)
+    manifest = written.orderBy("start").collect()
 
     found = read_token_files(spark, folder).orderBy("start").collect()
     wanted = [[*ids, end_id] for ids in library_ids(TOKENIZER, [text for _, text in rows])]
