@@ -78,7 +78,8 @@ def settlements(quotes: DataFrame, games: DataFrame, states: DataFrame) -> DataF
         .when(kind == "total_under", line - home - away)
     )
     parts = [F.regexp_extract("market", _WITH_LINE, group) for group in (1, 2)]
-    bets = lookup(quotes, decided, ["game_id"]).withColumns({"kind": parts[0], "line": parts[1].try_cast("double") + 0.5})
+    lined = quotes.withColumns({"kind": parts[0], "line": parts[1].try_cast("double") + 0.5})
+    bets = lookup(lined, decided, ["game_id"])
     sign = F.col("sign")
     return bets.withColumn("sign", F.when(F.isnull("player_id"), F.signum(edge))).select(
         *("event_uid", "league", "dt", "game_id", "team_id", "market", "model_version", "odds"),

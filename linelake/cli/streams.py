@@ -159,7 +159,7 @@ _MATCHING = (
 )
 _REGISTRY = (
     option("--registry", "a Parquet table of schema fields to enforce, in place of the stage's own", metavar="PATH"),
-    option("--compatibility", "what a new version must keep", type=Compatibility, choices=Compatibility, default="BACKWARD"),
+    option("--compatibility", "BACKWARD (the default) or FULL", type=Compatibility, default="BACKWARD"),
     option("--schema-version", "the version to enforce (default: the newest compatible one)", type=int),
 )
 _POLICIES = option("--policies", "a Parquet table of topic and retention_ms", required=True, metavar="PATH")

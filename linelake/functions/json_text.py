@@ -66,7 +66,8 @@ def members(text: str) -> Iterator[Member]:
         if not found[2]:
             value_end = _end_of_brackets(text, value_start)
         end = _AFTER_MEMBER.match(text, value_end).end()
-        yield Member(_decoded(found[1]), text[start:value_start], text[value_start:value_end], text[value_end : end - 1])
+        head, tail = text[start:value_start], text[value_end : end - 1]
+        yield Member(_decoded(found[1]), head, text[value_start:value_end], tail)
         start = end
 
 

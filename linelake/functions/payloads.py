@@ -150,14 +150,19 @@ def integer_fields(document: Column, value: Column) -> Column:
     Beyond 64 bits a variant no longer shows how a number was written, so `value` is read again for those.
     """
     is_huge = F.exists(F.map_values(document), _is_huge_number)
-    read_again = _where_not_null(lambda content: json_text.integer_names(content.decode()), _TEXTS, F.when(is_huge, value))
-    return F.coalesce(read_again, F.map_keys(F.map_filter(document, lambda _, member: type_code(member) == BIGINT_CODE)))
+    read_again = _where_not_null(lambda raw: json_text.integer_names(raw.decode()), _TEXTS, F.when(is_huge, value))
+    small = F.map_filter(document, lambda _, member: type_code(member) == BIGINT_CODE)
+    return F.coalesce(read_again, F.map_keys(small))
 
 
 def surviving_paths(value: Column, names: Sequence[str]) -> Column:
     """The dotted paths at which a well-formed value has these names, in any ASCII case, after `without_fields`."""
     removals = dict.fromkeys(names)
-    return _where_not_null(lambda raw: json_text.paths_to(json_text.edited(raw.decode(), removals), names), _TEXTS, value)
+
+    def paths(content: bytes) -> list[str]:
+        return json_text.paths_to(json_text.edited(content.decode(), removals), names)
+
+    return _where_not_null(paths, _TEXTS, value)
 
 
 def to_value(content: Column) -> Column:
@@ -187,7 +192,7 @@ def with_fields(value: Column, fields: Mapping[str, Column]) -> Column:
 
 
 def _where_not_null(function: Callable[..., object], result: DataType, value: Column, *others: Column) -> Column:
-    """`function` of the rows that have a `value`, in Arrow batches. Callers pass null for all that the JVM can handle."""
+    """`function` of the rows that have a `value`, in Arrow batches. Callers pass null for all the JVM can handle."""
     arrow_type = to_arrow_type(result)
 
     def over_batch(*columns: pa.Array) -> pa.Array:

@@ -65,7 +65,8 @@ def fit_lines(examples: DataFrame, key: str, penalty: float = 1.0) -> DataFrame:
     with scratch_tables(examples.sparkSession, "lines") as save:
         fits = examples.select(key, zero, zero, zero, zero, F.lit(float("inf"))).toDF(key, *state).distinct()
         for _ in range(_MAX_STEPS):
-            fits = save(lookup(examples, fits, [key], "inner").groupBy(key, *state).agg(*updated).drop(*state).toDF(key, *state))
+            stepped = lookup(examples, fits, [key], "inner").groupBy(key, *state).agg(*updated)
+            fits = save(stepped.drop(*state).toDF(key, *state))
             if fits.where(F.greatest(F.abs("shift_step"), F.abs("slope_step")) >= _LAST_STEP).isEmpty():
                 return materialize(fits.select(key, shift.alias("shift"), slope.alias("slope")))
     raise ArithmeticError(f"the fits did not settle in {_MAX_STEPS} steps")
@@ -80,11 +81,13 @@ def _terms_of_fit(logit: Column) -> tuple[Column, Column, Column]:
 
 def _newton(examples: DataFrame, size: int, penalty: float) -> np.ndarray:
     weights, step, best = np.zeros(size), np.zeros(size), np.inf
-    is_collected = size**2 <= _COLLECTED_CELLS or _cells(examples).select("row", "column").distinct().count() <= _COLLECTED_CELLS
+    cells = _cells(examples).select("row", "column").distinct()
+    is_collected = size**2 <= _COLLECTED_CELLS or cells.count() <= _COLLECTED_CELLS
     for _ in range(_MAX_STEPS):
         trial = weights + step
         parts = _terms_of_fit(F.col("logit"))
-        scored = examples.withColumn("logit", _dot(trial)).select("terms", *parts).toDF("terms", "loss", "residual", "variance")
+        named = dict(zip(("loss", "residual", "variance"), parts))
+        scored = examples.withColumn("logit", _dot(trial)).withColumns(named)
         loss, gradient, curvature = (_collected_derivatives if is_collected else _distributed_derivatives)(scored, size)
         loss += penalty * trial @ trial / 2
         if loss > best * (1 + 1e-9):
@@ -105,7 +108,11 @@ def _collected_derivatives(scored: DataFrame, size: int) -> tuple[float, np.ndar
     )
     row, column, loss, gradient, cell = (values.to_numpy() for values in sums.toArrow().columns)
     own = row == column
-    return loss[own].sum(), np.bincount(row, gradient * own, size), lambda vector: np.bincount(row, cell * vector[column], size)
+
+    def product(vector: np.ndarray) -> np.ndarray:
+        return np.bincount(row, cell * vector[column], size)
+
+    return loss[own].sum(), np.bincount(row, gradient * own, size), product
 
 
 def _distributed_derivatives(scored: DataFrame, size: int) -> tuple[float, np.ndarray, _Product]:

@@ -59,8 +59,9 @@ def feed_health(
 ) -> DataFrame:
     """A row for every topic and every period from the first record to the last, silent ones included."""
     latency = F.when(is_valid(), elapsed("event_ts", "record_ts", MILLISECOND)).alias("latency_ms")
+    slot = slot_of("record_ts", period).alias("slot")
     events, prices = (
-        validate_schema(records, schema).select(*POSITION, slot_of("record_ts", period).alias("slot"), "reason", latency)
+        validate_schema(records, schema).select(*POSITION, slot, "reason", latency)
         for records, schema in ((vendor, VENDOR_EVENT), (internal, PRICE_UPDATE))
     )
     # A median is as high as a quantile if half of the records are, which for few records is no rare thing.

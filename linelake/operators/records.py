@@ -29,7 +29,8 @@ def filter_tombstones(records: DataFrame) -> DataFrame:
 
 def parse_documents(records: DataFrame) -> DataFrame:
     """Add `document`: the value's top-level fields as a map, or null if it is malformed."""
-    return fence(_with_sealed(records), document=payloads.unseal(F.col("_sealed"), F.col("record_value"))).drop("_sealed")
+    document = payloads.unseal(F.col("_sealed"), F.col("record_value"))
+    return fence(_with_sealed(records), document=document).drop("_sealed")
 
 
 def parse_payloads(records: DataFrame, schema: PayloadSchema) -> DataFrame:

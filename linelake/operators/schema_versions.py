@@ -45,7 +45,7 @@ class SchemaVersion:
 def version_in_force(
     registry: DataFrame, subject: str, compatibility: Compatibility = Compatibility.BACKWARD, chosen: int | None = None
 ) -> SchemaVersion:
-    """The `chosen` version or else the last accepted one. Each is accepted if compatible with the last accepted before it."""
+    """The `chosen` version, or else the last accepted. Each is held against the last one accepted before it."""
     versions = (
         registry.where(F.col("subject") == subject)
         .groupBy("schema_version")
@@ -54,7 +54,9 @@ def version_in_force(
             F.collect_set(F.when(F.col("is_required"), F.col("field_name"))),
         )
     )
-    registered = {number: SchemaVersion(number, types, frozenset(required)) for number, types, required in versions.collect()}
+    registered = {
+        number: SchemaVersion(number, types, frozenset(required)) for number, types, required in versions.collect()
+    }
     if chosen is not None:
         if chosen not in registered:
             raise ValueError(f"{subject} has the versions {sorted(registered)}, not {chosen}")
@@ -87,7 +89,11 @@ def enforce(parsed: DataFrame, version: SchemaVersion) -> DataFrame:
         _mistyped=F.filter(_texts(names), is_mistyped),
         _missing=F.filter(_texts(sorted(version.required)), lambda name: ~is_present(document[name])),
     )
-    reason = F.when(document.isNull(), MALFORMED).when(F.size(mistyped) > 0, MISTYPED).when(F.size(missing) > 0, MISSING_FIELD)
+    reason = (
+        F.when(document.isNull(), MALFORMED)
+        .when(F.size(mistyped) > 0, MISTYPED)
+        .when(F.size(missing) > 0, MISSING_FIELD)
+    )
     offending = F.when(F.col("reason") == MISTYPED, mistyped).when(F.col("reason") == MISSING_FIELD, missing)
     notes = {headers.SCHEMA_VERSION: F.lit(version.number), headers.ERROR_FIELDS: F.array_join(offending, ",")}
     cleared = judged.withColumns({"reason": reason, "headers": headers.headers_without(*notes)})

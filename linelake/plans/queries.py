@@ -180,7 +180,8 @@ def republish_silver(spark: SparkSession, tables: str) -> DataFrame:
     published = topics.read(spark, PRICE_TOPICS)
     parsed = parse_payloads(published, PRICE_UPDATE).withColumn("field_names", field_names(F.col("document")))
     slim = parsed.select(*POSITION, "record_key", "event_uid", "event_ts", "odds", "field_names")
-    numbered = OrderedGroups(published, ["topic", "record_key"], ["record_offset"]).scan(slim, place=sum_before(F.lit(1)))
+    by_game = OrderedGroups(published, ["topic", "record_key"], ["record_offset"])
+    numbered = by_game.scan(slim, place=sum_before(F.lit(1)))
     records = numbered.select(
         "event_uid",
         F.col("topic").alias("out_topic"),

@@ -40,7 +40,7 @@ def replay_dead_letters(spark: SparkSession, topics: TopicStore) -> DataFrame:
 
 
 def repair_values(records: DataFrame) -> DataFrame:
-    """Unquote a numeric event_ts or prob, and take a missing event_ts from the record's own time. Nothing else changes."""
+    """Unquote a numeric event_ts or prob, and take a missing event_ts from the record's own time. All else stays."""
     document = F.col("document")
     lacks_time = document.isNotNull() & ~is_present(document["event_ts"])
     record_time = F.when(lacks_time, F.unix_millis("record_ts").cast("string"))

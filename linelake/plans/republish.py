@@ -33,7 +33,8 @@ def republish_updates(silver: DataFrame, target: FolderTopics, partitions: int =
     """
     published = target.read(silver.sparkSession, PRICE_TOPICS)
     digest = F.unhex(F.sha2("record_value", 256)).alias("digest")
-    unsent = lookup(_as_records(silver, partitions).select("*", digest), published.select(digest), ["digest"], "left_anti")
+    wanted = _as_records(silver, partitions).select("*", digest)
+    unsent = lookup(wanted, published.select(digest), ["digest"], "left_anti")
     ends = published.groupBy(_PARTITION).agg((F.max("record_offset") + 1).alias("end"))
     with staged(lookup(unsent, ends, _PARTITION).drop("digest")) as records:
         numbered = OrderedGroups(records, _PARTITION, ["event_ts", "event_uid"]).scan(place=sum_before(F.lit(1)))

@@ -26,7 +26,7 @@ _TOP_LEVEL = 3
 
 @dataclass(frozen=True)
 class BatchTable:
-    """Per key, the row of the latest batch counts. `period` names a column of days or hours that has folders of its own."""
+    """Per key, the row of the latest batch counts. `period` names a column of days or hours to make folders of."""
 
     spark: SparkSession
     root: str
@@ -45,7 +45,9 @@ class BatchTable:
         """
         below = "" if periods is None else f"/{self.period}={{{','.join(periods)}}}"
         folders = storage.matching(self.spark, self.root, f"slot=*{below}") if periods is None or periods else []
-        rows = self._stored([path for path in folders if before is None or f"/{self._slot(before)[1]}/" not in f"{path}/"])
+        if before is not None:
+            folders = [path for path in folders if self._slot(before)[1] not in path.split("/")[-2:]]
+        rows = self._stored(folders)
         narrowed = rows if among is None else lookup(rows, among, among.columns, "left_semi")
         return self._latest(narrowed).drop("batch")
 

@@ -95,7 +95,9 @@ def read_evolved_schema(
     return reduce(DataFrame.unionByName, starmap(generation, generations))
 
 
-def _generations(spark: SparkSession, root: str, paths: list[str]) -> list[tuple[DataFrameReader, list[str], StructType]]:
+def _generations(
+    spark: SparkSession, root: str, paths: list[str]
+) -> list[tuple[DataFrameReader, list[str], StructType]]:
     """Groups of files that one scan can read, with their merged schema, which Spark's tasks find from the footers.
 
     One scan can't take a column that is text in some files and a number in others. Such files are

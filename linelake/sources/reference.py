@@ -19,7 +19,8 @@ class ReferenceData:
     def current(self) -> tuple[DataFrame, DataFrame]:
         """The games and the `roster_timeline`. Overlapping spells are settled once per snapshot."""
         mark = "rosters.parquet/_SUCCESS"
-        folder = max(storage.matching(self._spark, self._root, f"*/{mark}"), default=self._root).removesuffix(f"/{mark}")
+        complete = [path.removesuffix(f"/{mark}") for path in storage.matching(self._spark, self._root, f"*/{mark}")]
+        folder = max(complete, default=self._root)
         if folder not in self._loaded:
             games, rosters = read_tables(self._spark, folder, "games", "rosters")
             self._loaded = {folder: (games, storage.materialize(roster_timeline(rosters)))}

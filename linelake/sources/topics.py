@@ -22,7 +22,10 @@ from linelake.sources import storage
 _PARQUET_OPTIONS = {"parquet.block.size": 4 * 1024 * 1024, "parquet.enable.dictionary#record_value": False}
 # Folder columns come last, where a stream that started on an empty folder will later find them.
 _STORED_ENVELOPE = table_schema(
-    StructType([column for column in ENVELOPE if column.name != "topic"]), topic_in_full=STRING, topic=STRING, batch=STRING
+    StructType([column for column in ENVELOPE if column.name != "topic"]),
+    topic_in_full=STRING,
+    topic=STRING,
+    batch=STRING,
 )
 # A backlog is worked off in micro-batches of this size, unless the source's options name another.
 _BATCH_BYTES, _BATCH_RECORDS = 4 << 30, 20_000_000

@@ -58,7 +58,7 @@ def start_bronze_landing(
     """
     rows = bronze_rows(read_once(source.stream(spark, Subscription.to(*topics))))
     if storage.exists(spark, f"{bronze_root}/_spark_metadata"):
-        raise ValueError(f"{bronze_root} belongs to a file sink, whose log would hide the new files; land in a new root")
+        raise ValueError(f"{bronze_root} belongs to a file sink, whose log would hide new files; land in a new root")
     folders = LANDED_LAYOUT.folder_columns
     dealt = storage.with_stand_ins(rows, folders).repartition(*folders, F.floor(F.col("source_offset") / max_records))
 

@@ -93,7 +93,8 @@ class UnpricedQuotes:
         # New quotes meet the stored prices of their hours. Older ones have met all but the new prices.
         due = F.array(utc_date_hour("sent_ts"), utc_date_hour(shifted("sent_ts", self.within)))
         hours = self.answers.periods_of(quotes.select(F.explode(due).alias("hour")))
-        answers = self.answers.read(hours, among=quotes.select("event_id")).unionByName(prices, allowMissingColumns=True)
+        stored = self.answers.read(hours, among=quotes.select("event_id"))
+        answers = stored.unionByName(prices, allowMissingColumns=True)
         self.waiting.rewrite(self._unanswered(self.waiting.read(days).union(quotes).distinct(), answers), covering=days)
         if self.alerts.exists():
             self.alerts.rewrite(self._unanswered(self.alerts.read(days), prices), covering=days)

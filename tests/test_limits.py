@@ -7,7 +7,20 @@ from pyspark.sql import functions as F
 
 from linelake.registry import all_queries
 from linelake.schemas import ENVELOPE, SILVER
-from tests.building import COMMITS, DAY_SECONDS, GAMES, STATES, at, millis, price, quote, record, rows_of, update, write_tables
+from tests.building import (
+    COMMITS,
+    DAY_SECONDS,
+    GAMES,
+    STATES,
+    at,
+    millis,
+    price,
+    quote,
+    record,
+    rows_of,
+    update,
+    write_tables,
+)
 
 SAMPLES = (
     "series_id bigint, metric string, cluster_name string, job string, pod_name string, container_name string, "
@@ -66,7 +79,8 @@ def test_a_bar_ends_just_before_the_next(run):
 
 def test_even_odds_of_either_sign_are_different_prices(run):
     rows = series((0, 100.0), (1, 100.0), (2, -100.0), (3, 100.0))
-    assert run("price_intervals", "run_no valid_to quotes", silver_odds=rows) == [(1, at(2), 2), (2, at(3), 1), (3, None, 1)]
+    found = run("price_intervals", "run_no valid_to quotes", silver_odds=rows)
+    assert found == [(1, at(2), 2), (2, at(3), 1), (3, None, 1)]
 
 
 def test_a_price_leaves_the_board_at_exactly_three_hours(run):
@@ -116,7 +130,8 @@ def test_models_are_compared_within_a_window_only(run):
 
 def test_exactly_five_minutes_without_a_price_are_not_stale(run):
     rows, states = series((300, EVEN), (600 + TICK, EVEN), (900, EVEN)), [state(1, 0, "live"), state(2, 900, "final")]
-    assert run("stale_live_prices", "gap_start gap_seconds", silver_odds=rows, game_states=states) == [(at(300), 300.000001)]
+    found = run("stale_live_prices", "gap_start gap_seconds", silver_odds=rows, game_states=states)
+    assert found == [(at(300), 300.000001)]
 
 
 def test_a_reaction_counts_from_the_score_until_just_before_five_minutes(run):
@@ -130,7 +145,8 @@ def test_a_reaction_counts_from_the_score_until_just_before_five_minutes(run):
 def test_a_change_needs_the_quarter_before(run):
     home = series((0, EVEN), (900, HIGH), (2700 - TICK, LOW), (3600, EVEN), team_id="H")
     away = series((0, EVEN), (900, LOW), (1800, HIGH), (3600, HIGH), team_id="A")
-    assert run("same_game_correlation", "side pairs correlation", silver_odds=home + away, games=[GAME]) == [("away", 2, -1)]
+    found = run("same_game_correlation", "side pairs correlation", silver_odds=home + away, games=[GAME])
+    assert found == [("away", 2, -1)]
 
 
 def test_bets_settle_by_half_a_point_on_the_last_complete_final_score(run):
@@ -146,14 +162,16 @@ def test_bets_settle_by_half_a_point_on_the_last_complete_final_score(run):
         ("G2", "moneyline", "H"): ("push", 1),
     }
     rows = [update(str(bet), odds=LOW, **dict(zip(("game_id", "market", "team_id"), bet))) for bet in bets]
-    states = [state(1, 5, "final"), state(2, 5, "final", 10, 7), state(3, 9, "final", None), state(4, 0, "final", game="G2")]
+    states = [state(1, 5, "final"), state(2, 5, "final", 10, 7), state(3, 9, "final", None)]
+    states.append(state(4, 0, "final", game="G2"))
     tables = {"silver_odds": rows, "games": [GAME, ("G2", *GAME[1:])], "game_states": states}
     assert {row[:3]: row[3:] for row in run("settle_quotes", "game_id market team_id outcome payout", **tables)} == bets
 
 
 def test_a_lag_of_exactly_the_threshold_is_not_over_it(run):
     commits = [("at", "t", 0, 1000, at()), ("rewound", "t", 0, 2000, at()), ("rewound", "t", 0, 999, at(1))]
-    found = run("consumer_lag", "total_lag over_threshold", vendor_records=[record("t", 1999, None)], consumer_commits=commits)
+    tables = {"vendor_records": [record("t", 1999, None)], "consumer_commits": commits}
+    found = run("consumer_lag", "total_lag over_threshold", **tables)
     assert found == [(1000, False), (1001, True)]
 
 
@@ -166,7 +184,8 @@ def test_a_mark_sees_what_happens_at_its_very_instant(run):
 
 def test_a_wait_of_exactly_twelve_hours_is_within_retention(run):
     half_day = DAY_SECONDS // 2
-    sent = [record("t", n, None, time) for n, time in enumerate([-0.001, 0, CLOSING - half_day - TICK, CLOSING - half_day])]
+    times = [-0.001, 0, CLOSING - half_day - TICK, CLOSING - half_day]
+    sent = [record("t", offset, None, time) for offset, time in enumerate(times)]
     tables = {"vendor_records": sent, "consumer_commits": [("g", "t", 0, 2, at(half_day))]}
     assert run("consume_delay", "unread max_wait_ms past_retention", **tables) == [(2, 1000 * half_day + 1, 2)]
 
@@ -175,7 +194,8 @@ def test_a_latency_of_exactly_five_seconds_misses_the_target(run):
     rows = [update("a", ingest_ts=at(5)), update("b", 3600, ingest_ts=at(3600)), update("c", 3600, ingest_ts=at(3605))]
     assert run("latency_p99", "p99_ms meets_target", silver_odds=rows) == [(4950, True), (5000, False)]
     prices = [price(1, 4.999, event_id="v1"), price(2, 5, event_id="v2")]
-    found = run("event_to_price_latency", "events priced on_time", vendor_records=map(quote, (1, 2, 3)), internal_records=prices)
+    tables = {"vendor_records": [quote(1), quote(2), quote(3)], "internal_records": prices}
+    found = run("event_to_price_latency", "events priced on_time", **tables)
     assert found == [(3, 2, 1)]
 
 
@@ -188,11 +208,13 @@ def test_a_counter_that_falls_was_reset(run):
 def test_exactly_seventy_percent_of_the_request_is_not_over_target(run):
     labels = ("container_cpu_usage_seconds_total", "c", "j", "p", "odds-compute")
     samples = [(1, *labels, at(time), value) for time, value in [(100, 0.0), (200, 14.0), (300, 28.02)]]
-    assert run("cpu_utilization_alert", "utilization over_target", metric_samples=samples) == [(0.7, False), (0.701, True)]
+    found = run("cpu_utilization_alert", "utilization over_target", metric_samples=samples)
+    assert found == [(0.7, False), (0.701, True)]
 
 
 def test_the_lesser_key_tops_a_tie_and_a_repeated_read_counts_once(run):
-    keyed = [record("t", offset, b"ab", record_key=key) for offset, key in [(1, b"\xff"), (1, b"\xff"), (2, b"\x01"), (3, None)]]
+    keys = [(1, b"\xff"), (1, b"\xff"), (2, b"\x01"), (3, None)]
+    keyed = [record("t", offset, b"ab", record_key=key) for offset, key in keys]
     sent = [*keyed, record("t", 1, None, record_partition=1)]
     found = run("partition_skew", "value_bytes load_ratio top_key_hex top_key_records", internal_records=sent)
     assert found == [(0, 0.5, None, 0), (6, 1.5, "01", 1)]

@@ -133,7 +133,8 @@ def test_scanner_and_spark_agree_on_damaged_payloads(spark):
 def test_payloads_beyond_the_limits_of_sparks_parser_are_valid_and_reach_partners_unchanged(spark):
     clean = [with_members(price(offset), member) for offset, member in enumerate(OVERSIZED)]
     sent = records(spark, [with_members(row, b'"debug_fields":{%s}' % member) for row, member in zip(clean, OVERSIZED)])
-    assert rows_of(made_public(sent), "record_offset", "record_value") == list(enumerate(r["record_value"] for r in clean))
+    published = rows_of(made_public(sent), "record_offset", "record_value")
+    assert published == list(enumerate(row["record_value"] for row in clean))
     assert values_of(normalize(bronze_rows(sent)), "odds") == [-110] * len(clean)
     assert rows_of(surviving_leaks(sent), "record_offset", "field_path") == [
         (offset, "m." + "a." * depth + "pii_temp") for offset, depth in enumerate((300, 5000))
@@ -144,7 +145,8 @@ def test_payloads_beyond_the_limits_of_sparks_parser_are_valid_and_reach_partner
 
 
 def test_stripping_and_repairing_leave_every_other_byte(spark):
-    members = [b'"n":{"big":%s,"tiny":1e-400,"two":2.0}' % (b"1234567" * 6), rb'"i" : {"\u0049nfinity":"\u0049nfinity"} ']
+    numbers = b'"n":{"big":%s,"tiny":1e-400,"two":2.0}' % (b"1234567" * 6)
+    members = [numbers, rb'"i" : {"Infinity":"Infinity"} ']
     clean = with_members(price(1), *members)
     dirty = with_members(price(1), rb' "internal\u005fnotes":"Infinity}"', members[0], b'"pii_temp":[]', members[1])
     assert made_public(records(spark, [dirty])).first().record_value == clean["record_value"]

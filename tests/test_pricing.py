@@ -7,6 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from linelake.functions.times import MILLISECOND
 from linelake.operators.stages import ingested
 from linelake.plans.corrections import create_latest_view
 from linelake.sources.reference import ReferenceData
@@ -15,8 +16,20 @@ from linelake.sources.topics import INTERNAL_TOPICS, FolderTopics
 from linelake.streaming import health, landing, live_path
 from linelake.streaming.game_states import GameStates
 from linelake.streaming.runner import catch_up, running
-from linelake.functions.times import MILLISECOND
-from tests.building import DAY_SECONDS, GAMES, ROSTERS, STATES, at, price, quote, records, rows_of, table, values_of, write_tables
+from tests.building import (
+    DAY_SECONDS,
+    GAMES,
+    ROSTERS,
+    STATES,
+    at,
+    price,
+    quote,
+    records,
+    rows_of,
+    table,
+    values_of,
+    write_tables,
+)
 
 
 def snapshot(root, name: str, *game_ids: str) -> None:
@@ -40,7 +53,8 @@ def test_history_is_read_only_for_late_quotes_and_only_on_their_games_days(spark
     states.add(table(spark, STATES, [write(1, -DAY_SECONDS, 1), write(2, 0, 2), write(3, DAY_SECONDS, 3), *others]), 0)
 
     def days_read(seconds: float) -> set[str]:
-        files = states.writes_for(table(spark, "game_id string, event_ts timestamp", [("G1", at(seconds))])).inputFiles()
+        asking = table(spark, "game_id string, event_ts timestamp", [("G1", at(seconds))])
+        files = states.writes_for(asking).inputFiles()
         return {file.split("/")[-2] for file in files if "/history/" in file}
 
     assert days_read(DAY_SECONDS) == set()
@@ -52,7 +66,8 @@ def test_running_job_takes_up_new_games_and_gives_late_quotes_the_board_of_their
     table(spark, STATES, [write(1, 0, 1), write(3, 20, 3), write(4, 30, None, status=None)]).write.parquet(inbox)
     feed.deliver(quote(1, 30), quote(2, game_id="G2"))
     writes = spark.readStream.schema(STATES).parquet(inbox)
-    job = live_path.start_live_pricing(feed.topics, target, *context, F.lit(110), feed.checkpoint, 100 * MILLISECOND, writes)
+    every = 100 * MILLISECOND
+    job = live_path.start_live_pricing(feed.topics, target, *context, F.lit(110), feed.checkpoint, every, writes)
     with running(job):
         catch_up(job)
         snapshot(tmp_path / "reference", "2", "G1", "G2")
@@ -94,7 +109,7 @@ def test_any_league_passes_the_live_path_whole(spark, tmp_path, feed, context):
     feed.deliver(*[quote(offset, league=league) for offset, league in enumerate([*AWKWARD_LEAGUES, "DLQ"])])
     live_path.run_live_path(spark, feed.topics, core, edge, *context, F.lit(110), feed.checkpoint)
     fates = rows_of(live_path.record_fates(core.read(spark), edge.read(spark)), "record_offset", "fate", "last_topic")
-    published = [(offset, "published", f"odds.updates.public.{league}") for offset, league in enumerate(AWKWARD_LEAGUES)]
+    published = [(n, "published", f"odds.updates.public.{league}") for n, league in enumerate(AWKWARD_LEAGUES)]
     assert fates == [*published, (4, "no_league", "raw.events.dlq")]
 
 

@@ -43,7 +43,8 @@ def test_an_incompatible_version_is_skipped_and_the_next_is_held_against_the_las
     ],
 )
 def test_versions_disagree_on_the_same_records(spark, registry, subject, chosen, verdicts):
-    payloads = [{"odds": 110.0, "pii_temp": "x"}, {"id": "a", "odds": 10**30, "live": 1, "meta": {}}, {"odds": None}, b"{"]
+    payloads = [{"odds": 110.0, "pii_temp": "x"}, {"id": "a", "odds": 10**30, "live": 1, "meta": {}}]
+    payloads += [{"odds": None}, b"{"]
     sent = records(spark, [record(INTERNAL_NBA, *numbered) for numbered in enumerate(payloads)])
     published = made_public(sent, version=version_in_force(registry, subject, chosen=chosen))
     found = rows_of(published, "record_offset", header_text(ERROR_REASON), header_text(ERROR_FIELDS), "record_value")

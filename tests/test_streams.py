@@ -116,7 +116,7 @@ def test_landed_bronze_is_listed_by_the_hour_and_takes_a_repeated_batch_once(spa
 
 def test_a_failed_append_stays_invisible_and_an_interrupted_one_is_finished(spark, feed, monkeypatch):
     def append(check) -> bool:
-        rows = spark.range(4, numPartitions=4).select("id", (F.col("id") % 2).alias("half"), check.cast("int").alias("check"))
+        rows = spark.range(4, numPartitions=4).withColumns({"half": F.col("id") % 2, "check": check.cast("int")})
         return storage.append_once(spark, rows.write.partitionBy("half"), feed.out, "query-0")
 
     with pytest.raises(Exception, match="lost"):
@@ -156,7 +156,8 @@ def test_folded_batches_keep_the_latest_row_of_every_key_in_few_folders(spark, f
 
 def test_copies_are_remembered_without_expiry_unless_the_session_asks(spark, feed, configure):
     def operator(name: str) -> str:
-        query = redelivery.start_redelivery_filter(spark, feed.topics, FolderTopics(feed.out), f"{feed.checkpoint}/{name}")
+        checkpoint = f"{feed.checkpoint}/{name}"
+        query = redelivery.start_redelivery_filter(spark, feed.topics, FolderTopics(feed.out), checkpoint)
         query.awaitTermination()
         return query.lastProgress.stateOperators[0].operatorName
 
@@ -172,7 +173,8 @@ def test_scoreboard_takes_late_and_repeated_writes(spark, tmp_path, feed):
         return hot_state.start_scoreboard(writes, feed.out, feed.checkpoint)
 
     newest = ("G1", 1, at(30), None, 9, None)
-    for rows in ([newest, ("G1", 2, at(10), "live", 1, 0)], [newest, ("G1", 3, at(20), None, 2, 0), ("G1", 4, at(), "x", 0, 0)]):
+    late = [("G1", 3, at(20), None, 2, 0), ("G1", 4, at(), "scheduled", 0, 0)]
+    for rows in ([newest, ("G1", 2, at(10), "live", 1, 0)], [newest, *late]):
         table(spark, hot_state.STATE_WRITES, rows).write.parquet(f"{tmp_path}/writes", mode="append")
         start().awaitTermination()
     feed.play(start)
@@ -193,7 +195,8 @@ def test_republishing_adds_only_what_is_new_after_what_is_there(spark, feed):
     for silver in (rows, [*rows, update("earlier", -5)]):
         republish_updates(table(spark, SILVER, silver), feed.topics)
     published = feed.topics.read(spark).orderBy("record_offset").collect()
-    assert [(row.record_offset, json.loads(row.record_value)["event_uid"]) for row in published] == [*enumerate(["a", "b", "earlier"])]
+    ids = [(row.record_offset, json.loads(row.record_value)["event_uid"]) for row in published]
+    assert ids == [(0, "a"), (1, "b"), (2, "earlier")]
     assert dict(published[0].headers) == {"league": b"nba", "game_id": b"G1"}
 
 
