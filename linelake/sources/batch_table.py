@@ -44,9 +44,9 @@ class BatchTable:
         Rows that a batch is to be derived from are read `before` it, without the folder that it replaces.
         """
         below = "" if periods is None else f"/{self.period}={{{','.join(periods)}}}"
-        folders = storage.matching(self.spark, self.root, f"slot=*{below}") if periods is None or periods else []
+        folders = storage.matching(self.spark, self.root, f"fold=*{below}") if periods is None or periods else []
         if before is not None:
-            folders = [path for path in folders if self._slot(before)[1] not in path.split("/")[-2:]]
+            folders = [path for path in folders if self._folder(before)[1] not in path.split("/")[-2:]]
         rows = self._stored(folders)
         narrowed = rows if among is None else lookup(rows, among, among.columns, "left_semi")
         return self._latest(narrowed).drop("batch")
@@ -56,22 +56,22 @@ class BatchTable:
 
     def put(self, rows: DataFrame, batch: int) -> None:
         """Store the rows of a batch. Every number from 0 on must be put, in order."""
-        level, slot = self._slot(batch)
+        level, name = self._folder(batch)
         rows = rows.select(*self.schema.names, F.lit(batch).cast("bigint").alias("batch"))
         if level:
-            below = self._stored(storage.matching(self.spark, self.root, f"slot=[0-{level - 1}]_*"))
+            below = self._stored(storage.matching(self.spark, self.root, f"fold=[0-{level - 1}]_*"))
             rows = self._latest(rows.unionByName(below.where(F.col("batch") > batch - self.fold**level)))
         folders = [self.period] if self.period else []
         arranged = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *self.keys) if folders else rows
         writer = arranged.write.options(partitionOverwriteMode="static", compression="zstd")
-        writer.parquet(f"{self.root}/{slot}", mode="overwrite", partitionBy=folders)
+        writer.parquet(f"{self.root}/{name}", mode="overwrite", partitionBy=folders)
 
-    def _slot(self, batch: int) -> tuple[int, str]:
+    def _folder(self, batch: int) -> tuple[int, str]:
         """The level and the name of a batch's folder."""
         level, digit = 0, batch + 1
         while digit % self.fold == 0 and level < _TOP_LEVEL:
             level, digit = level + 1, digit // self.fold
-        return level, f"slot={level}_{digit if level == _TOP_LEVEL else digit % self.fold}"
+        return level, f"fold={level}_{digit if level == _TOP_LEVEL else digit % self.fold}"
 
     def _stored(self, folders: list[str]) -> DataFrame:
         return storage.read_folders(self.spark, self.root, folders, table_schema(self.schema, batch=BIGINT))

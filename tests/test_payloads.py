@@ -146,7 +146,7 @@ def test_payloads_beyond_the_limits_of_sparks_parser_are_valid_and_reach_partner
 
 def test_stripping_and_repairing_leave_every_other_byte(spark):
     numbers = b'"n":{"big":%s,"tiny":1e-400,"two":2.0}' % (b"1234567" * 6)
-    members = [numbers, rb'"i" : {"Infinity":"Infinity"} ']
+    members = [numbers, rb'"i" : {"\u0049nfinity":"\u0049nfinity"} ']
     clean = with_members(price(1), *members)
     dirty = with_members(price(1), rb' "internal\u005fnotes":"Infinity}"', members[0], b'"pii_temp":[]', members[1])
     assert made_public(records(spark, [dirty])).first().record_value == clean["record_value"]
