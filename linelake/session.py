@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,7 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+_VFORK = " -Djdk.lang.Process.launchMechanism=VFORK"
 
 
 def build_session(app_name: str, settings: Mapping[str, object] | None = None) -> SparkSession:
@@ -37,7 +39,8 @@ def local_session(cores: int | str = "*", settings: Mapping[str, object] | None
         "spark.master": f"local[{cores}]",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+        # Without its native library, Hadoop starts a chmod process for every file. VFORK starts one the quickest.
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC" + _VFORK * (sys.platform == "linux"),
     }
     return build_session("linelake", {**local, **(settings or {})})
 
