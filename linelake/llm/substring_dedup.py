@@ -8,7 +8,7 @@ would take quadratic time, so each stretch of text visits only the shard in whic
 2. A shard indexes the text around its homes' anchors. The text around the same anchors in other
    documents is streamed through it, and where the matching statistics reach `min_words` in an
    earlier document, the interval is reported. The home of a common anchor is copied to many shards.
-3. Windows that their home lacks can still equal each other. They go round again, now anchored by
+3. Windows that their home lacks can still equal each other. They take another pass, anchored by
    the hash of the whole window, until none is left; only a hash collision makes a third pass.
 
 Hashes only choose shards. Every match is found word by word in an index, so the result is exact.
@@ -193,10 +193,10 @@ def _search(homes: pa.RecordBatch, visitors: pa.RecordBatch, min_words: int) ->
 def _cut_out(docs: pa.RecordBatch) -> Columns:
     (data, text_bounds), (places, bounds) = bytes_of(docs["text"]), word_places(docs["text"])
     doc, start, end = list_fields(docs["spans"])
-    start, end = bounds[doc] + start, bounds[doc] + end
-    is_removed, is_cut = np.zeros(len(places), bool), np.zeros(len(data), bool)
-    is_removed[ranges(start, end - start)] = True
-    next_word = np.minimum(np.append(places, len(data))[end], text_bounds[doc + 1])
-    is_cut[ranges(places[start], next_word - places[start])] = True
+    opened, closed = (np.bincount(bounds[doc] + edge, minlength=len(places) + 1) for edge in (start, end))
+    is_removed = np.cumsum(opened - closed)[:-1] > 0
+    # A text is its leading white space, which stays, and then each word with the white space after it.
+    lengths = np.diff(np.insert(places, bounds[:-1], text_bounds[:-1]), append=len(data))
+    is_cut = np.repeat(np.insert(is_removed, bounds[:-1], False), lengths)
     kept = binary_array(data[~is_cut], text_bounds - bounds_of(list_sums(is_cut, text_bounds)))
     return docs["doc_id"], np.diff(bounds), list_sums(is_removed, bounds), kept
