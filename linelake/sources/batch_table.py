@@ -54,8 +54,11 @@ class BatchTable:
     def periods_of(self, rows: DataFrame) -> set[str]:
         return {period for (period,) in rows.select(self.period).distinct().collect()}
 
+    def folds_at(self, batch: int) -> bool:
+        return (batch + 1) % self.fold == 0
+
     def put(self, rows: DataFrame, batch: int) -> None:
-        """Store the rows of a batch. Every number from 0 on must be put, in order."""
+        """Store the rows of a batch. Numbers ascend from 0, and one that the table `folds_at` is never left out."""
         level, name = self._folder(batch)
         rows = rows.select(*self.schema.names, F.lit(batch).cast("bigint").alias("batch"))
         if level:

@@ -45,9 +45,9 @@ class GameStates:
 
     def add(self, writes: DataFrame, batch: int) -> None:
         """Take in a batch of state writes, in any order. Doing so twice changes nothing."""
-        whole = conform_missing_columns(filter_required(writes, ["game_id", "state_ts"]), GAME_STATES)
-        typed = whole.select([F.col(field.name).cast(field.dataType) for field in GAME_STATES])
-        dated = typed.withColumn("dt", utc_date("state_ts"))
+        if not self.hot.folds_at(batch) and writes.isEmpty():
+            return
+        dated = _typed(writes).withColumn("dt", utc_date("state_ts"))
         self.history.put(dated, batch)
 
         known = self.hot.read(among=dated.select("game_id"), before=batch)
@@ -57,14 +57,18 @@ class GameStates:
         last = F.array_compact(F.array(*[F.max(F.when(is_kind, F.struct(*_WRITE.names))) for is_kind in kinds]))
         self.hot.put(seen.groupBy("game_id").agg(last.alias("writes"), F.collect_set("dt").alias("days")), batch)
 
-    def writes_for(self, events: DataFrame) -> DataFrame:
-        """Writes that include all that decide the state of each event's game at its `event_ts`."""
+    def writes_for(self, events: DataFrame, pending: DataFrame | None = None) -> DataFrame:
+        """Writes that include all that decide the state of each event's game at its `event_ts`.
+
+        `pending` writes count as if they had been added, so that prices need not wait for that.
+        """
         asked = events.groupBy("game_id").agg(F.min("event_ts").alias("first"), F.max("event_ts").alias("last"))
         games = self.hot.read(among=events.select("game_id"))
         late = lookup(games, asked, ["game_id"], "inner").where(F.col("first") < F.col("writes")[0]["state_ts"])
         days = late.withColumn("dt", F.explode("days")).where(F.col("dt").cast("date") <= utc_date("last").cast("date"))
         earlier = self.history.read(self.history.periods_of(days), among=events.select("game_id"))
-        return _unfolded(games).unionByName(earlier.drop("dt"))
+        stored = _unfolded(games).unionByName(earlier.drop("dt"))
+        return stored if pending is None else stored.unionByName(_typed(pending))
 
 
 def scoreboards(writes: DataFrame) -> DataFrame:
@@ -76,6 +80,11 @@ def scoreboards(writes: DataFrame) -> DataFrame:
     return scanned.withColumns({"status": F.coalesce("status", "last_status"), **scores}).select(writes.columns)
 
 
+def _typed(writes: DataFrame) -> DataFrame:
+    whole = conform_missing_columns(filter_required(writes, ["game_id", "state_ts"]), GAME_STATES)
+    return whole.select([F.col(field.name).cast(field.dataType) for field in GAME_STATES])
+
+
 def _unfolded(games: DataFrame) -> DataFrame:
     return games.select("game_id", F.inline("writes"))
 

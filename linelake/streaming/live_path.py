@@ -72,11 +72,11 @@ def start_pricing(
 ) -> StreamingQuery:
     """Enrich the quotes on the raw topics, price them with `price`, and publish them by league.
 
-    A quote gets its game's last state write at its time, taken whole. Each micro-batch first adds
-    what has come on the stream `writes` to `states`, and then uses the newest reference data.
+    A quote gets its game's last state write at its time, taken whole. Each micro-batch uses the
+    newest reference data and all that has come on the stream `writes`, which it adds to `states`.
     """
     events = PRICING.valid(source.stream(states.spark, PRICING.source.leagues))
-    return _start_pricing(events, writes, target, reference, states, states.writes_for, price, checkpoint, every)
+    return _start_pricing(events, writes, target, reference, states, lambda whole: whole, price, checkpoint, every)
 
 
 def start_live_pricing(
@@ -94,12 +94,8 @@ def start_live_pricing(
     On a scoreboard, a write without a status or without both scores leaves the known ones standing.
     """
     checked = INGEST.checked(forget_context(source.stream(states.spark, INGEST.source.leagues)))
-
-    def boards_for(quotes: DataFrame) -> DataFrame:
-        return scoreboards(states.writes_for(quotes))
-
     events = accepted(checked.where(is_valid()))
-    return _start_pricing(events, writes, target, reference, states, boards_for, price, checkpoint, every)
+    return _start_pricing(events, writes, target, reference, states, scoreboards, price, checkpoint, every)
 
 
 def start_public_feed(
@@ -163,7 +159,7 @@ def _start_pricing(
     target: TopicStore,
     reference: ReferenceData,
     states: GameStates,
-    states_for: Callable[[DataFrame], DataFrame],
+    as_states: Callable[[DataFrame], DataFrame],
     price: Column,
     checkpoint: str,
     every: timedelta | None,
@@ -173,9 +169,12 @@ def _start_pricing(
         stream = stream.unionByName(writes.select(F.struct("*").alias("write")), allowMissingColumns=True)
 
     def publish_prices(batch: DataFrame, name: str) -> None:
-        if writes is not None:
-            states.add(batch.select("write.*"), batch_number(name))
-            batch = batch.where(F.isnull("write")).drop("write")
-        target.publish(priced(batch, PricingContext(*reference.current(), states_for(batch)), price), name)
+        quotes = batch.where(F.isnotnull("topic")).drop("write")
+        pending = None if writes is None else batch.where(F.isnull("topic")).select("write.*")
+        if pending is None or not quotes.isEmpty():
+            context = PricingContext(*reference.current(), as_states(states.writes_for(quotes, pending)))
+            target.publish(priced(quotes, context, price), name)
+        if pending is not None:
+            states.add(pending, batch_number(name))
 
     return start_staged_batches(stream, publish_prices, checkpoint, every)
