@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linelake.operators.joins import lookup, row_hash
 from linelake.sources import storage
-from linelake.sources.folder_table import FolderTable
+from linelake.sources.folder_table import Folder, FolderTable
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
@@ -18,10 +19,10 @@ TARGET_FILE_BYTES = 256 * 1024 * 1024
 _EXPORT_ENTRY = re.compile(r"\.?(_SUCCESS|part-.*\.parquet)(\.crc)?|_temporary")
 
 
-def file_report(table: FolderTable) -> DataFrame:
+def file_report(table: FolderTable, folders: Iterable[Folder] = ((),)) -> DataFrame:
     """The number and total size of the files in each folder."""
-    folders = table.files().groupBy(*table.folder_columns)
-    return folders.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+    by_folder = table.files(folders).groupBy(*table.folder_columns)
+    return by_folder.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
 def compact(table: FolderTable, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
@@ -31,14 +32,15 @@ def compact(table: FolderTable, target_file_bytes: int = TARGET_FILE_BYTES) -> N
     as long as that brings the number of files down.
     """
     table.recover()
-    before = math.inf
+    before, folders = math.inf, {()}
     while True:
-        report = file_report(table).withColumn("wanted", F.ceil(F.col("bytes") / target_file_bytes))
+        report = file_report(table, folders).withColumn("wanted", F.ceil(F.col("bytes") / target_file_bytes))
         with storage.staged(report.where(F.col("files") > F.col("wanted"))) as crowded:
             files, wanted, most = crowded.agg(F.sum("files"), F.sum("wanted"), F.max("wanted")).first()
             if not wanted or files >= before:
                 return
-            _rewrite_in_files(table, crowded, wanted)
+            folders = table.folders_of(crowded)
+            _rewrite_in_files(table, folders, crowded, wanted)
         if most == 1:
             return
         before = files
@@ -56,11 +58,11 @@ def export_files(rows: DataFrame, folder: str, max_files: int = 0) -> None:
     capped.write.option("maxRecordsPerFile", 0).parquet(folder, mode="overwrite", compression="zstd")
 
 
-def _rewrite_in_files(table: FolderTable, crowded: DataFrame, files: int) -> None:
+def _rewrite_in_files(table: FolderTable, folders: set[Folder], crowded: DataFrame, files: int) -> None:
     """Deal the rows of each crowded folder to as many files as it wants."""
 
     def arrange(rows: DataFrame) -> DataFrame:
         sized = lookup(rows, crowded.select(*table.folder_columns, "wanted"), table.folder_columns)
         return sized.repartition(2 * files, *table.folder_columns, F.pmod(row_hash(rows), "wanted"))
 
-    table.rewrite(table.read(table.folders_of(crowded)), arrange=arrange)
+    table.rewrite(table.read(folders), arrange=arrange)

@@ -49,11 +49,12 @@ class FolderTable:
         paths = [path for path in storage.matching(self.spark, self.root, levels) if is_wanted(path.rpartition("=")[2])]
         return storage.read_folders(self.spark, self.root, paths, self.schema, self.folder_columns)
 
-    def files(self) -> DataFrame:
+    def files(self, folders: Iterable[Folder] = ((),)) -> DataFrame:
         """The data files, without opening any: their folder columns, `path` and `length` in bytes."""
         schema = StructType([*StructType.fromDDL(_FILE_LISTING), *(self.schema[name] for name in self.folder_columns)])
-        if storage.matching(self.spark, self.root, "[!_.]*"):
-            listing = self.spark.read.load(storage.literal_glob(self.root), "binaryFile", schema)
+        paths = [storage.literal_glob(self.path_of(folder)) for folder in self._existing(folders)]
+        if paths and storage.matching(self.spark, self.root, "[!_.]*"):
+            listing = self.spark.read.load(paths, "binaryFile", schema, basePath=self.root)
         else:
             listing = storage.no_rows(self.spark, schema)
         return listing.select(*self.folder_columns, "path", "length")
