@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from linelake.functions.headers import header_count, header_value
 from linelake.functions.payloads import integer_fields, json_type, surviving_paths, type_code
 from linelake.operators.cleaning import filter_required
+from linelake.operators.fences import fence
 from linelake.operators.joins import lookup
 from linelake.operators.records import MISSING_FIELD, MISTYPED, is_absent, is_mistyped, parse_documents
 from linelake.operators.stages import INGEST, PUBLIC, UPDATE_HEADERS, Stage
@@ -91,7 +92,8 @@ def surviving_leaks(internal: DataFrame, fields: Sequence[str] = INTERNAL_FIELDS
     # A payload is worth walking only if it has more such names than are stripped, or could hide one in escapes.
     stripped = F.size(F.array_intersect(F.map_keys("document"), F.lit(list(fields))))
     suspects = PUBLIC.valid(internal).where(F.regexp_count(text, F.lit(f'"(?i:{names})"|{_ESCAPED_ASCII}')) > stripped)
-    leaks = suspects.select(*POSITION, surviving_paths(F.col("record_value"), fields).alias("paths")).distinct()
+    walked = fence(suspects, paths=surviving_paths(F.col("record_value"), fields))
+    leaks = walked.select(*POSITION, "paths").distinct()
     paths = leaks.select(*POSITION, F.explode("paths").alias("field_path"))
     return paths.groupBy(*POSITION, "field_path").agg(F.count("*").alias("occurrences"))
 
