@@ -81,11 +81,11 @@ def test_copies_common_passages_and_odd_texts(spark):
 
 
 def test_kept_text_keeps_its_spacing_and_own_repeats(spark):
-    rows = [(1, "a b c a b c"), (2, " x\n\na  b\tc y z\n"), (4, "q a b c ")]
+    rows = [(1, "a b c a b c"), (2, " x\n\na  b\tc y\N{NO-BREAK SPACE}z\n"), (4, "q a b c ")]
     rows += [(3, "A b c"), (3, "A b c"), (None, "A b c")]
     assert by_id(remove_repeats(documents(spark, rows), 3)) == {
         1: (6, 0, "a b c a b c"),
-        2: (5, 3, " x\n\ny z\n"),
+        2: (5, 3, " x\n\ny\N{NO-BREAK SPACE}z\n"),
         3: (3, 0, "A b c"),
         4: (4, 3, "q "),
     }
