@@ -54,10 +54,15 @@ class MinHash:
         members = members[changes(members)]
         return members & 0xFFFFFFFF, np.searchsorted(members, np.arange(len(counts) + 1) << 32)
 
+    def shingle_hashes(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of every shingle, repeats included, that is the same in every task, and how many each text has."""
+        hashes, starts, counts = self._padded(words, words.hashes())
+        return sequence_hashes(hashes, self.shingle_words)[starts], counts
+
     def minima(self, words: Words) -> np.ndarray:
         """For each text and hash function, the least hash of its shingles; zeros for a text without any."""
-        hashes, starts, counts = self._padded(words, words.hashes())
-        shingles = sequence_hashes(hashes, self.shingle_words)[starts].astype(np.uint32) | 1
+        hashes, counts = self.shingle_hashes(words)
+        shingles = hashes.astype(np.uint32) | 1
         factors = scrambled(np.arange(1, self.hashes + 1, dtype=np.uint64)).astype(np.uint32) | 1
         firsts, permuted = bounds_of(counts[counts > 0])[:-1], np.empty_like(shingles)
         least = [np.minimum.reduceat(np.multiply(shingles, factor, out=permuted), firsts) for factor in factors]

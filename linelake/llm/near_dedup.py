@@ -5,8 +5,9 @@
    so a text travels once per leader, not once per band, and every candidate pair shares a group.
 3. A task takes a group's documents as one *tile*. It estimates similarities by bit counts, confirms
    the plausible ones on the full sets, and reports only the links that join two components.
-4. A large group is cut into tiles that each hold the leader. That connects most of it. Whatever stays
-   outside its main component then meets all its other documents, again in tiles of bounded size.
+4. A large group is cut into tiles that each hold the leader. That connects most of it. Of the documents
+   outside its main component, most provably share too few shingles with any other, as those do that
+   only have a common line. The rest meet all other documents of the group, again in bounded tiles.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linelake.llm.arrays import bounds_of, list_sums, ranges
+from linelake.llm.arrays import bounds_of, changes, list_sums, owners_of, ranges, scrambled
 from linelake.llm.batches import (
     Batches,
     Columns,
@@ -41,6 +42,7 @@ from linelake.operators.joins import lookup
 from linelake.sources.storage import Save, materialize, scratch_tables
 
 _SIGNATURES = "doc_id bigint, n_shingles bigint, weight bigint, digest binary, signature binary, bands array<bigint>"
+_HOLDERS = "leader bigint, shingle bigint, least_label bigint, greatest_label bigint, outsiders array<bigint>"
 # A document weighs its bytes and this much more, so that a tile's weight also bounds its documents.
 _DOCUMENT_WEIGHT = 2048
 # The second meeting copies each block once per other block, so its blocks are larger.
@@ -61,18 +63,19 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_bytes: i
     with scratch_tables(docs.sparkSession, "minhash") as save:
         signed = save(map_chunks(texts, partial(_sign, minhash=minhash), _SIGNATURES))
         with_words = signed.where(F.col("n_shingles") > 0)
-        same_words = with_words.groupBy("digest", "weight", "signature", "bands")
+        same_words = with_words.groupBy("digest", "n_shingles", "weight", "signature", "bands")
         distinct = save(same_words.agg(F.min("doc_id").alias("doc_id")))
         members = save(_group_members(distinct, tile_bytes))
         signatures = distinct.select("doc_id", "signature").join(members, "doc_id", "left_semi")
         candidates = save(texts.join(signatures, "doc_id"))
 
         labels = component_labels(_links(_first_tiles(members), candidates, minhash), save)
-        tiles = _second_tiles(members, labels, _SECOND_TILE_FACTOR * tile_bytes, save)
-        late_labels = labels.limit(0) if tiles is None else component_labels(_links(tiles, candidates, minhash), save)
+        components = _relabelled(distinct.select("digest", F.col("doc_id").alias("label")), labels)
+        cut = members.where(F.col("blocks") > 1).withColumn("label", F.col("doc_id"))
+        if not cut.isEmpty():
+            links = _late_links(_relabelled(cut, labels), candidates, minhash, _SECOND_TILE_FACTOR * tile_bytes, save)
+            components = _relabelled(components, component_labels(links, save))
 
-        firsts = distinct.select("digest", F.col("doc_id").alias("label"))
-        components = _relabelled(_relabelled(firsts, labels), late_labels)
         component_id = F.coalesce("label", "doc_id")
         return materialize(
             lookup(signed, components, ["digest"]).select(
@@ -90,11 +93,11 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 
 def _group_members(distinct: DataFrame, tile_bytes: int) -> DataFrame:
-    """(`leader`, `doc_id`, `weight`) for the documents of every group, and the `blocks` that the group needs."""
+    """The documents of every group, with their sizes, their `leader` and the `blocks` that the group needs."""
     banded = distinct.select("doc_id", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
     shared = lookup(banded, buckets.where(F.col("size") > 1), ["band"], "inner").select("leader", "doc_id").distinct()
-    members = shared.join(distinct.select("doc_id", "weight"), "doc_id")
+    members = shared.join(distinct.select("doc_id", "n_shingles", "weight"), "doc_id")
     sizes = members.groupBy("leader").agg(F.ceil(F.sum("weight") / tile_bytes).alias("blocks"))
     return lookup(members, sizes, ["leader"], "inner")
 
@@ -106,23 +109,55 @@ def _first_tiles(members: DataFrame) -> DataFrame:
     return placed.select(F.xxhash64("leader", "block").alias("tile"), "doc_id", F.col("doc_id").alias("label"))
 
 
-def _second_tiles(members: DataFrame, labels: DataFrame, block_bytes: int, save: Save) -> DataFrame | None:
-    """Tiles that pair each block outside a cut group's main component with every other; None if no group was cut."""
-    cut = members.where(F.col("blocks") > 1).withColumn("label", F.col("doc_id"))
-    if cut.isEmpty():
-        return None
-    cut = save(_relabelled(cut, labels))
-    components = cut.groupBy("leader", "label").agg(F.sum("weight").alias("weight"))
-    groups = components.groupBy("leader").agg(
-        F.max(F.struct("weight", "label"))["label"].alias("main"),
-        F.ceil(F.max("weight") / block_bytes).alias("inside"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_bytes).alias("outside"),
-    )
-    block, outside = F.col("block"), F.col("outside")
-    placed = lookup(cut, groups.where(outside > 0), ["leader"], "inner").withColumn(
-        "block",
-        F.when(F.col("label") == F.col("main"), outside + _block_among("inside")).otherwise(_block_among("outside")),
-    )
+def _late_links(members: DataFrame, candidates: DataFrame, minhash: MinHash, block_bytes: int, save: Save) -> DataFrame:
+    """The links between a cut group's components. Outsiders that fill several blocks are thinned out first."""
+    divided, is_crowded = save(_in_divided_groups(members)), F.col("outside_weight") > block_bytes
+    if not divided.where(is_crowded).isEmpty():
+        thinned = _within_reach(divided.where(is_crowded), candidates, minhash, save)
+        divided = divided.where(~is_crowded).union(thinned.select(divided.columns))
+    return _links(_second_tiles(divided, block_bytes), candidates, minhash)
+
+
+def _in_divided_groups(members: DataFrame) -> DataFrame:
+    """The members of groups that have several components, and whether each `is_inside` the heaviest of these."""
+    components = members.groupBy("leader", "label").agg(F.sum("weight").alias("weight"))
+    main = F.max(F.struct("weight", "label"))["label"].alias("main")
+    groups = components.groupBy("leader").agg(main, (F.sum("weight") - F.max("weight")).alias("outside_weight"))
+    divided = lookup(members, groups.where(F.col("outside_weight") > 0), ["leader"], "inner")
+    return divided.withColumn("is_inside", F.col("label") == F.col("main"))
+
+
+def _within_reach(members: DataFrame, candidates: DataFrame, minhash: MinHash, save: Save) -> DataFrame:
+    """The members without those that can't link to another component of their group.
+
+    A shingle that no other component holds is in no such intersection, so the others bound it.
+    Shingles are compared by hash here, and a collision can only keep a document in.
+    """
+    texts = lookup(members, candidates, ["doc_id"], "inner").repartition("leader", _block_among("blocks"))
+    held = save(map_chunks(texts.sortWithinPartitions("leader"), partial(_holders, minhash=minhash), _HOLDERS))
+    shingles = held.groupBy("shingle").agg((F.min("least_label") == F.max("greatest_label")).alias("is_private"))
+    private = lookup(held.where(F.size("outsiders") > 0), shingles.where("is_private"), ["shingle"], "left_semi")
+    counts = private.select("leader", F.explode("outsiders").alias("doc_id")).groupBy("leader", "doc_id").count()
+
+    size = F.col("n_shingles")
+    reach = size - F.coalesce("count", F.lit(0))
+    possible = save(lookup(members, counts, ["leader", "doc_id"]).where(100 * reach >= minhash.percent * size))
+    smallest = possible.groupBy("leader").agg(F.min(size).alias("smallest"))
+    least_union = size + F.col("smallest") - reach
+    return lookup(possible, smallest, ["leader"], "inner").where(100 * reach >= minhash.percent * least_union)
+
+
+def _second_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
+    """Tiles that pair each block outside a group's main component with every other block."""
+    is_inside, block, outside = F.col("is_inside"), F.col("block"), F.col("outside")
+
+    def blocks_for(chosen: Column) -> Column:
+        return F.ceil(F.sum(F.when(chosen, F.col("weight"))) / block_bytes)
+
+    groups = members.groupBy("leader").agg(blocks_for(is_inside), blocks_for(~is_inside))
+    sized = lookup(members, groups.toDF("leader", "inside", "outside").where(outside > 0), ["leader"], "inner")
+    own_block = F.when(is_inside, outside + _block_among("inside")).otherwise(_block_among("outside"))
+    placed = sized.withColumn("block", own_block)
     partners = _below(F.when(block < outside, outside + F.col("inside")).otherwise(outside))
     paired = placed.withColumn("partner", F.explode(partners)).where(F.col("partner") != block)
     tile = F.xxhash64("leader", F.least(block, "partner"), F.greatest(block, "partner"))
@@ -163,6 +198,22 @@ def _sign(docs: pa.RecordBatch, minhash: MinHash) -> Columns:
     )
 
 
+def _holders(members: pa.RecordBatch, minhash: MinHash) -> Columns:
+    """A row for each group and shingle: the labels that hold it and, if that is one outside label, its documents."""
+    hashes, counts = minhash.shingle_hashes(split_words(members["text"], LOWER_CASE))
+    member, leaders = owners_of(counts), numbers(members["leader"])
+    shingle = (hashes ^ scrambled(leaders.view(np.uint64))[member]).view(np.int64)
+    order = np.argsort(shingle, kind="stable")
+    order = order[changes(shingle[order], member[order])]
+    shingle, member = shingle[order], member[order]
+    heads, labels = np.flatnonzero(changes(shingle, leaders[member])), numbers(members["label"])[member]
+    least, greatest = np.minimum.reduceat(labels, heads), np.maximum.reduceat(labels, heads)
+    bounds = np.append(heads, len(member))
+    is_listed = np.repeat(least == greatest, np.diff(bounds)) & ~numbers(members["is_inside"])[member]
+    outsiders = list_array(numbers(members["doc_id"])[member[is_listed]], bounds_of(list_sums(is_listed, bounds)))
+    return leaders[member[heads]], shingle[heads], least, greatest, outsiders
+
+
 def _whole_tiles(batches: Batches) -> Batches:
     """Chunks of rows that are sorted by tile, cut only between tiles."""
     held = []

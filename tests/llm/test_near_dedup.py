@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from linelake.llm import near_dedup
 from linelake.llm.minhash import MinHash
 from linelake.llm.near_dedup import drop_near_duplicates, near_duplicates
 from linelake.llm.queries import near_copies
@@ -57,6 +58,22 @@ def test_a_large_group_whose_similarities_straddle_the_threshold(spark, tile_byt
     assert by_id(found) == components_of_all_pairs(texts, 2)
 
 
+def test_a_crowd_that_only_shares_a_passage_is_not_compared_pair_by_pair(spark, monkeypatch):
+    met, second_tiles = set(), near_dedup._second_tiles
+
+    def watched(members, block_bytes):
+        met.update(row.doc_id for row in members.where("leader = 0 AND NOT is_inside").collect())
+        return second_tiles(members, block_bytes)
+
+    monkeypatch.setattr(near_dedup, "_second_tiles", watched)
+    rng = random.Random(5)
+    passage = prose(rng, 100)
+    texts = {doc_id: " ".join(passage + prose(rng, 15)) for doc_id in range(200)}
+    texts |= {200 + doc_id: f"{texts[doc_id]} more" for doc_id in range(150, 155)}
+    assert by_id(near_duplicates(documents(spark, texts), tile_bytes=20_000)) == components_of_all_pairs(texts, 5)
+    assert met <= {*range(150, 155), *range(350, 355)}
+
+
 def test_short_long_and_empty_texts_and_the_exact_threshold(spark):
     rng = random.Random(4)
     long, first, second = prose(rng, 100_000), prose(rng, 104), prose(rng, 104)
