@@ -35,7 +35,7 @@ from linelake.llm.corpus import scan_in_order, text_or_empty
 from linelake.llm.elias_fano import EliasFano, encode
 from linelake.llm.tokenizing import Encoder
 from linelake.operators.ordered import sum_before
-from linelake.sources.storage import literal_glob, make_folder, materialize, qualified, scratch_tables
+from linelake.sources.storage import exists, literal_glob, make_folder, materialize, qualified, scratch_tables
 
 _FOOTER, _MAGIC = "<QIIB7s", b"LLTOKEN"
 _FOOTER_BYTES = struct.calcsize(_FOOTER)
@@ -83,6 +83,8 @@ def write_token_files(
     and an empty table gives an empty manifest.
     """
     spark = docs.sparkSession
+    if exists(spark, f"{folder}/manifest"):
+        raise FileExistsError(f"{folder} already holds token files")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     width = 2 if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else 4
     make_folder(spark, folder)
