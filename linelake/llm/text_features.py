@@ -28,8 +28,8 @@ _CLASS_OF_BYTE = bytes(
 _WORD_CLASSES = {"single_bytes": 1, "short_words": 2, "medium_words": 5, "long_words": 10, "very_long_words": 25}
 
 FEATURES = (*_BYTE_CLASSES, "symbols", *_WORD_CLASSES, "doubled_words", "repeated_pairs", "repeated_lines", "evidence")
-# The words at which a text's shares count half.
-_HALF_EVIDENCE = 20
+# The length, in bytes, at which a text's shares count half.
+_HALF_EVIDENCE = 128
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -46,7 +46,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
             list_sums(hashes == previous, words.bounds) / np.maximum(words.counts, 1),
             _repeated_share(hashes + 3 * previous, words),
             _repeated_share(lines.hashes(), lines),
-            words.counts / (words.counts + _HALF_EVIDENCE),
+            np.diff(bounds) / (np.diff(bounds) + _HALF_EVIDENCE),
         ]
     )
 

@@ -40,11 +40,13 @@ def test_odd_rows_are_scored_by_their_whole_text_alone(spark):
     texts, good = corpus(0.7)
     first = texts[min(good)]
     rows = [*texts.items(), (-1, None), (-2, ""), (-3, first + " SHOUT" * 100_000), (None, first), (None, first)]
+    rows.append((-4, "etaoin" * 50_000))
     trusted = spark.createDataFrame([(doc_id,) for doc_id in [None, -99, min(good), *good]], "doc_id bigint")
     found = score_quality(documents(spark, rows), trusted).collect()
     scores = dict(found)
     assert len(found) == len(rows)
     assert 0 <= scores[-3] < 0.3 < scores[None] == scores[min(good)] <= 1
+    assert scores[-4] < scores[None]
     assert 0 <= scores[-1] == scores[-2] <= 1
 
 
