@@ -7,11 +7,12 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from linelake.llm.arrays import slices_of_weight
+from linelake.session import set_defaults
 
 # Tasks work on about this much text at a time, which keeps their arrays in the processor's cache.
 CHUNK_BYTES = 1 << 19
@@ -20,6 +21,11 @@ Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[np.ndarray | pa.Array | list]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send 8 MB at a time, unless the session names a size. Both the JVM and Python hold several batches."""
+    set_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)})
+
+
 def map_batches(rows: DataFrame, task: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """`mapInArrow` for a task that yields plain columns, which are given the names and types of `schema`."""
     struct = StructType.fromDDL(schema)
@@ -31,7 +37,10 @@ def map_batches(rows: DataFrame, task: Callable[[Batches], Iterable[Columns]], s
     def run(batches: Batches) -> Batches:
         for columns in task(batches):
             yield pa.record_batch([typed(*pair) for pair in zip(columns, fields.types, strict=True)], schema=fields)
+        # The worker lives on, and would keep what this task needed at its peak.
+        pa.default_memory_pool().release_unused()
 
+    limit_batches(rows.sparkSession)
     return rows.mapInArrow(run, struct)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linelake.llm.arrays import eight_bytes_from, ranges, scrambled
-from linelake.llm.batches import Batches, Columns, chunks, map_batches, numbers, summed
+from linelake.llm.batches import Batches, Columns, chunks, limit_batches, map_batches, numbers, summed
 from linelake.llm.corpus import text_or_empty
 from linelake.llm.words import LETTERS, SPACE, split_words
 from linelake.operators.joins import lookup
@@ -55,6 +55,7 @@ class LanguageFilters:
         training text. A null text, one without a letter, and any text if no language was learned,
         are `UNDETERMINED` with a score of 0.
         """
+        limit_batches(spark)
         shared = spark.sparkContext.broadcast((self.languages, self.masks, self.false_positive_rates))
 
         @F.arrow_udf("lang_pred string, score double")
