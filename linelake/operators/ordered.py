@@ -23,6 +23,8 @@ DEFAULT_SLICE_ROWS = 25_000
 # Bounds the cut points in the plan and the broadcast summaries. Beyond it, slices grow instead.
 MAX_SLICES = 20_000
 
+# Rows that Spark expects to weigh less than a slice of such rows, as a micro-batch often does, aren't sampled.
+_USUAL_ROW_BYTES = 64
 _SAMPLED_PER_SLICE = 25
 _SLICES_PER_TASK = 4
 _JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -200,6 +202,8 @@ class OrderedGroups:
         """The hashes of the groups that outgrow a slice, and the size of a slice. Only the keys are read."""
         spark = self._rows.sparkSession
         least = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        if self._rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < least * _USUAL_ROW_BYTES:
+            return [], least
         tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
         slices, share = min(_SLICES_PER_TASK * tasks, MAX_SLICES), min(1.0, _SAMPLED_PER_SLICE / least)
         sample = self._rows.select(*self._keys).sample(share, seed=0).select(self._group.alias("group"))
