@@ -40,7 +40,7 @@ from linelake.llm.batches import (
 from linelake.llm.corpus import texts_by_id
 from linelake.llm.fm_index import FMIndex
 from linelake.llm.words import split_words, word_places
-from linelake.operators.joins import lookup
+from linelake.operators.joins import broadcast_if_small, lookup
 from linelake.sources.storage import materialize, scratch_tables
 
 # The text that one index is built of and searched with.
@@ -64,8 +64,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     back empty. Everything else is as for `repeated_spans`.
     """
     texts = texts_by_id(docs)
-    spans = _spans(texts, min_words).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    marked = texts.join(spans, "doc_id", "left")
+    spans = _spans(texts, min_words)
+    listed = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    marked = texts.join(broadcast_if_small(listed, measured=spans), "doc_id", "left")
     return map_chunks(marked, _cut_out, "doc_id bigint, n_words bigint, n_removed bigint, text string")
 
 
