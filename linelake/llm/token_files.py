@@ -33,7 +33,7 @@ from linelake.llm.arrays import bounds_of
 from linelake.llm.batches import Batches, Columns, binary_array, chunks, map_batches, numbers
 from linelake.llm.corpus import scan_in_order, text_or_empty
 from linelake.llm.elias_fano import EliasFano, encode
-from linelake.llm.tokenizing import Encoder
+from linelake.llm.tokenizing import load_encoder
 from linelake.operators.ordered import sum_before
 from linelake.sources.storage import exists, literal_glob, make_folder, materialize, qualified, scratch_tables
 
@@ -122,9 +122,9 @@ _Encoded = tuple[int, np.ndarray, np.ndarray, np.ndarray]
 
 def _encoded(batches: Batches, definition: Broadcast[str], end_id: int, width: int) -> Iterator[_Encoded]:
     """For each chunk: its task, its doc ids, the number of ids of each document, and the ids."""
-    encoder = Encoder(definition.value)
+    encoder = load_encoder(definition.value)
     for docs in chunks(batches, _CHUNK_BYTES):
-        ids, bounds = encoder.encode(docs["text"])
+        ids, bounds = encoder(docs["text"])
         ended = np.insert(ids.astype(f"<u{width}"), bounds[1:], end_id)
         yield docs["task"][0].as_py(), numbers(docs["doc_id"]).copy(), np.diff(bounds) + 1, ended
 

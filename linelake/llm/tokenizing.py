@@ -2,52 +2,72 @@
 
 from __future__ import annotations
 
-import json
 import os
+from collections.abc import Callable
+from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, pre_tokenizers
 
 from linelake.llm.arrays import bounds_of, ranges
-from linelake.llm.batches import positions_in
-from linelake.llm.words import split_words
+from linelake.llm.batches import binary_array, bytes_of, numbers, positions_in
+from linelake.llm.words import LOWER_CASE, SPACE, split_words
+
+# Gives the ids of all texts end to end, and their bounds.
+Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 # Beyond this many bytes of remembered words and ids, a task forgets them and starts again.
 _MEMORY_BYTES = 64 << 20
-# Words go to the library in runs of this many, each followed by a word that texts hardly ever hold.
-_RUN_WORDS, _MARK = 256, "\x01"
+_WORDS_PER_CALL = 256
+# The small letters of the Latin, Greek and Cyrillic alphabets. A word of these needs no normalizing or splitting.
+_PLAIN_LETTERS = ("az", "ßö", "øÿ", "αω", "ая")
+_PLAIN_WORD = "^[" + "".join(f"{first}-{last}" for first, last in _PLAIN_LETTERS) + "]+ $"
+_PROBE = "It's A\tMIX,.\n\v\f\rof e.g. 12,5 É, e\N{COMBINING ACUTE ACCENT} <|words|> " + "".join(
+    chr(code) for first, last in _PLAIN_LETTERS for code in range(ord(first), ord(last) + 1)
+)
 
 
-class Encoder:
-    """Gives the ids that the tokenizer gives each whole text, without special tokens, truncation or padding.
+def load_encoder(definition: str) -> Encoder:
+    """The ids that a tokenizer gives each whole text, without special tokens, truncation or padding.
 
-    The spelling of a special token within a text is ordinary text. A tokenizer that marks the ends
-    of words and drops white space encodes a word alike wherever it stands. It is asked only about
-    the words that this encoder hasn't met, which on prose is several times less work.
+    The spelling of a special token within a text is ordinary text. A `WordEncoder` is used for a
+    tokenizer that marks word ends, if it proves to give the same ids.
+    """
+    # Spark gives a task one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    tokenizer.encode_special_tokens = True
+    whole_texts, probe = partial(_encode_each, tokenizer), pa.array([_PROBE])
+    has_own_phrases = any(not token.special for token in tokenizer.get_added_tokens_decoder().values())
+    if has_own_phrases or not getattr(tokenizer.model, "end_of_word_suffix", None):
+        return whole_texts
+    by_word = WordEncoder(tokenizer)
+    return by_word if np.array_equal(by_word(probe)[0], whole_texts(probe)[0]) else whole_texts
+
+
+class WordEncoder:
+    """For a tokenizer that lower-cases, drops white space and keeps letters apart from punctuation.
+
+    Such a tokenizer encodes a word alike wherever it stands, so it is asked only about the words
+    that this encoder hasn't met. On prose that is a small part of the work.
     """
 
-    def __init__(self, definition: str) -> None:
-        # Spark gives a task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._tokenizer.encode_special_tokens = True
-        self._mark_ids, _ = self._encode_each([_MARK])
-        self.goes_by_word = bool(
-            json.loads(definition)["model"].get("end_of_word_suffix")
-            and len(self._mark_ids) == 1
-            and np.array_equal(self._encode_each([_MARK.join(" \t\n\v\f\r")])[0], np.repeat(self._mark_ids, 5))
-        )
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._bare = tokenizer, Tokenizer(tokenizer.model)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._bare.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.CharDelimiterSplit(" "), as_bytes])
+        vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
         self._forget()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and their bounds."""
-        if not self.goes_by_word:
-            return self._encode_each(_strings(texts))
-        words = split_words(texts)
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = split_words(_with_stops_apart(texts), LOWER_CASE)
         codes, distinct = words.encoded()
         entries = self._entries(distinct)
         lengths = self._bounds[entries + 1] - self._bounds[entries]
@@ -67,30 +87,33 @@ class Encoder:
         places = positions_in(self._words, distinct)
         entries, met = np.full(len(distinct), -1), np.flatnonzero(places >= 0)
         entries[places[met]] = met
+
         new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._words) + np.arange(len(new))
-        spellings = _strings(distinct.take(new))
-        runs = [self._encode_words(spellings[start : start + _RUN_WORDS]) for start in range(0, len(new), _RUN_WORDS)]
-        if runs:
-            ids, lengths = map(np.concatenate, zip(*runs))
-            self._words = pa.concat_arrays([self._words, distinct.take(new)])
-            self._bounds = np.append(self._bounds, len(self._ids) + np.cumsum(lengths))
-            self._ids = np.append(self._ids, ids)
+        is_plain = numbers(pc.match_substring_regex(distinct.take(new).cast(pa.large_string()), _PLAIN_WORD))
+        entries[np.append(new[is_plain], new[~is_plain])] = len(self._words) + np.arange(len(new))
+        plain, others = distinct.take(new[is_plain]), distinct.take(new[~is_plain])
+        self._words = pa.concat_arrays([self._words, plain, others])
+        for ids, bounds in (self._encode_plain(plain), _encode_each(self._tokenizer, others)):
+            self._ids, self._bounds = np.append(self._ids, ids), np.append(self._bounds, len(self._ids) + bounds[1:])
         return entries
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of words that end in a space, and how many each has."""
-        ids, _ = self._encode_each([f"{_MARK} ".join([*words, ""])])
-        marks = np.flatnonzero(ids == self._mark_ids[0])
-        if len(marks) == len(words):
-            return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
-        ids, bounds = self._encode_each(words)
-        return ids, np.diff(bounds)
+    def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Many words go straight to the tokenizer's model at once, and its word ends tell them apart again."""
+        data, offsets = bytes_of(words)
+        ids, _ = _encode_each(self._bare, binary_array(data, np.append(offsets[:-1:_WORDS_PER_CALL], len(data))))
+        bounds = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
+        return (ids, bounds) if len(bounds) == len(offsets) else _encode_each(self._tokenizer, words)
+
 
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(np.array([len(part) for part in ids]))
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    strings = numbers(texts.cast(pa.large_string()))
+    ids = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in strings]
+    return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(np.fromiter(map(len, ids), np.int64))
 
 
-def _strings(texts: pa.Array) -> list[str]:
-    return texts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+def _with_stops_apart(texts: pa.Array) -> pa.Array:
+    """A space between a letter a-z and a comma or full stop, so that a word is the same word before one."""
+    data, bounds = bytes_of(texts)
+    stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+    stops = stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]
+    return binary_array(np.insert(data, stops, SPACE), bounds + np.searchsorted(stops, bounds))

@@ -17,11 +17,12 @@ from linelake.llm import token_files, tokenizing
 from linelake.llm.elias_fano import EliasFano, encode
 from linelake.llm.queries import TOKENIZER, stored_tokens, tokenizer_path
 from linelake.llm.token_files import TokenFile, read_token_files, write_token_files
-from linelake.llm.tokenizing import Encoder
+from linelake.llm.tokenizing import WordEncoder, load_encoder
 from tests.llm.corpora import by_id, documents, prose, table_rows
 
 # Pieces of text that normalizers and splitting rules treat specially.
-AWKWARD = [*" \t\n\v\x01\x1c\0  ́ΣİßǄ한😀'sa1.", "'ll", "<|endoftext|>", "</w>", "Word", " "]
+AWKWARD = [*" \t\n\v\x01\x1c\0ΣİßǄ한😀'sa1.,éя", "'ll", "<|endoftext|>", "</w>", "Word", " "]
+AWKWARD += "\N{NO-BREAK SPACE}\N{EM SPACE}\N{COMBINING ACUTE ACCENT}"
 
 
 def library_ids(name: str, texts: list[str | None]) -> list[list[int]]:
@@ -49,12 +50,12 @@ def test_boundaries_take_little_more_than_the_logarithm_of_their_gaps():
 @pytest.mark.parametrize(("name", "by_word"), [(TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_encoder_agrees_with_the_library_while_it_remembers_and_forgets(monkeypatch, name, by_word):
     monkeypatch.setattr(tokenizing, "_MEMORY_BYTES", 5000)
-    rng, encoder = random.Random(0), Encoder(Path(tokenizer_path(name)).read_text(encoding="utf-8"))
-    assert encoder.goes_by_word == by_word
+    rng, encoder = random.Random(0), load_encoder(Path(tokenizer_path(name)).read_text(encoding="utf-8"))
+    assert isinstance(encoder, WordEncoder) == by_word
     batches = [["".join(rng.choices(AWKWARD, k=rng.randrange(12))) for _ in range(3)] for _ in range(500)]
     wanted = iter(library_ids(name, [text for batch in batches for text in batch]))
     for batch in batches:
-        ids, bounds = encoder.encode(pa.array(batch))
+        ids, bounds = encoder(pa.array(batch))
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [next(wanted) for _ in batch]
 
 
