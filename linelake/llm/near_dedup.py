@@ -46,7 +46,7 @@ _HOLDERS = "leader bigint, shingle bigint, least_label bigint, greatest_label bi
 # A document weighs its bytes and this much more, so that a tile's weight also bounds its documents.
 _DOCUMENT_WEIGHT = 2048
 # The second meeting copies each block once per other block, so its blocks are larger.
-_SECOND_TILE_FACTOR = 8
+_SECOND_TILE_FACTOR = 2
 
 
 def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_bytes: int = 1 << 19) -> DataFrame:
