@@ -135,6 +135,11 @@ def group_sum(value: Column | str) -> Step:
     )
 
 
+def group_max(value: Column | str) -> Step:
+    """The greatest value in the whole group."""
+    return Step(value, lambda v, frames: F.max(v).over(frames.whole), lambda v, _: F.max(v), F.greatest)
+
+
 class OrderedGroups:
     """Rows grouped by `keys` (nulls equal) and sorted by `order` (ascending, nulls first).
 
