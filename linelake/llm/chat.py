@@ -19,10 +19,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linelake.llm.corpus import text_or_empty
-from linelake.operators.ordered import OrderedGroups, sum_before
+from linelake.operators.ordered import OrderedGroups, group_max, sum_before
 
 MESSAGE, DELTA, EDIT, REGENERATE, DELETE = "message", "delta", "edit", "regenerate", "delete"
 
+_MESSAGE_KEY, _EVENT_ORDER = ("conv_id", "turn"), ("seq", "is_delta", "kind", "role")
+
 
 @dataclass(frozen=True)
 class Template:
@@ -90,24 +92,35 @@ def fold_events(events: DataFrame) -> DataFrame:
     kind, role and text first. An event that is delivered twice counts once. A message has the last
     role that an event gave it. Null roles and texts are empty, and texts of any length stay whole.
     A null `conv_id` or `turn` is one like any other. Other kinds and other columns are ignored.
+
+    However often a message was edited or regenerated, only the pieces of its final text meet in one task.
     """
     known = events.where(F.col("kind").isin(MESSAGE, DELTA, EDIT, REGENERATE, DELETE))
-    log = known.select("conv_id", "turn", "seq", "kind", "role", text_or_empty()).distinct()
-    order = ["seq", F.col("kind") == DELTA, "kind", "role", "text"]
-    newest_first = Window.partitionBy("conv_id", "turn").orderBy(*map(F.desc, order))
-    later, whole = (newest_first.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.unboundedFollowing))
-    marked = log.withColumns(
-        {
-            "age": F.row_number().over(newest_first),
-            "restarts": F.count_if(F.col("kind") != DELTA).over(later),
-            "last_role": F.coalesce(F.first("role", ignorenulls=True).over(whole), F.lit("")),
-        }
+    log = known.withColumn("is_delta", F.col("kind") == DELTA).select(*_MESSAGE_KEY, *_EVENT_ORDER, text_or_empty())
+    place, spread = F.struct(*_EVENT_ORDER), F.xxhash64("text")
+    marked = OrderedGroups(log.withColumn("spread", spread), _MESSAGE_KEY, ["seq", "spread"]).scan(
+        _without_replaced_starts(log).withColumn("spread", spread),
+        last_start=group_max(F.when(~F.col("is_delta"), place)),
+        last_named=group_max(F.when(F.col("role").isNotNull(), place)),
     )
-    # What a later event replaced is dropped here, so that only the pieces of the final text are gathered.
-    messages = marked.where(F.col("restarts") == 0).groupBy("conv_id", "turn", "last_role")
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("age", "text")), asc=False)["text"], "")
-    folded = messages.agg(text.alias("text"), F.bool_or(F.col("kind") == DELETE).alias("is_deleted"))
-    return folded.where(~F.col("is_deleted")).select("conv_id", "turn", F.col("last_role").alias("role"), "text")
+    pieces = marked.where(F.col("last_start").isNull() | (place >= F.col("last_start")))
+    folded = pieces.groupBy(*_MESSAGE_KEY).agg(
+        F.coalesce(F.max("last_named.role"), F.lit("")).alias("role"),
+        F.array_join(F.sort_array(F.collect_list(F.struct(*_EVENT_ORDER, "text")))["text"], "").alias("text"),
+        F.bool_or(F.col("kind") == DELETE).alias("is_deleted"),
+    )
+    return folded.where(~F.col("is_deleted")).drop("is_deleted")
+
+
+def _without_replaced_starts(log: DataFrame) -> DataFrame:
+    """Each delta once and, of the other events of a message, the last with a role and the last without.
+
+    This is an aggregation, so each task does it for its own rows before they are shuffled.
+    """
+    event, is_delta = F.struct(*_EVENT_ORDER, "text"), F.col("is_delta")
+    alike = log.groupBy(*_MESSAGE_KEY, F.isnull("role"), F.when(is_delta, event).alias("delta"))
+    reduced = alike.agg(F.max(F.when(~is_delta, event)).alias("start"))
+    return reduced.withColumn("event", F.coalesce("delta", "start")).select(*_MESSAGE_KEY, "event.*")
 
 
 def render(
