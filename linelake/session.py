@@ -41,6 +41,8 @@ def local_session(cores: int | str = "*", settings: Mapping[str, object] | None
         "spark.sql.shuffle.partitions": "8",
         # Else every look at more than 32 folders is a job with a task per folder, which gains nothing on one machine.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+        # Over loopback TCP, a large Arrow batch from a Python worker can stall on a dropped packet.
+        "spark.python.unix.domain.socket.enabled": sys.platform == "linux",
         # Without its native library, Hadoop starts a chmod process for every file. VFORK starts one the quickest.
         "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC" + _VFORK * (sys.platform == "linux"),
     }
