@@ -1,8 +1,9 @@
 """Suppressing copies in a stream, however late they come, and without dropping anything for being late.
 
-Keys are remembered for good, on disk. Where the source's retention bounds how late a copy can be
-read, `MEMORY_SETTING` bounds the state. It runs on the time at which the job reads a record, since a
-watermark on event time would discard the records that fall behind it.
+Positions are remembered as bitmaps of offsets, which stay small. Other keys take an entry each, on
+disk and for good. Where the source's retention bounds how late a copy can be read, `MEMORY_SETTING`
+bounds those. It runs on the time at which the job reads a record, since a watermark on event time
+would discard the records that fall behind it.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from linelake.functions.headers import origin_position
 from linelake.operators.stages import PUBLIC
 from linelake.schemas import ENVELOPE, POSITION
 from linelake.sources.topics import TopicStore
+from linelake.streaming.offsets import first_at_each_offset
 from linelake.streaming.runner import start_batches, with_read_time
 
 # The session setting for how long a key is remembered after it was first read, such as "7 days".
@@ -57,10 +59,8 @@ def read_once(records: DataFrame, columns: Sequence[Column | str] = ("*",)) -> D
     Within a topic, a record is known by where it entered the feed, or else by its own position.
     """
     origin_topic, *origin = origin_position()
-    place = [F.coalesce(stamped, own) for stamped, own in zip(origin, POSITION[1:])]
-    identity = dict(zip(("_topic", "_origin", "_partition", "_offset"), (F.col("topic"), origin_topic, *place)))
-    marked = records.select(*columns, *[part.alias(name) for name, part in identity.items()])
-    return first_copies(marked, list(identity)).drop(*identity)
+    partition, offset = (F.coalesce(stamped, own) for stamped, own in zip(origin, POSITION[1:]))
+    return first_at_each_offset(records, [F.col("topic"), origin_topic, partition], offset, columns)
 
 
 def value_digest() -> Column:

@@ -30,6 +30,8 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # No job here emits anything on a watermark alone.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Spark refuses to aggregate after a stateful function, lest rows fall behind a watermark. No such job has one.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
     # With a class loader of its own, a resumed query would compile all of its code again.
     "spark.sql.artifact.isolation.enabled": "false",
 }
