@@ -82,12 +82,11 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
 def mixed_documents(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The rows of `mix_sources` as whole documents, with all their columns, once for each time that they are taken.
 
-    The few documents that the end of a run cuts are rounded to the nearest number of copies.
+    Documents that are taken in part are rounded together, so that each source keeps the words drawn
+    from it to within half of one of its documents, however many of them are cut.
     """
     docs = one_row_per_id(docs)
-    mix = mix_sources(docs, weights, recipe).where(F.col("taken") > 0)
-    times = F.round(F.col("taken") / F.col("size")).cast("int")
-    copies = broadcast_if_small(mix.select("doc_id", times.alias("copies")))
+    copies = broadcast_if_small(_whole_copies(mix_sources(docs, weights, recipe), recipe))
     counted = docs.select("doc_id", F.struct("*").alias("row")).join(copies, "doc_id")
     return counted.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
@@ -192,3 +191,31 @@ def _drawn_spans(offered: DataFrame, block: int, recipe: Recipe) -> DataFrame:
     span = F.struct("copy", start.alias("start"), F.least(end, start + F.col("room")).alias("end"))
     listed = drawn.groupBy("source", "shard", "doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
     return listed.select("doc_id", "spans")
+
+
+def _whole_copies(mix: DataFrame, recipe: Recipe) -> DataFrame:
+    """`doc_id` and `copies`: a document's whole passes, and one more while its source has drawn words left over.
+
+    The cut documents come first, in a seeded order in which a document's odds are those of its drawn
+    part to the rest, so that no length is favoured. One that is too long to bring its source any
+    nearer is passed over, and uncut documents make up for it.
+    """
+    size, part, left_over = F.col("size"), F.col("part"), F.col("left_over")
+    drawn = mix.where(size > 0).select(
+        "doc_id",
+        "source",
+        "size",
+        F.call_function("div", F.col("taken"), size).alias("passes"),
+        (F.col("taken") % size).alias("part"),
+    )
+    cut = drawn.where(part > 0).groupBy("source").agg(F.sum(part).alias("left_over"), F.max(size).alias("longest"))
+    stands_in = (F.col("longest") > 2 * left_over) & (F.col("passes") < recipe.max_passes)
+    waiting = lookup(drawn, cut, ["source"], "inner").where((size <= 2 * left_over) & ((part > 0) | stands_in))
+    chance = F.pmod(F.xxhash64(F.lit(recipe.seed), "doc_id", "size"), F.lit(1 << 53)) / (1 << 53)
+    lot = chance / (1 - chance) * F.coalesce(F.try_divide(size - part, part), F.lit(1.0))
+    with scratch_tables(mix.sparkSession, "copies") as save:
+        queue = save(waiting.withColumns({"is_uncut": part == 0, "lot": lot}))
+        queue = scan_in_order(queue, ["source"], ["is_uncut", "passes", "lot", "doc_id"], given=sum_before("size"))
+        one_more = queue.where(2 * F.col("given") + size <= 2 * left_over).select("doc_id", F.lit(1))
+        passes = drawn.where(F.col("passes") > 0).select("doc_id", "passes").union(one_more)
+        return materialize(passes.groupBy("doc_id").agg(F.sum("passes").cast("int").alias("copies")))

@@ -75,6 +75,42 @@ def test_mixed_documents_repeat_whole_rows(spark):
     assert sorted(mixed.collect()) == [first, first, second]
 
 
+def mixed_words(spark, sizes: list[tuple], recipe: Recipe, partitions: int = 2) -> tuple[Counter, Counter]:
+    """The words per source and the copies per id, when documents of these (source, size) mix with equal weights."""
+    docs = documents(spark, [(doc_id, "w " * size, None, source) for doc_id, (source, size) in enumerate(sizes)])
+    weights = weights_of(spark, [(source, 1.0) for source in dict(sizes)])
+    mixed = mixed_documents(docs.repartition(partitions), weights, recipe)
+    words, copies = Counter(), Counter()
+    for row in mixed.select("doc_id", "source", "text").collect():
+        words[row.source] += len(words_of(row.text))
+        copies[row.doc_id] += 1
+    return words, copies
+
+
+def test_whole_documents_of_a_hot_source_among_thousands_meet_its_target(spark, configure):
+    rng, recipe = random.Random(2), Recipe(share=1.5, max_passes=2)
+    sizes = [(source, rng.randint(40, 120)) for source in ["hot"] * 5000 + [f"s{n}" for n in range(2000)] * 10]
+    totals = Counter()
+    for source, size in sizes:
+        totals[source] += size
+    targets = reshared(totals, dict.fromkeys(totals, 1), 1.5 * totals.total())
+    words, copies = mixed_words(spark, sizes, recipe)
+    # Half of the longest document, and one block.
+    assert words["hot"] == pytest.approx(targets["hot"], abs=60 + 3)
+    assert dict(words) == pytest.approx(targets, abs=60 + 3)
+    assert max(copies.values()) == 2
+    configure(SLICE_ROWS_SETTING, 20)
+    assert mixed_words(spark, sizes, recipe, partitions=5)[1] == copies
+
+
+def test_whole_documents_meet_their_targets_when_some_are_very_long(spark):
+    sizes = [("books", 5000)] * 60 + [(None, 200_000)] + [(None, 50)] * 2000
+    words, copies = mixed_words(spark, sizes, Recipe(share=0.2, block_words=16, run_blocks=4, shard_blocks=64))
+    assert words["books"] == 60_000
+    assert words[None] == pytest.approx(60_000, abs=25)
+    assert max(copies.values()) == 1
+
+
 def test_empty_table(spark):
     docs = documents(spark, {})
     assert mix_sources(docs, cycled_weights(docs, [1])).collect() == []
