@@ -14,7 +14,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from linelake.llm.arrays import bounds_of, ranges
 from linelake.llm.batches import binary_array, bytes_of, numbers, positions_in
-from linelake.llm.words import LOWER_CASE, SPACE, split_words
+from linelake.llm.words import LOWER_CASE, SPACE, Words, split_words
 
 # Gives the ids of all texts end to end, and their bounds.
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -67,7 +67,7 @@ class WordEncoder:
         self._forget()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(_with_stops_apart(texts), LOWER_CASE)
+        words = _lower_cased(split_words(_with_stops_apart(texts)))
         codes, distinct = words.encoded()
         entries = self._entries(distinct)
         lengths = self._bounds[entries + 1] - self._bounds[entries]
@@ -111,6 +111,20 @@ def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.
     return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(np.fromiter(map(len, ids), np.int64))
 
 
+def _lower_cased(words: Words) -> Words:
+    """A-Z as a-z, except in words with a combining accent, which stay as written.
+
+    A tokenizer may compose accents before it lower-cases, and some compose with the small letter only.
+    All that compose with these letters lie in U+0300 to U+036F, and so start with the byte CC or CD.
+    """
+    accents = np.flatnonzero((words.data == 0xCC) | (words.data == 0xCD))
+    accented = np.unique(np.searchsorted(words.offsets, accents, "right") - 1)
+    as_written = ranges(words.offsets[accented], words.offsets[accented + 1] - words.offsets[accented])
+    data = np.frombuffer(bytearray(words.data).translate(LOWER_CASE), np.uint8)
+    data[as_written] = words.data[as_written]
+    return words._replace(data=data)
+
+
 def _with_stops_apart(texts: pa.Array) -> pa.Array:
     """A space between a letter a-z and a comma or full stop, so that a word is the same word before one."""
     data, bounds = bytes_of(texts)

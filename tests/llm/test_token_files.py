@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import random
+import string
+import sys
+import unicodedata
 import zlib
 from pathlib import Path
 
@@ -23,6 +26,8 @@ from tests.llm.corpora import by_id, documents, prose, table_rows
 # Pieces of text that normalizers and splitting rules treat specially.
 AWKWARD = [*" \t\n\v\x01\x1c\0ΣİßǄ한😀'sa1.,éя", "'ll", "<|endoftext|>", "</w>", "Word", " "]
 AWKWARD += "\N{NO-BREAK SPACE}\N{EM SPACE}\N{COMBINING ACUTE ACCENT}"
+# Only the small letters of these have a composed form.
+AWKWARD += ["J\u030c", "H\u0331", "T\u0308", "W\u030a", "Y\u030a"]
 
 
 def library_ids(name: str, texts: list[str | None]) -> list[list[int]]:
@@ -59,6 +64,14 @@ def test_encoder_agrees_with_the_library_while_it_remembers_and_forgets(monkeypa
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [next(wanted) for _ in batch]
 
 
+def test_every_capital_with_every_combining_mark_gets_the_ids_of_the_library():
+    marks = [mark for mark in map(chr, range(sys.maxunicode)) if unicodedata.combining(mark)]
+    texts = [f"{capital}{mark}ab Word" for capital in string.ascii_uppercase for mark in marks]
+    ids, bounds = load_encoder(Path(tokenizer_path(TOKENIZER)).read_text(encoding="utf-8"))(pa.array(texts))
+    compared = zip(texts, np.split(ids, bounds[1:-1]), library_ids(TOKENIZER, texts), strict=True)
+    assert [text for text, found, wanted in compared if found.tolist() != wanted] == []
+
+
 @pytest.mark.parametrize("end_id", [2, 70_000])
 def test_odd_rows_round_trip_through_many_files(spark, tmp_path, monkeypatch, end_id):
     monkeypatch.setattr(token_files, "_CHUNK_BYTES", 500)
