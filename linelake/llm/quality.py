@@ -12,15 +12,17 @@ bad, so the share of the unlabelled there, over the share of the trusted, is the
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linelake.llm.batches import Columns, map_chunks
+from linelake.llm.batches import Batches, Columns, map_batches, map_chunks
 from linelake.llm.corpus import text_or_empty
 from linelake.llm.text_features import FEATURES, text_features
 from linelake.operators.joins import lookup
@@ -32,6 +34,11 @@ _WEIGHT_DECAY = 1e-4
 _LEAST_SPREAD = 0.01
 _SCORE_BINS = 1000
 _PRIOR_RANGE = (0.01, 0.99)
+# Fewer rows than these don't repay a task of their own in every step.
+_TASK_ROWS = 50_000
+
+# Gives sums over some rows of model inputs, for these weights.
+Sums = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True, eq=False)
@@ -87,36 +94,70 @@ def score_quality(docs: DataFrame, trusted: DataFrame, sample_size: int = 50_000
 def fit_quality(trusted: DataFrame, unlabelled: DataFrame, sample_size: int = 50_000) -> QualityModel:
     """Learn from two tables of `document_features`. If either is empty, every score is 0.5.
 
-    The weights are fitted on at most `sample_size` rows of each, chosen by hash so that reruns
-    agree. The prior is estimated on all rows.
+    The weights are fitted on all unlabelled rows and at most `sample_size` trusted ones, chosen by
+    hash so that reruns agree. The prior is estimated on all rows of both.
     """
-    positives, mixture, shares = _sample(trusted, sample_size), _sample(unlabelled, sample_size), len(FEATURES) - 1
-    if not len(positives) or not len(mixture):
+    positives, rows, shares = _sample(trusted, sample_size), unlabelled.count(), len(FEATURES) - 1
+    if not len(positives) or not rows:
         return QualityModel(np.zeros(shares), np.ones(shares), np.zeros(2 * shares + 1), 0.5)
     low, center, high = np.quantile(positives[:, :-1], [0.1, 0.5, 0.9], axis=0)
     model = QualityModel(center, np.maximum((high - low) / 2, _LEAST_SPREAD), np.zeros(2 * shares + 1), 0.5)
-    positives, mixture = model.inputs(positives), model.inputs(mixture)
+    positives = model.inputs(positives)
+
+    with _averaging(model, unlabelled, rows, sample_size) as unlabelled_mean:
+
+        def contrast(weights: np.ndarray) -> np.ndarray:
+            """The gradient of the logistic loss in telling the trusted from the unlabelled."""
+            on_trusted = _sigmoid(-positives @ weights) @ positives / len(positives)
+            return unlabelled_mean(_logistic_slope, weights) - on_trusted
+
+        ranking = replace(model, weights=_descend(contrast, model.weights))
+        prior = _class_prior(ranking, trusted, unlabelled)
+
+        def non_negative_risk(weights: np.ndarray) -> np.ndarray:
+            """The gradient of prior * (1 - score of the trusted) + max(0, score of the unlabelled - prior * that)."""
+            good = prior * _score_and_slope(positives, weights) / len(positives)
+            bad = unlabelled_mean(_score_and_slope, weights) - good
+            return -good[1:] + (bad[0] > 0) * bad[1:]
+
+        return replace(model, weights=_descend(non_negative_risk, ranking.weights), prior=prior)
 
-    def contrast(weights: np.ndarray) -> np.ndarray:
-        """The gradient of the logistic loss in telling the trusted from the unlabelled."""
-        on_trusted = _sigmoid(-positives @ weights) @ positives / len(positives)
-        return _sigmoid(mixture @ weights) @ mixture / len(mixture) - on_trusted
 
-    ranking = replace(model, weights=_descend(contrast, model.weights))
-    prior = _class_prior(ranking, trusted, unlabelled)
+@contextmanager
+def _averaging(
+    model: QualityModel, described: DataFrame, rows: int, most_held: int
+) -> Iterator[Callable[[Sums, np.ndarray], np.ndarray]]:
+    """A function that turns `Sums` and weights into means over all the table's `rows`.
 
-    def non_negative_risk(weights: np.ndarray) -> np.ndarray:
-        """The gradient of prior * (1 - score of the trusted) + max(0, score of the unlabelled - prior * that)."""
-        (good, good_slope), (mixed, mixed_slope) = _mean_score(positives, weights), _mean_score(mixture, weights)
-        return -prior * good_slope + (mixed > prior * good) * (mixed_slope - prior * good_slope)
+    A table of up to `most_held` rows is collected whole. A larger one's inputs stay on the executors
+    as matrices, and each call is one job. Being an RDD, they need no new query plan for new weights.
+    """
+    if rows <= most_held:
+        inputs = model.inputs(_matrix(described.select(*FEATURES).toArrow()))
+        yield lambda sums, weights: sums(inputs, weights) / rows
+        return
+
+    def pack(batches: Batches) -> Iterator[Columns]:
+        return ([[model.inputs(_matrix(batch)).tobytes()]] for batch in batches)
 
-    return replace(model, weights=_descend(non_negative_risk, ranking.weights), prior=prior)
+    tasks = min(max(1, rows // _TASK_ROWS), described.sparkSession.sparkContext.defaultParallelism)
+    packed = map_batches(described.select(*FEATURES).repartition(tasks), pack, "inputs binary")
+    matrices = packed.rdd.map(lambda row: np.frombuffer(row.inputs).reshape(-1, len(model.weights)))
+    matrices.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield lambda sums, weights: matrices.map(lambda inputs: sums(inputs, weights)).sum() / rows
+    finally:
+        matrices.unpersist()
 
 
 def _sample(described: DataFrame, size: int) -> np.ndarray:
     lot = F.pmod(F.xxhash64("doc_id", *FEATURES), F.lit(1 << 53)) / (1 << 53)
     drawn = described.where(lot * described.count() < 1.1 * size).orderBy(lot).limit(size).select(*FEATURES)
-    return np.column_stack([column.to_numpy() for column in drawn.toArrow().columns]).astype(float)
+    return _matrix(drawn.toArrow())
+
+
+def _matrix(features: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([column.to_numpy() for column in features.columns]).astype(float)
 
 
 def _class_prior(ranking: QualityModel, trusted: DataFrame, unlabelled: DataFrame) -> float:
@@ -137,10 +178,15 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2
 
 
-def _mean_score(inputs: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-    """The sigmoid loss if all these rows are bad, and its gradient. Being bounded, it forgives a wrong prior."""
+def _logistic_slope(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The gradient of the summed logistic loss if all these rows are bad."""
+    return _sigmoid(inputs @ weights) @ inputs
+
+
+def _score_and_slope(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The summed sigmoid loss if these rows are bad, then its gradient. Being bounded, it forgives a wrong prior."""
     scores = _sigmoid(inputs @ weights)
-    return scores.mean(), scores * (1 - scores) @ inputs / len(inputs)
+    return np.append(scores.sum(), scores * (1 - scores) @ inputs)
 
 
 def _descend(gradient: Callable[[np.ndarray], np.ndarray], weights: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from linelake.llm.quality import document_features, fit_quality, score_quality
 from linelake.llm.queries import quality_scores
+from linelake.sources.storage import materialize
 from tests.llm.corpora import by_id, documents, table_rows
 
 
@@ -36,6 +37,17 @@ def test_prior_and_classes_are_found_without_a_bad_example(spark, good_share):
     assert np.mean([(score >= 0.3) == (doc_id in good) for doc_id, (score,) in scores.items()]) > 0.98
 
 
+def test_every_unlabelled_row_counts_whatever_the_sample_size(spark, monkeypatch):
+    texts, good = corpus(0.7)
+    described = materialize(document_features(documents(spark, texts)))
+    trusted = described.where(F.col("doc_id").isin(sorted(good)[:100]))
+    held_whole = fit_quality(trusted, described, sample_size=len(texts))
+    monkeypatch.setattr("linelake.llm.quality._TASK_ROWS", 500, raising=False)
+    in_tasks = fit_quality(trusted, described, sample_size=100)
+    assert in_tasks.weights == pytest.approx(held_whole.weights, abs=1e-9)
+    assert in_tasks.prior == pytest.approx(held_whole.prior)
+
+
 def test_odd_rows_are_scored_by_their_whole_text_alone(spark):
     texts, good = corpus(0.7)
     first = texts[min(good)]
