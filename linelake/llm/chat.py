@@ -74,14 +74,16 @@ def format_conversations(
 def events_of_turns(turns: DataFrame) -> DataFrame:
     """A log with one message for each row of a finished transcript (`conv_id`, `turn`, `role`, `text`).
 
-    Rows go by turn, null turns last, and ties by role, by how the text begins and by its hash. A
-    repeated row is a turn of its own. A long conversation is numbered in slices.
+    Rows go by turn, null turns last, and ties by role and then by the whole text, with nulls as empty.
+    A repeated row is a turn of its own. A long conversation is numbered in slices.
     """
     rows = turns.select("conv_id", F.isnull("turn").alias("is_last"), "turn", "role", text_or_empty())
-    # These stay small however long the text is, and the last lets a flood of equal rows be sliced too.
-    ties = {"opening": F.substring("text", 1, 64), "hash": F.xxhash64("text"), "origin": F.spark_partition_id()}
-    in_order = OrderedGroups(rows.withColumns(ties), ["conv_id"], ["is_last", "turn", "role", *ties])
-    numbered = in_order.scan(seq=sum_before(F.lit(1)))
+    # The origin lets a flood of equal short rows be sliced too.
+    rows = rows.withColumns({"speaker": F.coalesce("role", F.lit("")), "origin": F.spark_partition_id()})
+    # Cuts are placed at openings, which stay small however long the texts are. Rows are compared with them whole.
+    openings = rows.withColumn("text", F.substring("text", 1, 64))
+    in_order = OrderedGroups(openings, ["conv_id"], ["is_last", "turn", "speaker", "text", "origin"])
+    numbered = in_order.scan(rows, seq=sum_before(F.lit(1)))
     return numbered.select("conv_id", F.col("seq").alias("turn"), "seq", F.lit(MESSAGE).alias("kind"), "role", "text")
 
 

@@ -110,6 +110,18 @@ def test_ties_nulls_and_repeats_in_a_transcript(spark):
     assert found.loss_spans == []
 
 
+@pytest.mark.parametrize("slice_rows", [10, 1_000_000])
+def test_tied_rows_with_a_long_common_opening_go_by_their_whole_text(spark, configure, slice_rows):
+    configure(SLICE_ROWS_SETTING, slice_rows)
+    rng = random.Random(3)
+    texts = [f"{opening}{end}" for opening in ("", "a" * 63, "a" * 64, "é" * 500) for end in ["", *range(20), 0]]
+    rows = [(1, turn, rng.choice([None, "", "user"]), text) for turn in range(3) for text in texts]
+    events = events_of_turns(spark.createDataFrame(rng.sample(rows, len(rows)), TURNS))
+    wanted = [row[3] for row in sorted(rows, key=lambda row: (row[1], row[2] or "", row[3]))]
+    assert sorted(events.select("seq", "text").collect()) == list(enumerate(wanted))
+    assert ("_slice" in events._jdf.queryExecution().analyzed().toString()) == (slice_rows == 10)
+
+
 def test_empty_log(spark):
     assert format_conversations(log(spark, [])).collect() == []
 
