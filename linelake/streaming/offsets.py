@@ -25,8 +25,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 _BLOCK_BITS = 12
 BLOCK_OFFSETS = 1 << _BLOCK_BITS
-# Spark gathers a stateful function's output by the number of rows, so parcels must stay small.
 _PARCEL_BYTES = 16 << 10
+# Spark holds a stateful function's output in Python until it has 10,000 rows, however large they are.
+# With a row for every so many bytes, that is about 2 MB.
+_BYTES_PER_ROW = 200
 
 _Batches = Iterator[pa.RecordBatch]
 
@@ -51,7 +53,7 @@ def first_at_each_offset(
     marked = parcels.groupBy("block").applyInPandasWithState(
         _mark_new, "is_new binary, rows binary", "seen binary", "append", GroupStateTimeout.NoTimeout
     )
-    return marked.mapInArrow(partial(_unpack_new, layout=layout), schema).select("row.*")
+    return marked.where(F.isnotnull("rows")).mapInArrow(partial(_unpack_new, layout=layout), schema).select("row.*")
 
 
 def _pack(batches: _Batches, layout: pa.Schema) -> _Batches:
@@ -74,7 +76,7 @@ def _pack(batches: _Batches, layout: pa.Schema) -> _Batches:
 
 
 def _mark_new(_: tuple, parcels: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One block's parcels, with a flag for each row whose place had not been seen."""
+    """One block's parcels, with a flag for each row whose place had not been seen, and null rows as padding."""
     bitmap = zlib.decompress(state.get[0]) if state.exists else bytes(BLOCK_OFFSETS // 8)
     seen = np.unpackbits(np.frombuffer(bitmap, np.uint8)).view(bool)
     for some in parcels:
@@ -83,7 +85,8 @@ def _mark_new(_: tuple, parcels: Iterator[pd.DataFrame], state: GroupState) -> I
             places = np.frombuffer(packed, "<u2")
             flags.append((~seen[places]).tobytes())
             seen[places] = True
-        yield pd.DataFrame({"is_new": flags, "rows": some["rows"].to_numpy()})
+        padding = [None] * (sum(map(len, some["rows"])) // _BYTES_PER_ROW)
+        yield pd.DataFrame({"is_new": flags + padding, "rows": [*some["rows"], *padding]})
     state.update((zlib.compress(np.packbits(seen)),))
 
 

@@ -34,6 +34,8 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
     # With a class loader of its own, a resumed query would compile all of its code again.
     "spark.sql.artifact.isolation.enabled": "false",
+    # A task passes its records through several Python workers, and each holds a few copies of its batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
 }
 # On a mounted file system a plain rename is atomic, and Hadoop keeps checksums of its own.
 _MOUNTED_DEFAULTS = {
