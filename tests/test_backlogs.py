@@ -75,3 +75,12 @@ def test_enforcing_a_version_holds_little_of_a_backlog(spark, feed, most_bytes_h
     start(spark, feed.topics, FolderTopics(feed.out), feed.checkpoint, version=version).awaitTermination()
     assert published(spark, feed.out) == {target: count}
     assert most_bytes_held() < FEW_MEGABYTES
+
+
+def test_ingestion_holds_little_of_a_backlog_and_changes_no_value(spark, feed, most_bytes_held):
+    deliver_backlog(spark, feed, VENDOR_NBA)
+    raw, digests = FolderTopics(feed.out), ("record_offset", F.md5("record_value"))
+    live_path.start_vendor_ingest(spark, feed.topics, raw, feed.checkpoint).awaitTermination()
+    assert published(spark, feed.out) == {"raw.events.nba": RECORDS}
+    assert rows_of(raw.read(spark), *digests) == rows_of(feed.topics.read(spark), *digests)
+    assert most_bytes_held() < FEW_MEGABYTES
