@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linelake.functions.payloads import to_value
 from linelake.operators.schema_versions import SchemaVersion
-from linelake.sources.topics import FolderTopics
+from linelake.sources.topics import FolderTopics, Subscription
 from linelake.streaming import live_path
 from linelake.streaming.offsets import BLOCK_OFFSETS, _mark_new, _unpack_new
 from tests.building import INTERNAL_NBA, VENDOR_NBA, millis, record, records, rows_of
@@ -84,3 +84,13 @@ def test_ingestion_holds_little_of_a_backlog_and_changes_no_value(spark, feed, m
     assert published(spark, feed.out) == {"raw.events.nba": RECORDS}
     assert rows_of(raw.read(spark), *digests) == rows_of(feed.topics.read(spark), *digests)
     assert most_bytes_held() < FEW_MEGABYTES
+
+
+def test_mirroring_holds_little_of_a_backlog_and_drops_what_it_has_passed(spark, feed, most_bytes_held):
+    job = spark, feed.topics, FolderTopics(feed.out), Subscription.to(INTERNAL_NBA), feed.checkpoint
+    feed.deliver(record(INTERNAL_NBA, 0, b"{}"), record(VENDOR_NBA, 0, b"{}"))
+    live_path.start_mirror(*job).awaitTermination()
+    deliver_backlog(spark, feed, INTERNAL_NBA)
+    live_path.start_mirror(*job).awaitTermination()
+    assert published(spark, feed.out) == {INTERNAL_NBA: RECORDS}
+    assert most_bytes_held() < FEW_MEGABYTES
