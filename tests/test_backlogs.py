@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from linelake.functions.payloads import to_value
 from linelake.operators.schema_versions import SchemaVersion
+from linelake.sources.reference import ReferenceData
 from linelake.sources.topics import FolderTopics, Subscription
 from linelake.streaming import live_path
+from linelake.streaming.game_states import GameStates
 from linelake.streaming.offsets import BLOCK_OFFSETS, _mark_new, _unpack_new
-from tests.building import INTERNAL_NBA, VENDOR_NBA, millis, record, records, rows_of
+from tests.building import GAMES, INTERNAL_NBA, ROSTERS, VENDOR_NBA, millis, record, records, rows_of, write_tables
 
 BACKLOG_BYTES, BLOCKS, RECORDS = 16 << 20, 32, 1024
 FEW_MEGABYTES = 4 << 20
@@ -86,6 +88,16 @@ def test_ingestion_holds_little_of_a_backlog_and_changes_no_value(spark, feed, m
     assert most_bytes_held() < FEW_MEGABYTES
 
 
+def test_the_live_path_holds_little_of_a_backlog(spark, feed, most_bytes_held, tmp_path):
+    deliver_backlog(spark, feed, VENDOR_NBA)
+    write_tables(tmp_path / "tables", {"games": (GAMES, []), "rosters": (ROSTERS, [])})
+    context = ReferenceData(spark, str(tmp_path / "tables")), GameStates(spark, str(tmp_path / "states"))
+    core, edge = FolderTopics(str(tmp_path / "core")), FolderTopics(feed.out)
+    live_path.run_live_path(spark, feed.topics, core, edge, *context, F.lit(100), feed.checkpoint)
+    assert published(spark, feed.out) == {"odds.updates.public.nba": RECORDS}
+    assert most_bytes_held() < FEW_MEGABYTES
+
+
 def test_mirroring_holds_little_of_a_backlog_and_drops_what_it_has_passed(spark, feed, most_bytes_held):
     job = spark, feed.topics, FolderTopics(feed.out), Subscription.to(INTERNAL_NBA), feed.checkpoint
     feed.deliver(record(INTERNAL_NBA, 0, b"{}"), record(VENDOR_NBA, 0, b"{}"))
