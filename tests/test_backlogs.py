@@ -11,10 +11,22 @@ from linelake.functions.payloads import to_value
 from linelake.operators.schema_versions import SchemaVersion
 from linelake.sources.reference import ReferenceData
 from linelake.sources.topics import FolderTopics, Subscription
-from linelake.streaming import live_path
+from linelake.streaming import landing, live_path
 from linelake.streaming.game_states import GameStates
 from linelake.streaming.offsets import BLOCK_OFFSETS, _mark_new, _unpack_new
-from tests.building import GAMES, INTERNAL_NBA, ROSTERS, VENDOR_NBA, millis, record, records, rows_of, write_tables
+from tests.building import (
+    GAMES,
+    INTERNAL_NBA,
+    ROSTERS,
+    VENDOR_NBA,
+    at,
+    millis,
+    record,
+    records,
+    rows_of,
+    values_of,
+    write_tables,
+)
 
 BACKLOG_BYTES, BLOCKS, RECORDS = 16 << 20, 32, 1024
 FEW_MEGABYTES = 4 << 20
@@ -106,3 +118,11 @@ def test_mirroring_holds_little_of_a_backlog_and_drops_what_it_has_passed(spark,
     live_path.start_mirror(*job).awaitTermination()
     assert published(spark, feed.out) == {INTERNAL_NBA: RECORDS}
     assert most_bytes_held() < FEW_MEGABYTES
+
+
+def test_the_analytics_path_holds_little_of_a_backlog(spark, feed, most_bytes_held, tmp_path):
+    deliver_backlog(spark, feed, INTERNAL_NBA)
+    bronze, name = str(tmp_path / "bronze"), "backlog_ext"
+    landing.run_analytics_path(spark, feed.topics, bronze, feed.out, feed.checkpoint, now=at(3600), table=name)
+    assert values_of(spark.table(name), "source_offset") == values_of(feed.topics.read(spark), "record_offset")
+    assert most_bytes_held() < FEW_MEGABYTES
