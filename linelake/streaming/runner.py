@@ -6,6 +6,7 @@ micro-batches. With `every=None` it works off what has arrived and then stops.
 
 from __future__ import annotations
 
+import re
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -34,8 +35,12 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
     # With a class loader of its own, a resumed query would compile all of its code again.
     "spark.sql.artifact.isolation.enabled": "false",
-    # A task passes its records through several Python workers, and each holds a few copies of its batch.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
+}
+# A task passes its records through several Python workers, and each holds a few copies of its batch.
+# A session may ask for smaller batches. With larger ones, the workers would grow with the backlog.
+_BATCH_LIMITS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": 2 << 20,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 10_000,
 }
 # On a mounted file system a plain rename is atomic, and Hadoop keeps checksums of its own.
 _MOUNTED_DEFAULTS = {
@@ -49,7 +54,7 @@ _starting = threading.Lock()
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: timedelta | None) -> StreamingQuery:
     writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=interval_text(every))
-    with _starting, _defaults(spark, _stream_settings(spark, checkpoint)):
+    with _starting, _defaults(spark, _stream_settings(spark, checkpoint)), _at_most(spark, _BATCH_LIMITS):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
@@ -126,3 +131,26 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
     finally:
         for key in applied:
             spark.conf.unset(key)
+
+
+@contextmanager
+def _at_most(spark: SparkSession, limits: Mapping[str, int]) -> Iterator[None]:
+    """Like `_defaults`, but larger sizes of the session's give way too. To Spark, 0 or less means no bound."""
+    own = {key: spark.conf.get(key, None) for key in limits}
+    lowered = {key: text for key, text in own.items() if text is None or not 0 < _size(text) <= limits[key]}
+    for key in lowered:
+        spark.conf.set(key, limits[key])
+    try:
+        yield
+    finally:
+        for key, text in lowered.items():
+            if text is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, text)
+
+
+def _size(text: str) -> int:
+    """The number in a setting such as "10000", "512k" or "64MB"."""
+    number, unit = re.match(r"\s*([+-]?\d+)([kmgtp]?)", text.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

@@ -14,6 +14,7 @@ from linelake.sources.topics import FolderTopics, Subscription
 from linelake.streaming import landing, live_path
 from linelake.streaming.game_states import GameStates
 from linelake.streaming.offsets import BLOCK_OFFSETS, _mark_new, _unpack_new
+from linelake.streaming.runner import start_batches
 from tests.building import (
     GAMES,
     INTERNAL_NBA,
@@ -30,6 +31,7 @@ from tests.building import (
 
 BACKLOG_BYTES, BLOCKS, RECORDS = 16 << 20, 32, 1024
 FEW_MEGABYTES = 4 << 20
+BATCH_BYTES, BATCH_ROWS = "spark.sql.execution.arrow.maxBytesPerBatch", "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 @pytest.fixture
@@ -126,3 +128,34 @@ def test_the_analytics_path_holds_little_of_a_backlog(spark, feed, most_bytes_he
     landing.run_analytics_path(spark, feed.topics, bronze, feed.out, feed.checkpoint, now=at(3600), table=name)
     assert values_of(spark.table(name), "source_offset") == values_of(feed.topics.read(spark), "record_offset")
     assert most_bytes_held() < FEW_MEGABYTES
+
+
+@pytest.fixture
+def large_batches(most_bytes_held, configure):
+    """A session in which one Arrow batch may hold the whole backlog."""
+    configure(BATCH_BYTES, "64m")
+    configure(BATCH_ROWS, 100_000)
+
+
+def test_ingestion_holds_little_in_a_session_with_large_batches(spark, feed, most_bytes_held, large_batches):
+    deliver_backlog(spark, feed, VENDOR_NBA)
+    live_path.start_vendor_ingest(spark, feed.topics, FolderTopics(feed.out), feed.checkpoint).awaitTermination()
+    assert published(spark, feed.out) == {"raw.events.nba": RECORDS}
+    assert most_bytes_held() < FEW_MEGABYTES
+
+
+@pytest.mark.parametrize(("asked", "used"), [(("1GB", "-1"), ("2097152", "10000")), (("512k", "100"), ("512k", "100"))])
+def test_a_stream_takes_only_smaller_batches_from_its_session_and_leaves_it_unchanged(
+    spark, feed, configure, asked, used
+):
+    feed.deliver(record(VENDOR_NBA, 0, b"{}"))
+    configure(BATCH_BYTES, asked[0])
+    configure(BATCH_ROWS, asked[1])
+    before, seen = spark.conf.getAll, []
+
+    def note_sizes(batch, _):
+        seen.append(tuple(map(batch.sparkSession.conf.get, (BATCH_BYTES, BATCH_ROWS))))
+
+    start_batches(feed.topics.stream(spark), note_sizes, feed.checkpoint, None).awaitTermination()
+    assert seen == [used]
+    assert spark.conf.getAll == before
