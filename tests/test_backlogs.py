@@ -159,3 +159,13 @@ def test_a_stream_takes_only_smaller_batches_from_its_session_and_leaves_it_unch
     start_batches(feed.topics.stream(spark), note_sizes, feed.checkpoint, None).awaitTermination()
     assert seen == [used]
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize(("setting", "size"), [(BATCH_BYTES, 8 << 20), (BATCH_ROWS, 100_000)])
+def test_mirroring_holds_little_whichever_batch_size_is_raised(spark, feed, most_bytes_held, configure, setting, size):
+    configure(setting, size)
+    deliver_backlog(spark, feed, INTERNAL_NBA)
+    job = spark, feed.topics, FolderTopics(feed.out), Subscription.to(INTERNAL_NBA), feed.checkpoint
+    live_path.start_mirror(*job).awaitTermination()
+    assert published(spark, feed.out) == {INTERNAL_NBA: RECORDS}
+    assert most_bytes_held() < FEW_MEGABYTES
