@@ -169,3 +169,15 @@ def test_mirroring_holds_little_whichever_batch_size_is_raised(spark, feed, most
     live_path.start_mirror(*job).awaitTermination()
     assert published(spark, feed.out) == {INTERNAL_NBA: RECORDS}
     assert most_bytes_held() < FEW_MEGABYTES
+
+
+def test_the_live_path_holds_little_in_a_session_with_large_batches(
+    spark, feed, most_bytes_held, large_batches, tmp_path
+):
+    deliver_backlog(spark, feed, VENDOR_NBA)
+    write_tables(tmp_path / "tables", {"games": (GAMES, []), "rosters": (ROSTERS, [])})
+    context = ReferenceData(spark, str(tmp_path / "tables")), GameStates(spark, str(tmp_path / "states"))
+    core, edge = FolderTopics(str(tmp_path / "core")), FolderTopics(feed.out)
+    live_path.run_live_path(spark, feed.topics, core, edge, *context, F.lit(100), feed.checkpoint)
+    assert values_of(live_path.record_fates(core.read(spark), edge.read(spark)), "fate") == ["published"] * RECORDS
+    assert most_bytes_held() < FEW_MEGABYTES
