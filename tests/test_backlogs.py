@@ -181,3 +181,13 @@ def test_the_live_path_holds_little_in_a_session_with_large_batches(
     live_path.run_live_path(spark, feed.topics, core, edge, *context, F.lit(100), feed.checkpoint)
     assert values_of(live_path.record_fates(core.read(spark), edge.read(spark)), "fate") == ["published"] * RECORDS
     assert most_bytes_held() < FEW_MEGABYTES
+
+
+def test_the_analytics_path_holds_little_in_a_session_with_large_batches(
+    spark, feed, most_bytes_held, large_batches, tmp_path
+):
+    deliver_backlog(spark, feed, INTERNAL_NBA)
+    bronze, name = str(tmp_path / "bronze"), "large_batches_ext"
+    landing.run_analytics_path(spark, feed.topics, bronze, feed.out, feed.checkpoint, now=at(3600), table=name)
+    assert values_of(spark.table(name), "source_offset") == values_of(feed.topics.read(spark), "record_offset")
+    assert most_bytes_held() < FEW_MEGABYTES
