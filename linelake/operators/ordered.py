republish_silver: make fewer passes over the records

Symptom: Republishing 801,990 Silver rows twice and reading the topics back read 10.3 million rows.
Evidence: Each of the two numberings sampled its rows twice, a run with nothing to send still read the topics for their end offsets and built every key and header, and a busy game's payloads were parsed twice.
Fix: Drop the repeated work: count the rows while staging them, so that one sample places the cuts and an empty run skips the end offsets; build records only once they are numbered; sum up slices from unparsed records. republish_updates now returns how many records it sent.
Effect: at 1 GB of input CPU 1181 -> 1072 s, shuffle 5.49 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.50 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 671 -> 738 MB; at 6 GB of input CPU 4522 -> 3862 s, shuffle 33.46 -> 26.97 GB, spill 0.00 -> 0.00 GB, read 23.01 -> 15.83 GB, longest task 41 -> 43 s, peak JVM execution memory of a task 906 -> 805 MB; with hot keys, at 1 GB of input CPU 1065 -> 995 s, shuffle 5.52 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 2.56 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 705 -> 738 MB.

@@ -145,35 +145,45 @@ class OrderedGroups:
 
     Creating one samples these columns of `rows` to find the large groups. Rows that tie on `order`
     stay in one slice, in any order, so `order` should tell apart all rows that are not copies.
+    A caller that knows about how many rows there are saves a pass by giving `row_count`.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
+    ) -> None:
         self._rows, self._keys, self._order = rows, list(keys), list(order)
         self._group = F.xxhash64(*keys)
         self._position = F.struct(self._group.alias("_group"), *order)
-        self._cuts = self._find_cuts()
+        self._cuts = self._find_cuts(row_count)
 
     @property
     def is_sliced(self) -> bool:
         return bool(self._cuts)
 
-    def scan(self, rows: DataFrame | None = None, /, **steps: Step) -> DataFrame:
+    @property
+    def is_large(self) -> Column:
+        """Whether a row belongs to a group that is cut into slices."""
+        return self._group.isin(sorted({group for group, _ in self._cuts}))
+
+    def scan(self, rows: DataFrame | None = None, summarized: DataFrame | None = None, /, **steps: Step) -> DataFrame:
         """Add one column per step to the rows.
 
         Other `rows` with the same key and order columns may be scanned in place of the sampled ones.
         That saves a second sample, or the sampling of rows that are costly to compute. Rows of large
-        groups are read twice, so they must be deterministic.
+        groups are read twice, so they must be deterministic. The second read can go to `summarized`:
+        the same rows in a cheaper form, with the columns that the keys, the order and the steps need.
         """
         rows = self._rows if rows is None else rows
         if not self.is_sliced:
             frames = Frames(self._keys, self._order)
             return rows.withColumns({name: step.over(step.column, frames) for name, step in steps.items()})
 
-        is_large = self._group.isin(sorted({group for group, _ in self._cuts}))
-        sliced = rows.withColumn("_slice", F.when(is_large, self._slice_number(rows)))
+        summarized = rows if summarized is None else summarized
+        slice_number = F.when(self.is_large, self._slice_number(rows))
+        sliced = rows.withColumn("_slice", slice_number)
         within = Frames([*self._keys, "_slice"], self._order)
         own = sliced.withColumns({name: step.over(step.column, within) for name, step in steps.items()})
-        carried = self._carried(sliced.where(is_large), steps)
+        carried = self._carried(summarized.withColumn("_slice", slice_number).where(self.is_large), steps)
         joined = own.join(F.broadcast(carried), F.struct(*within.keys) == F.col("_slice_key"), "left")
         combined = {name: step.combine(F.col(name), F.col("_carried")[name]) for name, step in steps.items()}
         return joined.withColumns(combined).drop("_slice", "_slice_key", "_carried")
@@ -190,13 +200,21 @@ class OrderedGroups:
             F.struct(*self._keys, "_slice").alias("_slice_key"), F.struct(*carried).alias("_carried")
         )
 
-    def _find_cuts(self) -> list[tuple[int, str]]:
+    def _find_cuts(self, row_count: int | None) -> list[tuple[int, str]]:
         """At most MAX_SLICES positions, evenly spaced within the large groups, as (group hash, JSON)."""
-        large, slice_rows = self._find_large_groups()
-        if not large:
-            return []
+        members = self._rows.select(*self._keys, *self._order)
+        if row_count is None:
+            large, slice_rows = self._find_large_groups()
+            if not large:
+                return []
+            members = members.where(self._group.isin(large))
+        else:
+            # All groups are sampled. A small one has too few rows in the sample to get a cut.
+            least, slices = self._slice_limits()
+            slice_rows = max(least, round(row_count / slices))
+            if row_count <= slice_rows:
+                return []
         per_slice = min(_SAMPLED_PER_SLICE, slice_rows)
-        members = self._rows.where(self._group.isin(large)).select(*self._keys, *self._order)
         sample = members.sample(per_slice / slice_rows, seed=1).select(self._position.alias("position"))
         group = F.col("position._group")
         ranked = sample.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy("position")))
@@ -205,18 +223,23 @@ class OrderedGroups:
 
     def _find_large_groups(self) -> tuple[list[int], int]:
         """The hashes of the groups that outgrow a slice, and the size of a slice. Only the keys are read."""
-        spark = self._rows.sparkSession
-        least = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        least, slices = self._slice_limits()
         if self._rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < least * _USUAL_ROW_BYTES:
             return [], least
-        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-        slices, share = min(_SLICES_PER_TASK * tasks, MAX_SLICES), min(1.0, _SAMPLED_PER_SLICE / least)
+        share = min(1.0, _SAMPLED_PER_SLICE / least)
         sample = self._rows.select(*self._keys).sample(share, seed=0).select(self._group.alias("group"))
         # The rollup adds the total, as the group None.
         counts = dict(sample.rollup("group").count().orderBy(F.desc("count")).limit(slices + 1).collect())
         slice_rows = max(least, round(counts.pop(None, 0) / share / slices))
         return [group for group, count in counts.items() if count / share > slice_rows], slice_rows
 
+    def _slice_limits(self) -> tuple[int, int]:
+        """The least rows of a slice, and the most slices that the session has use for."""
+        spark = self._rows.sparkSession
+        least = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        return least, min(_SLICES_PER_TASK * tasks, MAX_SLICES)
+
     def _slice_number(self, rows: DataFrame) -> Column:
         """How many cuts lie at or before the row, by binary search in a constant array."""
         listed = "[" + ",".join(position for _, position in self._cuts) + "]"

@@ -175,13 +175,12 @@ def reprice_history(spark: SparkSession, tables: str) -> DataFrame:
 def republish_silver(spark: SparkSession, tables: str) -> DataFrame:
     """Each update's record on the rebuilt price topics, or nulls if it was held back. The job is run twice."""
     silver, topics = read_table(spark, tables, "silver_odds"), FolderTopics(new_folder(spark, "topics"))
-    for _ in range(2):
-        republish_updates(silver, topics)
+    sent = sum(republish_updates(silver, topics) for _ in range(2))
     published = topics.read(spark, PRICE_TOPICS)
     parsed = parse_payloads(published, PRICE_UPDATE).withColumn("field_names", field_names(F.col("document")))
     slim = parsed.select(*POSITION, "record_key", "event_uid", "event_ts", "odds", "field_names")
-    by_game = OrderedGroups(published, ["topic", "record_key"], ["record_offset"])
-    numbered = by_game.scan(slim, place=sum_before(F.lit(1)))
+    by_game = OrderedGroups(published, ["topic", "record_key"], ["record_offset"], row_count=sent)
+    numbered = by_game.scan(slim, published, place=sum_before(F.lit(1)))
     records = numbered.select(
         "event_uid",
         F.col("topic").alias("out_topic"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linelake.functions.casts import is_finite
@@ -16,7 +16,7 @@ from linelake.operators.ordered import OrderedGroups, sum_before
 from linelake.operators.records import headers_from_value, key_from_value
 from linelake.operators.stages import UPDATE_HEADERS
 from linelake.schemas import ENVELOPE, ODDS_UPDATE
-from linelake.sources.storage import staged
+from linelake.sources.storage import no_rows, staged
 from linelake.sources.topics import INTERNAL_TOPICS, FolderTopics, Subscription
 
 PRICE_TOPICS = Subscription(prefix=INTERNAL_TOPICS.topic(""))
@@ -24,36 +24,58 @@ PRICE_TOPICS = Subscription(prefix=INTERNAL_TOPICS.topic(""))
 _PARTITION = ["topic", "record_partition"]
 
 
-def republish_updates(silver: DataFrame, target: FolderTopics, partitions: int = 12) -> None:
-    """Publish the newest row of each update on its league's topic, keyed by game.
+def republish_updates(silver: DataFrame, target: FolderTopics, partitions: int = 12) -> int:
+    """Publish the newest row of each update on its league's topic, keyed by game, and return how many were sent.
 
     A row without a league, game, market or finite price is held back. A game keeps to one
     partition, in which offsets rise with the event time in milliseconds and then with the id. What
     the topics already hold isn't sent again, and what a later run adds comes after it.
     """
     published = target.read(silver.sparkSession, PRICE_TOPICS)
-    digest = F.unhex(F.sha2("record_value", 256)).alias("digest")
-    wanted = _as_records(silver, partitions).select("*", digest)
-    unsent = lookup(wanted, published.select(digest), ["digest"], "left_anti")
-    ends = published.groupBy(_PARTITION).agg((F.max("record_offset") + 1).alias("end"))
-    with staged(lookup(unsent, ends, _PARTITION).drop("digest")) as records:
-        numbered = OrderedGroups(records, _PARTITION, ["event_ts", "event_uid"]).scan(place=sum_before(F.lit(1)))
+    wanted = _publishable(silver).withColumn("digest", _digest(_payload()))
+    unsent = lookup(wanted, published.select(_digest("record_value").alias("digest")), ["digest"], "left_anti")
+    written = Observation()
+    with staged(unsent.drop("digest").observe(written, F.count("*").alias("rows"))) as updates:
+        count = written.get["rows"]
+        placed = _with_partitions(updates, partitions)
+        numbered = OrderedGroups(placed, _PARTITION, ["event_ts", "event_uid"], count).scan(place=sum_before(F.lit(1)))
+        # With nothing to send, the topics aren't read again for their ends.
+        earlier = published if count else no_rows(silver.sparkSession, ENVELOPE)
+        ends = earlier.groupBy(_PARTITION).agg((F.max("record_offset") + 1).alias("end"))
+        records = _as_records(lookup(numbered, ends, _PARTITION))
         offset = F.coalesce("end", F.lit(0)) + F.col("place")
-        stamped = numbered.withColumns({"record_offset": offset, "record_ts": F.current_timestamp()})
+        stamped = records.withColumns({"record_offset": offset, "record_ts": F.current_timestamp()})
         target.publish(stamped, f"republished-{uuid.uuid4().hex}")
+    return count
 
 
-def _as_records(silver: DataFrame, partitions: int) -> DataFrame:
+def _publishable(silver: DataFrame) -> DataFrame:
+    """The newest row of each update that isn't held back, with its times in milliseconds."""
     latest = filter_required(dedupe_latest(silver.select(ODDS_UPDATE.names)), ["game_id", "market"])
     usable = latest.where((F.col("league") != "") & is_finite(F.col("odds")))
-    records = usable.withColumns({name: F.unix_millis(name) for name in ("event_ts", "ingest_ts")}).withColumns(
+    return usable.withColumns({name: F.unix_millis(name) for name in ("event_ts", "ingest_ts")})
+
+
+def _with_partitions(updates: DataFrame, partitions: int) -> DataFrame:
+    topic = F.concat(F.lit(PRICE_TOPICS.prefix), "league")
+    return updates.withColumns({"topic": topic, "record_partition": F.pmod(F.hash("game_id"), F.lit(partitions))})
+
+
+def _as_records(updates: DataFrame) -> DataFrame:
+    """Value, key and headers weigh far more than the row they repeat, so they are added after the last shuffle."""
+    records = updates.withColumns(
         {
-            "topic": F.concat(F.lit(PRICE_TOPICS.prefix), "league"),
-            "record_partition": F.pmod(F.hash("game_id"), F.lit(partitions)),
-            "record_value": to_value(F.struct(*ODDS_UPDATE.names)),
+            "record_value": _payload(),
             "headers": F.lit(None).cast(ENVELOPE["headers"].dataType),
             "reason": F.lit(None).cast("string"),
         }
     )
-    addressed = headers_from_value(key_from_value(records), UPDATE_HEADERS)
-    return addressed.select(*_PARTITION, "event_ts", "event_uid", "record_key", "record_value", "headers")
+    return headers_from_value(key_from_value(records), UPDATE_HEADERS)
+
+
+def _payload() -> Column:
+    return to_value(F.struct(*ODDS_UPDATE.names))
+
+
+def _digest(value: Column | str) -> Column:
+    return F.unhex(F.sha2(value, 256))
