@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from linelake.config import CurationConfig
 from linelake.functions.times import DAY, HOUR, floor_time, folder_start
-from linelake.operators.cleaning import filter_event_window, in_window, normalize, trim_ids
+from linelake.operators.cleaning import filter_event_window, filter_required, in_window, normalize, to_updates, trim_ids
 from linelake.operators.dedupe import dedupe_latest
 from linelake.operators.joins import lookup
+from linelake.operators.ordered import OrderedGroups
 from linelake.sources.bronze import scan_bronze
 from linelake.sources.folder_table import FolderTable
 from linelake.sources.silver import with_event_folders, with_stored_league
@@ -90,8 +91,18 @@ def curated_rows(
 
 
 def hourly_rows(scanned: DataFrame, window: TimeWindow, config: CurationConfig, silver: FolderTable) -> DataFrame:
-    """What separate runs keep, each of which sees one hour's folder and has that hour as its window."""
-    per_run = dedupe_latest(clean_updates(scanned, config, keep=("dt", "hour")), ("event_uid", "dt", "hour"))
+    """What separate runs keep, each of which sees one hour's folder and has that hour as its window.
+
+    One shuffle by id serves both the choice within each run and the one across runs. It reduces
+    nothing on the way, so ids with very many rows are first cut down to one per hour.
+    """
+    run_key = ("event_uid", "dt", "hour")
+    # A late row is never kept and beats none that is. One from a later hour does, and must take part.
+    updates = clean_updates(scanned, config, keep=("dt", "hour")).where(F.col("event_ts") >= folder_start())
+    ids = _id_groups(scanned, config)
+    if ids.is_sliced:
+        updates = updates.where(~ids.is_large).unionByName(dedupe_latest(updates.where(ids.is_large), run_key))
+    per_run = dedupe_latest(updates.repartition("event_uid"), run_key)
     on_time = filter_event_window(per_run.where(floor_time("event_ts", HOUR) == folder_start()), window)
     return newest_per_folder(silver, on_time)
 
@@ -144,6 +155,12 @@ def replace_window(silver: FolderTable, updates: DataFrame, window: TimeWindow)
         silver.rewrite(newest_per_folder(silver, kept.unionByName(fresh)), covering=touched)
 
 
+def _id_groups(scanned: DataFrame, config: CurationConfig) -> OrderedGroups:
+    """Bronze rows grouped by the id that Silver would store. Sampling these parses no time or price."""
+    rows = filter_required(to_updates(scanned, ("dt", "hour"), config.epoch_unit), ["event_uid"])
+    return OrderedGroups(trim_ids(rows) if config.trim_ids else rows, ["event_uid"], ["dt", "hour"])
+
+
 def _run(
     spark: SparkSession,
     config: CurationConfig,
